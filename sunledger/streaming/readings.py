@@ -17,7 +17,7 @@ from sunledger.functions.timestamps import DAY, fixed_bucket, instant, period_st
 from sunledger.operators import rollups
 from sunledger.operators.panels import GAUGE_ORDER
 from sunledger.operators.quality import READING_VALUES
-from sunledger.sources.scratch import cached, run_together
+from sunledger.sources.scratch import run_together
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -123,11 +123,17 @@ def live_panels_stream(
         )
     )
 
-    def upsert(batch: Batch, changed: DataFrame) -> None:
-        with cached(changed):
-            if table.exists:
-                changed = table.read().join(changed, "sensor_id", "left_anti").unionByName(changed)
-            batch.replace(table, changed)
+    def upsert(_: Batch, changed: DataFrame) -> None:
+        # A repeated batch is not skipped: it does no harm, and Spark's state needs it computed.
+        if table.exists:
+            stored = table.read().toDF("sensor_id", "old_newest", "old_opening")
+            changed = stored.join(changed, "sensor_id", "full").selectExpr(
+                "sensor_id",
+                "coalesce(newest, old_newest) AS newest",
+                "coalesce(opening, old_opening) AS opening",
+            )
+        table.delete_retired()
+        table.replace(changed)
 
     stream.consume(panels, upsert, mode="update")
     today = fixed_bucket("newest.time", DAY) if now is None else instant(period_start(now, "day"))
