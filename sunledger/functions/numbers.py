@@ -25,10 +25,13 @@ def fixed_decimals(name: str, places: int) -> Column:
     if not 1 <= places <= 6:
         raise ValueError(f"places must be from 1 to 6, not {places}")
     value = f"`{name}`"
-    # From 1e15 on a double has at most one decimal, and it may not fit into a DECIMAL.
+    units = f"({value} * 1e{places})"
+    # Only a value near a tie needs its decimal form, which is slow to find. From 1e15 on a double
+    # has at most one decimal, and it may not fit into a DECIMAL.
     return F.expr(
-        f"""CASE WHEN abs({value}) < 1e15
-                 THEN CAST(CAST({value} AS DECIMAL(22, {places})) AS STRING)
+        f"""CASE WHEN abs({value}) < 1e6 AND abs({units} - rint({units})) < 0.49d
+                 THEN string(CAST(bigint(rint({units})) AS DECIMAL(13)) * {10**-places:.{places}f}BD)
+                 WHEN abs({value}) < 1e15 THEN string(CAST({value} AS DECIMAL(22, {places})))
                  ELSE concat({_plain_decimal_sql(value)}, '{"0" * (places - 1)}') END"""
     )
 
@@ -55,5 +58,10 @@ def _plain_decimal_sql(value: str) -> str:
         WHEN part.point >= length(part.digits) THEN concat(rpad(part.digits, part.point, '0'), '.0')
         ELSE concat(left(part.digits, part.point), '.', substring(part.digits, part.point + 1))
         END)[0]"""
-    return f"""CASE WHEN abs({value}) < double('infinity')
+    # Java before 19 prints surplus digits for large whole numbers, and cutting those would round
+    # twice. Such numbers are shortened from their exact value instead.
+    shortened = ", ".join(f"bround(bigint({value}) + 0BD, {-zeros})" for zeros in (4, 3, 2, 1, 0))
+    whole = f"filter(array({shortened}), form -> CAST(form AS DOUBLE) = {value})[0]"
+    return f"""CASE WHEN abs({value}) >= 1e16 AND abs({value}) < {2**63}d THEN concat({whole}, '.0')
+                    WHEN abs({value}) < double('infinity')
                     THEN concat(if({value} < 0, '-', ''), {unsigned}) END"""

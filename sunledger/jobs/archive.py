@@ -15,7 +15,7 @@ from sunledger.operators.ranges import time_range
 from sunledger.schemas import DAY_COLUMNS
 from sunledger.sources.archive_csv import read_archive_export, read_csv_lines, write_archive_csv
 from sunledger.sources.history import ArchiveBounds, archive_bounds, computed_days
-from sunledger.sources.scratch import checkpointed, run_together
+from sunledger.sources.scratch import checkpointed
 from sunledger.sources.warehouse import Warehouse, load
 
 _SENSOR_DAY = ["sensor_id", "bucket_1d"]
@@ -39,13 +39,11 @@ def import_archive_csv(
     loaded = traced.where("outcome = 'loaded'").withColumn("origin", F.lit("archive"))
     # A line that an earlier import loaded is already archived now, but was never rejected.
     rejected = archive.table.without_stored(traced.where("outcome <> 'loaded'"), ["source_line"])
-    run_together(
-        spark,
-        lambda: archive.add(loaded, archive.bounds()),
-        lambda: target.table("rejected_csv_lines").append_new(
-            rejected.selectExpr("source_line", "line", "outcome AS reason"), ["source_line", "line"]
-        ),
+    # The reasons depend on the archive as it was, so they are stored before it changes.
+    target.table("rejected_csv_lines").append_new(
+        rejected.selectExpr("source_line", "line", "outcome AS reason"), ["source_line", "line"]
     )
+    archive.add(loaded, archive.bounds())
     return classified.drop("line")
 
 

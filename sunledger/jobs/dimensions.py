@@ -31,11 +31,9 @@ def load_sensor_registry(
     accepted = classified.where("reason IS NULL").selectExpr(
         "sensor_id AS id", *IDENTITY, "submission_id"
     )
-    run_together(
-        spark,
-        lambda: _replace_dimension(register, sensors.unionByName(accepted)),
-        lambda: quarantine.append_new(classified.where("reason IS NOT NULL"), ["submission_id"]),
-    )
+    # The reasons depend on the register as it was, so they are stored before it changes.
+    quarantine.append_new(classified.where("reason IS NOT NULL"), ["submission_id"])
+    _replace_dimension(register, sensors.unionByName(accepted))
     return register.read()
 
 

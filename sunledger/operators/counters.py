@@ -5,21 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.aggregates import first_row, last_row
+from sunledger.functions.aggregates import first_row
 from sunledger.functions.timestamps import HOUR, MILLISECOND, fixed_bucket, utc_date
 from sunledger.operators.ledger import join_tariff
+from sunledger.operators.rollups import counter_pieces
 from sunledger.operators.timelines import Timeline, with_neighbours
 
 
 def uncredited_energy(readings: DataFrame, plans: DataFrame) -> DataFrame:
     """Counter growth within each UTC date and since the date before, which no day is paid for."""
-    order = ("time", "total_energy", "plan_id")
     by_date = Window.partitionBy("sensor_id").orderBy("utc_date")
     overnight = F.col("opening.total_energy") - F.lag("closing.total_energy").over(by_date)
     days = (
-        readings.where("total_energy IS NOT NULL")
-        .groupBy("sensor_id", utc_date("time").alias("utc_date"))
-        .agg(first_row(*order).alias("opening"), last_row(*order).alias("closing"))
+        counter_pieces(readings.where("total_energy IS NOT NULL"), ["sensor_id", "plan_id"])
+        .groupBy("sensor_id", utc_date("bucket_1d").alias("utc_date"))
+        .agg(first_row("opening.*", "plan_id").alias("opening"), F.max("closing").alias("closing"))
         .withColumns(
             {
                 "plan_id": F.col("opening.plan_id"),

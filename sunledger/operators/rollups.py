@@ -6,14 +6,14 @@ merged, which is how the streams keep a rollup current without reading old readi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.aggregates import first_row, last_row
 from sunledger.functions.timestamps import (
     CALENDAR_UNITS,
     DAY,
     FIVE_MINUTES,
+    MILLISECOND,
     calendar_start,
     fixed_bucket,
     local_date,
@@ -23,6 +23,9 @@ from sunledger.schemas import PER_SENSOR
 # The columns of the five-minute rollup and the measures that they are the means of.
 POWER_MEANS = {"power_5m": "grid_power", "power_p1": "power_p1", "power_p2": "power_p2"}
 
+# The counter values that a BIGINT has room for beside the millisecond of the day.
+_CODES = 2**36
+
 
 def daily_rollup(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFrame:
     """Energy, opening counter and grid power per UTC day, sensor and tariff plan.
@@ -34,18 +37,54 @@ def daily_rollup(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFra
 
 
 def day_partials(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFrame:
-    return readings.groupBy(*by, "plan_id", fixed_bucket("time", DAY).alias("bucket_1d")).agg(
-        first_row("time", "total_energy").alias("opening"),
-        last_row("time", "total_energy").alias("closing"),
+    pieces = counter_pieces(
+        readings,
+        [*by, "plan_id"],
         F.sum("grid_power").alias("power_sum"),
         F.count("grid_power").alias("power_count"),
         F.max("grid_power").alias("power_max"),
         F.count("*").alias("n_readings"),
     )
+    return merge_day_partials(pieces, by)
+
+
+def counter_pieces(
+    readings: DataFrame, keys: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """Reduce readings to pieces of a UTC day, `bucket_1d`, usually one per key and day.
+
+    `opening` and `closing` hold the `time` and `total_energy` of a piece's first and last reading
+    in that order, nulls lowest. The caller merges the pieces with `min` and `max`.
+
+    The minimum of a struct would make Spark sort all readings, at several times the cost of a hash
+    aggregate. Counters arrive in hundredths of a kWh, so one fits into a BIGINT together with the
+    millisecond of the day. Any other value stays exact too, by forming a piece of its own.
+    """
+    hundredths = "rint(total_energy * 100)"
+    fits = f"({hundredths} BETWEEN 0 AND {_CODES - 2} AND {hundredths} / 100 = total_energy)"
+    packed = F.expr(
+        f"""pmod(unix_millis(time), {DAY // MILLISECOND}) * {_CODES}
+            + if({fits}, bigint({hundredths}) + 1, 0)"""
+    )
+
+    def unpacked(name: str) -> Column:
+        code = f"{name} % {_CODES}"
+        return F.expr(
+            f"""struct(timestamp_millis(unix_millis(bucket_1d) + {name} div {_CODES}) AS time,
+                       if({code} > 0, ({code} - 1) / 100, nullif(misfit, 0)) AS total_energy)"""
+        )
+
+    misfit = F.expr(f"if(NOT {fits}, total_energy, 0) AS misfit")
+    return (
+        readings.groupBy(*keys, fixed_bucket("time", DAY).alias("bucket_1d"), misfit)
+        .agg(F.min(packed).alias("opening"), F.max(packed).alias("closing"), *aggregates)
+        .withColumns({name: unpacked(name) for name in ("opening", "closing")})
+        .drop("misfit")
+    )
 
 
-def merge_day_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("sensor_id", "plan_id", "bucket_1d").agg(
+def merge_day_partials(partials: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFrame:
+    return partials.groupBy(*by, "plan_id", "bucket_1d").agg(
         F.min("opening").alias("opening"),
         F.max("closing").alias("closing"),
         F.sum("power_sum").alias("power_sum"),
@@ -122,11 +161,9 @@ def local_calendar_energy(readings: DataFrame, zones: Sequence[str]) -> DataFram
     rows are then copied for every zone and unit.
     """
     dates = {zone: f"date_{index}" for index, zone in enumerate(zones)}
-    stretches = readings.groupBy(
-        "sensor_id", *(local_date("time", zone).alias(date) for zone, date in dates.items())
-    ).agg(
-        first_row("time", "total_energy").alias("opening"),
-        last_row("time", "total_energy").alias("closing"),
+    stretches = counter_pieces(
+        readings,
+        ["sensor_id", *(local_date("time", zone).alias(date) for zone, date in dates.items())],
         F.count("*").alias("n_readings"),
     )
     periods = [

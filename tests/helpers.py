@@ -1,18 +1,23 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunledger.schemas import INPUT_SCHEMAS
+from sunledger.sources.folders import Location
 
 
 def at(text: str, **later: float) -> datetime:
@@ -60,6 +65,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def statement_of(entry_point: Callable) -> str | None:
+    """The SQL that states an entry point's result, from the module beside its own."""
+    module = f"{entry_point.__module__}_sql"
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), entry_point.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in `data_dir`."""
     with duckdb.connect() as connection:
@@ -79,6 +92,35 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows(actual), rows(expected))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def crash_on_commit(table_name: str) -> Iterator[None]:
+    """Expect the block to die just as it is about to commit to the named table."""
+    add_file = Location.add_file
+
+    def failing(folder: Location, name: str, text: str) -> bool:
+        if Path(folder.path).parent.name == table_name:
+            raise InterruptedError("staged crash")
+        return add_file(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(Location, "add_file", failing)
+        yield
+
+
 def _columns(data: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in data.schema]
 
