@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.timestamps import instant, utc_date
+from sunledger.functions.timestamps import DAY, instant, utc_date
 from sunledger.models.linear import fit_linear, weighted_sum
 from sunledger.operators.archive import usable_days
 from sunledger.operators.ranges import time_range
@@ -29,8 +29,9 @@ def forecast_daily_energy(archive: DataFrame, train_until: datetime) -> DataFram
     )
     weights = fit_linear(relative, gaps, ["change"])["change"]
     forecast = F.greatest(F.lit(0.0), F.col("energy_previous") + weighted_sum(weights))
+    look_back = max(days for _, days in _LEVELS.values()) * DAY
     return (
-        _with_history(archive)
+        _with_history(time_range(archive, train_until - look_back, None, "bucket_1d"))
         .where(F.col("bucket_1d") >= instant(train_until))
         .select(
             "sensor_id", "bucket_1d", "energy_1d", "energy_previous", forecast.alias("energy_forecast")

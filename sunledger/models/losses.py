@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.electrical import dc_power
 from sunledger.operators.diagnostics import with_inverter_type
+from sunledger.sources.scratch import checkpointed
 
 
 def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int = 10) -> DataFrame:
@@ -24,8 +25,7 @@ def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int
     )
     moments = points.groupBy("inverter_type").agg(
         F.count("*").alias("n_readings"),
-        # A theta sketch counts exactly up to its size, 256 here, and stays that small.
-        F.theta_sketch_estimate(F.theta_sketch_agg("x", 8)).alias("n_loads"),
+        F.expr("bit_count(bit_or(shiftleft(1L, hash(x) & 63))) AS least_loads"),
         F.avg("x").alias("mean_x"),
         F.var_pop("x").alias("m2"),
         F.expr("skewness(x) * pow(var_pop(x), 1.5) AS m3"),
@@ -36,7 +36,7 @@ def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int
         F.expr("covar_pop(x * x, loss) - 2 * avg(x) * covar_pop(x, loss) AS along_square"),
     )
     return (
-        moments.where(f"n_loads >= {min_loads}")
+        _with_enough_loads(checkpointed(moments), points, min_loads)
         .selectExpr("*", "along_square - m3 / m2 * along_line AS along_bend")
         .selectExpr("*", "coalesce(try_divide(along_bend, m4 - m3 * m3 / m2 - m2 * m2), 0) AS bend")
         .selectExpr("*", "(along_line - bend * m3) / m2 AS slope")
@@ -49,3 +49,21 @@ def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int
             "sqrt(greatest(0, var_loss - pow(along_line, 2) / m2 - bend * along_bend)) AS rmse",
         )
     )
+
+
+def _with_enough_loads(moments: DataFrame, points: DataFrame, min_loads: int) -> DataFrame:
+    """Keep the types with `min_loads` distinct loads.
+
+    `least_loads` counts the classes that the loads hash into, which settles nearly every type.
+    Only if some type falls short are the readings read again, to count its loads exactly.
+    """
+    doubtful = moments.where(f"least_loads < {min_loads}")
+    if doubtful.isEmpty():
+        return moments
+    too_few = (
+        points.join(doubtful, "inverter_type", "left_semi")
+        .groupBy("inverter_type")
+        .agg(F.count_distinct("x").alias("n_loads"))
+        .where(f"n_loads < {min_loads}")
+    )
+    return moments.join(too_few, "inverter_type", "left_anti")

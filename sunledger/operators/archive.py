@@ -41,7 +41,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         **{name: f"abs({name}) < double('infinity')" for name in DAY_FIGURES},
     }
     checks = [f"({texts[name]} IS NULL OR {in_range[name]})" for name in DAY_COLUMNS]
-    fields = F.when(F.col("line").rlike(line_form), F.split(F.translate("line", '"\r', ""), ","))
+    bare = F.regexp_replace("line", '["\r]', "")
+    fields = F.when(F.col("line").rlike(line_form), F.split(bare, ","))
     return (
         lines.where("line_no > 1")
         # A generator keeps the optimizer from copying the split into every later filter.
@@ -70,9 +71,8 @@ def classify_csv_lines(
         WHEN bucket_1d IS NULL OR sensor_id IS NULL OR plan_id IS NULL THEN 'missing_key'
         WHEN reason = 'both' THEN 'unknown_sensor'
         ELSE reason END"""
-    checked = check_references(parse_csv_lines(lines), sensors, plans).withColumn(
-        "reason", F.expr(problem)
-    )
+    parsed = check_references(parse_csv_lines(lines), sensors, plans)
+    checked = checkpointed(parsed.withColumn("reason", F.expr(problem)))
     new_days = (
         checked.where("reason IS NULL")
         .groupBy(*sensor_day)

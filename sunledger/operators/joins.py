@@ -11,7 +11,7 @@ from sunledger.operators.timelines import SLICE, Timeline
 from sunledger.schemas import PER_SENSOR
 from sunledger.sources.scratch import checkpointed
 
-# A few tens of megabytes, for rows of two or three numbers.
+# A few tens of megabytes, for rows of up to four numbers.
 MAX_BROADCAST_KEYS = 1_000_000
 
 

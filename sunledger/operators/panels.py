@@ -1,6 +1,6 @@
 """The values and series that the dashboard shows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from sunledger.functions.timestamps import (
     HOUR,
     MILLISECOND,
     as_utc,
+    calendar_bucket,
     fixed_bucket,
     instant,
     millis_between,
@@ -151,19 +152,47 @@ def chart_series(
 
 
 def series_summary(
-    points: DataFrame, series: Mapping[str, str], by: Sequence[str] = PER_SENSOR
+    ledger: DataFrame,
+    days_from: datetime,
+    months_from: datetime,
+    now: datetime,
+    by: Sequence[str] = PER_SENSOR,
 ) -> DataFrame:
-    """A chart's legend. `series` maps the name of each series to the column that holds it."""
-    named = points.select(*by, *(F.col(column).alias(name) for name, column in series.items()))
+    """The legends of the daily and the monthly chart of energy and credit, in one pass.
+
+    A month is one point of the monthly chart and holds some points of the daily one.
+    """
+    time = F.col("time")
+    month = calendar_bucket(time, "month")
+
+    def both_charts(name: str) -> list[Column]:
+        day = F.when(time.between(instant(days_from), instant(now)), F.struct(name))
+        value, total = day[name], F.sum(name)
+        shown = F.min(month).between(instant(months_from), instant(now))
+        daily = F.count(day) > 0, F.count(value), F.min(value), F.max(value), F.sum(value)
+        monthly = shown, total.isNotNull().cast("bigint"), total, total, total
+        fields = ("shown", "n", "low", "high", "total")
+        return [
+            F.struct(
+                F.lit(f"{chart}_{name}").alias("series"),
+                *(part.alias(field) for part, field in zip(parts, fields)),
+            )
+            for chart, parts in (("daily", daily), ("monthly", monthly))
+        ]
+
     return (
-        named.unpivot(list(by), list(series), "series", "value")
+        time_range(ledger, min(days_from, months_from), None)
+        .groupBy(*by, month)
+        .agg(F.array(*both_charts("energy"), *both_charts("credit")).alias("parts"))
+        .select(*by, F.inline("parts"))
+        .where("shown")
         .groupBy(*by, "series")
         .agg(
-            F.count("value").alias("n_values"),
-            F.avg("value").alias("value_mean"),
-            F.min("value").alias("value_min"),
-            F.max("value").alias("value_max"),
-            F.sum("value").alias("value_sum"),
+            F.sum("n").alias("n_values"),
+            F.expr("sum(total) / sum(n) AS value_mean"),
+            F.min("low").alias("value_min"),
+            F.max("high").alias("value_max"),
+            F.sum("total").alias("value_sum"),
         )
     )
 

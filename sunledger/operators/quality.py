@@ -67,10 +67,14 @@ def compact_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     readings = readings.select(*columns)
     # Repeats are rare, so they are found by key and only they are grouped with all their columns.
     repeated = key_set(duplicate_keys(readings, instant).drop("n_rows"))
-    repeats = readings.join(repeated, instant, "left_semi")
-    winners = (
+    repeats = checkpointed(
+        readings.join(repeated, instant, "left_semi")
+        .groupBy(*columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    winners = checkpointed(
         repeats.groupBy(*READING_VALUES)
-        .agg(F.min("stored_at").alias("stored_at"), F.count("*").alias("copies"))
+        .agg(F.min("stored_at").alias("stored_at"), F.sum("copies").alias("copies"))
         .groupBy(*instant)
         .agg(
             first_row("stored_at", "plan_id", *MEASURES).alias("winner"),
@@ -85,8 +89,7 @@ def compact_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         .unionByName(winners)
     )
     dropped = (
-        repeats.selectExpr(*columns, "1 AS copies")
-        .unionByName(winners.selectExpr(*columns, "-1 AS copies"))
+        repeats.unionByName(winners.selectExpr(*columns, "-1 AS copies"))
         .groupBy(*columns)
         .agg(F.sum("copies").alias("copies"))
         .where("copies > 0")

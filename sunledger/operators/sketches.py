@@ -7,18 +7,18 @@ from sunledger.functions.timestamps import HOUR, fixed_bucket, utc_date
 from sunledger.schemas import MEASURES
 
 
-def measure_quantiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
+def measure_quantiles(readings: DataFrame, sketch_size: int = 8000) -> DataFrame:
     """Count, extremes and the 1st, 50th and 99th percentile of every measure per UTC date.
 
-    A percentile's rank is off by at most `1 / accuracy` of the count. The rest is exact.
+    Percentiles come from randomised KLL sketches. At the default size a rank is off by less than
+    0.04 percent of the count in 99 cases of 100. The rest is exact.
     """
     summaries = (
         F.expr(
             f"""struct(count({name}) AS n_values,
                        min({name}) AS value_min,
                        max({name}) AS value_max,
-                       approx_percentile({name}, array(0.01, 0.5, 0.99), {accuracy}) AS quantiles)
-                AS {name}"""
+                       kll_sketch_agg_double({name}, {sketch_size}) AS sketch) AS {name}"""
         )
         for name in MEASURES
     )
@@ -28,8 +28,8 @@ def measure_quantiles(readings: DataFrame, accuracy: int = 2000) -> DataFrame:
         .unpivot("utc_date", list(MEASURES), "measure", "summary")
         .select("utc_date", "measure", "summary.*")
         .where("n_values > 0")
-        .selectExpr("*", "quantiles[0] AS p01", "quantiles[1] AS p50", "quantiles[2] AS p99")
-        .drop("quantiles")
+        .selectExpr("*", "kll_sketch_get_quantile_double(sketch, array(0.01d, 0.5d, 0.99d)) AS q")
+        .selectExpr("* EXCEPT (sketch, q)", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
     )
 
 

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.timestamps import instant, millis_between, shifted
-from sunledger.operators.joins import aggregate_covering, asof_join, join_summary
+from sunledger.functions.timestamps import HOUR, fixed_bucket, instant, millis_between, shifted
+from sunledger.operators.joins import aggregate_covering, asof_join, join_summary, key_set
 from sunledger.operators.messages import MESSAGE_ORDER
 from sunledger.operators.ranges import time_range
 from sunledger.operators.timelines import changes, with_neighbours
@@ -38,17 +38,30 @@ def state_durations(states: DataFrame, now: datetime) -> DataFrame:
 
 
 def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
-    """Output and temperature per sensor and the state in force when the readings were taken."""
-    # Copies of a reading are merged before the shuffle, so that they cannot swell one time slice.
-    instants = readings.groupBy("sensor_id", "time").agg(
-        F.count("*").alias("n_readings"),
-        F.sum("grid_power").alias("power_sum"),
-        F.count("grid_power").alias("power_count"),
-        F.max("inverter_temp").alias("temp_max"),
+    """Output and temperature per sensor and the state in force when the readings were taken.
+
+    Readings before an hour's first state message share one state, and so do those after its last.
+    They are summed up before the as-of join, which then sees few of the readings singly.
+    """
+    hour = fixed_bucket("time", HOUR).alias("hour")
+    states = checkpointed(states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION))
+    eventful = states.groupBy("sensor_id", hour).agg(
+        F.min("time").alias("first_at"), F.max("time").alias("last_at")
+    )
+    as_of = "CASE WHEN time >= last_at THEN last_at WHEN time >= first_at THEN time ELSE hour END"
+    stretches = checkpointed(
+        readings.select("*", hour)
+        .join(key_set(eventful), ["sensor_id", "hour"], "left")
+        .groupBy("sensor_id", F.expr(as_of).alias("time"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.sum("grid_power").alias("power_sum"),
+            F.count("grid_power").alias("power_count"),
+            F.max("inverter_temp").alias("temp_max"),
+        )
     )
-    decoded = checkpointed(states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION))
     return (
-        asof_join(instants, decoded, MESSAGE_ORDER, _CONDITION, before="state")
+        asof_join(stretches, states, MESSAGE_ORDER, _CONDITION, before="state")
         .groupBy("sensor_id", *(f"state.{name}" for name in _CONDITION))
         .agg(
             F.sum("n_readings").alias("n_readings"),

@@ -151,7 +151,12 @@ def collapse_runs(
         "*", f"`{timeline.time}` AS ended_at", "1 AS n_rows"
     )
     at_edge = F.lag(SLICE).over(local).isNull() | F.lead(SLICE).over(local).isNull()
-    marked = single_rows.withColumns({"_opens": ~continues(local), "_edge": at_edge})
+    goes_on = F.lead(F.struct(*same)).over(local).eqNullSafe(F.struct(*same))
+    marked = single_rows.withColumns(
+        {"_opens": ~continues(local), "_goes_on": goes_on, "_edge": at_edge}
+    )
+    if min_rows > 1:
+        marked = marked.where("_edge OR _goes_on OR NOT _opens")
     pieces = merge(marked, local, SLICE).where(f"_edge OR n_rows >= {min_rows}")
 
     # Pieces of one slice are apart for a reason, even if what parted them is now out of sight.

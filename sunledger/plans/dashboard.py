@@ -91,13 +91,8 @@ def moving_power(
 
 def series_summary(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Mean, extremes and sum of the series in each inverter's daily and monthly chart."""
-    months_from = now - defaults.MONTHLY_CHART_RANGE
-    ledger = time_range(load_ledger(spark, data_dir).rows, months_from, None)
-    days = time_range(ledger, now - defaults.DAILY_CHART_RANGE, now)
-    months = time_range(monthly_totals(ledger), months_from, now)
-    return panels.series_summary(days, {f"daily_{name}": name for name in _CHARTED}).unionByName(
-        panels.series_summary(months, {f"monthly_{name}": name for name in _CHARTED})
-    )
+    days_from, months_from = now - defaults.DAILY_CHART_RANGE, now - defaults.MONTHLY_CHART_RANGE
+    return panels.series_summary(load_ledger(spark, data_dir).rows, days_from, months_from, now)
 
 
 def power_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import HOUR, instant
-from sunledger.operators.messages import state_log
+from sunledger.operators.messages import scan_messages, state_log
 from sunledger.operators.states import (
     ALARM_COLUMNS,
     CONTEXT_MEASURES,
@@ -37,11 +37,11 @@ def alarm_context_stream(
     stream = Stream("alarm_context", spark, data_dir, output_dir, restart_dir, pace)
     table, buffer = stream.target.table("alarm_context"), stream.restart.table("buffer")
 
-    def advance(batch: Batch, states: DataFrame, readings: DataFrame) -> None:
+    def advance(batch: Batch, messages: DataFrame, readings: DataFrame) -> None:
         # The buffer is written last, so a repeated batch still finds it as it was before.
         if batch.is_in(buffer):
             return
-        with cached(states):
+        with cached(state_log(messages).select(*ALARM_COLUMNS)) as states:
             was = {name: noted_time(buffer, name) for name in ("states", "readings")}
             reached = {
                 "states": max(was["states"], newest_time(states, "time", minus=grace)),
@@ -68,5 +68,9 @@ def alarm_context_stream(
         batch.replace(table, revised.unionByName(stored.where(~is_open)), dates)
 
     columns = ("sensor_id", "time", "stored_at", *CONTEXT_MEASURES)
-    stream.run({"messages": state_log, "readings": lambda rows: rows.select(*columns)}, advance)
+    inputs = {
+        "messages": lambda messages: scan_messages(messages, "state"),
+        "readings": lambda readings: readings.select(*columns),
+    }
+    stream.run(inputs, advance)
     return table.read().drop("utc_date")
