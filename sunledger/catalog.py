@@ -17,6 +17,7 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         for info in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
                 is_own = function.__module__ == info.name and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                leading = [*inspect.signature(function).parameters][:2]
+                if is_own and leading == ["spark", "data_dir"]:
                     found[name] = function
     return found

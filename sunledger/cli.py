@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 from sunledger.catalog import entry_points
 from sunledger.functions.timestamps import as_utc
 from sunledger.session import build_session
+from sunledger.sources.scratch import scratch_scope
 from sunledger.streaming.runner import Pace
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -36,10 +37,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, function in sorted(entry_points().items()):
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="DIR", help="a new Parquet folder for the result")
         _add_parameters(command, function)
     return parser
 
@@ -49,17 +51,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, save = options.pop("function"), options.pop("save")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
-    result = function(build_session(), **options)
-    if save is None:
-        result.show(truncate=40)
-    else:
-        result.write.parquet(save)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = function(spark, **options)
+        if save is None:
+            result.show(truncate=40)
+        else:
+            result.write.parquet(save)
 
 
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     """One option for each of the function's parameters after `spark` and `data_dir`."""
     for parameter in [*inspect.signature(function).parameters.values()][2:]:
-        annotation = parameter.annotation
+        annotation, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
+        if annotation is bool:
+            action = argparse.BooleanOptionalAction
+            command.add_argument(flag, action=action, default=parameter.default)
+            continue
         if annotation is Pace:
             command.add_argument("--every", type=duration, help="keep running at this interval")
             command.add_argument("--files-per-batch", type=int, metavar="N")
@@ -69,7 +77,7 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
         is_list = get_origin(annotation) is Sequence
         shown = " ".join(map(str, parameter.default)) if is_list else parameter.default
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=convert,
             nargs="+" if is_list else None,
             default=parameter.default,

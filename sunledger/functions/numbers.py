@@ -25,12 +25,12 @@ def fixed_decimals(name: str, places: int) -> Column:
     if not 1 <= places <= 6:
         raise ValueError(f"places must be from 1 to 6, not {places}")
     value = f"`{name}`"
-    units = f"({value} * 1e{places})"
+    unit, units = f"{10**-places:.{places}f}BD", f"({value} * 1e{places})"
     # Only a value near a tie needs its decimal form, which is slow to find. From 1e15 on a double
     # has at most one decimal, and it may not fit into a DECIMAL.
     return F.expr(
         f"""CASE WHEN abs({value}) < 1e6 AND abs({units} - rint({units})) < 0.49d
-                 THEN string(CAST(bigint(rint({units})) AS DECIMAL(13)) * {10**-places:.{places}f}BD)
+                 THEN string(CAST(bigint(rint({units})) AS DECIMAL(13)) * {unit})
                  WHEN abs({value}) < 1e15 THEN string(CAST({value} AS DECIMAL(22, {places})))
                  ELSE concat({_plain_decimal_sql(value)}, '{"0" * (places - 1)}') END"""
     )

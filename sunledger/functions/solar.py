@@ -13,7 +13,8 @@ def with_sun_position(rows: DataFrame, time: str) -> DataFrame:
     """Add `sun_latitude` and `sun_longitude`: the place at which the sun is overhead at `time`."""
     days = f"((unix_seconds(`{time}`) - {_J2000_SECONDS}) / 86400)"
     anomaly = f"radians(357.528d + 0.9856003d * {days})"
-    ecliptic = f"280.460d + 0.9856474d * {days} + 1.915d * sin({anomaly}) + 0.020d * sin(2 * {anomaly})"
+    mean_longitude = f"280.460d + 0.9856474d * {days}"
+    ecliptic = f"{mean_longitude} + 1.915d * sin({anomaly}) + 0.020d * sin(2 * {anomaly})"
     return rows.selectExpr(
         "*",
         f"radians({ecliptic}) AS _ecliptic",

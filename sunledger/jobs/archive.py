@@ -15,7 +15,7 @@ from sunledger.operators.ranges import time_range
 from sunledger.schemas import DAY_COLUMNS
 from sunledger.sources.archive_csv import read_archive_export, read_csv_lines, write_archive_csv
 from sunledger.sources.history import ArchiveBounds, archive_bounds, computed_days
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 from sunledger.sources.warehouse import Warehouse, load
 
 _SENSOR_DAY = ["sensor_id", "bucket_1d"]
@@ -32,7 +32,7 @@ def import_archive_csv(
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     archive = _Archive(source, target)
     lines = read_csv_lines(spark, csv_path) if csv_path else source.read("archive_csv_lines")
-    classified = checkpointed(
+    classified = materialized(
         classify_csv_lines(lines, archive.days, source.read("sensors"), source.read("tariff_plans"))
     )
     traced = classified.selectExpr("*", "concat(file_id, ':', line_no) AS source_line")
@@ -65,7 +65,7 @@ def advance_archive_cutover(
     bounds = archive.bounds(cutover)
     new_cutover = max(floor_to(new_cutover, DAY), bounds.cutover)
     archived = time_range(archive.days, bounds.cutover, new_cutover, "bucket_1d")
-    days = checkpointed(computed_days(source, after=bounds.cutover, through=new_cutover))
+    days = materialized(computed_days(source, after=bounds.cutover, through=new_cutover))
     skipped = days.join(archived, _SENSOR_DAY, "left_semi")
     inserted = days.join(archived, _SENSOR_DAY, "left_anti")
     # Once the cutover has moved a rerun finds no days, so the skipped ones must be listed first.

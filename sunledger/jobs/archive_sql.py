@@ -16,7 +16,8 @@ formed AS (
               AND try_cast(fields[1][:10] AS DATE) >= DATE '0001-01-01')
          AND list_bool_and([f IS NULL OR regexp_full_match(f, '[+-]?\d+')
                             AND try_cast(f AS BIGINT) IS NOT NULL FOR f IN fields[2:3]])
-         AND list_bool_and([f IS NULL OR regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         AND list_bool_and([f IS NULL
+                            OR regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                             AND isfinite(try_cast(f AS DOUBLE)) IS TRUE FOR f IN fields[4:]])
         THEN fields END AS fields
     FROM split),

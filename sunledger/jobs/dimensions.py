@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators.messages import identity_reports
-from sunledger.operators.quality import duplicate_keys
 from sunledger.operators.register import classify_submissions, sync_identity
 from sunledger.operators.tariffs import apply_edits, with_ambiguity
 from sunledger.schemas import IDENTITY
-from sunledger.sources.scratch import checkpointed, run_together
+from sunledger.sources.scratch import materialized, run_together
 from sunledger.sources.tables import Table
 from sunledger.sources.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ def load_sensor_registry(
     register, quarantine = target.table("sensors"), target.table("rejected_submissions")
     sensors = _current_register(register, source)
     submissions = register.without_stored(source.read("sensor_submissions"), ["submission_id"])
-    classified = checkpointed(classify_submissions(submissions, sensors))
+    classified = materialized(classify_submissions(submissions, sensors))
     accepted = classified.where("reason IS NULL").selectExpr(
         "sensor_id AS id", *IDENTITY, "submission_id"
     )
@@ -47,7 +46,7 @@ def sync_sensor_identity(
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     register = target.table("sensors")
     sensors = _current_register(register, source)
-    synced = checkpointed(sync_identity(sensors, identity_reports(source.read("messages"))))
+    synced = materialized(sync_identity(sensors, identity_reports(source.read("messages"))))
     _replace_dimension(register, synced.select(*sensors.columns))
     return synced.drop("submission_id")
 
@@ -63,7 +62,7 @@ def merge_tariff_edits(
     tariffs = target.table("tariff_plans")
     plans = tariffs.read() if tariffs.exists else source.read("tariff_plans")
     edits = source.read("tariff_edits")
-    merged = checkpointed(apply_edits(plans, edits))
+    merged = materialized(apply_edits(plans, edits))
     rejected = edits.where("plan_id IS NULL").withColumn("reason", F.lit("missing_plan_id"))
     run_together(
         spark,
@@ -81,7 +80,7 @@ def _current_register(register: Table, source: Warehouse) -> DataFrame:
 
 def _replace_dimension(table: Table, rows: DataFrame) -> None:
     """Store a dimension unless an id is missing or repeated, which would corrupt every join."""
-    breaches = duplicate_keys(rows, ["id"]).select("id").union(rows.select("id").where("id IS NULL"))
+    breaches = rows.groupBy("id").count().where("id IS NULL OR count > 1")
     if (breach := breaches.first()) is not None:
         raise ValueError(f"id {breach.id} is missing or repeated; {table.root.path} is unchanged")
     table.replace(rows)

@@ -9,7 +9,7 @@ from sunledger import defaults
 from sunledger.operators.ledger import Ledger, ledger_conflicts, monthly_rollup, yearly_rollup
 from sunledger.operators.panels import dashboard_values
 from sunledger.sources.history import load_ledger
-from sunledger.sources.scratch import checkpointed, run_together
+from sunledger.sources.scratch import materialized, run_together
 from sunledger.sources.warehouse import Warehouse, load
 
 
@@ -26,9 +26,12 @@ def refresh_reports(
     `conflicts`. Returns the energy and credit of all three reports.
     """
     ledger = load_ledger(spark, data_dir, cutover)
-    recent = checkpointed(ledger.recent)
-    conflicts = checkpointed(ledger_conflicts(recent).where("kind = 'conflict'"))
-    sound = Ledger(*(part.join(conflicts, "sensor_id", "left_anti") for part in (ledger.settled, recent)))
+    recent = materialized(ledger.recent)
+    conflicts = materialized(ledger_conflicts(recent).where("kind = 'conflict'"))
+    sound = Ledger(
+        ledger.settled.join(conflicts, "sensor_id", "left_anti"),
+        recent.join(conflicts, "sensor_id", "left_anti"),
+    )
     reports = {
         "daily": sound.rows,
         "monthly": monthly_rollup(sound.days),
@@ -36,9 +39,8 @@ def refresh_reports(
         "conflicts": conflicts,
     }
     with Warehouse.for_output(spark, output_dir).snapshots("reports").publish() as folder:
-        run_together(
-            spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in reports.items())
-        )
+        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in reports.items())
+        run_together(spark, *writes)
 
     def published(name: str, payment: str, energy: str) -> DataFrame:
         rows = spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
@@ -60,7 +62,8 @@ def refresh_reports(
 
 def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The 'daily', 'monthly', 'yearly' or 'conflicts' table of the current snapshot."""
-    return spark.read.parquet(f"{Warehouse(spark, output_dir).snapshots('reports').current()}/{name}")
+    snapshot = Warehouse(spark, output_dir).snapshots("reports").current()
+    return spark.read.parquet(f"{snapshot}/{name}")
 
 
 def dashboard_snapshot(

@@ -1,16 +1,19 @@
 """Jobs along the path from polls over messages to readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import defaults
+from sunledger.jobs.dimensions import merge_tariff_edits, sync_sensor_identity
 from sunledger.operators import ingest
 from sunledger.operators.ledger import join_tariff, with_credit
 from sunledger.operators.messages import decode_live
 from sunledger.operators.polls import poll_messages
 from sunledger.operators.quality import orphans
 from sunledger.operators.rollups import day_partials, finish_days
-from sunledger.sources.scratch import cached, run_together
+from sunledger.sources.scratch import cached, materialized, run_together
 from sunledger.sources.warehouse import Warehouse
 
 
@@ -46,6 +49,36 @@ def backfill_live_messages(
     )
 
 
+def recover_rejected_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, repair: bool = True
+) -> DataFrame:
+    """Move the quarantined messages that have become valid to `readings`.
+
+    Most are held back by an outdated register or tariff table. With `repair`, the reported
+    identities and the pending tariff edits are applied first. A log that was never loaded is
+    loaded before that. Returns each held message with its `old_reason` and its `outcome` now.
+    """
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    if not target.table("rejected_messages").exists:
+        _load_live(source.read("messages"), source, target)
+    if repair:
+        repairs = (sync_sensor_identity, merge_tariff_edits)
+        run_together(spark, *(partial(job, spark, data_dir, target.folder) for job in repairs))
+    sensors, plans = (
+        (target if target.is_stored(name) else source).read(name)
+        for name in ("sensors", "tariff_plans")
+    )
+    quarantine = target.table("rejected_messages")
+    held = quarantine.read()
+    retried = materialized(ingest.classify_live(decode_live(held), sensors, plans))
+    # A message leaves the quarantine only once its reading is stored.
+    target.table("readings").append_new(ingest.accepted_readings(retried), ["message_id"])
+    quarantine.replace(ingest.rejected_messages(retried))
+    return retried.join(held.selectExpr("message_id", "reason AS old_reason"), "message_id").select(
+        "message_id", "sensor_id", "old_reason", "outcome", "time", "plan_id"
+    )
+
+
 def polls_to_daily_credit(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """The results of the jobs in `telemetry` as SQL."""
 
+from sunledger.jobs.dimensions_sql import MERGE_TARIFF_EDITS, SYNC_SENSOR_IDENTITY
 from sunledger.plans.devices_sql import STATE_CHANGES
 from sunledger.plans.shared_sql import FIRST_COUNTER, LAST_COUNTER, PARSED_MESSAGE, POLL, READING
 from sunledger.schemas import IDENTITY, MEASURES, STATE
@@ -15,7 +16,9 @@ def _string_object(names: tuple[str, ...]) -> str:
 
 
 def _live_payload(payment: str) -> str:
-    numbers = ", ".join(f"""',"{name}":', coalesce({_on_the_wire(name)}, 'null')""" for name in MEASURES)
+    numbers = ", ".join(
+        f"""',"{name}":', coalesce({_on_the_wire(name)}, 'null')""" for name in MEASURES
+    )
     return f"""concat('[{{"time":', epoch_ms(time), {numbers}, ',"payment":', {payment}, '}},',
                       {_string_object(IDENTITY)}, ']')"""
 
@@ -65,6 +68,22 @@ SELECT message_id, sensor_id, outcome, time, plan_id,
        CASE WHEN well_formed THEN grid_power END AS grid_power
 FROM classified"""
 
+RECOVER_REJECTED_MESSAGES = f"""
+WITH {CLASSIFIED_MESSAGE},
+plan AS (SELECT payment, list(id) AS ids FROM ({MERGE_TARIFF_EDITS}) GROUP BY 1),
+retried AS (
+    SELECT message_id, sensor_id, outcome AS old_reason, time, ids,
+           CASE WHEN outcome IN ('bad_payload', 'missing_sensor') THEN outcome
+                WHEN register.id IS NULL THEN 'unknown_sensor'
+                WHEN ids IS NULL THEN 'unknown_plan'
+                WHEN len(ids) > 1 THEN 'ambiguous_plan' ELSE 'accepted' END AS outcome
+    FROM classified LEFT JOIN plan USING (payment)
+    LEFT JOIN ({SYNC_SENSOR_IDENTITY}) AS register ON sensor_id = register.id
+    WHERE classified.outcome <> 'accepted')
+SELECT message_id, sensor_id, old_reason, outcome, time,
+       CASE WHEN outcome = 'accepted' THEN ids[1] END AS plan_id
+FROM retried"""
+
 POLLS_TO_DAILY_CREDIT = rf"""
 WITH {POLL},
 plan AS (SELECT payment, min(id) AS plan_id FROM tariff_plans GROUP BY 1 HAVING count(*) = 1),
@@ -84,4 +103,5 @@ SELECT * RENAME (day AS time) FROM earned"""
 EXPORT_LIVE_PAYLOADS = f"""
 WITH {READING}
 SELECT sensor_id, time, {_live_payload("coalesce(payment::VARCHAR, 'null')")} AS payload
-FROM reading JOIN sensors ON sensor_id = sensors.id JOIN tariff_plans ON plan_id = tariff_plans.id"""
+FROM reading JOIN sensors ON sensor_id = sensors.id
+JOIN tariff_plans ON plan_id = tariff_plans.id"""

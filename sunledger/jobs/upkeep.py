@@ -12,7 +12,7 @@ from sunledger import defaults
 from sunledger.functions.timestamps import DAY, FIVE_MINUTES, as_utc, ceil_to, floor_to, instant
 from sunledger.operators.ranges import time_range
 from sunledger.operators.rollups import daily_rollup, power_rollup
-from sunledger.sources.scratch import checkpointed, run_together
+from sunledger.sources.scratch import materialized, run_together
 from sunledger.sources.tables import Table
 from sunledger.sources.warehouse import Warehouse, load
 
@@ -110,12 +110,27 @@ def apply_retention(
         everything = reduce(DataFrame.union, dates)
         return everything.groupBy("table_name", "utc_date").agg(F.count("*").alias(column))
 
-    before = checkpointed(row_counts("rows_before"))
+    before = materialized(row_counts("rows_before"))
     expire_dates(tables["readings"], now, readings_retention)
     expire_dates(tables["power"], now, power_retention)
     return before.join(row_counts("rows_after"), ["table_name", "utc_date"], "left").fillna(0)
 
 
+def consolidate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the many small folders that streams leave in the stored tables of `data_dir`.
+
+    Returns the paths that no table uses any more. Whoever owns the storage can delete them once
+    the jobs that were running at this time have moved on.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    unused = []
+    for name in warehouse.table_names():
+        table = warehouse.table(name)
+        table.consolidate()
+        unused += [(name, path) for path in table.unused_paths()]
+    return spark.createDataFrame(unused, "table_name STRING, path STRING")
+
+
 def refresh_rollup(
     table: Table,
     rollup: Rollup,
@@ -128,15 +143,20 @@ def refresh_rollup(
 
     Only readings stored by `run_time` are seen, and all other buckets keep their rows, so a reading
     that arrives after its bucket has left the horizon never counts. The first run has no start.
+    A run that is older than the table's last one is skipped, as it would put back stale figures.
     """
     if start_offset <= end_offset:
         raise ValueError("start_offset must be larger than end_offset")
+    run_time = as_utc(run_time)
+    if run_time < table.noted_time("refreshed_at", run_time):
+        return
+    notes = {"refreshed_at": run_time.isoformat()}
     start = ceil_to(run_time - start_offset, rollup.width) if table.exists else None
     end = floor_to(run_time - end_offset, rollup.width)
     seen = readings.where(F.col("stored_at") <= instant(run_time))
     rows = rollup.compute(time_range(seen, start, end, include_end=False))
     if start is None:
-        table.replace(rows)
+        table.replace(rows, notes=notes)
     elif start < end:
         first_day, end_day = floor_to(start, DAY), ceil_to(end, DAY)
         dates = [(first_day + days * DAY).date() for days in range((end_day - first_day).days)]
@@ -144,7 +164,7 @@ def refresh_rollup(
             bucket = F.col(rollup.bucket)
             outside = (bucket < instant(start)) | (bucket >= instant(end))
             rows = rows.unionByName(table.read(dates).where(outside).drop("utc_date"))
-        table.replace(rows, dates)
+        table.replace(rows, dates, notes)
 
 
 def expire_dates(table: Table, now: datetime, retention: timedelta) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.joins import join_summary
+from sunledger.operators.joins import key_set
 
 # Relations between the measures that hardly depend on the sun, each with the least spread that is
 # assumed for it. The watts added below a fraction bar keep dawn and dusk from looking erratic.
@@ -24,6 +24,9 @@ SIGNALS = {
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+# A sensor's medians and spreads take about 200 bytes.
+_MAX_BROADCAST_SENSORS = 250_000
+
 
 def reading_anomaly_scores(readings: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Score every reading by its distance from its own inverter's normal behaviour.
@@ -50,26 +53,22 @@ def reading_anomaly_scores(readings: DataFrame, threshold: float = 8.0) -> DataF
             for name, (_, least) in SIGNALS.items()
         ),
     )
-    deviations = join_summary(signals, usual, ["sensor_id"]).selectExpr(
+    deviations = signals.join(key_set(usual, _MAX_BROADCAST_SENSORS), "sensor_id").selectExpr(
         "sensor_id",
         "time",
         *(f"({name} - {name}_median) / {name}_spread AS {name}" for name in SIGNALS),
     )
     squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in SIGNALS)
-    largest = f"greatest({', '.join(f'abs({name})' for name in SIGNALS)})"
-
-    def of_largest(template: str) -> str:
-        cases = (f"WHEN abs({name}) THEN {template.format(name)}" for name in SIGNALS)
-        return f"CASE largest {' '.join(cases)} END"
-
+    largest = F.col("largest")
     return (
-        deviations.selectExpr("*", f"{largest} AS largest")
-        .selectExpr(
+        deviations.withColumn("sizes", F.array(*map(F.abs, SIGNALS)))
+        .withColumn("largest", F.expr("int(array_position(sizes, array_max(sizes)))"))
+        .select(
             "sensor_id",
             "time",
-            f"if(largest IS NULL, NULL, sqrt({squares})) AS score",
-            of_largest("'{}'") + " AS signal",
-            of_largest("{}") + " AS deviation",
+            F.when(largest.isNotNull(), F.sqrt(F.expr(squares))).alias("score"),
+            F.element_at(F.lit(list(SIGNALS)), largest).alias("signal"),
+            F.element_at(F.array(*SIGNALS), largest).alias("deviation"),
         )
         .withColumn("anomalous", F.col("score") > threshold)
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import utc_date
-from sunledger.operators.joins import join_summary
-from sunledger.sources.scratch import checkpointed
+from sunledger.operators.joins import join_summary, key_set
+from sunledger.sources.scratch import materialized
 
 # A day that differs more than this from a year before, as a logarithm, saw a fault and not weather.
 _MAX_CHANGE = 2.0
@@ -30,9 +30,10 @@ def degradation_rates(archive: DataFrame, sensors: DataFrame, min_pairs: int = 9
     """
     days = archive.where("energy_1d > 0").withColumn("date", utc_date("bucket_1d"))
     shared = _shared_change(days)
-    year_before = Window.partitionBy("sensor_id").orderBy(F.unix_date("date")).rangeBetween(-365, -365)
+    by_day = Window.partitionBy("sensor_id").orderBy(F.unix_date("date"))
+    year_before = by_day.rangeBetween(-365, -365)
     region_day = ["grid_standard", "date"]
-    pairs = checkpointed(
+    pairs = materialized(
         days.withColumn("change", F.ln(F.col("energy_1d") / F.max("energy_1d").over(year_before)))
         .where(f"abs(change) <= {_MAX_CHANGE}")
         .join(sensors.selectExpr("id AS sensor_id", "grid_standard"), "sensor_id", "left")
@@ -45,7 +46,7 @@ def degradation_rates(archive: DataFrame, sensors: DataFrame, min_pairs: int = 9
     )
     peers = F.coalesce(F.expr("try_divide(region_sum - change, region_size - 1)"), F.lit(shared))
     estimates = (
-        join_summary(pairs, regions, region_day, "left")
+        join_summary(pairs, key_set(regions), region_day, "left")
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("n_pairs"),

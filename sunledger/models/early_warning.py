@@ -12,7 +12,7 @@ from sunledger.models.linear import weighted_sum
 from sunledger.operators.joins import join_summary
 from sunledger.operators.polls import good_polls
 from sunledger.schemas import NO_ALARM
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 # Before an alarm an inverter tends to run hot, see a high grid voltage or lose insulation. Each is
 # measured against the inverter's own usual level, and against a fixed one for those without a past.
@@ -39,7 +39,7 @@ def alarm_early_warning(
     `label` tells whether an alarm did follow within `lead`. A risk uses no later poll. Training
     stops `lead` before `train_until`, because the labels after that would look beyond it.
     """
-    examples = checkpointed(_examples(polls, lead))
+    examples = materialized(_examples(polls, lead))
     risk = _fit(examples.where(F.col("time") < instant(train_until - lead)))
     return examples.where(F.col("time") >= instant(train_until)).select(
         "poll_id", "sensor_id", "time", "label", risk.alias("risk")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.archive import with_grid_standard
-from sunledger.sources.scratch import cached, checkpointed
+from sunledger.sources.scratch import cached, materialized
 
 _REGION_DAY = ["grid_standard", "bucket_1d"]
 
@@ -48,7 +48,7 @@ def expected_daily_yield(
             if seen["bytes"] <= _MAX_BROADCAST_BYTES:
                 factors = F.broadcast(factors)
             balanced = _balance_sensors(days.join(factors, _REGION_DAY))
-    raise RuntimeError(f"the factors are still off by {seen['worst']:.2%} after {max_passes} passes")
+    raise RuntimeError(f"factors are still off by {seen['worst']:.2%} after {max_passes} passes")
 
 
 def _balance_sensors(days: DataFrame) -> DataFrame:
@@ -77,4 +77,4 @@ def _day_errors(balanced: DataFrame) -> tuple[DataFrame, dict]:
         )
         .select(*_REGION_DAY, "day_factor", "error")
     )
-    return checkpointed(errors), seen.get
+    return materialized(errors), seen.get

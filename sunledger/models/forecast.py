@@ -33,9 +33,8 @@ def forecast_daily_energy(archive: DataFrame, train_until: datetime) -> DataFram
     return (
         _with_history(time_range(archive, train_until - look_back, None, "bucket_1d"))
         .where(F.col("bucket_1d") >= instant(train_until))
-        .select(
-            "sensor_id", "bucket_1d", "energy_1d", "energy_previous", forecast.alias("energy_forecast")
-        )
+        .withColumn("energy_forecast", forecast)
+        .select("sensor_id", "bucket_1d", "energy_1d", "energy_previous", "energy_forecast")
     )
 
 

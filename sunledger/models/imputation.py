@@ -50,7 +50,9 @@ def impute_archive_power(archive: DataFrame, holdout_every: int = 5) -> DataFram
     )
 
 
-def imputation_errors(estimates: DataFrame, archive: DataFrame, holdout_every: int = 5) -> DataFrame:
+def imputation_errors(
+    estimates: DataFrame, archive: DataFrame, holdout_every: int = 5
+) -> DataFrame:
     """Mean absolute errors on the held-out days, and those of guessing a sensor's training mean."""
     training = _with_role(archive, holdout_every).where("role = 'training'")
     means = [F.avg(power).alias(f"mean_{power}") for power in _ESTIMATES]
@@ -80,7 +82,8 @@ def _with_role(archive: DataFrame, holdout_every: int) -> DataFrame:
 def _with_features(days: DataFrame) -> DataFrame:
     """The features, which are null on a day without energy, and the targets of training days."""
     factors = (
-        f"if(role = 'training', ln(try_divide({power}, energy_1d * {ratio})), NULL) AS {power}_factor"
+        f"if(role = 'training', ln(try_divide({power}, energy_1d * {ratio})), NULL)"
+        f" AS {power}_factor"
         for power, ratio in _TYPICAL_RATIO.items()
     )
     sensor_month = Window.partitionBy("sensor_id", F.trunc("date", "month"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.electrical import dc_power
 from sunledger.operators.diagnostics import with_inverter_type
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 
 def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int = 10) -> DataFrame:
@@ -36,7 +36,7 @@ def inverter_loss_model(readings: DataFrame, sensors: DataFrame, min_loads: int
         F.expr("covar_pop(x * x, loss) - 2 * avg(x) * covar_pop(x, loss) AS along_square"),
     )
     return (
-        _with_enough_loads(checkpointed(moments), points, min_loads)
+        _with_enough_loads(materialized(moments), points, min_loads)
         .selectExpr("*", "along_square - m3 / m2 * along_line AS along_bend")
         .selectExpr("*", "coalesce(try_divide(along_bend, m4 - m3 * m3 / m2 - m2 * m2), 0) AS bend")
         .selectExpr("*", "(along_line - bend * m3) / m2 AS slope")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import join_summary
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 # Bounds on what is broadcast: the centres and the audit sample.
 MAX_CENTRES = 32_768
@@ -40,7 +40,7 @@ def nearest_neighbours(
     Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. About `recall` of the
     rows are true nearest neighbours.
     """
-    vectors = checkpointed(vectors)
+    vectors = materialized(vectors)
     n_centres = min(math.ceil(math.sqrt(vectors.count()) / 2), MAX_CENTRES)
     sample = vectors.orderBy(F.xxhash64("id"), "id").take(n_centres + AUDIT_SIZE)
     if len(sample) < 2:
@@ -60,7 +60,7 @@ def nearest_neighbours(
         found, similarity = _top(asked, known, k + 1)
         return _matches(seekers.id.to_numpy(), known_ids[found], similarity)
 
-    seekers, filed = _tiles(checkpointed(_with_cells(vectors, centres, n_probes)), k, tile_rows)
+    seekers, filed = _tiles(materialized(_with_cells(vectors, centres, n_probes)), k, tile_rows)
     tile = ["cell", "row_band", "column_band"]
     matches = seekers.groupBy(*tile).cogroup(filed.groupBy(*tile)).applyInPandas(search, _MATCHES)
     once = matches.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import utc_hours
 from sunledger.operators.medians import WIDE_BINS, exact_median
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 _HOURS = range(24)
 _PROFILES_PER_PARTITION = 200_000
@@ -20,7 +20,7 @@ def production_profiles(readings: DataFrame) -> DataFrame:
         exact_median(producing, ["sensor_id", "hour"], "grid_power", "power", WIDE_BINS)
         .groupBy("sensor_id")
         .agg(F.expr("map_from_entries(collect_list(struct(hour, power))) AS by_hour"))
-        .selectExpr("sensor_id", "transform(sequence(0, 23), h -> coalesce(by_hour[h], 0)) AS power")
+        .selectExpr("*", "transform(sequence(0, 23), h -> coalesce(by_hour[h], 0)) AS power")
         .selectExpr("*", "aggregate(power, 0d, (total, value) -> total + value) AS total")
         .selectExpr("sensor_id", "transform(power, value -> value / total) AS profile")
     )
@@ -35,7 +35,7 @@ def cluster_profiles(
     next seed until all clusters are in use and leave at most `max_unexplained` of the profiles'
     variance, and otherwise the best attempt counts. The same profiles give the same clusters.
     """
-    profiles = checkpointed(profiles)
+    profiles = materialized(profiles)
     n_profiles, variance = profiles.selectExpr(
         "count(*)", " + ".join(f"var_pop(profile[{hour}])" for hour in _HOURS)
     ).first()

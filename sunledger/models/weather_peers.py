@@ -30,7 +30,9 @@ def weather_peers(
         )
         .where(f"varies AND size(series) = {n_days}")
         .where(f"size(array_distinct(series.bucket_1d)) = {n_days}")
-        .selectExpr("sensor_id AS id", "transform(series.energy_1d, e -> (e - mean) / length) AS vector")
+        .selectExpr(
+            "sensor_id AS id", "transform(series.energy_1d, e -> (e - mean) / length) AS vector"
+        )
     )
     return nearest_neighbours(vectors, n_peers).selectExpr(
         "id AS sensor_id", "place", "neighbour AS peer_id", "similarity AS correlation"

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from sunledger.functions.aggregates import first_row
 from sunledger.functions.numbers import watt_hours
 from sunledger.functions.timestamps import calendar_bucket, utc_date, utc_midnight
-from sunledger.operators.joins import join_summary
+from sunledger.operators.joins import join_summary, key_set, shared_keys
 from sunledger.operators.medians import middle_values
 from sunledger.operators.quality import check_references
 from sunledger.schemas import DAY_COLUMNS, DAY_FIGURES, DAY_KEY
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 # The forms that the fields of an uploaded line may have.
 _DAY_FORM = r"(?!0000)\d{4}-\d\d-\d\dT00:00:00Z"
@@ -28,7 +28,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     five and of seven fields. So the form of a line is checked first, after which no field can
     hold a comma or a quote.
     """
-    day, key, number = (f'(?:{form}|"(?:{form})?")?' for form in (_DAY_FORM, _ID_FORM, _NUMBER_FORM))
+    forms = (_DAY_FORM, _ID_FORM, _NUMBER_FORM)
+    day, key, number = (f'(?:{form}|"(?:{form})?")?' for form in forms)
     line_form = rf"\A{day},{key},{key},{number},{number}(?:,{number},{number})?\r?\z"
     texts = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(DAY_COLUMNS)}
     typed = {
@@ -72,12 +73,12 @@ def classify_csv_lines(
         WHEN reason = 'both' THEN 'unknown_sensor'
         ELSE reason END"""
     parsed = check_references(parse_csv_lines(lines), sensors, plans)
-    checked = checkpointed(parsed.withColumn("reason", F.expr(problem)))
+    checked = materialized(parsed.withColumn("reason", F.expr(problem)))
+    valid = checked.where("reason IS NULL")
     new_days = (
-        checked.where("reason IS NULL")
-        .groupBy(*sensor_day)
+        valid.groupBy(*sensor_day)
         .agg(first_row("file_id", "line_no").alias("first_line"))
-        .join(archive, sensor_day, "left_anti")
+        .join(shared_keys(valid, archive, sensor_day), sensor_day, "left_anti")
     )
     outcome = """CASE WHEN reason IS NOT NULL THEN reason
                       WHEN first_line IS NULL THEN 'already_archived'
@@ -177,17 +178,18 @@ def peer_underperformance(
     Yields are taken relative to each sensor's best day, which makes sizes comparable.
     """
     peers = ["grid_standard", "bucket_1d"]
-    best = F.max("energy_1d").over(Window.partitionBy("sensor_id"))
-    yields = checkpointed(
-        with_grid_standard(usable_days(archive), sensors)
-        .select("sensor_id", *peers, F.try_divide("energy_1d", best).alias("relative_yield"))
-        .where("relative_yield IS NOT NULL")
+    days = usable_days(archive)
+    best = days.groupBy("sensor_id").agg(F.max("energy_1d").alias("best")).where("best > 0")
+    yields = materialized(
+        days.join(key_set(with_grid_standard(best, sensors)), "sensor_id").selectExpr(
+            "sensor_id", *peers, "energy_1d / best AS relative_yield"
+        )
     )
     medians = middle_values(yields, peers, "relative_yield").selectExpr(
         *peers, "(middle_low + middle_high) / 2 AS peer_median", "n_values AS n_peers"
     )
     return (
-        join_summary(yields, medians.where(f"n_peers >= {min_peers}"), peers)
+        join_summary(yields, key_set(medians.where(f"n_peers >= {min_peers}")), peers)
         .where(F.col("relative_yield") < F.col("peer_median") * share)
         .select(
             "sensor_id", "bucket_1d", "grid_standard", "relative_yield", "peer_median", "n_peers"

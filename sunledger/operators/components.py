@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import join_summary
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steady share, so the number of passes grows with the logarithm of the largest component
     (randomised contraction: Boegeholz, Brand and Todor, 2020).
     """
-    edges = checkpointed(_both_ways(edges))
+    edges = materialized(_both_ways(edges))
     moves: list[DataFrame] = []
     while not edges.isEmpty():
         nearby = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
         rank = F.xxhash64(F.lit(len(moves)), "candidate")
-        move = checkpointed(nearby.groupBy("node").agg(F.min_by("candidate", rank).alias("target")))
+        move = materialized(nearby.groupBy("node").agg(F.min_by("candidate", rank).alias("target")))
         moved = edges.join(move, "node").join(move.toDF("neighbour", "other"), "neighbour")
-        edges = checkpointed(_both_ways(moved.select("target", "other")))
+        edges = materialized(_both_ways(moved.select("target", "other")))
         moves.append(move)
 
     if not moves:
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         homes = move.join(homes.toDF("target", "home"), "target", "left").selectExpr(
             "node", "coalesce(home, target) AS home"
         )
-    homes = checkpointed(homes)
+    homes = materialized(homes)
     smallest = homes.groupBy("home").agg(F.min("node").alias("component"))
     return join_summary(homes, smallest, ["home"]).drop("home")
 

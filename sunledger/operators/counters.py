@@ -6,10 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.aggregates import first_row
-from sunledger.functions.timestamps import HOUR, MILLISECOND, fixed_bucket, utc_date
+from sunledger.functions.timestamps import (
+    DAY,
+    FIVE_MINUTES,
+    HOUR,
+    MILLISECOND,
+    fixed_bucket,
+    shifted,
+    utc_date,
+)
+from sunledger.operators.joins import key_set
 from sunledger.operators.ledger import join_tariff
 from sunledger.operators.rollups import counter_pieces
 from sunledger.operators.timelines import Timeline, with_neighbours
+from sunledger.schemas import DAY_KEY
 
 
 def uncredited_energy(readings: DataFrame, plans: DataFrame) -> DataFrame:
@@ -38,14 +48,60 @@ def uncredited_energy(readings: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def late_data_losses(readings: DataFrame, plans: DataFrame, closes_after: timedelta) -> DataFrame:
+    """The days with readings that came after their last refresh, and the credit that this cost.
+
+    A day is last refreshed `closes_after` its start. `energy_credited` is what the rollup then saw,
+    null if nothing, and `energy_complete` is what all readings give.
+    """
+    missed = F.col("stored_at") > shifted(fixed_bucket("time", DAY), closes_after)
+    keys = ["sensor_id", "plan_id", missed.alias("missed")]
+    days = (
+        counter_pieces(readings, keys, F.count("*").alias("n"))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.expr("sum(n) FILTER (WHERE missed) AS n_missed"),
+            F.expr("min(opening) FILTER (WHERE NOT missed) AS first_seen"),
+            F.expr("max(closing) FILTER (WHERE NOT missed) AS last_seen"),
+            F.expr("max(closing).total_energy - min(opening).total_energy AS energy_complete"),
+        )
+        .where("n_missed > 0")
+        .withColumn("energy_credited", F.expr("last_seen.total_energy - first_seen.total_energy"))
+    )
+    return join_tariff(days, plans, "left").selectExpr(
+        *DAY_KEY,
+        "n_missed",
+        "energy_credited",
+        "energy_complete",
+        "(energy_complete - coalesce(energy_credited, 0)) * payment AS credit_missed",
+    )
+
+
 def counter_drops(readings: DataFrame, tolerance_kwh: float = 1.0) -> DataFrame:
     """Instants at which a counter fell by more than the tolerance.
 
     It is a 'glitch' if the next value is back, a 'reset' if not, and 'unconfirmed' without one.
+
+    A counter hardly moves in five minutes, so the extremes of such buckets show where it can have
+    fallen. Only the readings of those buckets and their neighbours are put in order.
     """
+    bucket = ["sensor_id", "bucket_5m"]
+    counted = readings.where("total_energy IS NOT NULL").withColumn(
+        "bucket_5m", fixed_bucket("time", FIVE_MINUTES)
+    )
+    in_order = Window.partitionBy("sensor_id").orderBy("bucket_5m")
+    peak = F.greatest("high", F.lag("high").over(in_order))
+    wanted = (
+        counted.groupBy(*bucket)
+        .agg(F.min("total_energy").alias("low"), F.max("total_energy").alias("high"))
+        .withColumn("suspect", peak - F.col("low") > tolerance_kwh)
+        .withColumn("beside", F.lag("suspect").over(in_order) | F.lead("suspect").over(in_order))
+        .where("suspect OR beside")
+        .select(*bucket, "suspect")
+    )
     counters = (
-        readings.where("total_energy IS NOT NULL")
-        .groupBy("sensor_id", "time")
+        counted.join(key_set(wanted), bucket)
+        .groupBy("sensor_id", "time", "suspect")
         .agg(F.max("total_energy").alias("counter"))
     )
     drops = with_neighbours(
@@ -53,7 +109,7 @@ def counter_drops(readings: DataFrame, tolerance_kwh: float = 1.0) -> DataFrame:
         Timeline(),
         ["time", "counter"],
         {"previous": -1, "following": 1},
-        keep=F.expr("previous.counter - counter") > tolerance_kwh,
+        keep=F.col("suspect") & (F.expr("previous.counter - counter") > tolerance_kwh),
     )
     return drops.selectExpr(
         "sensor_id",

@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger import defaults
 from sunledger.functions.electrical import dc_power
-from sunledger.functions.timestamps import HOUR, fixed_bucket, utc_date
-from sunledger.operators.joins import join_summary, key_set
+from sunledger.functions.timestamps import HOUR, utc_date
+from sunledger.operators.joins import Stretches, join_summary
 from sunledger.operators.medians import WIDE_BINS, exact_median
 from sunledger.operators.ranges import time_range
 from sunledger.operators.timelines import Timeline, collapse_runs, with_position
@@ -64,26 +66,24 @@ def grid_excursions(
     max_gap: timedelta = HOUR,
 ) -> DataFrame:
     """Episodes in which a measure stayed on one side outside its allowed range."""
-    sides = {
-        name: F.when(F.col(name) < low, "low").when(F.col(name) > high, "high")
-        for name, (low, high) in limits.items()
-    }
-    # A value in range matters only if it parts two that are out of range and close enough to be
-    # one episode. It then shares a period with one of them, so calm periods need no sorting.
-    readings = readings.withColumn("period", fixed_bucket("time", max_gap))
-    troubled = readings.where(
-        " OR ".join(f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in limits.items())
-    )
-    periods = key_set(troubled.select("sensor_id", "period").distinct())
+    outside = {name: ~F.col(name).between(*allowed) for name, allowed in limits.items()}
+    # A value in range only parts two that are out of range, so one can stand for a whole stretch.
+    # If those two are at most an hour apart, it shares its hour with one of them.
+    stretches = Stretches(readings.where(reduce(or_, outside.values())))
     per_measure = [
-        F.struct(F.lit(name).alias("measure"), F.col(name).alias("value"), side.alias("side"))
-        for name, side in sides.items()
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.when(outside[name], F.col(name)).when(~outside[name], low).alias("value"),
+            F.when(F.col(name) < low, "low").when(F.col(name) > high, "high").alias("side"),
+        )
+        for name, (low, high) in limits.items()
     ]
     points = (
-        readings.join(periods, ["sensor_id", "period"], "left_semi")
-        .select("sensor_id", "time", F.inline(F.array(*per_measure)))
+        stretches.label(readings, quiet_hours=max_gap > HOUR)
+        .select("sensor_id", "stretch", "time", F.inline(F.array(*per_measure)))
         .where("value IS NOT NULL")
-        .distinct()
+        .groupBy("sensor_id", "stretch", "measure", "value", "side")
+        .agg(F.min("time").alias("time"))
         .withColumn("outward", F.expr("if(side = 'low', -value, value)"))
     )
     timeline = Timeline(by=["sensor_id", "measure"], ties=["value"])

@@ -22,7 +22,10 @@ def resolve_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def classify_live(decoded: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
-    """Give each row of `decode_live` an `outcome`, and a `plan_id` if that is 'accepted'."""
+    """Give each row of `decode_live` an `outcome`.
+
+    An 'accepted' row gets its `plan_id` and sheds its `payload`, which only the quarantine needs.
+    """
     outcome = """CASE WHEN time IS NULL THEN 'bad_payload'
                       WHEN sensor_id IS NULL THEN 'missing_sensor'
                       WHEN NOT known_sensor THEN 'unknown_sensor'
@@ -33,6 +36,7 @@ def classify_live(decoded: DataFrame, sensors: DataFrame, plans: DataFrame) -> D
         with_known(resolve_plan(decoded, plans), "sensor_id", sensors, "known_sensor")
         .withColumn("outcome", F.expr(outcome))
         .withColumn("plan_id", F.expr("if(outcome = 'accepted', plan_id, NULL)"))
+        .withColumn("payload", F.expr("if(outcome = 'accepted', NULL, payload)"))
         .drop("known_sensor", "n_plans")
     )
 

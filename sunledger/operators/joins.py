@@ -9,22 +9,32 @@ from pyspark.sql import functions as F
 from sunledger.functions.timestamps import MILLISECOND
 from sunledger.operators.timelines import SLICE, Timeline
 from sunledger.schemas import PER_SENSOR
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
-# A few tens of megabytes, for rows of up to four numbers.
+# Some tens of megabytes, for rows of a few numbers and short labels.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def key_set(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Prepare fixed-width keys that select from a large table.
+    """Prepare keys of bounded width that select from a large table.
 
     They are counted and, if few, broadcast, which spares the large table its shuffle. Otherwise
     the join shuffles both sides as usual.
     """
-    keys = checkpointed(keys)
+    keys = materialized(keys)
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def shared_keys(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of `key` that occur on both sides.
+
+    Only keys are ever shuffled. Spark sees the true size of the new ones and of the result, so it
+    need not shuffle the stored table for a small load, nor the new rows for a small overlap.
+    """
+    offered = materialized(new.select(*key).distinct())
+    return materialized(stored.select(*key).join(offered, list(key), "left_semi").distinct())
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -40,6 +50,42 @@ def join_summary(
     return joined.drop(*renamed.values())
 
 
+class Stretches:
+    """The stretches into which events, given by key and `time`, cut each timeline.
+
+    Rows of one stretch lie before, at and after exactly the same events. So they can be aggregated
+    before they are lined up with the events, and any of their times can stand for them all.
+
+    Events are marked to the minute, in one bit mask per key and hour, which stays small however
+    many there are. Inside a marked minute every instant is a stretch of its own.
+    """
+
+    def __init__(self, events: DataFrame, by: Sequence[str] = PER_SENSOR):
+        self._key = [*by, "_hour"]
+        marks = self._placed(events, "time").groupBy(*self._key)
+        self._marks = key_set(marks.agg(F.bit_or("_minute").alias("_marked")))
+
+    def label(
+        self, rows: DataFrame, time: str = "time", name: str = "stretch", quiet_hours: bool = True
+    ) -> DataFrame:
+        """Add `name`, which tells a key's stretches apart. Hours without events can be left out."""
+        how = "left" if quiet_hours else "inner"
+        marks_passed = "coalesce(bit_count(_marked & (_minute - 1)), 0)"
+        stretch = f"""CASE WHEN _marked & _minute <> 0 THEN 2 * unix_micros(`{time}`) + 1
+                           ELSE 2 * (60 * _hour + {marks_passed}) END"""
+        marked = self._placed(rows, time).join(self._marks, self._key, how)
+        return marked.select(*rows.columns, F.expr(stretch).alias(name))
+
+    @staticmethod
+    def _placed(rows: DataFrame, time: str) -> DataFrame:
+        seconds = f"unix_seconds(`{time}`)"
+        return rows.selectExpr(
+            "*",
+            f"floor({seconds} / 3600) AS _hour",
+            f"shiftleft(1L, int(pmod({seconds}, 3600) div 60)) AS _minute",
+        )
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,7 +93,6 @@ def asof_join(
     columns: Sequence[str] = (),
     before: str | None = None,
     after: str | None = None,
-    sparse: bool = False,
 ) -> DataFrame:
     """Give every left row the nearest right rows of its key, however distant they are.
 
@@ -56,8 +101,7 @@ def asof_join(
     `columns`, or null if there is no such row.
 
     Both sides are merged slice by slice, and each slice is handed the nearest right rows outside
-    it, so no pairs are formed. Both sides are read more than once; checkpoint a costly one. With
-    `sparse`, for a left side that touches few slices, only those slices of the right are sorted.
+    it, so no pairs are formed. Both sides are read more than once; store a costly one first.
     """
     cell = [*timeline.by, SLICE]
     directions = {before: (F.max, F.asc), after: (F.min, F.desc)}
@@ -69,10 +113,6 @@ def asof_join(
         *cell, timeline.time, *(found.alias(name) for name in directions)
     )
     wanted = left.select(*cell, "_left").distinct()
-    inside = right
-    if sparse:
-        wanted = key_set(wanted)
-        inside = right.join(wanted, cell, "left_semi")
 
     # A wanted slice sorts ahead of its own summary, and so sees only the slices beyond it.
     outside = (
@@ -86,7 +126,7 @@ def asof_join(
     outside = outside.where("_left").drop("_left")
 
     # The rows from outside have no time and come first. The default frame takes in ties.
-    merged = left.unionByName(inside, allowMissingColumns=True).unionByName(
+    merged = left.unionByName(right, allowMissingColumns=True).unionByName(
         outside, allowMissingColumns=True
     )
     for name, (nearest, order) in directions.items():
@@ -120,15 +160,20 @@ def aggregate_covering(
     near = instants.selectExpr(
         *by, f"explode(array(shiftright(_at, {top}) - 1, shiftright(_at, {top}))) AS _start"
     )
+    spans = (
+        spans.where("valid_from <= valid_to")
+        .withColumn("_start", F.shiftright(F.unix_millis("valid_from"), top))
+        .join(key_set(near.distinct()), [*by, "_start"], "left_semi")
+    )
+    stretches = Stretches(points, by)
     pieces = (
-        spans.selectExpr(
-            *by, *aggregates, "unix_millis(valid_from) AS _from", "unix_millis(valid_to) AS _to"
+        stretches.label(stretches.label(spans, "valid_from", "_opens"), "valid_to", "_closes")
+        .groupBy(*by, "_opens", "_closes")
+        .agg(
+            F.unix_millis(F.max("valid_from")).alias("_from"),
+            F.unix_millis(F.max("valid_to")).alias("_to"),
+            *merged,
         )
-        .where("_from <= _to")
-        .withColumn("_start", F.shiftright("_from", top))
-        .join(key_set(near.distinct()), [*by, "_start"], "left_semi")
-        .groupBy(*by, "_from", "_to")
-        .agg(*merged)
         .withColumn("_level", F.expr(f"least(length(bin(_from ^ _to)) - 1, {top})"))
         .selectExpr("*", "stack(2, 1, _from, -1, _to) AS (_side, _at)")
         .where("_from < _to OR _side = 1")

@@ -158,13 +158,15 @@ def tariff_settlement(rows: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    grain = "CASE grouping_id() WHEN 0 THEN 'rate' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END"
+    grain = """CASE grouping_id() WHEN 0 THEN 'rate' WHEN 1 THEN 'month' WHEN 3 THEN 'year'
+               ELSE 'all' END"""
+    levels, sums = ("year_no", "month_no", "payment"), ("energy", "credit", "n_rows")
     return (
-        sensor_months.rollup("year_no", "month_no", "payment")
+        sensor_months.rollup(*levels)
         .agg(
             F.expr(grain).alias("grain"),
-            *(F.sum(name).alias(name) for name in ("energy", "credit", "n_rows")),
+            *(F.sum(name).alias(name) for name in sums),
             F.count_distinct("sensor_id").alias("n_sensors"),
         )
-        .select("grain", "year_no", "month_no", "payment", "energy", "credit", "n_rows", "n_sensors")
+        .select("grain", *levels, *sums, "n_sensors")
     )

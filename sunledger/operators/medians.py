@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.joins import join_summary
+from sunledger.operators.joins import join_summary, key_set
 
 # Bins per doubling of the value: narrow for a few huge groups, wide for many small ones.
 NARROW_BINS = 1024
@@ -26,20 +26,19 @@ def middle_values(
     """`middle_low`, `middle_high` and `n_values` of each group that has non-null values.
 
     Spark's `median` holds all of a group's values in the memory of one task. This counts them in
-    logarithmic bins instead, finds the bins that hold the middle ranks, and sorts only the
-    distinct values inside those.
+    logarithmic bins instead and finds the bins that hold the middle ranks. A second pass over
+    `rows` then sorts only the distinct values inside those.
     """
-    counts = (
+    values = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_n"))
+        .select(*by, F.col(value).alias("_value"))
         .withColumn("_bin", F.expr(f"floor(signum(_value) * log2(1 + abs(_value)) * {resolution})"))
     )
     group = Window.partitionBy(*by)
     total = F.sum("_in_bin").over(group)
     middle_bins = (
-        counts.groupBy(*by, "_bin")
-        .agg(F.sum("_n").alias("_in_bin"))
+        values.groupBy(*by, "_bin")
+        .agg(F.count("*").alias("_in_bin"))
         .withColumns({"_through": F.sum("_in_bin").over(group.orderBy("_bin")), "_total": total})
         .selectExpr("*", "_through - _in_bin AS _below")
         .where("_through >= (_total + 1) div 2 AND _below <= _total div 2")
@@ -47,7 +46,9 @@ def middle_values(
     )
     ascending = group.orderBy("_value")
     return (
-        join_summary(counts, middle_bins, [*by, "_bin"])
+        join_summary(values, key_set(middle_bins), [*by, "_bin"])
+        .groupBy(*by, "_value", "_below", "_total")
+        .agg(F.count("*").alias("_n"))
         .withColumn("_rank", F.min("_below").over(ascending) + F.sum("_n").over(ascending))
         .groupBy(*by)
         .agg(

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from sunledger import defaults
 from sunledger.functions.timestamps import (
     DAY,
+    FIVE_MINUTES,
     MILLISECOND,
     fixed_bucket,
     iso_seconds,
     millis_between,
     utc_date,
 )
-from sunledger.operators.joins import asof_join
+from sunledger.operators.joins import Stretches, asof_join
 from sunledger.operators.messages import MESSAGE_ORDER
+from sunledger.operators.rollups import counter_pieces
 from sunledger.operators.timelines import Timeline, changes, with_neighbours
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 
 def presence_events(heartbeats: DataFrame, gap: timedelta = defaults.KEEPALIVE) -> DataFrame:
@@ -91,14 +93,18 @@ def outage_intervals(statuses: DataFrame, readings: DataFrame) -> DataFrame:
     """Outages with their length and the counter's growth between the readings around them."""
     outage = ["message_id", "sensor_id", "started_at", "ended_at"]
     ends = (
-        checkpointed(outages(statuses))
+        materialized(outages(statuses))
         .selectExpr(*outage, "explode(array(started_at, ended_at)) AS time")
         .where("time IS NOT NULL")
     )
-    counters = readings.where("total_energy IS NOT NULL")
+    # Of the readings between two such ends, only the first and the last can be nearest to one.
+    counted = Stretches(ends).label(readings.where("total_energy IS NOT NULL"))
+    counters = materialized(counter_pieces(counted, ["sensor_id", "stretch"])).selectExpr(
+        "sensor_id", "inline(array(opening, closing))"
+    )
     timeline = Timeline(ties=["total_energy"])
     return (
-        asof_join(ends, counters, timeline, before="before", after="after", sparse=True)
+        asof_join(ends, counters, timeline, before="before", after="after")
         .groupBy(*outage)
         .agg(
             millis_between("started_at", "ended_at").alias("duration_ms"),
@@ -150,6 +156,26 @@ def daily_availability(statuses: DataFrame, first_date: date, last_date: date) -
     )
 
 
+def concurrent_outages(statuses: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per grid standard and five-minute bucket with an alert, how many sensors end it offline.
+
+    `n_sensors` are those registered on that grid. Alerts are counted per bucket first, so the
+    running total of a large region is bounded by the calendar.
+    """
+    regions = sensors.where("grid_standard IS NOT NULL")
+    sizes = regions.groupBy("grid_standard").agg(F.count("*").alias("n_sensors"))
+    so_far = Window.partitionBy("grid_standard").orderBy("bucket_5m")
+    return (
+        availability_alerts(statuses)
+        .join(regions.selectExpr("id AS sensor_id", "grid_standard"), "sensor_id")
+        .groupBy("grid_standard", fixed_bucket("time", FIVE_MINUTES).alias("bucket_5m"))
+        .agg(F.sum("alarm").alias("n_lost"), F.expr("sum(1 - alarm) AS n_back"))
+        .withColumn("n_offline", F.expr("sum(n_lost - n_back)").over(so_far))
+        .join(sizes, "grid_standard")
+        .withColumn("offline_share", F.expr("n_offline / n_sensors"))
+    )
+
+
 def _alarm_steps(statuses: DataFrame) -> DataFrame:
     """Status changes with a `step` of 1 for going offline, -1 for coming back, else 0."""
     return changes(statuses, MESSAGE_ORDER, ["status"]).withColumn(

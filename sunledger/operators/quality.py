@@ -11,7 +11,7 @@ from sunledger.functions.timestamps import MILLISECOND, millis_between, utc_date
 from sunledger.operators.joins import key_set
 from sunledger.operators.medians import middle_values
 from sunledger.schemas import MEASURES
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 # Two readings are the same if they agree in all of these.
 READING_VALUES = ("sensor_id", "time", "plan_id", *MEASURES)
@@ -68,12 +68,12 @@ def compact_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     readings = readings.select(*columns)
     # Repeats are rare, so they are found by key and only they are grouped with all their columns.
     repeated = key_set(duplicate_keys(readings, instant).drop("n_rows"))
-    repeats = checkpointed(
+    repeats = materialized(
         readings.join(repeated, instant, "left_semi")
         .groupBy(*columns)
         .agg(F.count("*").alias("copies"))
     )
-    winners = checkpointed(
+    winners = materialized(
         repeats.groupBy(*READING_VALUES)
         .agg(F.min("stored_at").alias("stored_at"), F.sum("copies").alias("copies"))
         .groupBy(*instant)

@@ -9,7 +9,7 @@ from sunledger.operators.messages import MESSAGE_ORDER
 from sunledger.operators.quality import check_columns, with_known
 from sunledger.operators.timelines import collapse_runs, last_rows, with_neighbours
 from sunledger.schemas import IDENTITY, MAX_IDENTITY_LENGTH
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 
 def classify_submissions(submissions: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def hardware_swap_groups(sightings: DataFrame) -> DataFrame:
     sensor is linked only to the smallest that carries its serial number, so a placeholder typed
     into thousands of devices makes thousands of links and not their square.
     """
-    sightings = checkpointed(sightings.where("sensor_id IS NOT NULL").distinct())
+    sightings = materialized(sightings.where("sensor_id IS NOT NULL").distinct())
     carriers = sightings.where("serial_num <> ''")
     smallest = carriers.groupBy("serial_num").agg(F.min("sensor_id").alias("smallest_id"))
     links = join_summary(carriers, smallest, ["serial_num"]).select("sensor_id", "smallest_id")

@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.timestamps import HOUR, fixed_bucket, instant, millis_between, shifted
-from sunledger.operators.joins import aggregate_covering, asof_join, join_summary, key_set
+from sunledger.functions.timestamps import instant, millis_between, shifted
+from sunledger.operators.diagnostics import with_inverter_type
+from sunledger.operators.joins import Stretches, aggregate_covering, asof_join, join_summary
 from sunledger.operators.messages import MESSAGE_ORDER
 from sunledger.operators.ranges import time_range
 from sunledger.operators.timelines import changes, with_neighbours
 from sunledger.schemas import NO_ALARM
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 # An alarm's context reaches this far back, and waits this long for readings still on their way.
 CONTEXT_RANGE = timedelta(minutes=30)
@@ -20,6 +21,7 @@ CONTEXT_MEASURES = ("inverter_temp", "grid_voltage", "r_iso")
 ALARM_COLUMNS = ("message_id", "sensor_id", "time", "alarm_state")
 
 _CONDITION = ("global_state", "alarm_state")
+_CONTEXT = {"n_readings": F.sum, "temp_max": F.max, "voltage_max": F.max, "r_iso_min": F.min}
 
 
 def state_durations(states: DataFrame, now: datetime) -> DataFrame:
@@ -37,23 +39,36 @@ def state_durations(states: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def state_transitions(states: DataFrame, sensors: DataFrame) -> DataFrame:
+    """How often each registered inverter type went from one state and alarm to another."""
+    step = ["from_state", "from_alarm", "to_state", "to_alarm"]
+    per_sensor = (
+        changes(states, MESSAGE_ORDER, _CONDITION)
+        .where("previous IS NOT NULL")
+        .select("sensor_id", "previous.*", *_CONDITION)
+        .toDF("sensor_id", *step)
+        .groupBy("sensor_id", *step)
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        with_inverter_type(per_sensor, sensors)
+        .groupBy("inverter_type", *step)
+        .agg(F.sum("n").alias("n_transitions"), F.count("*").alias("n_sensors"))
+    )
+
+
 def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
     """Output and temperature per sensor and the state in force when the readings were taken.
 
-    Readings before an hour's first state message share one state, and so do those after its last.
-    They are summed up before the as-of join, which then sees few of the readings singly.
+    Readings between two state messages are summed up first, so the as-of join sees few singly.
     """
-    hour = fixed_bucket("time", HOUR).alias("hour")
-    states = checkpointed(states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION))
-    eventful = states.groupBy("sensor_id", hour).agg(
-        F.min("time").alias("first_at"), F.max("time").alias("last_at")
-    )
-    as_of = "CASE WHEN time >= last_at THEN last_at WHEN time >= first_at THEN time ELSE hour END"
-    stretches = checkpointed(
-        readings.select("*", hour)
-        .join(key_set(eventful), ["sensor_id", "hour"], "left")
-        .groupBy("sensor_id", F.expr(as_of).alias("time"))
+    states = materialized(states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION))
+    stretches = materialized(
+        Stretches(states)
+        .label(readings)
+        .groupBy("sensor_id", "stretch")
         .agg(
+            F.min("time").alias("time"),
             F.count("*").alias("n_readings"),
             F.sum("grid_power").alias("power_sum"),
             F.count("grid_power").alias("power_count"),
@@ -91,6 +106,16 @@ def alarm_context(alarm_rows: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("grid_voltage").alias("voltage_max"),
         F.col("r_iso").alias("r_iso_min"),
     )
-    aggregates = {"n_readings": F.sum, "temp_max": F.max, "voltage_max": F.max, "r_iso_min": F.min}
-    context = aggregate_covering(alarm_rows, spans, aggregates, longest=CONTEXT_RANGE)
+    context = aggregate_covering(alarm_rows, spans, _CONTEXT, longest=CONTEXT_RANGE)
     return join_summary(alarm_rows, context, ["sensor_id", "time"]).fillna(0, ["n_readings"])
+
+
+def extend_context(enriched: DataFrame, readings: DataFrame) -> DataFrame:
+    """Take further readings into rows that `alarm_context` has made."""
+    more = alarm_context(enriched.select(*ALARM_COLUMNS), readings)
+    return (
+        enriched.select(*more.columns)
+        .union(more)
+        .groupBy(*ALARM_COLUMNS)
+        .agg(*(combine(name).alias(name) for name, combine in _CONTEXT.items()))
+    )

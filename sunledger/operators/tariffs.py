@@ -1,11 +1,12 @@
 """Edits to the feed-in tariffs and their effect on earnings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.aggregates import last_row
 from sunledger.functions.timestamps import utc_date
 from sunledger.operators.joins import join_summary
+from sunledger.operators.ledger import join_tariff
 from sunledger.operators.quality import duplicate_keys
 
 
@@ -51,3 +52,25 @@ def reprice_history(archive: DataFrame, plans: DataFrame, edits: DataFrame) -> D
         )
         .where("days_affected > 0")
     )
+
+
+def tariff_history(archive: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each sensor's successive periods on one plan, with what it produced and earned in them.
+
+    Missing days do not end a period. The calendar bounds the size of a sensor's window.
+    """
+    in_order = Window.partitionBy("sensor_id").orderBy("bucket_1d", "total", "plan_id")
+    periods = (
+        archive.withColumn("switched", ~F.lag("plan_id").over(in_order).eqNullSafe(archive.plan_id))
+        .withColumn("period_no", F.count_if("switched").over(in_order))
+        .groupBy("sensor_id", "period_no", "plan_id")
+        .agg(
+            F.min("bucket_1d").alias("first_day"),
+            F.max("bucket_1d").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.sum("energy_1d").alias("energy"),
+        )
+    )
+    return join_tariff(periods, plans, "left").selectExpr(
+        *periods.columns, "payment", "energy * payment AS credit"
+    )

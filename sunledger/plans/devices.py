@@ -70,12 +70,23 @@ def daily_availability(
     return presence.daily_availability(_statuses(spark, data_dir), today - span, today - DAY)
 
 
+def concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inverters of a region were offline at once, which shows faults that they share."""
+    return presence.concurrent_outages(_statuses(spark, data_dir), load(spark, data_dir, "sensors"))
+
+
 def state_durations(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """How often and for how long each inverter has been in each state and alarm."""
     received = time_range(load(spark, data_dir, "messages"), None, now, "received_at")
     return states.state_durations(messages.state_log(received), now)
 
 
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which states and alarms follow each other in each inverter type, and how often."""
+    reported = messages.state_log(load(spark, data_dir, "messages"))
+    return states.state_transitions(reported, load(spark, data_dir, "sensors"))
+
+
 def power_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's mean output and top temperature in each state that it reported."""
     reported = messages.state_log(load(spark, data_dir, "messages"))

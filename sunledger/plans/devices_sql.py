@@ -112,6 +112,21 @@ SELECT sensor_id, day::DATE AS utc_date,
        1 - offline_ms / 86400000 AS availability
 FROM calendar LEFT JOIN outage USING (sensor_id) GROUP BY 1, 2"""
 
+CONCURRENT_OUTAGES = f"""
+WITH {ALERT},
+placed AS (
+    SELECT grid_standard, time_bucket(INTERVAL 5 MINUTE, time) AS bucket_5m, status
+    FROM alert JOIN sensors ON sensor_id = id WHERE grid_standard IS NOT NULL)
+SELECT DISTINCT grid_standard, bucket_5m,
+       count(*) FILTER (status = 'offline') OVER inside AS n_lost,
+       count(*) FILTER (status = 'online') OVER inside AS n_back,
+       (sum(if(status = 'offline', 1, -1)) OVER so_far)::BIGINT AS n_offline,
+       n_sensors, n_offline / n_sensors AS offline_share
+FROM placed
+JOIN (SELECT grid_standard, count(*) AS n_sensors FROM sensors GROUP BY 1) USING (grid_standard)
+WINDOW inside AS (PARTITION BY grid_standard, bucket_5m),
+       so_far AS (PARTITION BY grid_standard ORDER BY bucket_5m)"""
+
 STATE_DURATIONS = f"""
 WITH {STATE_MESSAGE},
 held AS (
@@ -125,6 +140,18 @@ SELECT sensor_id, global_state, alarm_state, count(*) AS n_episodes, sum(ms)::BI
        max(ms)::BIGINT AS longest_ms
 FROM episode GROUP BY 1, 2, 3"""
 
+STATE_TRANSITIONS = f"""
+WITH {STATE_MESSAGE},
+step AS (
+    SELECT sensor_id, lag(global_state) OVER onward AS from_state,
+           lag(alarm_state) OVER onward AS from_alarm,
+           global_state AS to_state, alarm_state AS to_alarm
+    FROM state WINDOW onward AS (PARTITION BY sensor_id ORDER BY time, message_id))
+SELECT inverter_type, from_state, from_alarm, to_state, to_alarm,
+       count(*) AS n_transitions, count(DISTINCT sensor_id) AS n_sensors
+FROM step JOIN sensors ON sensor_id = id
+WHERE from_state <> to_state OR from_alarm <> to_alarm GROUP BY 1, 2, 3, 4, 5"""
+
 POWER_BY_STATE = f"""
 WITH {STATE_MESSAGE}, {READING},
 in_force AS (

@@ -50,3 +50,10 @@ def reprice_history(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "tariff_plans"),
         load(spark, data_dir, "tariff_edits"),
     )
+
+
+def tariff_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plan each inverter was on from when to when, and what it earned under it."""
+    return tariffs.tariff_history(
+        load(spark, data_dir, "archive_days"), load(spark, data_dir, "tariff_plans")
+    )

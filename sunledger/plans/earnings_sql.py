@@ -52,3 +52,17 @@ SELECT sensor_id, year(bucket_1d)::INT AS year_no,
        sum(energy_1d * old_payment) AS old_credit, sum(energy_1d * payment) AS new_credit
 FROM archived LEFT JOIN edited_plan ON plan_id = id
 GROUP BY 1, 2 HAVING days_affected > 0"""
+
+TARIFF_HISTORY = f"""
+WITH {ARCHIVED},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY bucket_1d)
+              - row_number() OVER (PARTITION BY sensor_id, plan_id ORDER BY bucket_1d) AS island
+    FROM archived),
+period AS (
+    SELECT sensor_id, plan_id, min(bucket_1d) AS first_day, max(bucket_1d) AS last_day,
+           count(*) AS n_days, sum(energy_1d) AS energy
+    FROM numbered GROUP BY sensor_id, plan_id, island)
+SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY first_day) AS period_no,
+       plan_id, first_day, last_day, n_days, energy, payment, energy * payment AS credit
+FROM period LEFT JOIN tariff_plans ON plan_id = id"""

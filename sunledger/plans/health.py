@@ -1,10 +1,11 @@
 """Audits of the raw readings: counters, delivery, hardware and the grid."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.defaults import NOW
+from sunledger.defaults import DAILY_HORIZON, NOW
+from sunledger.functions.timestamps import DAY, as_utc, floor_to
 from sunledger.operators import counters, diagnostics, quality, sketches
 from sunledger.sources.warehouse import load
 
@@ -16,6 +17,23 @@ def uncredited_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_data_losses(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = NOW,
+    horizon: timedelta = DAILY_HORIZON,
+) -> DataFrame:
+    """The energy and credit that a daily refresh misses because readings come too late for it.
+
+    The refresh is taken to run every day at the hour of `run_time`.
+    """
+    midnight = floor_to(run_time, DAY)
+    closes_after = horizon - (midnight + horizon - as_utc(run_time)) % DAY
+    return counters.late_data_losses(
+        load(spark, data_dir, "readings"), load(spark, data_dir, "tariff_plans"), closes_after
+    )
+
+
 def counter_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a lifetime counter fell, and whether that was a reset or a glitch."""
     return counters.counter_drops(load(spark, data_dir, "readings"))

@@ -1,6 +1,6 @@
 """The exact queries of `health` as SQL."""
 
-from sunledger.plans.shared_sql import FIRST_COUNTER, LAST_COUNTER, NOW, READING
+from sunledger.plans.shared_sql import FIRST_COUNTER, LAST_COUNTER, NOW, READING, days_of
 
 UNCREDITED_ENERGY = f"""
 WITH {READING},
@@ -14,6 +14,20 @@ SELECT sensor_id, utc_date, lag(utc_date) OVER onward AS previous_date,
 FROM counted LEFT JOIN tariff_plans ON plan_id = id
 WINDOW onward AS (PARTITION BY sensor_id ORDER BY utc_date)"""
 
+LATE_DATA_LOSSES = f"""
+WITH {READING},
+seen AS (FROM reading WHERE stored_at <= time::DATE + INTERVAL 60 HOUR),
+missed AS (
+    SELECT time::DATE::TIMESTAMP AS bucket_1d, sensor_id, plan_id, count(*) AS n_missed
+    FROM (FROM reading EXCEPT ALL FROM seen) GROUP BY 1, 2, 3)
+SELECT bucket_1d, sensor_id, plan_id, n_missed,
+       credited.energy_1d AS energy_credited, complete.energy_1d AS energy_complete,
+       (energy_complete - coalesce(energy_credited, 0)) * payment AS credit_missed
+FROM missed
+JOIN ({days_of("reading")}) AS complete USING (bucket_1d, sensor_id, plan_id)
+LEFT JOIN ({days_of("seen")}) AS credited USING (bucket_1d, sensor_id, plan_id)
+LEFT JOIN tariff_plans ON plan_id = id"""
+
 COUNTER_DROPS = f"""
 WITH {READING},
 counter AS (
@@ -45,7 +59,8 @@ counted AS (
            {LAST_COUNTER} FILTER (total_energy IS NOT NULL)
            - {FIRST_COUNTER} FILTER (total_energy IS NOT NULL) AS energy_counter
     FROM reading GROUP BY 1, 2)
-SELECT sensor_id, utc_date, coalesce(ms, 0) AS covered_ms, coalesce(area, 0) / 3.6e9 AS energy_power,
+SELECT sensor_id, utc_date, coalesce(ms, 0) AS covered_ms,
+       coalesce(area, 0) / 3.6e9 AS energy_power,
        area / ms AS power_weighted, energy_counter
 FROM counted LEFT JOIN integral USING (sensor_id, utc_date)"""
 

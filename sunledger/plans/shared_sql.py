@@ -86,7 +86,9 @@ parsed AS MATERIALIZED (
 
 def _strings_of(element: int, names: tuple[str, ...], kind: str) -> str:
     values = ", ".join(f"document ->> '$[{element}].{name}' AS {name}" for name in names)
-    typed = " AND ".join(f"json_type(document, '$[{element}].{name}') = 'VARCHAR'" for name in names)
+    typed = " AND ".join(
+        f"json_type(document, '$[{element}].{name}') = 'VARCHAR'" for name in names
+    )
     return f"""SELECT message_id, sensor_id, received_at AS time, {values} FROM parsed
                WHERE sensor_id IS NOT NULL AND ends_with(topic, '/{kind}') AND {typed}"""
 

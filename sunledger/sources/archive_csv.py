@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from sunledger.functions.timestamps import utc_date
 from sunledger.operators.joins import join_summary
 from sunledger.schemas import DAY_COLUMNS, INPUT_SCHEMAS
-from sunledger.sources.scratch import checkpointed
+from sunledger.sources.scratch import materialized
 
 _FORMAT = {"header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX"}
 
@@ -20,7 +20,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     block = ["file_id", "block_start"]
     # The ids depend on how the files are split, so they are fixed before being used twice.
-    lines = checkpointed(
+    lines = materialized(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_block_start AS block_start",

@@ -30,12 +30,9 @@ class ArchiveBounds(NamedTuple):
 
 def archive_bounds(warehouse: Warehouse, cutover: datetime | None = None) -> ArchiveBounds:
     """The bounds for the given cutover, else the one that the archive records, else the default."""
-    notes = warehouse.table("archive_days").notes
-    recorded = {
-        name: datetime.fromisoformat(notes[name]) for name in ArchiveBounds._fields if name in notes
-    }
-    cutover = as_utc(cutover or recorded.get("cutover", defaults.CUTOVER))
-    return ArchiveBounds(cutover, min(cutover, recorded.get("settled_through", cutover)))
+    archive = warehouse.table("archive_days")
+    cutover = as_utc(cutover or archive.noted_time("cutover", defaults.CUTOVER))
+    return ArchiveBounds(cutover, min(cutover, archive.noted_time("settled_through", cutover)))
 
 
 def computed_days(

@@ -4,21 +4,43 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.sources.folders import Location
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder inside the cluster's shared checkpoint folder."""
-    return f"{_checkpoint_dir(spark)}/sunledger-{uuid4().hex}"
+    return f"{_SCOPE.get() or _checkpoint_dir(spark)}/sunledger-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes. No result of it may be read afterwards."""
+    folder = Location(spark, _checkpoint_dir(spark)).new_folder("sunledger-")
+    outer = _SCOPE.set(folder.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.delete()
+
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a table in the shared checkpoint folder, and read it from there.
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared checkpoint folder and cut its lineage."""
-    _checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    Unlike `checkpoint()`, this gives the optimizer the result's true size. A checkpoint keeps the
+    estimate, which every join multiplies, until a loop spends all its time on planning.
+    """
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
@@ -35,8 +57,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent actions at once, so that one's last tasks overlap the next one's first."""
     in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(in_this_job_group(action)) for action in actions]:
-            running.result()
+        running = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
+    for action in running:
+        action.result()
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

@@ -8,15 +8,18 @@ Until that file exists, readers see the old rows, and a failed job has changed n
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.timestamps import utc_date
+from sunledger.operators.joins import shared_keys
 from sunledger.sources.folders import Location, OwnFolder
 
 COMMITS = "_commits"
@@ -27,14 +30,19 @@ Notes = Mapping[str, str | int]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and how it follows from a row."""
+    """A partition column and how it follows from a row.
+
+    With `gather`, rows are shuffled to their partitions before they are written, which keeps files
+    few. That pays for the output of an aggregate, but not for a log that is in time order anyway.
+    """
 
     column: str
     derive: Callable[[], Column]
+    gather: bool = False
 
 
-def by_date(time: str) -> Partitioning:
-    return Partitioning("utc_date", lambda: utc_date(time))
+def by_date(time: str, gather: bool = False) -> Partitioning:
+    return Partitioning("utc_date", lambda: utc_date(time), gather)
 
 
 def by_year(time: str) -> Partitioning:
@@ -64,6 +72,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._commit)
 
+    @property
+    def version(self) -> int:
+        """The number of the commit that this object shows."""
+        return self._commit.get("version", 0)
+
     @property
     def notes(self) -> Notes:
         return self._commit.get("notes", {})
@@ -73,6 +86,16 @@ class Table:
         """The values of the partition column, as text."""
         return {_partition_of(folder) for folder in self._folders()}
 
+    def noted_time(self, name: str, default: datetime) -> datetime:
+        """An instant that was committed with the rows."""
+        return datetime.fromisoformat(self.notes[name]) if name in self.notes else default
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that `rows` fall into. The calendar bounds how many there are."""
+        values = rows.select(self._partitioning.derive().alias("value")).distinct()
+        touched = {row[0] for row in values.selectExpr("string(value)").collect()}
+        return sorted(touched & self.partitions)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Later changes do not show in the result."""
         return self.read_folders(self._folders(partitions))
@@ -98,7 +121,9 @@ class Table:
 
     def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key, which is never null, is not in this table."""
-        return rows.join(self.read(), list(key), "left_anti") if self.exists else rows
+        if not self.exists:
+            return rows
+        return rows.join(shared_keys(rows, self.read(), key), list(key), "left_anti")
 
     def replace(
         self,
@@ -110,6 +135,13 @@ class Table:
         added, schema = self._write(rows)
         self._publish(added, self._folders(partitions), schema, notes)
 
+    def consolidate(self) -> None:
+        """Rewrite the partitions that several writes have added to as few, large files."""
+        writes = Counter(_partition_of(folder) for folder in self._folders())
+        if scattered := [partition for partition, count in writes.items() if count > 1]:
+            columns = [self._partitioning.column] if self._partitioning else []
+            self.replace(self.read(scattered).hint("rebalance", *columns), scattered)
+
     def drop(self, partitions: Collection[object]) -> None:
         """Take partitions out of the table without touching the others."""
         if retired := self._folders(partitions):
@@ -147,10 +179,11 @@ class Table:
         if self._partitioning is None:
             rows.write.parquet(target.path)
         else:
-            # Rebalancing merges small partitions and splits large ones, which keeps files few
-            # without sending a busy day through one task.
             column = self._partitioning.column
-            rows = rows.withColumn(column, self._partitioning.derive()).hint("rebalance", column)
+            rows = rows.withColumn(column, self._partitioning.derive())
+            if self._partitioning.gather:
+                # Unlike `repartition`, this splits a busy day over several tasks.
+                rows = rows.hint("rebalance", column)
             rows.write.partitionBy(column).parquet(target.path)
         folders = self._folders_in(target.name)
         self._written.update(dict.fromkeys(folders, target))
@@ -170,6 +203,7 @@ class Table:
             if not current.issuperset(retired):
                 raise ConcurrentChange(self.root.path)
             commit = {
+                "version": self.version + 1,
                 "schema": self._commit.get("schema") or schema.jsonValue(),
                 "folders": sorted(current.difference(retired).union(added)),
                 "appended": list(appended),
@@ -231,4 +265,5 @@ def _commit_name(version: int) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in `write=<id>/<column>=<value>`; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

@@ -15,11 +15,11 @@ PARTITIONING = {
     "readings": by_date("time"),
     "compacted_readings": by_date("time"),
     "distinct_readings": by_date("time"),
-    "power_rollup": by_date("bucket_5m"),
-    "live_power_rollup": by_date("bucket_5m"),
-    "daily_rollup": by_date("bucket_1d"),
-    "live_daily_rollup": by_date("bucket_1d"),
-    "alarm_context": by_date("time"),
+    "power_rollup": by_date("bucket_5m", gather=True),
+    "live_power_rollup": by_date("bucket_5m", gather=True),
+    "daily_rollup": by_date("bucket_1d", gather=True),
+    "live_daily_rollup": by_date("bucket_1d", gather=True),
+    "alarm_context": by_date("time", gather=True),
     "archive_days": by_year("bucket_1d"),
     "daily_credit": by_year("time"),
 }
@@ -48,6 +48,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", PARTITIONING.get(name))
 
+    def table_names(self) -> list[str]:
+        """The tables that jobs have stored here."""
+        entries = Location(self.spark, self.folder).names()
+        return [name for name in entries if self.table(name).version]
+
     def snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.spark, f"{self.folder}/{name}")
 

@@ -1,11 +1,11 @@
 """The stream that joins alarms with the readings that led up to them."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.timestamps import HOUR, instant
+from sunledger.functions.timestamps import HOUR, instant, shifted
 from sunledger.operators.messages import scan_messages, state_log
 from sunledger.operators.states import (
     ALARM_COLUMNS,
@@ -14,9 +14,10 @@ from sunledger.operators.states import (
     CONTEXT_WAIT,
     alarm_context,
     alarms,
+    extend_context,
 )
 from sunledger.sources.scratch import cached
-from sunledger.streaming.progress import newest_time, noted_time
+from sunledger.streaming.progress import BEGINNING, newest_time
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
 
@@ -30,42 +31,31 @@ def alarm_context_stream(
 ) -> DataFrame:
     """Keep every alarm in `alarm_context` with what its inverter measured shortly before.
 
-    An alarm is written at once and revised until no reading can count for it any more; Spark's own
+    An alarm is written at once, and readings that come after it are added to its row; Spark's own
     stream join would hold it back until later data moved both watermarks. Readings are buffered
-    until the slower of the two streams has passed them by `grace`, which allows for disorder.
+    for coming alarms until the state messages have passed them by `grace`, to allow for disorder.
     """
     stream = Stream("alarm_context", spark, data_dir, output_dir, restart_dir, pace)
     table, buffer = stream.target.table("alarm_context"), stream.restart.table("buffer")
 
-    def advance(batch: Batch, messages: DataFrame, readings: DataFrame) -> None:
+    def advance(batch: Batch, messages: DataFrame, arrived: DataFrame) -> None:
         # The buffer is written last, so a repeated batch still finds it as it was before.
         if batch.is_in(buffer):
             return
+        old_clock = buffer.noted_time("clock", BEGINNING)
+        readings = arrived.unionByName(buffer.read()) if buffer.exists else arrived
         with cached(state_log(messages).select(*ALARM_COLUMNS)) as states:
-            was = {name: noted_time(buffer, name) for name in ("states", "readings")}
-            reached = {
-                "states": max(was["states"], newest_time(states, "time", minus=grace)),
-                "readings": max(
-                    was["readings"], newest_time(readings, "stored_at", minus=grace + CONTEXT_WAIT)
-                ),
-            }
-            if buffer.exists:
-                readings = readings.unionByName(buffer.read())
+            clock = max(old_clock, newest_time(states, "time", minus=grace))
             if not batch.is_in(table):
-                revise(batch, alarms(states), readings, open_from=min(was.values()))
-            needed_from = instant(min(reached.values()) - CONTEXT_RANGE)
-            notes = {name: moment.isoformat() for name, moment in reached.items()}
-            batch.replace(buffer, readings.where(F.col("time") >= needed_from), notes=notes)
+                upsert(batch, alarm_context(alarms(states), readings), arrived)
+        needed = readings.where(F.col("time") >= instant(clock - CONTEXT_RANGE))
+        batch.replace(buffer, needed, notes={"clock": clock.isoformat()})
 
-    def revise(batch: Batch, new: DataFrame, readings: DataFrame, open_from: datetime) -> None:
-        if not table.exists:
-            batch.replace(table, alarm_context(new, readings))
-            return
-        dates = [date for date in table.partitions if date >= open_from.date().isoformat()]
-        stored = table.read(dates).drop("utc_date")
-        is_open = F.col("time") >= instant(open_from)
-        revised = alarm_context(new.union(stored.where(is_open).select(*ALARM_COLUMNS)), readings)
-        batch.replace(table, revised.unionByName(stored.where(~is_open)), dates)
+    def upsert(batch: Batch, new: DataFrame, arrived: DataFrame) -> None:
+        dates = table.partitions_of(_alarm_times(arrived)) if table.exists else []
+        if dates:
+            new = new.unionByName(extend_context(table.read(dates), arrived))
+        batch.replace(table, new, dates)
 
     columns = ("sensor_id", "time", "stored_at", *CONTEXT_MEASURES)
     inputs = {
@@ -74,3 +64,10 @@ def alarm_context_stream(
     }
     stream.run(inputs, advance)
     return table.read().drop("utc_date")
+
+
+def _alarm_times(readings: DataFrame) -> DataFrame:
+    """Bounds on the `time` of the alarms that each reading can count for."""
+    in_time = F.col("stored_at") <= shifted("time", CONTEXT_RANGE + CONTEXT_WAIT)
+    bounds = F.array("time", shifted("time", CONTEXT_RANGE))
+    return readings.where(in_time).select(F.explode(bounds).alias("time"))

@@ -14,7 +14,7 @@ from sunledger.operators.joins import join_summary
 from sunledger.operators.messages import MESSAGE_ORDER, status_log
 from sunledger.operators.timelines import Timeline, last_rows
 from sunledger.sources.scratch import cached
-from sunledger.streaming.progress import newest_time, noted_time
+from sunledger.streaming.progress import BEGINNING, newest_time
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Prepare, Stream
 
 
@@ -85,7 +85,8 @@ def presence_events_stream(
     has already passed goes to `late_for_presence_events`.
     """
     stream = Stream("presence_events", spark, data_dir, output_dir, restart_dir, pace)
-    log, late = stream.target.table("presence_events"), stream.target.table("late_for_presence_events")
+    log = stream.target.table("presence_events")
+    late = stream.target.table("late_for_presence_events")
     # The last ping of each open session, which is `counted`, and the pings ahead of the clock.
     memory = stream.restart.table("memory")
     time = F.col("time")
@@ -93,7 +94,7 @@ def presence_events_stream(
     def advance(batch: Batch, arrived: DataFrame) -> None:
         if batch.is_in(memory):
             return
-        old_clock = noted_time(memory, "clock")
+        old_clock = memory.noted_time("clock", BEGINNING)
         clock = max(old_clock, newest_time(arrived, "time", minus=grace))
         pings = arrived.withColumn("counted", F.lit(False))
         if memory.exists:

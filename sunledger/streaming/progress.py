@@ -5,8 +5,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.sources.tables import Table
-
 # Stands for a stream that has seen nothing yet: earlier than any data, with room to subtract from.
 BEGINNING = datetime(1900, 1, 1, tzinfo=UTC)
 
@@ -17,8 +15,3 @@ def newest_time(rows: DataFrame, column: str, minus: timedelta = timedelta(0)) -
     if micros is None:
         return BEGINNING
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros) - minus
-
-
-def noted_time(table: Table, name: str) -> datetime:
-    """An instant that was committed with the table's rows."""
-    return datetime.fromisoformat(table.notes[name]) if name in table.notes else BEGINNING

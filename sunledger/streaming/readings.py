@@ -5,7 +5,7 @@ results do not depend on how the stream falls into batches.
 """
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from sunledger import defaults
 from sunledger.functions.aggregates import first_row, last_row
 from sunledger.functions.electrical import power_band
-from sunledger.functions.timestamps import DAY, fixed_bucket, instant, period_start, shifted, utc_date
+from sunledger.functions.timestamps import DAY, fixed_bucket, instant, period_start, shifted
 from sunledger.operators import rollups
 from sunledger.operators.panels import GAUGE_ORDER
 from sunledger.operators.quality import READING_VALUES
-from sunledger.sources.scratch import run_together
+from sunledger.sources.scratch import materialized, run_together
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -38,7 +38,8 @@ def daily_rollup_stream(
     stream = Stream("daily_rollup", spark, data_dir, output_dir, restart_dir, pace)
     measures = ("total_energy", "grid_power")
     steps = rollups.day_partials, rollups.merge_day_partials
-    return rollups.finish_days(_keep_rollup(stream, "live_daily_rollup", measures, *steps, horizon))
+    partials = _keep_rollup(stream, "live_daily_rollup", measures, *steps, horizon)
+    return rollups.finish_days(partials)
 
 
 def power_rollup_stream(
@@ -56,7 +57,8 @@ def power_rollup_stream(
     stream = Stream("power_rollup", spark, data_dir, output_dir, restart_dir, pace)
     measures = tuple(rollups.POWER_MEANS.values())
     steps = rollups.power_partials, rollups.merge_power_partials
-    return rollups.finish_power(_keep_rollup(stream, "live_power_rollup", measures, *steps, horizon))
+    partials = _keep_rollup(stream, "live_power_rollup", measures, *steps, horizon)
+    return rollups.finish_power(partials)
 
 
 def dedupe_readings_stream(
@@ -80,7 +82,7 @@ def dedupe_readings_stream(
         timely = readings.where(~_is_late(horizon))
         firsts = timely.groupBy(*READING_VALUES).agg(F.min("stored_at").alias("stored_at"))
         if table.exists and not batch.is_in(table):
-            seen = table.read(_dates(timely)).alias("seen")
+            seen = table.read(table.partitions_of(timely)).alias("seen")
             same = " AND ".join(f"new.{name} <=> seen.{name}" for name in READING_VALUES)
             firsts = firsts.alias("new").join(seen, F.expr(same), "left_anti")
         run_together(
@@ -113,14 +115,12 @@ def live_panels_stream(
     # The state is one row per sensor and unaffected by repeats. Ordering by the newest day first
     # makes the opening reading move on by itself when a new day begins.
     newest_day_first = (-F.unix_seconds(midnight)).alias("age")
+    opening = first_row(newest_day_first, time, "total_energy", where=time > midnight)
     panels = (
         stream.files("readings")
         .where(time <= (F.col("stored_at") if now is None else instant(now)))
         .groupBy("sensor_id")
-        .agg(
-            last_row(*GAUGE_ORDER).alias("newest"),
-            first_row(newest_day_first, time, "total_energy", where=time > midnight).alias("opening"),
-        )
+        .agg(last_row(*GAUGE_ORDER).alias("newest"), opening.alias("opening"))
     )
 
     def upsert(_: Batch, changed: DataFrame) -> None:
@@ -158,10 +158,10 @@ def _keep_rollup(
     table, late = stream.target.table(name), stream.target.table(f"late_for_{name}")
 
     def upsert(batch: Batch, readings: DataFrame) -> None:
-        timely = readings.where(~_is_late(horizon))
-        partials, dates = summarise(timely), None
+        partials, dates = summarise(readings.where(~_is_late(horizon))), None
         if table.exists and not batch.is_in(table):
-            dates = _dates(timely)
+            partials = materialized(partials)
+            dates = table.partitions_of(partials)
             partials = merge(table.read(dates).drop("utc_date").unionByName(partials))
         run_together(
             stream.spark,
@@ -176,7 +176,3 @@ def _keep_rollup(
 
 def _is_late(horizon: timedelta) -> Column:
     return F.col("stored_at") > shifted("time", horizon)
-
-
-def _dates(readings: DataFrame) -> list[date]:
-    return [row[0] for row in readings.select(utc_date("time")).distinct().collect()]

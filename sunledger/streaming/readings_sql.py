@@ -25,6 +25,7 @@ FROM reading WHERE stored_at <= time + INTERVAL 3 DAY GROUP BY ALL"""
 LIVE_PANELS_STREAM = f"""
 WITH {READING},
 newest AS (
-    SELECT sensor_id, time, total_energy, grid_power, {BAND} AS band FROM reading WHERE time <= {NOW}
+    SELECT sensor_id, time, total_energy, grid_power, {BAND} AS band
+    FROM reading WHERE time <= {NOW}
     QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY {NEWEST_FIRST}) = 1)
 SELECT newest.*, energy_today FROM newest LEFT JOIN ({ENERGY_TODAY}) USING (sensor_id)"""

@@ -7,10 +7,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sunledger.functions.timestamps import MILLISECOND
 from sunledger.schemas import INPUT_SCHEMAS
 from sunledger.sources.folders import Location
+from sunledger.sources.scratch import scratch_scope
 from sunledger.sources.tables import COMMITS, Notes, Table
 from sunledger.sources.warehouse import Warehouse
 
@@ -92,7 +94,8 @@ class Stream:
                 ),
             )
 
-        self.consume(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), untag)
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        self.consume(merged, untag)
 
     def consume(
         self, rows: DataFrame, handle: Callable[[Batch, DataFrame], None], mode: str = "append"
@@ -101,13 +104,15 @@ class Stream:
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(stream_id, number), batch_rows)
+            with scratch_scope(self.spark):
+                handle(Batch(stream_id, number), batch_rows)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
         if self._pace.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self._pace.interval // MILLISECOND} milliseconds")
+            milliseconds = self._pace.interval // MILLISECOND
+            writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
         query = writer.start(checkpointLocation=f"{self.restart.folder}/progress")
         try:
             query.awaitTermination()
@@ -137,17 +142,26 @@ class Stream:
         if not self.source.is_stored(name):
             return prepare(self.files(name)), lambda rows: rows
 
-        # A stored table is followed by its commits, which name every appended folder once.
-        table = self.source.table(name)
+        # A stored table is followed by its commits. The one that was current when the stream first
+        # ran gives all rows so far, and each later one names the folders that it appended.
+        table, origin = self.source.table(name), Location(self.spark, self.restart.folder)
+        origin.add_file(f"{name}.version", str(table.version))
+        start = int((origin / f"{name}.version").read_text())
 
-        def appended_rows(commits: DataFrame) -> DataFrame:
-            folders = [folder for commit in commits.collect() for folder in commit.appended]
+        def new_rows(commits: DataFrame) -> DataFrame:
+            folders = [folder for commit in commits.collect() for folder in commit.new]
             return prepare(table.read_folders(folders).select(*INPUT_SCHEMAS[name].names))
 
-        reader = self._reader().schema("appended ARRAY<STRING>")
-        return reader.json(f"{table.root.path}/{COMMITS}"), appended_rows
+        commits = (
+            self._reader()
+            .schema("version BIGINT, folders ARRAY<STRING>, appended ARRAY<STRING>")
+            .json(f"{table.root.path}/{COMMITS}")
+            .where(f"version >= {start}")
+            .selectExpr(f"if(version = {start}, folders, appended) AS new")
+        )
+        return commits, new_rows
 
-    def _reader(self):
+    def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream
         if self._pace.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)

@@ -12,6 +12,7 @@ from tests.helpers import at
 
 _SENSORS = [1, 1, 1, 2, 3, 4, 99]
 _PLANS = [1, 1, 1, 1, 2, 3, 4, 5, 77]
+_SUBMITTED_SERIALS = [None, "", "ü" * 50, "ü" * 51, *"ABCDEFGHIJKLMNOPQR"]
 _COUNTERS = [None, -0.5, 0.0, 100.0, 100.0, 100.000001, 101.0, 102.0, 102.25, 110.07, 1e9]
 
 # Instants at which some rule changes, and distances from them at which others do.
@@ -46,7 +47,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "submission_id": id,
                 "sensor_id": random.choice([None, 1, *range(10, 22)]),
                 **_identity(random, nullable=True),
-                "serial_num": random.choice([None, "", "ü" * 50, "ü" * 51, *"ABCDEFGHIJKLMNOPQR"]),
+                "serial_num": random.choice(_SUBMITTED_SERIALS),
             }
             for id in _ids(random, 30)
         ],
@@ -212,4 +213,5 @@ def _damaged(random: Random, objects: list[dict]) -> str | None:
         value = target.pop(key)
         target[random.choice([key, "extra"])] = value
     text = json.dumps(objects, separators=random.choice([(",", ":")] * 5 + [(", ", ": ")]))
-    return random.choice([text] * 25 + [text[:-9], f"{text}]", f"{text[:-1]},5]", text[1:-1], "", None])
+    altered = [text[:-9], f"{text}]", f"{text[:-1]},5]", text[1:-1], "", None]
+    return random.choice([text] * 25 + altered)

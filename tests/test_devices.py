@@ -33,7 +33,7 @@ def poll_log(spark, *differences):
 
 def status_log(spark, *statuses):
     log = (
-        {"message_id": id, "sensor_id": 7, "received_at": time, "topic": "a/status", "payload": word}
+        {"message_id": id, "sensor_id": 7, "received_at": time, "topic": "/status", "payload": word}
         for id, (time, word) in enumerate(statuses, 1)
     )
     return messages.status_log(table(spark, "messages", log))
@@ -80,7 +80,8 @@ def test_a_first_poll_sends_three_messages_that_decode_to_what_was_polled(spark)
 
     assert payloads["barn/pv/status"] == "online"
     live = payloads["barn/pv/live"]
-    for member in ('"voltage_p1":230.50,', '"current_p1":1.23457,', '"frequency":50.000,', ":0.30}"):
+    members = ('"voltage_p1":230.50,', '"current_p1":1.23457,', '"frequency":50.000,', ":0.30}")
+    for member in members:
         assert member in live
     assert [[*part] for part in json.loads(live)] == [["time", *MEASURES, "payment"], [*IDENTITY]]
 

@@ -22,7 +22,7 @@ def days(spark, *records):
     return table(
         spark,
         "archive_days",
-        ({"sensor_id": 1, "bucket_1d": at(day), **dict(zip(names, rest))} for day, *rest in records),
+        (dict(zip(names, rest), sensor_id=1, bucket_1d=at(day)) for day, *rest in records),
     )
 
 
@@ -48,7 +48,11 @@ def test_daily_energy_is_last_minus_first_within_the_day(spark):
 
 
 def test_five_minute_means(spark):
-    points = [("2023-01-11T10:00", 100), ("2023-01-11T10:04:59.999", 300), ("2023-01-11T10:05", 500)]
+    points = [
+        ("2023-01-11T10:00", 100),
+        ("2023-01-11T10:04:59.999", 300),
+        ("2023-01-11T10:05", 500),
+    ]
     data = readings(spark, "grid_power", *points, ("2023-01-11T11:00", None))
     assert rows(rollups.power_rollup(data), "bucket_5m", "power_5m") == [
         (at("2023-01-11T10:00"), 200),
@@ -63,7 +67,8 @@ def test_pooled_power_weighs_readings_and_total_power_weighs_sensors(spark):
         spark, "readings", ({"sensor_id": id, "time": NOW, "grid_power": x} for id, x in records)
     )
     assert rows(rollups.power_rollup(data, by=()), "power_5m") == [(150,)]
-    assert rows(rollups.fleet_power(data), "power_5m", "power_total", "n_sensors") == [(150, 400, 2)]
+    fleet = rollups.fleet_power(data)
+    assert rows(fleet, "power_5m", "power_total", "n_sensors") == [(150, 400, 2)]
 
 
 def test_cutover_filters_only_computed_days_and_identical_rows_count_once(spark, plans):

@@ -37,7 +37,7 @@ def quality(spark, out, name):
 def archive_of(spark, days):
     """An archive from tuples of sensor, day number and energy."""
     records = (
-        {"sensor_id": id, "plan_id": 1, "bucket_1d": at("2020-01-01", days=day), "energy_1d": energy}
+        dict(sensor_id=id, plan_id=1, bucket_1d=at("2020-01-01", days=day), energy_1d=energy)
         for id, day, energy in days
     )
     return table(spark, "archive_days", records)
@@ -90,7 +90,8 @@ def assert_good_neighbours(found, ids, similarity):
     k = min(3, len(ids) - 1)
     np.fill_diagonal(similarity, -2)
     bar = np.sort(similarity, axis=1)[:, -k]
-    assert [row[:2] for row in found] == [(id, place + 1) for id in sorted(ids) for place in range(k)]
+    places = [(id, place + 1) for id in sorted(ids) for place in range(k)]
+    assert [row[:2] for row in found] == places
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(id, other) for id, _, other, _ in found}) == len(found)
     for id, _, other, value in found:
@@ -115,7 +116,8 @@ def test_neighbours_among_noise_of_which_a_third_are_copies(spark, count):
     vectors[::3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     data = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", enumerate(vectors.tolist()))
-    found = rows(nearest_neighbours(data, 3, tile_rows=60), "id", "place", "neighbour", "similarity")
+    neighbours = nearest_neighbours(data, 3, tile_rows=60)
+    found = rows(neighbours, "id", "place", "neighbour", "similarity")
     assert_good_neighbours(found, range(count), vectors @ vectors.T)
 
 
@@ -139,7 +141,9 @@ def test_expected_yield_balances(spark, data_dir):
 
 def test_expected_yield_balances_histories_that_barely_overlap(spark):
     random = np.random.default_rng(0)
-    days = [(id, 8 * id + day, 2**id * random.uniform(1, 3)) for id in range(5) for day in range(10)]
+    days = [
+        (id, 8 * id + day, 2**id * random.uniform(1, 3)) for id in range(5) for day in range(10)
+    ]
     assert_balanced(expected_daily_yield(archive_of(spark, days), one_region(spark, 5)))
 
 
@@ -161,7 +165,8 @@ def test_profile_clusters_are_tight_settled_and_repeatable(spark, large_sample_d
     assert (distances**2).sum() <= 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
     scattered = load(spark, large_sample_dir, "readings").repartition(5)
-    assert_same_rows(rows(profiles.cluster_profiles(profiles.production_profiles(scattered))), found)
+    again = profiles.cluster_profiles(profiles.production_profiles(scattered))
+    assert_same_rows(rows(again), found)
 
 
 def test_few_distinct_profiles_get_a_cluster_each(spark):
@@ -169,7 +174,8 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
         {"sensor_id": id, "time": at("2023-01-20", hours=id % 2), "grid_power": id + 1.0}
         for id in range(6)
     )
-    found = profiles.cluster_profiles(profiles.production_profiles(table(spark, "readings", records)))
+    shapes = profiles.production_profiles(table(spark, "readings", records))
+    found = profiles.cluster_profiles(shapes)
     assert rows(found, "cluster_no", "distance") == [(0, 0)] * 3 + [(1, 0)] * 3
 
 
@@ -197,7 +203,7 @@ def test_loss_model_needs_ten_loads_and_copes_with_a_narrow_range(spark):
     dc = 5000 + np.arange(10.0)
     ac = dc - 100 - np.random.default_rng(0).normal(size=10) / 100
     loads = [(1, *pair) for pair in zip(dc, ac)] + [(2, *pair) for pair in zip(dc[1:], ac[1:])] * 2
-    readings = ({"sensor_id": id, "power_p1": p, "power_p2": 0, "grid_power": q} for id, p, q in loads)
+    readings = (dict(sensor_id=id, power_p1=p, power_p2=0, grid_power=q) for id, p, q in loads)
     sensors = table(spark, "sensors", ({"id": id, "inverter_type": str(id)} for id in (1, 2)))
     found = rows(inverter_loss_model(table(spark, "readings", readings), sensors))
     assert found == [pytest.approx(fitted_parabola("1", dc, ac), abs=1e-4)]
@@ -221,7 +227,8 @@ def test_forecast_beats_yesterday(spark, sample_dir, out):
 def test_forecast_knows_nothing_of_its_own_day_or_later(spark, sample_dir):
     day, cut = F.col("bucket_1d"), instant(at("2022-11-20"))
     archive = load(spark, sample_dir, "archive_days")
-    altered = archive.withColumn("energy_1d", F.col("energy_1d") * F.when(day >= cut, 7).otherwise(1))
+    factor = F.when(day >= cut, 7).otherwise(1)
+    altered = archive.withColumn("energy_1d", F.col("energy_1d") * factor)
     before, after = (
         rows(
             forecast.forecast_daily_energy(days, at("2022-11-01")).where(day <= cut),
@@ -254,7 +261,9 @@ def test_imputed_power_halves_the_error_of_a_sensor_mean(spark, sample_dir, out)
 def test_imputation_does_not_see_held_out_power(spark, sample_dir):
     archive = load(spark, sample_dir, "archive_days")
     factor = F.when(F.day(utc_date("bucket_1d")) % 5 == 0, 9).otherwise(1)
-    altered = archive.withColumns({name: F.col(name) * factor for name in ("power_avg", "power_max")})
+    altered = archive.withColumns(
+        {name: F.col(name) * factor for name in ("power_avg", "power_max")}
+    )
     before, after = (
         rows(imputation.impute_archive_power(days).drop("power_avg", "power_max"))
         for days in (archive, altered.repartition(3))
@@ -275,7 +284,8 @@ def test_early_warning_labels(spark, awkward_dir):
     expected = f"""
         WITH {POLL}
         SELECT poll_id, EXISTS (
-            FROM poll AS later WHERE later.sensor_id = poll.sensor_id AND later.alarm_state <> 'none'
+            FROM poll AS later
+            WHERE later.sensor_id = poll.sensor_id AND later.alarm_state <> 'none'
             AND later.time > poll.time AND later.time <= poll.time + INTERVAL 1 HOUR)::INT AS label
         FROM poll WHERE outcome = 'good' AND alarm_state = 'none' AND time >= '2023-01-19'"""
     found = learning.alarm_early_warning(spark, awkward_dir)
@@ -286,10 +296,10 @@ def test_early_warning_labels(spark, awkward_dir):
 def test_a_risk_depends_on_no_later_poll(spark, large_sample_dir, cut):
     polls, so_far = load(spark, large_sample_dir, "polls"), F.col("time") <= instant(at(cut))
     whole, partial = (
-        rows(early_warning.alarm_early_warning(log, at("2023-01-19")).where(so_far), "poll_id", "risk")
+        early_warning.alarm_early_warning(log, at("2023-01-19")).where(so_far)
         for log in (polls, polls.where(so_far).repartition(3))
     )
-    assert whole == partial != []
+    assert rows(whole, "poll_id", "risk") == rows(partial, "poll_id", "risk") != []
 
 
 def test_planted_degradation_is_found_under_season_weather_and_dirt(spark):

@@ -23,7 +23,8 @@ def evaluate(spark, kind, values, expression):
 
 def test_fixed_buckets_include_their_start_only(spark):
     times = [at("2023-01-20T10:04:59.999"), at("2023-01-20T10:05"), at("1969-12-31T23:59:59.999")]
-    buckets = evaluate(spark, "TIMESTAMP", times, timestamps.fixed_bucket("x", timedelta(minutes=5)))
+    bucket = timestamps.fixed_bucket("x", timedelta(minutes=5))
+    buckets = evaluate(spark, "TIMESTAMP", times, bucket)
     assert buckets == [at("2023-01-20T10:00"), at("2023-01-20T10:05"), at("1969-12-31T23:55")]
 
 
@@ -80,7 +81,8 @@ def test_fixed_decimals_round_the_shortest_form_away_from_zero(spark, places):
         return f"{rounded or abs(rounded):f}"
 
     values = awkward_doubles()
-    assert evaluate(spark, "DOUBLE", values, fixed_decimals("x", places)) == [*map(expected, values)]
+    printed = evaluate(spark, "DOUBLE", values, fixed_decimals("x", places))
+    assert printed == [*map(expected, values)]
 
 
 def test_plain_decimal_is_shortest_and_has_no_exponent(spark):
@@ -156,7 +158,8 @@ def test_anything_but_strict_json_of_the_right_types_is_null(spark):
 
 
 def test_strings_are_unescaped_and_nothing_else_passes_for_one(spark):
-    texts = ['[0,{"s":" a\\"\\u00fc\\n"}]', '[{"t":5,"n":1.5},{"s":":,}{"}]', '[{"t":5,"n":1.5},{"s":""}]']
+    texts = ['[0,{"s":" a\\"\\u00fc\\n"}]', '[{"t":5,"n":1.5},{"s":":,}{"}]']
+    texts += ['[{"t":5,"n":1.5},{"s":""}]']
     texts += ['[{"t":5,"n":1.5},{"s":17}]', '[0,{"s":null}]', '[{"s":"a"}]']
     found = evaluate(spark, "STRING", texts, read_element("x", LAYOUT, 1)["s"])
     assert found == [' a"ü\n', ":,}{", "", None, None, None]
@@ -164,7 +167,9 @@ def test_strings_are_unescaped_and_nothing_else_passes_for_one(spark):
 
 def test_strings_are_escaped_minimally(spark):
     texts = ['quote " slash / back \\ tab \t ü 😀', None]
-    expected = [json.dumps({"x": text}, ensure_ascii=False, separators=(",", ":")) for text in texts]
+    expected = [
+        json.dumps({"x": text}, ensure_ascii=False, separators=(",", ":")) for text in texts
+    ]
     assert evaluate(spark, "STRING", texts, string_object(["x"])) == expected
 
 
@@ -178,7 +183,6 @@ def test_strings_are_escaped_minimally(spark):
     ],
 )
 def test_sun_altitude_at_solstices_and_equinox(spark, time, latitude, longitude, altitude):
-    site = frame(
-        spark, "time TIMESTAMP, latitude DOUBLE, longitude DOUBLE", [(at(time), latitude, longitude)]
-    )
+    schema = "time TIMESTAMP, latitude DOUBLE, longitude DOUBLE"
+    site = frame(spark, schema, [(at(time), latitude, longitude)])
     assert with_sun_altitude(site, "time").first().sun_altitude == pytest.approx(altitude, abs=0.1)

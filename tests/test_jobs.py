@@ -13,6 +13,7 @@ from sunledger.plans import earnings, earnings_sql
 from sunledger.schemas import DAY_COLUMNS, INPUT_SCHEMAS, MEASURES
 from sunledger.sources.history import archive_bounds
 from sunledger.sources.warehouse import Warehouse, load
+from tests.awkward_fleet import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -26,6 +27,7 @@ from tests.helpers import (
 STORED_TABLES = {
     "publish_polls": ["messages"],
     "backfill_live_messages": ["readings", "rejected_messages"],
+    "recover_rejected_messages": ["readings", "rejected_messages", "sensors"],
     "load_sensor_registry": ["sensors", "rejected_submissions"],
     "sync_sensor_identity": ["sensors"],
     "merge_tariff_edits": ["tariff_plans", "rejected_edits"],
@@ -76,7 +78,8 @@ def test_the_whole_chain_resumes_after_a_crash_in_every_stage(spark, awkward_dir
     result = telemetry.polls_to_daily_credit(spark, awkward_dir, out)
     assert_matches_sql(result, awkward_dir, telemetry_sql.POLLS_TO_DAILY_CREDIT)
     live = stored(spark, out, "messages").where("topic = 'pv/live'").count()
-    assert sum(stored(spark, out, name).count() for name in ("readings", "rejected_messages")) == live
+    accounted = (stored(spark, out, name).count() for name in ("readings", "rejected_messages"))
+    assert sum(accounted) == live
 
 
 def test_quarantined_messages_are_unchanged(spark, awkward_dir, out):
@@ -85,6 +88,24 @@ def test_quarantined_messages_are_unchanged(spark, awkward_dir, out):
     assert set(quarantined) < set(rows(load(spark, awkward_dir, "messages")))
 
 
+def test_a_recovered_message_is_stored_once_despite_a_crash(spark, tmp_path, out):
+    # This gives one payment a plan, and leaves another with one plan instead of two.
+    edit = {"edit_id": 1, "edited_at": NOW, "plan_id": 2, "payment": 0.3}
+    data_dir = write_inputs(tmp_path, **awkward_tables(seed=1) | {"tariff_edits": [edit]})
+    live = rows(telemetry.backfill_live_messages(spark, data_dir, out), "message_id")
+    held = rows(stored(spark, out, "rejected_messages"), "message_id", "reason")
+    unrepaired = telemetry.recover_rejected_messages(spark, data_dir, out, repair=False)
+    assert rows(unrepaired, "message_id", "outcome") == held
+
+    with crash_on_commit("rejected_messages"):
+        telemetry.recover_rejected_messages(spark, data_dir, out)
+    retried = telemetry.recover_rejected_messages(spark, data_dir, out, repair=False)
+    recovered = rows(retried.where("outcome = 'accepted'").select("old_reason").distinct())
+    assert recovered == [("ambiguous_plan",), ("unknown_plan",), ("unknown_sensor",)]
+    still_held = rows(stored(spark, out, "rejected_messages"), "message_id")
+    assert sorted(rows(stored(spark, out, "readings"), "message_id") + still_held) == live
+
+
 def test_exported_readings_can_be_ingested_elsewhere(spark, sample_dir, tmp_path, out):
     telemetry.export_live_payloads(spark, sample_dir, out)
     elsewhere = str(tmp_path / "elsewhere")
@@ -119,7 +140,8 @@ def test_a_dimension_with_bad_ids_is_not_stored(spark, tmp_path, out, ids):
 def test_an_export_imports_into_the_same_archive(spark, awkward_dir, tmp_path, out):
     archive.export_archive_csv(spark, awkward_dir, out)
     folder = Warehouse(spark, out).snapshots("archive_export").current()
-    header, first_day, *_ = next(Path(folder).glob("export_year=2021/*.csv")).read_text().split("\n")
+    exported = next(Path(folder).glob("export_year=2021/*.csv"))
+    header, first_day, *_ = exported.read_text().split("\n")
     assert header == ",".join(DAY_COLUMNS)
     assert first_day[10:21] == "T00:00:00Z,"
 
@@ -153,20 +175,25 @@ def test_moving_the_cutover_leaves_the_reports_as_they_were(spark, tmp_path):
 
     archive.advance_archive_cutover(spark, data_dir, data_dir)
     assert archive_bounds(Warehouse(spark, data_dir)).cutover == at("2023-01-17")
-    assert_matches_sql(earnings.yearly_rollup(spark, data_dir), data_dir, earnings_sql.YEARLY_ROLLUP)
+    years = earnings.yearly_rollup(spark, data_dir)
+    assert_matches_sql(years, data_dir, earnings_sql.YEARLY_ROLLUP)
     conflicts = earnings.ledger_conflicts(spark, data_dir)
     assert rows(conflicts, "time", "kind") == [(at("2023-01-12"), "tariff_split")]
 
 
 def test_a_daily_refresh_revisits_only_whole_days_inside_its_horizon(spark, tmp_path, out):
-    prompt = [reading(f"2023-01-{day:02}T08:00", f"2023-01-{day:02}T08:00") for day in (7, 8, 9, 10)]
-    late = [reading(f"2023-01-{day:02}T09:00", "2023-01-10T11:00", 5) for day in (7, 8, 9, 10)]
+    days = [f"2023-01-{day:02}" for day in (7, 8, 9, 10)]
+    prompt = [reading(f"{day}T08:00", f"{day}T08:00") for day in days]
+    late = [reading(f"{day}T09:00", "2023-01-10T11:00", 5) for day in days]
     data_dir = write_inputs(tmp_path, readings=prompt + late)
     upkeep.refresh_daily_rollup(spark, data_dir, out, [at("2023-01-09T12:00")])
     result = upkeep.refresh_daily_rollup(spark, data_dir, out, [at("2023-01-10T12:00")])
     expected = [(at("2023-01-07"), 0), (at("2023-01-08"), 4), (at("2023-01-09"), 4)]
     assert rows(result, "bucket_1d", "energy_1d") == expected
 
+    stale = upkeep.refresh_daily_rollup(spark, data_dir, out, [at("2023-01-09T12:00")])
+    assert rows(stale, "bucket_1d", "energy_1d") == expected
+
 
 def test_a_power_refresh_keeps_the_rest_of_both_dates_that_it_touches(spark, tmp_path, out):
     times = ["2023-01-09T21:55", "2023-01-09T22:00", "2023-01-10T00:30", "2023-01-10T00:55"]
@@ -184,7 +211,8 @@ def test_retention_deletes_expired_dates_and_touches_no_others(spark, awkward_di
     upkeep.apply_retention(spark, awkward_dir, out)
     remaining = files()
     for name, first in (("readings", "2023-01-10"), ("power_rollup", "2023-01-17")):
-        assert min(path.name for path in Path(out, name).glob("*/utc_date=*")) == f"utc_date={first}"
+        on_disk = [path.name for path in Path(out, name).glob("*/utc_date=*")]
+        assert min(on_disk) == f"utc_date={first}"
     again = upkeep.apply_retention(spark, awkward_dir, out)
     assert again.where("rows_before <> rows_after").isEmpty()
     assert files() == remaining

@@ -8,8 +8,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from sunledger.functions.aggregates import first_row, last_row
 from sunledger.operators.components import connected_components
-from sunledger.operators.joins import aggregate_covering, asof_join, join_summary
+from sunledger.operators.joins import (
+    Stretches,
+    aggregate_covering,
+    asof_join,
+    join_summary,
+    shared_keys,
+)
 from sunledger.operators.medians import exact_median
 from sunledger.operators.timelines import Timeline
 from tests.helpers import assert_same_rows, at, frame, rows
@@ -19,9 +26,9 @@ def moment(milliseconds):
     return at("1970-01-01", milliseconds=milliseconds)
 
 
-@pytest.mark.parametrize("sparse", [False, True])
+@pytest.mark.parametrize("thinned", [False, True])
 @pytest.mark.parametrize("width_ms", [1, 16, 10_000])
-def test_asof_join_finds_the_nearest_rows_on_both_sides(spark, width_ms, sparse):
+def test_asof_join_finds_the_nearest_rows_on_both_sides(spark, width_ms, thinned):
     random = Random(width_ms)
     left = [(id, random.randint(1, 4), moment(random.randrange(-120, 120))) for id in range(150)]
     right = [(random.randint(1, 3), moment(random.randrange(-99, 99)), tie) for tie in range(120)]
@@ -32,24 +39,54 @@ def test_asof_join_finds_the_nearest_rows_on_both_sides(spark, width_ms, sparse)
         after = min((row for row in own if row[0] >= time), default=(None, None))
         expected.append((id, before[1], after[1]))
 
+    left = frame(spark, "id INT, sensor_id INT, time TIMESTAMP", left)
+    right = frame(spark, "sensor_id INT, time TIMESTAMP, tie INT", right)
+    if thinned:
+        ends = F.array(first_row("time", "tie"), last_row("time", "tie")).alias("ends")
+        stretches = Stretches(left).label(right).groupBy("sensor_id", "stretch")
+        right = stretches.agg(ends).select("sensor_id", F.inline("ends"))
     joined = asof_join(
-        frame(spark, "id INT, sensor_id INT, time TIMESTAMP", left),
-        frame(spark, "sensor_id INT, time TIMESTAMP, tie INT", right),
+        left,
+        right,
         Timeline(ties=["tie"], slice_width=timedelta(milliseconds=width_ms)),
         before="before",
         after="after",
-        sparse=sparse,
     )
     assert_same_rows(rows(joined.selectExpr("id", "before.tie AS b", "after.tie AS a")), expected)
 
 
-@pytest.mark.parametrize("longest_ms", [1, 31, 32, 100])
+def test_rows_of_a_stretch_stand_alike_to_every_event(spark):
+    random = Random(3)
+
+    def near_a_minute():
+        return moment(random.randrange(-200, 200) * 60_000 + random.choice([-1, 0, 0, 1, 30_000]))
+
+    events = [(random.randint(1, 2), near_a_minute()) for _ in range(30)]
+    points = [*events, *((random.randint(1, 3), near_a_minute()) for _ in range(3000))]
+    schema = "sensor_id INT, time TIMESTAMP"
+    labelled = Stretches(frame(spark, schema, events)).label(frame(spark, schema, points))
+
+    standings = defaultdict(set)
+    for sensor_id, time, stretch in rows(labelled):
+        own = [event for id, event in events if id == sensor_id]
+        standings[sensor_id, stretch].add(tuple((event < time, event == time) for event in own))
+    assert rows(labelled, "sensor_id", "time") == sorted(points)
+    assert {len(ways) for ways in standings.values()} == {1}
+    assert len(standings) < len(points) / 10
+
+
+def test_shared_keys_are_listed_once(spark):
+    new, stored = (frame(spark, "id INT", zip(ids)) for ids in ([1, 2, 2], [2, 2, 3]))
+    assert rows(shared_keys(new, stored, ["id"])) == [(2,)]
+
+
+@pytest.mark.parametrize("longest_ms", [1, 31, 32, 100, 10_000_000])
 def test_covering_spans_are_each_counted_once(spark, longest_ms):
-    random = Random(longest_ms)
-    points = [(random.randint(1, 3), moment(random.randrange(-200, 200))) for _ in range(300)]
+    random, reach = Random(longest_ms), max(200, 2 * longest_ms)
+    points = [(random.randint(1, 3), moment(random.randrange(-reach, reach))) for _ in range(300)]
     spans = []
     for _ in range(500):
-        start = random.randrange(-200, 200)
+        start = random.randrange(-reach, reach)
         end = start + random.choice([-1, 0, longest_ms, random.randint(0, longest_ms)])
         level = random.choice([None, random.random()])
         spans.append((random.randint(1, 2), moment(start), moment(end), 1, level))
@@ -95,6 +132,11 @@ def test_exact_median(spark, resolution):
     assert found == {key: statistics.median(group) for key, group in groups.items()}
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    found = connected_components(spark.range(300_000).selectExpr("id", "id + 1 AS next"))
+    assert rows(found.groupBy("component").count()) == [(0, 300_001)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     random = Random(2)
     chain = [(node, node + 1) for node in range(-5, 400)]

@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from sunledger.sources.archive_csv import read_csv_lines
-from sunledger.sources.scratch import scratch_folder
+from sunledger.sources.scratch import materialized, run_together, scratch_folder, scratch_scope
 from sunledger.sources.tables import ConcurrentChange, Snapshots, Table, by_date
 from sunledger.sources.warehouse import Warehouse
 from tests.helpers import at, frame, rows, setting, table, write_inputs
@@ -122,6 +123,18 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def files(result):
+        return [Path(urlparse(file).path) for file in result.inputFiles()]
+
+    kept, passing = materialized(spark.range(3)), []
+    with scratch_scope(spark):
+        run_together(spark, lambda: passing.extend(files(materialized(kept))))
+        assert passing and all(file.exists() for file in passing)
+    assert not any(file.exists() for file in passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut into batches and whenever they die."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.catalog import entry_points
+from sunledger.jobs import upkeep
 from sunledger.operators.rollups import daily_rollup
 from sunledger.sources.warehouse import Warehouse, load
 from sunledger.streaming import events, ingest, readings
@@ -133,6 +135,26 @@ def test_streams_can_follow_the_table_that_ingest_writes(spark, landing, out):
     assert rows(panels, "sensor_id", "time") == rows(newest)
 
 
+def test_streams_carry_on_after_a_table_was_consolidated_and_cleared(spark, landing, out):
+    forever = timedelta(days=36_500)
+    landing.add_parts("messages", 0, 1, 2)
+    ingest.ingest_live_stream(spark, landing.path, out, pace=FILE_BY_FILE)
+    readings.daily_rollup_stream(spark, out, out, horizon=forever)
+
+    unused = rows(upkeep.consolidate_tables(spark, out))
+    assert {"readings", "rejected_messages"} <= {name for name, _ in unused}
+    for _, path in unused:
+        shutil.rmtree(path)
+    on_disk = [path.name for path in Path(out, "readings").glob("*/utc_date=*")]
+    assert len(on_disk) == len(set(on_disk))
+
+    landing.add_parts("messages", 3, 4)
+    expected = rows(daily_rollup(ingest.ingest_live_stream(spark, landing.path, out)))
+    for target in (out, f"{out}-newcomer"):
+        found = readings.daily_rollup_stream(spark, out, target, horizon=forever)
+        assert_same_rows(rows(found), expected)
+
+
 def test_a_status_that_arrives_out_of_order_is_set_aside(spark, landing, out):
     for id, minute, word in ((1, 10, "offline"), (2, 5, "online"), (3, 20, "online")):
         status = {"message_id": id, "sensor_id": 1, "topic": "pv/status", "payload": word}

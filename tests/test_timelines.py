@@ -53,7 +53,10 @@ def test_neighbours_and_positions(events, records, width):
         (
             record[2],
             index + 1,
-            *(line[index + by][2] if 0 <= index + by < len(line) else None for by in offsets.values()),
+            *(
+                line[index + by][2] if 0 <= index + by < len(line) else None
+                for by in offsets.values()
+            ),
         )
         for line in per_sensor(records)
         for index, record in enumerate(line)
