@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         result = function(spark, **options)
         if save is None:
-            result.show(truncate=40)
+            result.show(truncate=False)
         else:
             result.write.parquet(save)
 

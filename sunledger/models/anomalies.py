@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.timestamps import HOUR, fixed_bucket
 from sunledger.operators.joins import key_set
 
 # Relations between the measures that hardly depend on the sun, each with the least spread that is
@@ -24,39 +25,25 @@ SIGNALS = {
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# A sensor's medians and spreads take about 200 bytes.
+# A sensor's levels and spreads take about 200 bytes.
 _MAX_BROADCAST_SENSORS = 250_000
 
 
 def reading_anomaly_scores(readings: DataFrame, threshold: float = 8.0) -> DataFrame:
     """Score every reading by its distance from its own inverter's normal behaviour.
 
-    Each signal is measured from the inverter's median in units of its spread. Both come from
-    quartiles, so the faults themselves do not shift them. `score` is the length of that vector,
-    about 3 at most for a healthy reading; `signal` and `deviation` give its largest part. Signals
-    with a null measure are skipped, and a reading without any has no score.
+    Each signal is measured from the inverter's usual level in units of its spread. `score` is the
+    length of that vector, about 3 at most for a healthy reading; `signal` and `deviation` give its
+    largest part. Signals with a null measure are skipped, and a reading without any has no score.
     """
     signals = readings.selectExpr(
         "sensor_id", "time", *(f"{formula} AS {name}" for name, (formula, _) in SIGNALS.items())
     )
-    quartiles = signals.groupBy("sensor_id").agg(
-        *(
-            F.expr(f"approx_percentile({name}, array(0.25, 0.5, 0.75), 200) AS {name}")
-            for name in SIGNALS
-        )
-    )
-    usual = quartiles.selectExpr(
-        "sensor_id",
-        *(f"{name}[1] AS {name}_median" for name in SIGNALS),
-        *(
-            f"greatest(({name}[2] - {name}[0]) / {_NORMAL_IQR}d, {least}d) AS {name}_spread"
-            for name, (_, least) in SIGNALS.items()
-        ),
-    )
-    deviations = signals.join(key_set(usual, _MAX_BROADCAST_SENSORS), "sensor_id").selectExpr(
+    usual = key_set(_usual_behaviour(signals), _MAX_BROADCAST_SENSORS)
+    deviations = signals.join(usual, "sensor_id").selectExpr(
         "sensor_id",
         "time",
-        *(f"({name} - {name}_median) / {name}_spread AS {name}" for name in SIGNALS),
+        *(f"({name} - {name}_level) / {name}_spread AS {name}" for name in SIGNALS),
     )
     squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in SIGNALS)
     largest = F.col("largest")
@@ -72,3 +59,33 @@ def reading_anomaly_scores(readings: DataFrame, threshold: float = 8.0) -> DataF
         )
         .withColumn("anomalous", F.col("score") > threshold)
     )
+
+
+def _usual_behaviour(signals: DataFrame) -> DataFrame:
+    """Each sensor's `<signal>_level` and `<signal>_spread`.
+
+    Both are taken from quartiles over the sensor's hours, so the hours with a fault do not shift
+    them, and the calendar bounds what one task holds. The spread adds up the variance between
+    hours and that within a typical one.
+    """
+    figures = {name: f"avg({name})" for name in SIGNALS}
+    figures |= {f"{name}_var": f"avg({name} * {name}) - pow(avg({name}), 2)" for name in SIGNALS}
+    in_order = (
+        signals.groupBy("sensor_id", fixed_bucket("time", HOUR))
+        .agg(*(F.expr(formula).alias(name) for name, formula in figures.items()))
+        .groupBy("sensor_id")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in figures))
+    )
+
+    def quartile(name: str, which: int) -> str:
+        return f"get({name}, int(size({name}) * {which} / 4))"
+
+    usual = []
+    for name, (_, least) in SIGNALS.items():
+        between = f"pow(({quartile(name, 3)} - {quartile(name, 1)}) / {_NORMAL_IQR}d, 2)"
+        within = quartile(f"{name}_var", 2)
+        usual += [
+            f"{quartile(name, 2)} AS {name}_level",
+            f"sqrt(greatest({between} + {within}, pow({least}d, 2))) AS {name}_spread",
+        ]
+    return in_order.selectExpr("sensor_id", *usual)

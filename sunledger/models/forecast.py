@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import DAY, instant, utc_date
@@ -10,8 +10,8 @@ from sunledger.models.linear import fit_linear, weighted_sum
 from sunledger.operators.archive import usable_days
 from sunledger.operators.ranges import time_range
 
-# Summaries of the days before a forecast: the aggregate and how many days it looks back.
-_LEVELS = {"week_mean": (F.avg, 7), "month_mean": (F.avg, 28), "clear_day": (F.max, 14)}
+# Summaries of the days before a forecast, and how many days each looks back.
+_LEVELS = {"week_mean": 7, "month_mean": 28, "clear_day": 14}
 
 
 def forecast_daily_energy(archive: DataFrame, train_until: datetime) -> DataFrame:
@@ -29,7 +29,7 @@ def forecast_daily_energy(archive: DataFrame, train_until: datetime) -> DataFram
     )
     weights = fit_linear(relative, gaps, ["change"])["change"]
     forecast = F.greatest(F.lit(0.0), F.col("energy_previous") + weighted_sum(weights))
-    look_back = max(days for _, days in _LEVELS.values()) * DAY
+    look_back = max(_LEVELS.values()) * DAY
     return (
         _with_history(time_range(archive, train_until - look_back, None, "bucket_1d"))
         .where(F.col("bucket_1d") >= instant(train_until))
@@ -49,9 +49,25 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 def _with_history(archive: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("sensor_id").orderBy("day_no")
+
+    def best(days: int) -> Column:
+        return F.max("energy_1d").over(by_day.rangeBetween(-days, -1))
+
+    def mean(days: int) -> Column:
+        # Spark adds up a sliding frame anew for every row, but carries a running total along.
+        so_far = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        too_old = by_day.rangeBetween(Window.unboundedPreceding, -days - 1)
+        total, count = (
+            part.over(so_far) - F.coalesce(part.over(too_old), F.lit(0))
+            for part in (F.sum("energy_1d"), F.count("energy_1d"))
+        )
+        return F.try_divide(total, count)
+
     levels = {
-        name: aggregate("energy_1d").over(by_day.rangeBetween(-days, -1))
-        for name, (aggregate, days) in {"energy_previous": (F.sum, 1), **_LEVELS}.items()
+        "energy_previous": best(1),
+        "week_mean": mean(_LEVELS["week_mean"]),
+        "month_mean": mean(_LEVELS["month_mean"]),
+        "clear_day": best(_LEVELS["clear_day"]),
     }
     return (
         usable_days(archive)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.aggregates import first_row
 from sunledger.functions.numbers import watt_hours
 from sunledger.functions.timestamps import calendar_bucket, utc_date, utc_midnight
-from sunledger.operators.joins import join_summary, key_set, shared_keys
+from sunledger.operators.joins import join_summary, key_set
 from sunledger.operators.medians import middle_values
 from sunledger.operators.quality import check_references
 from sunledger.schemas import DAY_COLUMNS, DAY_FIGURES, DAY_KEY
@@ -74,12 +74,14 @@ def classify_csv_lines(
         ELSE reason END"""
     parsed = check_references(parse_csv_lines(lines), sensors, plans)
     checked = materialized(parsed.withColumn("reason", F.expr(problem)))
-    valid = checked.where("reason IS NULL")
-    new_days = (
-        valid.groupBy(*sensor_day)
+    offered = materialized(
+        checked.where("reason IS NULL")
+        .groupBy(*sensor_day)
         .agg(first_row("file_id", "line_no").alias("first_line"))
-        .join(shared_keys(valid, archive, sensor_day), sensor_day, "left_anti")
     )
+    # Looking the offered days up first spares the archive a shuffle when the upload is small.
+    archived = archive.join(offered, sensor_day, "left_semi")
+    new_days = offered.join(archived, sensor_day, "left_anti")
     outcome = """CASE WHEN reason IS NOT NULL THEN reason
                       WHEN first_line IS NULL THEN 'already_archived'
                       WHEN first_line = struct(file_id, line_no) THEN 'loaded'

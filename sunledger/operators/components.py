@@ -10,17 +10,15 @@ from sunledger.sources.scratch import materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to, for every linked node.
 
-    `edges` has two BIGINT columns. In each pass every node moves to the neighbour with the lowest
-    hash, or stays if that is itself, and nodes that meet become one. That shrinks any graph by a
-    steady share, so the number of passes grows with the logarithm of the largest component
-    (randomised contraction: Boegeholz, Brand and Todor, 2020).
+    `edges` has two BIGINT columns. In each pass every node moves to the one with the lowest hash
+    within two steps of it, and nodes that meet become one. A star collapses at once and a chain
+    shrinks to a third, so the number of passes grows with the logarithm of the largest component
+    (local contraction: Lacki, Mirrokni and Wlodarczyk, 2018).
     """
     edges = materialized(_both_ways(edges))
     moves: list[DataFrame] = []
     while not edges.isEmpty():
-        nearby = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-        rank = F.xxhash64(F.lit(len(moves)), "candidate")
-        move = materialized(nearby.groupBy("node").agg(F.min_by("candidate", rank).alias("target")))
+        move = materialized(_targets(edges, seed=len(moves)))
         moved = edges.join(move, "node").join(move.toDF("neighbour", "other"), "neighbour")
         edges = materialized(_both_ways(moved.select("target", "other")))
         moves.append(move)
@@ -38,6 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_summary(homes, smallest, ["home"]).drop("home")
 
 
+def _targets(edges: DataFrame, seed: int) -> DataFrame:
+    lowest = F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target")
+    nearby = edges.selectExpr("neighbour", "explode(array(neighbour, node)) AS target")
+    within_one_step = nearby.groupBy("neighbour").agg(lowest)
+    return join_summary(edges, within_one_step, ["neighbour"]).groupBy("node").agg(lowest)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return (
         edges.toDF("a", "b")

@@ -15,6 +15,7 @@ from sunledger.operators.joins import Stretches, join_summary
 from sunledger.operators.medians import WIDE_BINS, exact_median
 from sunledger.operators.ranges import time_range
 from sunledger.operators.timelines import Timeline, collapse_runs, with_position
+from sunledger.sources.scratch import materialized
 
 # The allowed range of each grid measure: 230 V within 10 percent and 50 Hz within 1 percent.
 GRID_LIMITS = {"grid_voltage": (207.0, 253.0), "frequency": (49.5, 50.5)}
@@ -28,17 +29,19 @@ def with_inverter_type(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def efficiency_curve(readings: DataFrame, sensors: DataFrame, step_w: int = 250) -> DataFrame:
     """Conversion efficiency per inverter type and step of DC load."""
     group = ["inverter_type", "dc_from"]
-    loaded = (
+    # Efficiency comes in hundredths, so counting its values leaves little for the median to read.
+    counts = materialized(
         with_inverter_type(readings, sensors)
         .withColumn("dc", dc_power())
         .where("dc > 0 AND grid_power IS NOT NULL")
         .withColumn("dc_from", F.expr(f"floor(dc) div {step_w} * {step_w}"))
+        .groupBy(*group, "efficiency")
+        .agg(F.count("*").alias("n"), F.sum("grid_power").alias("ac"), F.sum("dc").alias("dc"))
     )
-    totals = loaded.groupBy(*group).agg(
-        F.count("*").alias("n_readings"),
-        F.expr("100 * sum(grid_power) / sum(dc) AS efficiency_weighted"),
+    totals = counts.groupBy(*group).agg(
+        F.sum("n").alias("n_readings"), F.expr("100 * sum(ac) / sum(dc) AS efficiency_weighted")
     )
-    medians = exact_median(loaded, group, "efficiency", "efficiency_median")
+    medians = exact_median(counts, group, "efficiency", "efficiency_median", weight="n")
     return join_summary(totals, medians, group, "left")
 
 

@@ -53,7 +53,9 @@ def daily_ledger(
     """
     archived = Ledger.split(price_days(archive, plans), settled_through or cutover)
     computed = price_days(after_cutover(daily, cutover), plans)
-    return Ledger(archived.settled, archived.recent.unionByName(computed).distinct())
+    # One shuffle serves both to find repeats and to merge or compare a day's rows afterwards.
+    recent = archived.recent.unionByName(computed).repartition("sensor_id", "time")
+    return Ledger(archived.settled, recent.distinct())
 
 
 def after_cutover(daily: DataFrame, cutover: datetime) -> DataFrame:
@@ -144,8 +146,12 @@ def ledger_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def tariff_settlement(rows: DataFrame) -> DataFrame:
-    """The fleet's credit per year, month and rate, with subtotals and a grand total."""
-    date = utc_date("time")
+    """The fleet's credit per year, month and rate, with subtotals and a grand total.
+
+    Counter glitches make huge days of either sign, beside which a plain sum would lose the small
+    ones' digits. So whole parts, which add up exactly, are summed apart from the fractions.
+    """
+    date, amounts = utc_date("time"), ("energy", "credit")
     # Reducing to sensor months first keeps the four copies that a rollup makes small.
     sensor_months = (
         rows.where("credit IS NOT NULL")
@@ -153,20 +159,21 @@ def tariff_settlement(rows: DataFrame) -> DataFrame:
             "sensor_id", F.year(date).alias("year_no"), F.month(date).alias("month_no"), "payment"
         )
         .agg(
-            F.sum("energy").alias("energy"),
-            F.sum("credit").alias("credit"),
+            *(F.expr(f"sum(rint({name})) AS {name}_whole") for name in amounts),
+            *(F.expr(f"sum({name} - rint({name})) AS {name}_fraction") for name in amounts),
             F.count("*").alias("n_rows"),
         )
     )
     grain = """CASE grouping_id() WHEN 0 THEN 'rate' WHEN 1 THEN 'month' WHEN 3 THEN 'year'
                ELSE 'all' END"""
-    levels, sums = ("year_no", "month_no", "payment"), ("energy", "credit", "n_rows")
+    levels = ("year_no", "month_no", "payment")
     return (
         sensor_months.rollup(*levels)
         .agg(
             F.expr(grain).alias("grain"),
-            *(F.sum(name).alias(name) for name in sums),
+            *(F.expr(f"sum({name}_whole) + sum({name}_fraction) AS {name}") for name in amounts),
+            F.sum("n_rows").alias("n_rows"),
             F.count_distinct("sensor_id").alias("n_sensors"),
         )
-        .select("grain", *levels, *sums, "n_sensors")
+        .select("grain", *levels, *amounts, "n_rows", "n_sensors")
     )

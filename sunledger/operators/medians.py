@@ -13,32 +13,44 @@ WIDE_BINS = 16
 
 
 def exact_median(
-    rows: DataFrame, by: Sequence[str], value: str, name: str, resolution: int = NARROW_BINS
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    name: str,
+    resolution: int = NARROW_BINS,
+    weight: str | None = None,
 ) -> DataFrame:
     """The median of `value` per group, as `name`; the mean of the middle two for an even count."""
-    middle = middle_values(rows, by, value, resolution)
+    middle = middle_values(rows, by, value, resolution, weight)
     return middle.selectExpr(*by, f"middle_low / 2 + middle_high / 2 AS `{name}`")
 
 
 def middle_values(
-    rows: DataFrame, by: Sequence[str], value: str, resolution: int = NARROW_BINS
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    resolution: int = NARROW_BINS,
+    weight: str | None = None,
 ) -> DataFrame:
     """`middle_low`, `middle_high` and `n_values` of each group that has non-null values.
 
+    `weight` names a column that tells how many times a row counts.
+
     Spark's `median` holds all of a group's values in the memory of one task. This counts them in
     logarithmic bins instead and finds the bins that hold the middle ranks. A second pass over
     `rows` then sorts only the distinct values inside those.
     """
+    times = F.lit(1) if weight is None else F.col(weight)
     values = (
         rows.where(F.col(value).isNotNull())
-        .select(*by, F.col(value).alias("_value"))
+        .select(*by, F.col(value).alias("_value"), times.alias("_n"))
         .withColumn("_bin", F.expr(f"floor(signum(_value) * log2(1 + abs(_value)) * {resolution})"))
     )
     group = Window.partitionBy(*by)
     total = F.sum("_in_bin").over(group)
     middle_bins = (
         values.groupBy(*by, "_bin")
-        .agg(F.count("*").alias("_in_bin"))
+        .agg(F.sum("_n").alias("_in_bin"))
         .withColumns({"_through": F.sum("_in_bin").over(group.orderBy("_bin")), "_total": total})
         .selectExpr("*", "_through - _in_bin AS _below")
         .where("_through >= (_total + 1) div 2 AND _below <= _total div 2")
@@ -48,7 +60,7 @@ def middle_values(
     return (
         join_summary(values, key_set(middle_bins), [*by, "_bin"])
         .groupBy(*by, "_value", "_below", "_total")
-        .agg(F.count("*").alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
         .withColumn("_rank", F.min("_below").over(ascending) + F.sum("_n").over(ascending))
         .groupBy(*by)
         .agg(

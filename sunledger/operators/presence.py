@@ -66,10 +66,11 @@ def availability_alerts(statuses: DataFrame) -> DataFrame:
 def alert_text(alerts: DataFrame, label: str = "Inverter") -> DataFrame:
     """Add the `subject`, `body` and `priority` of the mail that announces an alert."""
     subject = [F.lit(label), F.col("sensor_id").cast("string"), F.lit("is"), "status"]
+    event = F.expr("if(alarm = 1, 'Offline', 'Online')")
     return alerts.withColumns(
         {
             "subject": F.concat_ws(" ", *subject),
-            "body": F.concat(F.initcap("status"), F.lit(" event at "), iso_seconds("time")),
+            "body": F.concat(event, F.lit(" event at "), iso_seconds("time")),
             "priority": F.lit("high"),
         }
     )

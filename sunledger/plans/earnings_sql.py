@@ -34,7 +34,9 @@ FROM ledger GROUP BY 1, 2 HAVING count(*) > 1"""
 TARIFF_SETTLEMENT = f"WITH {LEDGER}" + " UNION ALL ".join(
     f"""
     SELECT '{grain}' AS grain, {year}::INT AS year_no, {month}::INT AS month_no,
-           {payment}::DOUBLE AS payment, sum(energy) AS energy, sum(credit) AS credit,
+           {payment}::DOUBLE AS payment,
+           sum(floor(energy)) + sum(energy - floor(energy)) AS energy,
+           sum(floor(credit)) + sum(credit - floor(credit)) AS credit,
            count(*) AS n_rows, count(DISTINCT sensor_id) AS n_sensors
     FROM ledger WHERE credit IS NOT NULL GROUP BY 1, 2, 3, 4"""
     for grain, year, month, payment in (

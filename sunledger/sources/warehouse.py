@@ -50,8 +50,9 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that jobs have stored here."""
-        entries = Location(self.spark, self.folder).names()
-        return [name for name in entries if self.table(name).version]
+        root = Location(self.spark, self.folder)
+        folders = (name for name in root.names() if not (root / name).is_file())
+        return [name for name in folders if self.table(name).version]
 
     def snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.spark, f"{self.folder}/{name}")

@@ -1,5 +1,7 @@
 """Worked examples for rollups, the ledger and the dashboard's panels."""
 
+import math
+
 import pytest
 
 from sunledger.defaults import CUTOVER, NOW
@@ -103,6 +105,14 @@ def test_days_months_and_years_add_up_to_the_same(spark, sample_dir):
     assert_same_rows(totals(earnings.yearly_rollup, "energy_sum"), daily)
 
 
+def test_a_settlement_loses_no_small_day_between_huge_ones(spark):
+    amounts = [0.001, 1e14, 7.123, 3e12 + 0.5, -1e14, 0.002, -3e12]
+    days = [(id % 3, at("2023-01-05"), 1.0, amount, amount) for id, amount in enumerate(amounts)]
+    schema = "sensor_id INT, time TIMESTAMP, payment DOUBLE, energy DOUBLE, credit DOUBLE"
+    found = rows(ledger.tariff_settlement(frame(spark, schema, days)), "energy", "credit")
+    assert found == [pytest.approx([math.fsum(amounts)] * 2, rel=1e-14)] * 4
+
+
 def test_neither_partitioning_nor_other_sensors_affect_a_rollup(spark, awkward_dir):
     data = load(spark, awkward_dir, "readings")
     alone = rollups.daily_rollup(data.where("sensor_id = 1").repartition(7))

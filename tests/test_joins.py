@@ -131,6 +131,9 @@ def test_exact_median(spark, resolution):
     found = dict(rows(exact_median(data, ["key"], "value", "median", resolution)))
     assert found == {key: statistics.median(group) for key, group in groups.items()}
 
+    counted = data.groupBy("key", "value").count()
+    assert dict(rows(exact_median(counted, ["key"], "value", "m", resolution, "count"))) == found
+
 
 def test_a_very_long_chain_is_one_component(spark):
     found = connected_components(spark.range(300_000).selectExpr("id", "id + 1 AS next"))
