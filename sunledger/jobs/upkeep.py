@@ -119,15 +119,16 @@ def apply_retention(
 def consolidate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the many small folders that streams leave in the stored tables of `data_dir`.
 
-    Returns the paths that no table uses any more. Whoever owns the storage can delete them once
-    the jobs that were running at this time have moved on.
+    Returns the paths that no table or snapshot uses. That includes writes still under way, so
+    whoever owns the storage should delete only those that an earlier run has returned as well.
     """
     warehouse = Warehouse(spark, data_dir)
     unused = []
-    for name in warehouse.table_names():
+    for name in warehouse.stored_names():
         table = warehouse.table(name)
         table.consolidate()
-        unused += [(name, path) for path in table.unused_paths()]
+        paths = table.unused_paths() + warehouse.snapshots(name).unused_paths()
+        unused += [(name, path) for path in paths]
     return spark.createDataFrame(unused, "table_name STRING, path STRING")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger import defaults
 from sunledger.functions.electrical import dc_power
-from sunledger.functions.timestamps import HOUR, utc_date
+from sunledger.functions.timestamps import DAY, HOUR, utc_date
 from sunledger.operators.joins import Stretches, join_summary
 from sunledger.operators.medians import WIDE_BINS, exact_median
 from sunledger.operators.ranges import time_range
@@ -141,6 +141,7 @@ def stuck_readings(readings: DataFrame, min_points: int = 5) -> DataFrame:
     """Stretches in which counter, grid power and grid voltage did not move at all."""
     frozen = ["total_energy", "grid_power", "grid_voltage"]
     points = readings.select("sensor_id", "time", *frozen).dropna().distinct()
-    return collapse_runs(points, Timeline(ties=frozen), frozen, min_rows=min_points).selectExpr(
+    timeline = Timeline(ties=frozen, slice_width=DAY).fitted(readings)
+    return collapse_runs(points, timeline, frozen, min_rows=min_points).selectExpr(
         "sensor_id", "time AS started_at", "ended_at", "n_rows AS n_points", *frozen
     )

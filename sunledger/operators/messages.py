@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.json_text import raw_array, raw_object, read_element, string_object
 from sunledger.functions.numbers import fixed_decimals
-from sunledger.functions.timestamps import utc_date
+from sunledger.functions.timestamps import DAY, utc_date
 from sunledger.operators.timelines import Timeline
 from sunledger.schemas import IDENTITY, MAX_IDENTITY_LENGTH, MEASURES, STATE
 
@@ -29,7 +29,7 @@ LIVE_LAYOUT = (
 STATE_LAYOUT = (dict.fromkeys(STATE, "STRING"),)
 
 # The order of decoded messages, whose `time` is when they were received.
-MESSAGE_ORDER = Timeline(ties=("message_id",))
+MESSAGE_ORDER = Timeline(ties=("message_id",), slice_width=DAY)
 
 _END_OF_YEAR_9999_MS = 253_402_300_799_999
 _ENVELOPE = ("message_id", "sensor_id", "received_at AS time")

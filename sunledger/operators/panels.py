@@ -28,8 +28,6 @@ from sunledger.schemas import PER_SENSOR
 # The order in which readings supersede each other on the gauges.
 GAUGE_ORDER = ("time", "total_energy", "grid_power")
 
-_SLICES_PER_CHART = 100
-
 
 def latest_reading(
     readings: DataFrame, start: datetime, end: datetime, by: Sequence[str] = PER_SENSOR
@@ -209,15 +207,12 @@ def moving_power(
     The range applies first, so its first readings average fewer values.
     """
     strings = ("power_p1", "power_p2")
-    slice_width = max((as_utc(end) - as_utc(start)) / _SLICES_PER_CHART, MILLISECOND)
     earlier = {f"back_{steps}": -steps for steps in range(1, n)}
-    rows = with_neighbours(
-        time_range(readings, start, end).select(*by, "time", *strings),
-        Timeline(by, ties=strings, slice_width=slice_width),
-        strings,
-        earlier,
-        position="point_no",
-    )
+    # Copies of a reading may stand in any order, but need some order to be spread over slices.
+    copy = F.monotonically_increasing_id().alias("copy")
+    shown = time_range(readings, start, end).select(*by, "time", *strings, copy)
+    timeline = Timeline(by, ties=(*strings, "copy")).fitted(shown)
+    rows = with_neighbours(shown, timeline, strings, earlier, position="point_no")
 
     def mean(power: str) -> Column:
         values = [power, *(f"{row}.{power}" for row in earlier)]

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sunledger import defaults
 from sunledger.functions.electrical import dc_power, efficiency
+from sunledger.functions.timestamps import DAY
 from sunledger.operators.joins import join_summary
 from sunledger.operators.messages import encode_live, encode_state
 from sunledger.operators.timelines import Timeline, changes, with_neighbours
 from sunledger.schemas import POLLED_MEASURES, POLLED_TEXTS, STATE
 
-POLL_ORDER = Timeline(ties=("poll_id",))
+POLL_ORDER = Timeline(ties=("poll_id",), slice_width=DAY)
 
 _POLL = ("poll_id", "sensor_id", "time")
 
@@ -69,13 +70,15 @@ def polled_states(polls: DataFrame) -> DataFrame:
     return publishing_polls(polls).select(*_POLL, "connection_no", *STATE)
 
 
-def state_changes(states: DataFrame) -> DataFrame:
+def state_changes(states: DataFrame, order: Timeline | None = None) -> DataFrame:
     """Reduce `polled_states` to those worth publishing.
 
     `cause` is 'connect' for the first state of a connection, even an unchanged one, and 'change'
-    for any other that differs from the one before.
+    for any other that differs from the one before. An `order` that was fitted to the raw polls
+    saves a pass over `states`.
     """
-    return changes(states, POLL_ORDER, ("connection_no", *STATE)).selectExpr(
+    order = order or POLL_ORDER.fitted(states)
+    return changes(states, order, ("connection_no", *STATE)).selectExpr(
         *_POLL, *STATE, "if(previous.connection_no = connection_no, 'change', 'connect') AS cause"
     )
 
@@ -94,7 +97,8 @@ def first_failures(outcomes: DataFrame, n: int = defaults.REPORTED_FAILURES) ->
     distances = " ".join(f"WHEN {row}.reason IS NULL THEN {-at}" for row, at in earlier.items())
     failure_no = f"CASE {distances} END"
     reported = F.expr(f"reason IS NOT NULL AND {failure_no} IS NOT NULL")
-    return with_neighbours(outcomes, POLL_ORDER, ["reason"], earlier, keep=reported).selectExpr(
+    order = POLL_ORDER.fitted(outcomes)
+    return with_neighbours(outcomes, order, ["reason"], earlier, keep=reported).selectExpr(
         *_POLL, f"{failure_no} AS failure_no", "reason", "error_text"
     )
 
@@ -124,7 +128,8 @@ def poll_messages(polls: DataFrame, prefix: str = defaults.TOPIC_PREFIX) -> Data
     state = F.struct(*message("state", encode_state()))
     online = F.struct(*message("status", F.lit("online")))
     sent = F.when(F.expr("cause = 'connect'"), F.array(state, online)).otherwise(F.array(state))
-    return live.unionByName(as_messages(state_changes(polled_states(polls)), F.inline(sent)))
+    changed = state_changes(polled_states(polls), POLL_ORDER.fitted(polls))
+    return live.unionByName(as_messages(changed, F.inline(sent)))
 
 
 def poll_error_summary(polls: DataFrame, sensors: DataFrame) -> DataFrame:

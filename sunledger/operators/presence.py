@@ -56,11 +56,7 @@ def availability_alerts(statuses: DataFrame) -> DataFrame:
 
     A sensor starts without alarm, so its alerts alternate and begin with 'offline'.
     """
-    return (
-        _alarm_steps(statuses)
-        .where("step <> 0")
-        .selectExpr("message_id", "sensor_id", "time", "status", "int(step > 0) AS alarm")
-    )
+    return _alerts(statuses, MESSAGE_ORDER.fitted(statuses))
 
 
 def alert_text(alerts: DataFrame, label: str = "Inverter") -> DataFrame:
@@ -78,12 +74,9 @@ def alert_text(alerts: DataFrame, label: str = "Inverter") -> DataFrame:
 
 def outages(statuses: DataFrame) -> DataFrame:
     """Each stretch from an 'offline' alert to the next 'online'. An open one has no `ended_at`."""
+    order = MESSAGE_ORDER.fitted(statuses)
     alerts = with_neighbours(
-        availability_alerts(statuses),
-        MESSAGE_ORDER,
-        ["time"],
-        {"following": 1},
-        keep=F.expr("alarm = 1"),
+        _alerts(statuses, order), order, ["time"], {"following": 1}, keep=F.expr("alarm = 1")
     )
     return alerts.selectExpr(
         "message_id", "sensor_id", "time AS started_at", "following.time AS ended_at"
@@ -126,7 +119,7 @@ def daily_availability(statuses: DataFrame, first_date: date, last_date: date) -
     date_in_range = F.greatest(F.lit(first_date - DAY), F.least(F.lit(last_date + DAY), "date"))
     rest_of_day = day_ms - F.pmod(F.unix_millis("time"), F.lit(day_ms))
     eventful_days = (
-        _alarm_steps(statuses)
+        _alarm_steps(statuses, MESSAGE_ORDER.fitted(statuses))
         .withColumn("date", utc_date("time"))
         .groupBy("sensor_id", date_in_range.alias("utc_date"))
         .agg(
@@ -177,8 +170,16 @@ def concurrent_outages(statuses: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _alarm_steps(statuses: DataFrame) -> DataFrame:
+def _alerts(statuses: DataFrame, order: Timeline) -> DataFrame:
+    return (
+        _alarm_steps(statuses, order)
+        .where("step <> 0")
+        .selectExpr("message_id", "sensor_id", "time", "status", "int(step > 0) AS alarm")
+    )
+
+
+def _alarm_steps(statuses: DataFrame, order: Timeline) -> DataFrame:
     """Status changes with a `step` of 1 for going offline, -1 for coming back, else 0."""
-    return changes(statuses, MESSAGE_ORDER, ["status"]).withColumn(
+    return changes(statuses, order, ["status"]).withColumn(
         "step", F.expr("int(status = 'offline') - int(previous.status <=> 'offline')")
     )

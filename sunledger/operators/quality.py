@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger import defaults
 from sunledger.functions.aggregates import first_row
 from sunledger.functions.timestamps import MILLISECOND, millis_between, utc_date
-from sunledger.operators.joins import key_set
+from sunledger.operators.joins import join_summary, key_set
 from sunledger.operators.medians import middle_values
 from sunledger.schemas import MEASURES
 from sunledger.sources.scratch import materialized
@@ -47,8 +47,13 @@ def check_references(rows: DataFrame, sensors: DataFrame, plans: DataFrame) -> D
 
 
 def orphans(rows: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
-    """The rows that name a sensor or plan that does not exist, with their `reason`."""
-    return check_references(rows, sensors, plans).where("reason IS NOT NULL")
+    """The rows that name a sensor or plan that does not exist, with their `reason`.
+
+    Only the distinct keys meet the register, so its size does not force the rows to be shuffled.
+    """
+    key = ["sensor_id", "plan_id"]
+    checked = check_references(rows.select(*key).distinct(), sensors, plans)
+    return join_summary(rows, key_set(checked.where("reason IS NOT NULL")), key)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,9 +56,10 @@ def sync_identity(sensors: DataFrame, reports: DataFrame) -> DataFrame:
 
 def identity_history(reports: DataFrame) -> DataFrame:
     """Each sensor's successive identities with the periods in which they held."""
+    order = MESSAGE_ORDER.fitted(reports)
     versions = with_neighbours(
-        collapse_runs(reports, MESSAGE_ORDER, IDENTITY),
-        MESSAGE_ORDER,
+        collapse_runs(reports, order, IDENTITY),
+        order,
         ["time"],
         {"following": 1},
         position="version_no",

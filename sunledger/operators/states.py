@@ -1,16 +1,17 @@
 """The states and alarms that inverters report, and what they measured meanwhile."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.timestamps import instant, millis_between, shifted
+from sunledger.functions.timestamps import HOUR, instant, millis_between, shifted
 from sunledger.operators.diagnostics import with_inverter_type
 from sunledger.operators.joins import Stretches, aggregate_covering, asof_join, join_summary
 from sunledger.operators.messages import MESSAGE_ORDER
 from sunledger.operators.ranges import time_range
-from sunledger.operators.timelines import changes, with_neighbours
+from sunledger.operators.timelines import changes, last_rows, with_neighbours
 from sunledger.schemas import NO_ALARM
 from sunledger.sources.scratch import materialized
 
@@ -26,10 +27,11 @@ _CONTEXT = {"n_readings": F.sum, "temp_max": F.max, "voltage_max": F.max, "r_iso
 
 def state_durations(states: DataFrame, now: datetime) -> DataFrame:
     """How often and how long each sensor was in each operating state and alarm, up to `now`."""
-    starts = changes(time_range(states, None, now), MESSAGE_ORDER, _CONDITION)
+    order = MESSAGE_ORDER.fitted(states)
+    starts = changes(time_range(states, None, now), order, _CONDITION)
     length = millis_between("time", F.coalesce("following.time", instant(now)))
     return (
-        with_neighbours(starts, MESSAGE_ORDER, ["time"], {"following": 1})
+        with_neighbours(starts, order, ["time"], {"following": 1})
         .groupBy("sensor_id", *_CONDITION)
         .agg(
             F.count("*").alias("n_episodes"),
@@ -43,7 +45,7 @@ def state_transitions(states: DataFrame, sensors: DataFrame) -> DataFrame:
     """How often each registered inverter type went from one state and alarm to another."""
     step = ["from_state", "from_alarm", "to_state", "to_alarm"]
     per_sensor = (
-        changes(states, MESSAGE_ORDER, _CONDITION)
+        changes(states, MESSAGE_ORDER.fitted(states), _CONDITION)
         .where("previous IS NOT NULL")
         .select("sensor_id", "previous.*", *_CONDITION)
         .toDF("sensor_id", *step)
@@ -62,7 +64,9 @@ def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
 
     Readings between two state messages are summed up first, so the as-of join sees few singly.
     """
-    states = materialized(states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION))
+    per_instant = replace(MESSAGE_ORDER, by=("sensor_id", "time"))
+    states = states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION)
+    states = materialized(last_rows(states, per_instant))
     stretches = materialized(
         Stretches(states)
         .label(readings)
@@ -75,8 +79,9 @@ def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
             F.max("inverter_temp").alias("temp_max"),
         )
     )
+    by_hour = replace(MESSAGE_ORDER, slice_width=HOUR)
     return (
-        asof_join(stretches, states, MESSAGE_ORDER, _CONDITION, before="state")
+        asof_join(stretches, states, by_hour, _CONDITION, before="state")
         .groupBy("sensor_id", *(f"state.{name}" for name in _CONDITION))
         .agg(
             F.sum("n_readings").alias("n_readings"),

@@ -6,8 +6,10 @@ rows but those at the slice's edges. The second lines up only the edges of a tim
 slice however many rows it holds, while the settled rows stay spread out.
 """
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,25 +20,52 @@ from sunledger.schemas import PER_SENSOR
 
 SLICE = "_slice"
 
+# A slice with more rows than this is crowded. The largest such slices share about so many cuts.
+CROWDED_ROWS = 100_000
+_MAX_CROWDS = 1024
+_MAX_CUTS = 4096
+_MAX_PARTS = 2 * _MAX_CUTS
+
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key `by`, in order of `time` and then `ties`, nulls lowest.
 
-    `slice_width` decides how finely the work is split and never affects a result.
+    `slice_width` decides how finely the work is split, and `part` numbers the parts of a slice that
+    `fitted` has cut up. Neither ever affects a result.
     """
 
     by: Sequence[str] = PER_SENSOR
     time: str = "time"
     ties: Sequence[str] = ()
     slice_width: timedelta = HOUR
+    part: Column | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
         return (self.time, *self.ties)
 
+    def fitted(self, rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> Timeline:
+        """This timeline with further cuts, at random rows, in the slices that `rows` crowd.
+
+        Time alone cannot spread the rows of a stuck clock or a storm of redeliveries. Finding out
+        costs one pass over the key and time columns.
+        """
+        cell = F.xxhash64(*self.by, fixed_bucket(self.time, self.slice_width))
+        sizes = rows.groupBy(cell).count().where(F.col("count") > crowded_rows)
+        crowds = dict(sizes.orderBy(F.desc("count")).take(_MAX_CROWDS))
+        if not crowds:
+            return self
+        rate = min(1.0, 4 / crowded_rows, _MAX_CUTS / sum(crowds.values()))
+        is_crowded, place = cell.isin(*crowds), F.struct(*self.by, *self.order)
+        drawn = rows.where(is_crowded).sample(rate, seed=0)
+        cuts = drawn.agg(F.sort_array(F.collect_set(place)).alias("cuts"))
+        return replace(self, part=F.when(is_crowded, _cuts_passed(cuts, place)).otherwise(0))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SLICE, fixed_bucket(self.time, self.slice_width))
+        """Add a number that grows from each slice of a timeline to the next."""
+        start = F.unix_millis(fixed_bucket(self.time, self.slice_width)) * _MAX_PARTS
+        return rows.withColumn(SLICE, start if self.part is None else start + self.part)
 
     def within_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
@@ -166,3 +195,15 @@ def collapse_runs(
     return runs.where(f"n_rows >= {min_rows}").select(
         *timeline.by, *opening, *same, "ended_at", "n_rows", *highest
     )
+
+
+def _cuts_passed(cuts: DataFrame, place: Column) -> Column:
+    """How many cuts lie at or before `place`, by bisection of the one sorted array in `cuts`."""
+    size, text = cuts.select(F.size("cuts"), F.to_json("cuts")).first()
+    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(constant, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(max(size, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -1,4 +1,7 @@
-"""What the poll, message and heartbeat logs tell about inverters and their loggers."""
+"""What the poll, message and heartbeat logs tell about inverters and their loggers.
+
+Decoded messages are stored before they are put in order, because that reads them twice.
+"""
 
 from datetime import datetime, timedelta
 
@@ -9,6 +12,7 @@ from sunledger.defaults import NOW
 from sunledger.functions.timestamps import DAY, as_utc
 from sunledger.operators import messages, polls, presence, register, states
 from sunledger.operators.ranges import time_range
+from sunledger.sources.scratch import materialized
 from sunledger.sources.warehouse import load
 
 
@@ -19,7 +23,8 @@ def gate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls at which an inverter's state changed or its logger had reconnected."""
-    return polls.state_changes(polls.polled_states(load(spark, data_dir, "polls")))
+    log = load(spark, data_dir, "polls")
+    return polls.state_changes(polls.polled_states(log), polls.POLL_ORDER.fitted(log))
 
 
 def first_failures(
@@ -78,12 +83,12 @@ def concurrent_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_durations(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """How often and for how long each inverter has been in each state and alarm."""
     received = time_range(load(spark, data_dir, "messages"), None, now, "received_at")
-    return states.state_durations(messages.state_log(received), now)
+    return states.state_durations(materialized(messages.state_log(received)), now)
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which states and alarms follow each other in each inverter type, and how often."""
-    reported = messages.state_log(load(spark, data_dir, "messages"))
+    reported = materialized(messages.state_log(load(spark, data_dir, "messages")))
     return states.state_transitions(reported, load(spark, data_dir, "sensors"))
 
 
@@ -95,7 +100,8 @@ def power_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firmware and hardware that each inverter has reported over time."""
-    return register.identity_history(messages.identity_reports(load(spark, data_dir, "messages")))
+    reports = materialized(messages.identity_reports(load(spark, data_dir, "messages")))
+    return register.identity_history(reports)
 
 
 def hardware_swap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +113,4 @@ def hardware_swap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.status_log(load(spark, data_dir, "messages"))
+    return materialized(messages.status_log(load(spark, data_dir, "messages")))

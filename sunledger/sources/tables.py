@@ -23,6 +23,8 @@ from sunledger.operators.joins import shared_keys
 from sunledger.sources.folders import Location, OwnFolder
 
 COMMITS = "_commits"
+_WRITE_PREFIX = "write=w"
+_SNAPSHOT_PREFIX = "snapshot-"
 
 # Small facts that are committed together with the rows, such as the archive's last day.
 Notes = Mapping[str, str | int]
@@ -159,7 +161,8 @@ class Table:
         written at this moment.
         """
         used = set(self._folders())
-        found = (name for write in self.root.names() for name in self._folders_in(write))
+        writes = (name for name in self.root.names() if name.startswith(_WRITE_PREFIX))
+        found = (name for write in writes for name in self._folders_in(write))
         return [f"{self.root.path}/{name}" for name in found if name not in used]
 
     def _folders(self, partitions: Iterable[object] | None = None) -> list[str]:
@@ -175,7 +178,7 @@ class Table:
         return [f"{write}/{name}" for name in (self.root / write).names()]
 
     def _write(self, rows: DataFrame) -> tuple[list[str], StructType]:
-        target = self.root.new_folder("write=w")
+        target = self.root.new_folder(_WRITE_PREFIX)
         if self._partitioning is None:
             rows.write.parquet(target.path)
         else:
@@ -227,10 +230,16 @@ class Snapshots:
             return f"{self._root.path}/{commit['folder']}"
         raise FileNotFoundError(f"no snapshot has been published in {self._root.path}")
 
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded and unfinished snapshots, for the storage's owner to clear."""
+        current = self._log.latest().get("folder")
+        snapshots = (name for name in self._root.names() if name.startswith(_SNAPSHOT_PREFIX))
+        return [f"{self._root.path}/{name}" for name in snapshots if name != current]
+
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Give the path of a new folder, which becomes current if the block ends without error."""
-        folder = self._root.new_folder("snapshot-")
+        folder = self._root.new_folder(_SNAPSHOT_PREFIX)
         yield folder.path
         while not self._log.add({"folder": folder.name}):
             self._log.latest()

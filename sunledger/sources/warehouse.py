@@ -48,11 +48,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", PARTITIONING.get(name))
 
-    def table_names(self) -> list[str]:
-        """The tables that jobs have stored here."""
+    def stored_names(self) -> list[str]:
+        """The tables and snapshot folders that jobs have stored here."""
         root = Location(self.spark, self.folder)
         folders = (name for name in root.names() if not (root / name).is_file())
-        return [name for name in folders if self.table(name).version]
+        return [name for name in folders if (root / name / COMMITS).exists()]
 
     def snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.spark, f"{self.folder}/{name}")

@@ -155,8 +155,12 @@ def test_an_export_imports_into_the_same_archive(spark, awkward_dir, tmp_path, o
 
 def test_a_new_export_replaces_the_one_before(spark, awkward_dir, empty_dir, out):
     archive.export_archive_csv(spark, awkward_dir, out)
+    earlier = Warehouse(spark, out).snapshots("archive_export").current()
     assert archive.export_archive_csv(spark, empty_dir, out).isEmpty()
 
+    Path(out, "archive_export", "notes.txt").touch()
+    assert rows(upkeep.consolidate_tables(spark, out)) == [("archive_export", earlier)]
+
 
 def test_moving_the_cutover_leaves_the_reports_as_they_were(spark, tmp_path):
     split_day = [

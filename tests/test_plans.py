@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from sunledger.catalog import entry_points
 from sunledger.operators.joins import join_summary, key_set
+from sunledger.operators.messages import state_log
+from sunledger.operators.panels import moving_power
+from sunledger.operators.states import alarms
 from sunledger.operators.timelines import Timeline, with_position
-from sunledger.plans import dashboard, devices, earnings, rollups
+from sunledger.plans import dashboard, earnings, rollups
 from sunledger.sources.warehouse import Warehouse, load
-from tests.helpers import assert_matches_sql, rows, setting, statement_of
+from tests.helpers import assert_matches_sql, at, rows, setting, statement_of
 
 EXACT_QUERIES = {
     name: query
@@ -69,7 +72,8 @@ def test_settled_history_is_priced_without_a_shuffle(spark, awkward_dir):
 
 
 def test_a_payload_is_parsed_once(spark, awkward_dir):
-    assert plan_of(devices.state_durations(spark, awkward_dir)).count("regexp_extract(") == 1
+    raised = alarms(state_log(load(spark, awkward_dir, "messages")))
+    assert plan_of(raised).count("regexp_extract(") == 1
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, lopsided):
@@ -88,6 +92,21 @@ def test_a_busy_sensor_is_numbered_by_many_tasks(spark, lopsided):
     assert max(n for n, _ in loads) < 200_000 / 5
 
 
+def test_a_storm_of_copies_is_smoothed_by_many_tasks(spark):
+    copies = spark.range(0, 400_000, numPartitions=8).selectExpr(
+        "1 AS sensor_id", "timestamp_seconds(0) AS time", "2d AS power_p1", "3d AS power_p2"
+    )
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+    ):
+        smoothed = moving_power(copies, at("1970-01-01"), at("1970-01-01", minutes=15))
+        found = smoothed.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(found.point_no) == [*range(1, 400_001)]
+    assert set(found.pin1) == {2} and set(found.pin2) == {3}
+    assert found.task.value_counts().max() < 400_000 / 3
+
+
 def test_a_busy_sensor_is_split_when_it_is_joined_with_its_summary(spark, lopsided):
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),

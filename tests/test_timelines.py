@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.operators.timelines import (
+    SLICE,
     Timeline,
     changes,
     collapse_runs,
@@ -40,14 +41,21 @@ def events(spark, records):
     return frame(spark, "sensor_id BIGINT, time TIMESTAMP, id BIGINT, value STRING", shuffled)
 
 
+@pytest.fixture(scope="module", params=[*WIDTHS, "cut"], ids=str)
+def timeline(request, events):
+    if request.param != "cut":
+        return Timeline(ties=["id"], slice_width=request.param)
+    fitted = Timeline(ties=["id"], slice_width=WIDTHS[-1]).fitted(events, crowded_rows=20)
+    assert fitted.sliced(events).select(SLICE).distinct().count() > 50
+    return fitted
+
+
 def per_sensor(records):
     return [list(group) for _, group in groupby(records, key=lambda record: record[0])]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_neighbours_and_positions(events, records, width):
+def test_neighbours_and_positions(events, records, timeline):
     offsets = {"far": -3, "near": -1, "ahead": 2}
-    timeline = Timeline(ties=["id"], slice_width=width)
     found = with_neighbours(events, timeline, ["id"], offsets, position="position")
     expected = [
         (
@@ -65,9 +73,8 @@ def test_neighbours_and_positions(events, records, width):
     assert_same_rows(rows(found.selectExpr(*columns)), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_changes(events, records, width):
-    found = changes(events, Timeline(ties=["id"], slice_width=width), ["value"])
+def test_changes(events, records, timeline):
+    found = changes(events, timeline, ["value"])
     expected = [next(run) for _, run in groupby(records, key=lambda record: (record[0], record[3]))]
     assert_same_rows(rows(found.drop("previous")), expected)
 
@@ -80,9 +87,8 @@ def test_positions_count_the_rows_that_are_not_kept(events, records):
     assert_same_rows(rows(found, "id", "position"), expected)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
 @pytest.mark.parametrize(("max_gap", "min_rows"), [(None, 1), (None, 4), (timedelta(seconds=2), 2)])
-def test_runs(events, records, width, max_gap, min_rows):
+def test_runs(events, records, timeline, max_gap, min_rows):
     runs = []
     for record in records:
         last = runs[-1][-1] if runs else None
@@ -97,7 +103,6 @@ def test_runs(events, records, width, max_gap, min_rows):
         if len(run) >= min_rows
     ]
     levelled = events.selectExpr("*", "id % 17 AS level")
-    timeline = Timeline(ties=["id"], slice_width=width)
     found = collapse_runs(levelled, timeline, ["value"], max_gap, min_rows, highest=["level"])
     assert_same_rows(rows(found), expected)
 
