@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import join_summary
@@ -41,8 +41,9 @@ def nearest_neighbours(
     rows are true nearest neighbours.
     """
     vectors = materialized(vectors)
-    n_centres = min(math.ceil(math.sqrt(vectors.count()) / 2), MAX_CENTRES)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").take(n_centres + AUDIT_SIZE)
+    n_vectors = vectors.count()
+    n_centres = min(math.ceil(math.sqrt(n_vectors) / 2), MAX_CENTRES)
+    sample = _draw(vectors, n_vectors, n_centres + AUDIT_SIZE)
     if len(sample) < 2:
         return _best(vectors.sparkSession.createDataFrame([], _MATCHES), k)
     ids, matrix = np.array([row.id for row in sample]), np.array([row.vector for row in sample])
@@ -67,6 +68,12 @@ def nearest_neighbours(
     return _best(once, k)
 
 
+def _draw(vectors: DataFrame, n_vectors: int, n_wanted: int) -> list[Row]:
+    """The vectors with the lowest hash. Without the filter, every task would send as many."""
+    rank = F.xxhash64("id") / 2.0**64 + 0.5
+    return vectors.where(rank * n_vectors <= 2 * n_wanted).orderBy(rank, "id").take(n_wanted)
+
+
 def _probes_for(
     vectors: DataFrame,
     centres: np.ndarray,

@@ -20,10 +20,14 @@ from sunledger.schemas import PER_SENSOR
 
 SLICE = "_slice"
 
-# A slice with more rows than this is crowded. The largest such slices share about so many cuts.
+# A slice with more rows than this is crowded.
 CROWDED_ROWS = 100_000
+
+# How many crowded slices are cut up, the largest first, and about how many cuts they share.
 _MAX_CROWDS = 1024
 _MAX_CUTS = 4096
+
+# Slices are numbered this far apart, which leaves room for their parts.
 _MAX_PARTS = 2 * _MAX_CUTS
 
 
