@@ -5,12 +5,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import text_function
+from sunledger.llm.batches import Columns, map_portions, text_function
 from sunledger.llm.training import MAX_TRAINING_DOCUMENTS, Calibration, labelled_sample
 
 # Texts are compressed in blocks. In one piece, a long text would soon be its own best dictionary.
@@ -19,7 +18,7 @@ DICTIONARY_BYTES = 110 * 1024
 MAX_TRAINING_BLOCKS = 16_000
 _BLOCKS_PER_DOCUMENT = 16
 _LEVEL = 3
-# Added to a text's length, which draws the noisy margins of very short texts towards the typical.
+# So much typical text is added to each, which steadies the noisy ratios of very short ones.
 _PRIOR_BYTES = 64
 
 
@@ -30,23 +29,27 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
-    def savings(self, texts: pa.Array) -> pa.Array:
-        """How many bytes fewer each text takes with the good dictionary than with the bad."""
-        bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
+    def sizes(self, texts: pa.Array) -> np.ndarray:
+        """Per text its bytes as it is, with the bad dictionary and with the good one."""
+        codecs = (bytes, _compressor(self.bad).compress, _compressor(self.good).compress)
 
-        def saving(text: bytes) -> int:
-            blocks = (text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES))
-            return sum(len(bad(block)) - len(good(block)) for block in blocks)
+        def measure(text: bytes) -> list[int]:
+            blocks = [text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
+            return [sum(map(len, map(codec, blocks))) for codec in codecs]
 
-        return pa.array(map(saving, texts.to_pylist()), pa.int64())
+        return np.array([measure(text) for text in texts.to_pylist()], np.int64).reshape(-1, 3)
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Scores a text by the bytes that the good dictionary saves, per byte of the text."""
+    """Scores a text by how much smaller the good dictionary makes it than the bad, per byte.
+
+    Text that merely repeats itself shrinks to almost nothing with either, which hides the
+    difference. So the calibration also sees how much the good dictionary saves at all.
+    """
 
     dictionaries: Dictionaries
-    typical_margin: float
+    typical_ratios: np.ndarray
     calibration: Calibration
 
     @classmethod
@@ -70,27 +73,30 @@ class CompressionClassifier:
             for label in (0, 1)
         )
         dictionaries = Dictionaries(bad, good)
-        saving = text_function(dictionaries.savings, "long")("data")
-        measured = sample.where(calibrates).select(saving, F.length("data"), "label").collect()
-        savings, sizes, classes = np.array(measured, np.int64).reshape(-1, 3).T
-        typical = savings.sum() / max(1, sizes.sum())
-        margins = _margins(savings, sizes, typical)
-        return cls(dictionaries, typical, Calibration.fit(margins, classes))
+
+        def compressed_sizes(batch: pa.RecordBatch) -> Columns:
+            plain, bad, good = dictionaries.sizes(batch["data"]).T
+            return {"plain": plain, "bad": bad, "good": good, "label": batch["label"]}
+
+        schema = "plain LONG, bad LONG, good LONG, label INT"
+        rows = map_portions(sample.where(calibrates), compressed_sizes, schema).collect()
+        sizes, classes = np.hsplit(np.array(rows, np.int64).reshape(-1, 4), [3])
+        typical = (sizes.sum(axis=0) + 1) / (sizes[:, 0].sum() + 1)
+        return cls(dictionaries, typical, Calibration.fit(_savings(sizes, typical), classes[:, 0]))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is good. An empty or null one scores like a typical text."""
-        dictionaries, typical, calibrated = self.dictionaries, self.typical_margin, self.calibration
+        dictionaries, typical, calibrated = self.dictionaries, self.typical_ratios, self.calibration
 
         def quality_scores(texts: pa.Array) -> pa.Array:
-            savings = dictionaries.savings(texts).to_numpy()
-            sizes = pc.binary_length(texts).to_numpy()
-            return pa.array(calibrated(_margins(savings, sizes, typical)))
+            return pa.array(calibrated(_savings(dictionaries.sizes(texts), typical)))
 
         return text_function(quality_scores, "double")(text)
 
 
-def _margins(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
-    return ((savings + typical * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES))[:, None]
+def _savings(sizes: np.ndarray, typical_ratios: np.ndarray) -> np.ndarray:
+    plain, bad, good = (sizes + _PRIOR_BYTES * typical_ratios).T
+    return np.column_stack([(bad - good) / plain, (plain - good) / plain])
 
 
 def _dictionary(examples: DataFrame, max_blocks: int) -> bytes:

@@ -18,7 +18,7 @@ from sunledger.llm.words import Tokens
 MAX_TRAINING_PASSAGES = 8_000
 # A token is part of a toxic span if its marginal exceeds this.
 SPAN_THRESHOLD = 0.5
-_SIGNALS = 3
+_SIGNALS = 2
 
 
 def fit_tagger(passages: DataFrame, max_passages: int = MAX_TRAINING_PASSAGES) -> ChainCrf:
@@ -97,12 +97,11 @@ class ToxicityModel:
 
 
 def _signals(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: its highest marginal, its amount of toxic tokens and its length.
+    """Per text: its highest marginal and its amount of toxic tokens.
 
     Marginals are squared for the amount, or the faint doubts of a long clean text would add up.
     """
-    lengths = np.diff(tokens.bounds)
-    highest = np.zeros(len(lengths))
+    highest = np.zeros(len(tokens.bounds) - 1)
     np.maximum.at(highest, tokens.text, marginals)
-    amount = np.bincount(tokens.text, marginals**2, len(lengths))
-    return np.column_stack([highest, np.log1p(amount), np.log1p(lengths)])
+    amount = np.bincount(tokens.text, marginals**2, len(highest))
+    return np.column_stack([highest, np.log1p(amount)])
