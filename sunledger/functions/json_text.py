@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunledger.functions.binding import let
+
 # The keys of one object with their Spark types: BIGINT, DOUBLE or STRING.
 Fields = Mapping[str, str]
 
@@ -23,13 +25,16 @@ _VALID_VALUE = {
     "STRING": "{kind} = 'STRING'",
 }
 
+# A string with the colon after it, if there is one, or the text up to the next string.
+_STRING_OR_GAP = r'(?s)"(?:[^"\\]++|\\.)*+(?:"(?:\s*+:)?+)?+|[^"]++'
+
 
 def read_element(name: str, layout: Sequence[Fields], index: int) -> Column:
     """One object of the JSON array in column `name`, as a struct, or null if it is not valid.
 
-    The text must be strict JSON without repeated keys, and the object must have every key of
-    `layout[index]`: an integer for BIGINT, a string for STRING, a finite number or an explicit
-    null for DOUBLE. Key order, white space, further keys and the other elements do not matter.
+    The text must be strict JSON, and the object must have every key of `layout[index]` once: an
+    integer for BIGINT, a string for STRING, a finite number or an explicit null for DOUBLE. Key
+    order, white space, further keys, even repeated ones, and the other elements do not matter.
 
     `from_json` alone is too lenient: it ignores trailing text, turns numbers into strings and
     cannot tell a missing key from a null. It reads only texts that follow `layout` to the letter,
@@ -70,19 +75,32 @@ def _usual_form(layout: Sequence[Fields]) -> str:
 
 
 def _checked_element(name: str, fields: Fields, index: int) -> Column:
+    text = f"`{name}`"
+    # VARIANT has no room for repeated keys, so every key gets a number and a colon put in front.
+    numbered = f"""array_join(transform(
+        regexp_extract_all({text}, r'{_STRING_OR_GAP}', 0),
+        (part, i) -> if(part LIKE '"%:', concat('"', i, ':', substring(part, 2)), part)), '')"""
     # The parser stops after one value. Wrapping the text in an array that ends with the text's
     # own digest shows whether that value was all there was.
-    text = f"`{name}`"
-    document = f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))"""
     checks = [f"try_variant_get(document, '$[1]', 'STRING') = md5({text})"]
-    members = []
-    for key, kind in fields.items():
-        path = f"'$[0][{index}].{key}'"
-        value = f"try_variant_get(document, {path}, '{kind}')"
-        found = f"schema_of_variant(try_variant_get(document, {path}, 'VARIANT'))"
-        checks.append(_VALID_VALUE[kind].format(kind=found, value=value))
-        members.append(f"'{key}', {value}")
+    values = []
+    for number, (key, kind) in enumerate(fields.items()):
+        value = f"try_variant_get(found[{number}], '$', '{kind}')"
+        kind_found = f"schema_of_variant(found[{number}])"
+        checks.append(_VALID_VALUE[kind].format(kind=kind_found, value=value))
+        values.append(f"'{key}', {value}")
+    only_value = let(
+        "if(size(named) = 1, named[0].value, NULL)",
+        named="filter(members, member -> member.name = wanted)",
+    )
     return F.expr(
-        f"""transform(array({document}), document ->
-                CASE WHEN {" AND ".join(checks)} THEN named_struct({", ".join(members)}) END)[0]"""
+        let(
+            f"CASE WHEN {' AND '.join(checks)} THEN named_struct({', '.join(values)}) END",
+            document=f"""try_parse_json(concat('[', {numbered}, ',"', md5({text}), '"]'))""",
+            members=f"""transform(
+                map_entries(try_variant_get(document, '$[0][{index}]', 'MAP<STRING, VARIANT>')),
+                entry -> named_struct('name', substring(entry.key, instr(entry.key, ':') + 1),
+                                      'value', entry.value))""",
+            found=f"transform(array({', '.join(map(repr, fields))}), wanted -> {only_value})",
+        )
     )

@@ -116,6 +116,7 @@ VALID_TEXTS = {
     ' [ {"n" : -2e1, "more": [{}], "t": 0} , 7 ]\n': (0, -20.0),
     '[{"t":5,"n":null}]': (5, None),
     '[{"t":5,"\\u006e":3},{"t":"x"}]': (5, 3.0),
+    '[{"k":1,"t":5,"k":"\\":","n":1.5},{"k":1,"k":2,"t":{"t":1,"t":2}}]': (5, 1.5),
 }
 INVALID_TEXTS = [
     None,
@@ -132,6 +133,8 @@ INVALID_TEXTS = [
     '[{"t":5,"n":1.5},{"s":"a\tb"}]',
     "[{'t':5,'n':1.5}]",
     '[{"t":5}]',
+    '[{"t":5,"t":6,"n":1.5}]',
+    '[{"x:t":5,"n":1.5}]',
     '[{"t":5,"n":"1.5"}]',
     '[{"t":5,"n":true}]',
     '[{"t":5,"n":nan}]',
