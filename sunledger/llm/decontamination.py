@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.binding import let
 from sunledger.llm.arrays import RollingHash, covered, pack
 from sunledger.llm.batches import Columns, lists, map_portions
-from sunledger.llm.frames import KEY, keyed_texts, let, without
+from sunledger.llm.frames import KEY, keyed_texts, without
 from sunledger.llm.string_tiling import greedy_tiles
 from sunledger.llm.words import Tokens
 from sunledger.operators.joins import join_summary, key_set

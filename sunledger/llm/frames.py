@@ -34,16 +34,6 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, same_row(docs, keys), "left_anti")
 
 
-def let(result: str, **values: str) -> str:
-    """SQL for `result`, with each of `values` computed once, in order, and known by its name.
-
-    A column that is used inside a lambda can be inlined there and computed again for each element.
-    """
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
-
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free an action's shuffle files as it ends, not at some later garbage collection.

@@ -8,7 +8,8 @@ fingerprint, while a good part of the lines never enters a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.frames import KEY, keyed_texts, let, same_row
+from sunledger.functions.binding import let
+from sunledger.llm.frames import KEY, keyed_texts, same_row
 from sunledger.operators.joins import join_summary
 from sunledger.sources.scratch import materialized
 
