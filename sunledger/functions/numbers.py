@@ -44,6 +44,17 @@ def watt_hours(kilowatt_hours: Column) -> Column:
     return whole + ((exact - whole) * 2).cast("bigint")
 
 
+def pair_rank(whole: str, value: str) -> str:
+    """SQL for a DECIMAL that sorts exactly like a whole number below 2^50 and then a finite double.
+
+    The logarithm may be off by one next to a power of two, which the mantissa has room for.
+    """
+    exponent = f"greatest(least(floor(log2(greatest(abs({value}), 4.9e-324d))), 1023), -1074)"
+    mantissa = f"try_cast({value} / pow(2, {exponent}) * {2**53}d AS BIGINT)"
+    coarse = f"{whole} * 8192 + bigint(signum({value})) * ({exponent} + 1075)"
+    return f"CAST({coarse} AS DECIMAL(19)) * {2**56}BD + {mantissa}"
+
+
 def _plain_decimal_sql(value: str) -> str:
     scientific = f"""filter(
         array(format_string('%.14e', abs({value})),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.numbers import pair_rank
 from sunledger.functions.timestamps import (
     CALENDAR_UNITS,
     DAY,
@@ -23,6 +24,10 @@ from sunledger.schemas import PER_SENSOR
 # The columns of the five-minute rollup and the measures that they are the means of.
 POWER_MEANS = {"power_5m": "grid_power", "power_p1": "power_p1", "power_p2": "power_p2"}
 
+# What a finished rollup must carry along to be merged with later readings.
+DAY_PARTS = ("opening", "closing", "power_sum", "power_count", "n_readings")
+POWER_PARTS = tuple(f"{name}_{part}" for part in ("sum", "count") for name in POWER_MEANS.values())
+
 # The counter values that a BIGINT has room for beside the millisecond of the day.
 _CODES = 2**36
 
@@ -37,7 +42,7 @@ def daily_rollup(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFra
 
 
 def day_partials(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFrame:
-    pieces = counter_pieces(
+    return counter_pieces(
         readings,
         [*by, "plan_id"],
         F.sum("grid_power").alias("power_sum"),
@@ -45,41 +50,45 @@ def day_partials(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFra
         F.max("grid_power").alias("power_max"),
         F.count("*").alias("n_readings"),
     )
-    return merge_day_partials(pieces, by)
 
 
 def counter_pieces(
     readings: DataFrame, keys: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
-    """Reduce readings to pieces of a UTC day, `bucket_1d`, usually one per key and day.
+    """Reduce readings to one piece per key and UTC day, `bucket_1d`.
 
     `opening` and `closing` hold the `time` and `total_energy` of a piece's first and last reading
-    in that order, nulls lowest. The caller merges the pieces with `min` and `max`.
+    in that order, nulls lowest. Pieces can be merged with `min` and `max`.
 
     The minimum of a struct would make Spark sort all readings, at several times the cost of a hash
-    aggregate. Counters arrive in hundredths of a kWh, so one fits into a BIGINT together with the
-    millisecond of the day. Any other value stays exact too, by forming a piece of its own.
+    aggregate, so time and counter become one number. Counters usually arrive in hundredths of a
+    kWh, which fit into a BIGINT with the millisecond of the day. Any other takes a slower DECIMAL.
     """
+    millis = f"pmod(unix_millis(time), {DAY // MILLISECOND})"
     hundredths = "rint(total_energy * 100)"
     fits = f"({hundredths} BETWEEN 0 AND {_CODES - 2} AND {hundredths} / 100 = total_energy)"
-    packed = F.expr(
-        f"""pmod(unix_millis(time), {DAY // MILLISECOND}) * {_CODES}
-            + if({fits}, bigint({hundredths}) + 1, 0)"""
+    code = f"CASE WHEN total_energy IS NULL THEN 0 WHEN {fits} THEN bigint({hundredths}) + 1 END"
+    ranked = readings.withColumn("_narrow", F.expr(f"{millis} * {_CODES} + {code}")).withColumn(
+        "_wide", F.expr(f"if(_narrow IS NULL, {pair_rank(millis, 'total_energy')}, NULL)")
     )
-
-    def unpacked(name: str) -> Column:
-        code = f"{name} % {_CODES}"
-        return F.expr(
-            f"""struct(timestamp_millis(unix_millis(bucket_1d) + {name} div {_CODES}) AS time,
-                       if({code} > 0, ({code} - 1) / 100, nullif(misfit, 0)) AS total_energy)"""
+    ends, parts = {}, {}
+    for name, pick, choose in (("opening", "min", "least"), ("closing", "max", "greatest")):
+        parts[f"_{pick}"] = f"{pick}(_narrow)"
+        parts[f"_{pick}_time"] = f"{pick}(if(_narrow IS NULL, time, NULL))"
+        parts[f"_{pick}_energy"] = f"{pick}_by(total_energy, _wide)"
+        ends[name] = F.expr(
+            f"""{choose}(
+                if(_{pick} IS NULL, NULL, struct(
+                    timestamp_millis(unix_millis(bucket_1d) + _{pick} div {_CODES}) AS time,
+                    (nullif(_{pick} % {_CODES}, 0) - 1) / 100 AS total_energy)),
+                if(_{pick}_time IS NULL, NULL, struct(
+                    _{pick}_time AS time, _{pick}_energy AS total_energy)))"""
         )
-
-    misfit = F.expr(f"if(NOT {fits}, total_energy, 0) AS misfit")
     return (
-        readings.groupBy(*keys, fixed_bucket("time", DAY).alias("bucket_1d"), misfit)
-        .agg(F.min(packed).alias("opening"), F.max(packed).alias("closing"), *aggregates)
-        .withColumns({name: unpacked(name) for name in ("opening", "closing")})
-        .drop("misfit")
+        ranked.groupBy(*keys, fixed_bucket("time", DAY).alias("bucket_1d"))
+        .agg(*(F.expr(part).alias(name) for name, part in parts.items()), *aggregates)
+        .withColumns(ends)
+        .drop(*parts)
     )
 
 
@@ -122,15 +131,16 @@ def power_partials(readings: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataF
 
 
 def merge_power_partials(partials: DataFrame) -> DataFrame:
-    totals = [f"{measure}_{part}" for part in ("sum", "count") for measure in POWER_MEANS.values()]
     return partials.groupBy("sensor_id", "bucket_5m").agg(
-        *(F.sum(name).alias(name) for name in totals)
+        *(F.sum(name).alias(name) for name in POWER_PARTS)
     )
 
 
-def finish_power(partials: DataFrame, by: Sequence[str] = PER_SENSOR) -> DataFrame:
+def finish_power(
+    partials: DataFrame, by: Sequence[str] = PER_SENSOR, extra: Sequence[str] = ()
+) -> DataFrame:
     means = (f"{measure}_sum / {measure}_count AS {name}" for name, measure in POWER_MEANS.items())
-    return partials.selectExpr(*by, "bucket_5m", *means)
+    return partials.selectExpr(*by, "bucket_5m", *means, *extra)
 
 
 def fleet_power(readings: DataFrame) -> DataFrame:
