@@ -14,7 +14,7 @@ from sunledger.functions.timestamps import DAY, HOUR, utc_date
 from sunledger.operators.joins import Stretches, join_summary
 from sunledger.operators.medians import WIDE_BINS, exact_median
 from sunledger.operators.ranges import time_range
-from sunledger.operators.timelines import Timeline, collapse_runs, with_position
+from sunledger.operators.timelines import CROWDED_ROWS, Timeline, collapse_runs, with_position
 from sunledger.sources.scratch import materialized
 
 # The allowed range of each grid measure: 230 V within 10 percent and 50 Hz within 1 percent.
@@ -67,6 +67,7 @@ def grid_excursions(
     readings: DataFrame,
     limits: Mapping[str, tuple[float, float]] = GRID_LIMITS,
     max_gap: timedelta = HOUR,
+    crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
     """Episodes in which a measure stayed on one side outside its allowed range."""
     outside = {name: ~F.col(name).between(*allowed) for name, allowed in limits.items()}
@@ -81,7 +82,7 @@ def grid_excursions(
         )
         for name, (low, high) in limits.items()
     ]
-    points = (
+    points = materialized(
         stretches.label(readings, quiet_hours=max_gap > HOUR)
         .select("sensor_id", "stretch", "time", F.inline(F.array(*per_measure)))
         .where("value IS NOT NULL")
@@ -89,7 +90,7 @@ def grid_excursions(
         .agg(F.min("time").alias("time"))
         .withColumn("outward", F.expr("if(side = 'low', -value, value)"))
     )
-    timeline = Timeline(by=["sensor_id", "measure"], ties=["value"])
+    timeline = Timeline(by=["sensor_id", "measure"], ties=["value"]).fitted(points, crowded_rows)
     runs = collapse_runs(points, timeline, ["side"], max_gap, highest=["outward"])
     return with_position(runs.where("side IS NOT NULL"), timeline, "episode_no").selectExpr(
         "sensor_id",
@@ -140,8 +141,8 @@ def insulation_trend(
 def stuck_readings(readings: DataFrame, min_points: int = 5) -> DataFrame:
     """Stretches in which counter, grid power and grid voltage did not move at all."""
     frozen = ["total_energy", "grid_power", "grid_voltage"]
-    points = readings.select("sensor_id", "time", *frozen).dropna().distinct()
+    points = readings.select("sensor_id", "time", *frozen).dropna()
     timeline = Timeline(ties=frozen, slice_width=DAY).fitted(readings)
-    return collapse_runs(points, timeline, frozen, min_rows=min_points).selectExpr(
+    return collapse_runs(points, timeline, frozen, min_rows=min_points, distinct=True).selectExpr(
         "sensor_id", "time AS started_at", "ended_at", "n_rows AS n_points", *frozen
     )

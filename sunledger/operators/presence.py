@@ -1,5 +1,6 @@
 """Whether loggers are reachable: presence, alerts, outages and availability."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,10 +16,10 @@ from sunledger.functions.timestamps import (
     millis_between,
     utc_date,
 )
-from sunledger.operators.joins import Stretches, asof_join
+from sunledger.operators.joins import Stretches, asof_join, join_summary
 from sunledger.operators.messages import MESSAGE_ORDER
 from sunledger.operators.rollups import counter_pieces
-from sunledger.operators.timelines import Timeline, changes, with_neighbours
+from sunledger.operators.timelines import CROWDED_ROWS, Timeline, changes, with_neighbours
 from sunledger.sources.scratch import materialized
 
 
@@ -83,29 +84,32 @@ def outages(statuses: DataFrame) -> DataFrame:
     )
 
 
-def outage_intervals(statuses: DataFrame, readings: DataFrame) -> DataFrame:
+def outage_intervals(
+    statuses: DataFrame, readings: DataFrame, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Outages with their length and the counter's growth between the readings around them."""
-    outage = ["message_id", "sensor_id", "started_at", "ended_at"]
-    ends = (
-        materialized(outages(statuses))
-        .selectExpr(*outage, "explode(array(started_at, ended_at)) AS time")
-        .where("time IS NOT NULL")
-    )
+    found = materialized(outages(statuses))
+    ends = found.selectExpr("sensor_id", "explode(array(started_at, ended_at)) AS time")
+    ends = ends.where("time IS NOT NULL").distinct()
     # Of the readings between two such ends, only the first and the last can be nearest to one.
     counted = Stretches(ends).label(readings.where("total_energy IS NOT NULL"))
     counters = materialized(counter_pieces(counted, ["sensor_id", "stretch"])).selectExpr(
         "sensor_id", "inline(array(opening, closing))"
     )
-    timeline = Timeline(ties=["total_energy"])
-    return (
-        asof_join(ends, counters, timeline, before="before", after="after")
-        .groupBy(*outage)
-        .agg(
-            millis_between("started_at", "ended_at").alias("duration_ms"),
-            F.expr("max(before.total_energy) FILTER (WHERE time = started_at) AS counter_before"),
-            F.expr("max(after.total_energy) FILTER (WHERE time = ended_at) AS counter_after"),
+    # Each side now has a few rows per instant at most, so cuts in time alone can split any crowd.
+    timeline = Timeline().fitted(ends.union(counters.drop("total_energy")), crowded_rows)
+    timeline = replace(timeline, ties=["total_energy"])
+    nearest = materialized(asof_join(ends, counters, timeline, before="before", after="after"))
+    for end, side in (("started_at", "before"), ("ended_at", "after")):
+        counter = nearest.selectExpr(
+            "sensor_id", f"time AS {end}", f"{side}.total_energy AS counter_{side}"
         )
-        .withColumn("energy", F.expr("counter_after - counter_before"))
+        found = join_summary(found, counter, ["sensor_id", end], "left")
+    return found.select(
+        *("message_id", "sensor_id", "started_at", "ended_at"),
+        millis_between("started_at", "ended_at").alias("duration_ms"),
+        *("counter_before", "counter_after"),
+        F.expr("counter_after - counter_before AS energy"),
     )
 
 

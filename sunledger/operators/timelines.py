@@ -17,33 +17,54 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import HOUR, MILLISECOND, fixed_bucket, millis_between
 from sunledger.schemas import PER_SENSOR
+from sunledger.sources.scratch import materialized
 
 SLICE = "_slice"
 
 # A slice with more rows than this is crowded.
 CROWDED_ROWS = 100_000
 
-# How many crowded slices are cut up, the largest first, and about how many cuts they share.
-_MAX_CROWDS = 1024
-_MAX_CUTS = 4096
-
+# A crowded slice gets about four cuts per `CROWDED_ROWS`, but not many more than this.
+_CUTS_PER_SLICE = 8192
 # Slices are numbered this far apart, which leaves room for their parts.
-_MAX_PARTS = 2 * _MAX_CUTS
+_MAX_PARTS = 2 * _CUTS_PER_SLICE
+# Beyond this many, the cuts reach the rows through a shuffle.
+_MAX_BROADCAST_CUTS = 200_000
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """For each crowded slice, known by its `cell`, the sorted places at which it is cut."""
+
+    cell: Column
+    place: Column
+    by_cell: DataFrame
+    most: int
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """Add `_part`, the number of cuts at or before each row, found by bisection."""
+        rows = rows.withColumns({"_cell": self.cell, "_part": F.lit(0)})
+        rows = rows.join(self.by_cell, "_cell", "left")
+        for power in reversed(range(self.most.bit_length())):
+            further = F.col("_part") + 2**power
+            is_passed = F.get("_cuts", further - 1) <= self.place
+            rows = rows.withColumn("_part", F.when(is_passed, further).otherwise(F.col("_part")))
+        return rows.drop("_cell", "_cuts")
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key `by`, in order of `time` and then `ties`, nulls lowest.
 
-    `slice_width` decides how finely the work is split, and `part` numbers the parts of a slice that
-    `fitted` has cut up. Neither ever affects a result.
+    `slice_width` decides how finely the work is split, and `cuts`, which `fitted` sets, split
+    crowded slices further. Neither ever affects a result.
     """
 
     by: Sequence[str] = PER_SENSOR
     time: str = "time"
     ties: Sequence[str] = ()
     slice_width: timedelta = HOUR
-    part: Column | None = None
+    cuts: _Cuts | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -56,20 +77,31 @@ class Timeline:
         costs one pass over the key and time columns.
         """
         cell = F.xxhash64(*self.by, fixed_bucket(self.time, self.slice_width))
-        sizes = rows.groupBy(cell).count().where(F.col("count") > crowded_rows)
-        crowds = dict(sizes.orderBy(F.desc("count")).take(_MAX_CROWDS))
-        if not crowds:
+        crowds = rows.groupBy(cell.alias("_cell")).agg(F.count("*").alias("_rows"))
+        crowds = crowds.where(F.col("_rows") > crowded_rows)
+        wanted = F.least(4 * F.col("_rows") / crowded_rows, F.lit(_CUTS_PER_SLICE))
+        if crowds.isEmpty():
             return self
-        rate = min(1.0, 4 / crowded_rows, _MAX_CUTS / sum(crowds.values()))
-        is_crowded, place = cell.isin(*crowds), F.struct(*self.by, *self.order)
-        drawn = rows.where(is_crowded).sample(rate, seed=0)
-        cuts = drawn.agg(F.sort_array(F.collect_set(place)).alias("cuts"))
-        return replace(self, part=F.when(is_crowded, _cuts_passed(cuts, place)).otherwise(0))
+        crowds = materialized(crowds)
+        few = crowds.agg(F.sum(wanted)).first()[0] <= _MAX_BROADCAST_CUTS
+        shared = F.broadcast if few else lambda table: table
+        place = F.struct(*self.order)
+        by_cell = materialized(
+            rows.withColumns({"_cell": cell, "_draw": F.rand(0)})
+            .join(shared(crowds), "_cell")
+            .where(F.col("_draw") * F.col("_rows") < wanted)
+            .groupBy("_cell")
+            .agg(F.sort_array(F.collect_set(place)).alias("_cuts"))
+        )
+        most = by_cell.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        return replace(self, cuts=_Cuts(cell, place, shared(by_cell), most))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add a number that grows from each slice of a timeline to the next."""
         start = F.unix_millis(fixed_bucket(self.time, self.slice_width)) * _MAX_PARTS
-        return rows.withColumn(SLICE, start if self.part is None else start + self.part)
+        if self.cuts is None:
+            return rows.withColumn(SLICE, start)
+        return self.cuts.passed(rows).withColumn(SLICE, start + F.col("_part")).drop("_part")
 
     def within_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
@@ -151,12 +183,14 @@ def collapse_runs(
     max_gap: timedelta | None = None,
     min_rows: int = 1,
     highest: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows that agree in `same`.
 
     With `max_gap`, a longer pause ends a run too. The result has the key, the order columns of
     the run's first row, `same`, `ended_at` (the time of its last row), `n_rows`, and the maximum
-    of each column in `highest`. Runs of fewer than `min_rows` rows are left out.
+    of each column in `highest`. Runs of fewer than `min_rows` rows are left out. With `distinct`,
+    rows that tie in the timeline's order count once, which spares a shuffle to remove them first.
     """
     local, across = timeline.within_slices(), timeline.along_edges()
     opening = [name for name in timeline.order if name not in same]
@@ -180,13 +214,13 @@ def collapse_runs(
             )
         )
 
-    single_rows = timeline.sliced(rows).selectExpr(
-        "*", f"`{timeline.time}` AS ended_at", "1 AS n_rows"
-    )
+    single_rows = timeline.sliced(rows).withColumn("ended_at", F.col(timeline.time))
+    place = F.struct(*timeline.order)
+    counts = ~F.lag(place).over(local).eqNullSafe(place) if distinct else F.lit(True)
     at_edge = F.lag(SLICE).over(local).isNull() | F.lead(SLICE).over(local).isNull()
     goes_on = F.lead(F.struct(*same)).over(local).eqNullSafe(F.struct(*same))
     marked = single_rows.withColumns(
-        {"_opens": ~continues(local), "_goes_on": goes_on, "_edge": at_edge}
+        dict(n_rows=counts.cast("int"), _opens=~continues(local), _goes_on=goes_on, _edge=at_edge)
     )
     if min_rows > 1:
         marked = marked.where("_edge OR _goes_on OR NOT _opens")
@@ -199,15 +233,3 @@ def collapse_runs(
     return runs.where(f"n_rows >= {min_rows}").select(
         *timeline.by, *opening, *same, "ended_at", "n_rows", *highest
     )
-
-
-def _cuts_passed(cuts: DataFrame, place: Column) -> Column:
-    """How many cuts lie at or before `place`, by bisection of the one sorted array in `cuts`."""
-    size, text = cuts.select(F.size("cuts"), F.to_json("cuts")).first()
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(constant, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -110,3 +110,18 @@ def test_runs(events, records, timeline, max_gap, min_rows):
 def test_last_rows(events, records):
     expected = [record for line in per_sensor(records) for record in line[-3:]]
     assert_same_rows(rows(last_rows(events, Timeline(ties=["id"]), 3)), expected)
+
+
+def test_every_one_of_many_crowded_slices_is_split(spark):
+    crowds = spark.range(1500 * 100).selectExpr(
+        "id % 1500 AS sensor_id", "timestamp_seconds(0) AS time", "id"
+    )
+    sliced = Timeline(ties=["id"]).fitted(crowds, crowded_rows=20).sliced(crowds)
+    parts = sliced.groupBy("sensor_id").agg(F.count_distinct(SLICE).alias("parts"))
+    assert len(found := rows(parts, "parts")) == 1500 and found[0][0] > 4
+
+
+def test_copies_need_not_lengthen_a_run(events, timeline):
+    copied = events.union(events).union(events.where("id % 3 = 0"))
+    found = collapse_runs(copied, timeline, ["value"], min_rows=3, distinct=True)
+    assert rows(found) == rows(collapse_runs(events, timeline, ["value"], min_rows=3))
