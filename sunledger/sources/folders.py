@@ -69,6 +69,16 @@ class OwnFolder(Location):
             raise FileExistsError(self.path)
         self.name = name
 
+    def hand_over(self, entry: str, heir: OwnFolder) -> None:
+        """Let an entry of this folder, if it is there, become another folder of this run."""
+        if (self / entry).exists():
+            self._files.mkdirs(heir._handle.getParent())
+            if not self._files.rename((self / entry)._handle, heir._handle):
+                raise OSError(f"cannot write {heir.path}")
+
     def delete(self, entry: str = "") -> None:
-        """Delete one entry of this folder, or all of it."""
+        """Delete all of this folder, or one entry together with the subfolders that it empties."""
         self._files.delete((self / entry)._handle, True)
+        parent = entry.rpartition("/")[0]
+        if parent and not (self / parent).names():
+            self.delete(parent)

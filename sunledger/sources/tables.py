@@ -12,13 +12,13 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunledger.functions.timestamps import utc_date
+from sunledger.functions.timestamps import DAY, floor_to, utc_date, utc_hours
 from sunledger.operators.joins import shared_keys
 from sunledger.sources.folders import Location, OwnFolder
 
@@ -27,28 +27,39 @@ _WRITE_PREFIX = "write=w"
 _SNAPSHOT_PREFIX = "snapshot-"
 
 # Small facts that are committed together with the rows, such as the archive's last day.
-Notes = Mapping[str, str | int]
+Notes = Mapping[str, str | int | list[str]]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and how it follows from a row.
+    """The partition columns, coarsest first, and how each follows from the column `time`.
+
+    A partition is named by its values joined with slashes, like '2023-01-20' or '2023-01-20/7'.
+    Wherever partitions are asked for, a date stands for all its hours.
 
     With `gather`, rows are shuffled to their partitions before they are written, which keeps files
     few. That pays for the output of an aggregate, but not for a log that is in time order anyway.
     """
 
-    column: str
-    derive: Callable[[], Column]
+    time: str
+    levels: Mapping[str, Callable[[str], Column]]
     gather: bool = False
 
+    def columns(self) -> dict[str, Column]:
+        return {name: derive(self.time) for name, derive in self.levels.items()}
+
+
+def by_hour(time: str, gather: bool = False) -> Partitioning:
+    levels = {"utc_date": utc_date, "utc_hour": lambda time: utc_hours(time).cast("int")}
+    return Partitioning(time, levels, gather)
+
 
 def by_date(time: str, gather: bool = False) -> Partitioning:
-    return Partitioning("utc_date", lambda: utc_date(time), gather)
+    return Partitioning(time, {"utc_date": utc_date}, gather)
 
 
 def by_year(time: str) -> Partitioning:
-    return Partitioning("utc_year", lambda: F.year(utc_date(time)))
+    return Partitioning(time, {"utc_year": lambda time: F.year(utc_date(time))})
 
 
 class ConcurrentChange(RuntimeError):
@@ -85,17 +96,24 @@ class Table:
 
     @property
     def partitions(self) -> set[str]:
-        """The values of the partition column, as text."""
+        """The names of the partitions that hold rows."""
         return {_partition_of(folder) for folder in self._folders()}
 
-    def noted_time(self, name: str, default: datetime) -> datetime:
+    @property
+    def kept_from(self) -> datetime | None:
+        """The midnight before which rows have expired, if any ever have."""
+        return self.noted_time("kept_from")
+
+    def noted_time(self, name: str, default: datetime | None = None) -> datetime | None:
         """An instant that was committed with the rows."""
         return datetime.fromisoformat(self.notes[name]) if name in self.notes else default
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that `rows` fall into. The calendar bounds how many there are."""
-        values = rows.select(self._partitioning.derive().alias("value")).distinct()
-        touched = {row[0] for row in values.selectExpr("string(value)").collect()}
+        if not self._folders():
+            return []
+        values = rows.select(*self._partitioning.columns().values()).distinct()
+        touched = {row[0] for row in values.selectExpr("concat_ws('/', *)").collect()}
         return sorted(touched & self.partitions)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -118,14 +136,43 @@ class Table:
         self._publish(added, [], schema, notes, appended=added)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
-        self.append(self.without_stored(rows, key))
+        """Append the rows whose key is not in their partition yet, so that a rerun adds nothing."""
+        partitions = self.partitions_of(rows) if self._partitioning else None
+        self.append(self.without_stored(rows, key, partitions))
 
-    def without_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key, which is never null, is not in this table."""
-        if not self.exists:
+    def append_or_divert(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        diverted: Column,
+        other: Table,
+        other_columns: Sequence[str],
+        notes: Notes | None = None,
+    ) -> None:
+        """Append `rows` here, but the `diverted` ones to `other`, computing and writing them once.
+
+        Both tables must have the same partition columns. This one commits first.
+        """
+        own, others = self._partitioning.columns(), other._partitioning.columns()
+        places = {name: F.when(diverted, others[name]).otherwise(own[name]) for name in own}
+        routed = rows.withColumns({"diverted": diverted, **places})
+        routed = routed.select(*dict.fromkeys([*columns, *other_columns]), "diverted", *places)
+        both = self.root.new_folder(_WRITE_PREFIX)
+        routed.write.partitionBy("diverted", *places).parquet(both.path)
+        for table, names, side in ((self, columns, "false"), (other, other_columns, "true")):
+            target = table.root.new_folder(_WRITE_PREFIX)
+            both.hand_over(f"diverted={side}", target)
+            added = table._claim(target)
+            table._publish(added, [], routed.select(*names, *places).schema, notes, added)
+        both.delete()
+
+    def without_stored(
+        self, rows: DataFrame, key: Sequence[str], partitions: Iterable[object] | None = None
+    ) -> DataFrame:
+        """The rows whose key, which is never null, is not in this table or in those partitions."""
+        if not (folders := self._folders(partitions)):
             return rows
-        return rows.join(shared_keys(rows, self.read(), key), list(key), "left_anti")
+        return rows.join(shared_keys(rows, self.read_folders(folders), key), list(key), "left_anti")
 
     def replace(
         self,
@@ -141,7 +188,7 @@ class Table:
         """Rewrite the partitions that several writes have added to as few, large files."""
         writes = Counter(_partition_of(folder) for folder in self._folders())
         if scattered := [partition for partition, count in writes.items() if count > 1]:
-            columns = [self._partitioning.column] if self._partitioning else []
+            columns = self._partitioning.levels if self._partitioning else []
             self.replace(self.read(scattered).hint("rebalance", *columns), scattered)
 
     def drop(self, partitions: Collection[object]) -> None:
@@ -149,10 +196,38 @@ class Table:
         if retired := self._folders(partitions):
             self._publish([], retired)
 
-    def delete_retired(self) -> None:
+    def expire(self, now: datetime, retention: timedelta) -> None:
+        """Drop the UTC dates that ended at least `retention` before `now`.
+
+        Their files are deleted if this object wrote them. See `read_expired` for the others.
+        """
+        first_kept = floor_to(now - retention, DAY)
+        first_kept = max(first_kept, self.kept_from or first_kept)
+        retired = self._folders(self.partitions_before(first_kept))
+        if retired or first_kept != self.kept_from:
+            notes = {"kept_from": first_kept.isoformat(), "expired": self._expired() + retired}
+            self._publish([], retired, notes=notes)
+        self.delete_retired(retired)
+
+    def partitions_before(self, moment: datetime) -> list[str]:
+        """The dates or hours that have ended by `moment`."""
+
+        def has_ended(partition: str) -> bool:
+            date, _, hour = partition.partition("/")
+            # ISO dates sort as text, except that years beyond 9999 begin with a plus sign.
+            return date[0] != "+" and (date, int(hour or 23)) < (str(moment.date()), moment.hour)
+
+        return sorted(filter(has_ended, self.partitions))
+
+    def read_expired(self) -> DataFrame:
+        """The expired rows that still take up storage, because another run wrote them."""
+        return self.read_folders(self._expired())
+
+    def delete_retired(self, among: Collection[str] | None = None) -> None:
         """Free the space of rows that this object wrote and that have since left the table."""
         for name in self._written.keys() - self._folders():
-            self._written.pop(name).delete(name.partition("/")[2])
+            if among is None or name in among:
+                self._written.pop(name).delete(name.partition("/")[2])
 
     def unused_paths(self) -> list[str]:
         """Folders that hold no row of the table, for the storage's owner to clear.
@@ -170,27 +245,32 @@ class Table:
         if partitions is None:
             return folders
         wanted = {str(value) for value in partitions}
-        return [folder for folder in folders if _partition_of(folder) in wanted]
+        named = ((folder, _partition_of(folder)) for folder in folders)
+        return [folder for folder, name in named if wanted & {name, name.partition("/")[0]}]
+
+    def _expired(self) -> list[str]:
+        return [name for name in self.notes.get("expired", []) if (self.root / name).exists()]
 
     def _folders_in(self, write: str) -> list[str]:
-        if self._partitioning is None:
-            return [write]
-        return [f"{write}/{name}" for name in (self.root / write).names()]
+        folders = [write]
+        for _ in self._partitioning.levels if self._partitioning else ():
+            folders = [f"{path}/{name}" for path in folders for name in (self.root / path).names()]
+        return folders
 
     def _write(self, rows: DataFrame) -> tuple[list[str], StructType]:
         target = self.root.new_folder(_WRITE_PREFIX)
-        if self._partitioning is None:
-            rows.write.parquet(target.path)
-        else:
-            column = self._partitioning.column
-            rows = rows.withColumn(column, self._partitioning.derive())
-            if self._partitioning.gather:
-                # Unlike `repartition`, this splits a busy day over several tasks.
-                rows = rows.hint("rebalance", column)
-            rows.write.partitionBy(column).parquet(target.path)
+        places = self._partitioning.columns() if self._partitioning else {}
+        rows = rows.withColumns(places)
+        if places and self._partitioning.gather:
+            # Unlike `repartition`, this splits a busy day over several tasks.
+            rows = rows.hint("rebalance", *places)
+        rows.write.partitionBy(*places).parquet(target.path)
+        return self._claim(target), rows.schema
+
+    def _claim(self, target: OwnFolder) -> list[str]:
         folders = self._folders_in(target.name)
         self._written.update(dict.fromkeys(folders, target))
-        return folders, rows.schema
+        return folders
 
     def _publish(
         self,
@@ -224,6 +304,10 @@ class Snapshots:
         self._root = Location(spark, path)
         self._log = _CommitLog(self._root)
 
+    @property
+    def exists(self) -> bool:
+        return bool(self._log.latest())
+
     def current(self) -> str:
         """The path of the newest complete snapshot."""
         if commit := self._log.latest():
@@ -274,5 +358,5 @@ def _commit_name(version: int) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    """The value in `write=<id>/<column>=<value>`; empty for a table without partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+    """The values in `write=<id>/<column>=<value>/...`; empty for a table without partitions."""
+    return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])

@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.schemas import INPUT_SCHEMAS
 from sunledger.sources.folders import Location
 from sunledger.sources.scratch import scratch_folder
-from sunledger.sources.tables import COMMITS, Snapshots, Table, by_date, by_year
+from sunledger.sources.tables import COMMITS, Snapshots, Table, by_date, by_hour, by_year
 
-# The stored tables that are partitioned. All others are side tables or have a row per device.
+# The stored tables that are partitioned, by the hour where every small update rereads or rewrites
+# what it touches. All others are side tables or have a row per device.
 PARTITIONING = {
     "messages": by_date("received_at"),
+    "rejected_messages": by_date("received_at"),
     "readings": by_date("time"),
     "compacted_readings": by_date("time"),
-    "distinct_readings": by_date("time"),
-    "power_rollup": by_date("bucket_5m", gather=True),
-    "live_power_rollup": by_date("bucket_5m", gather=True),
+    "distinct_readings": by_hour("time", gather=True),
+    "power_rollup": by_hour("bucket_5m", gather=True),
+    "live_power_rollup": by_hour("bucket_5m", gather=True),
     "daily_rollup": by_date("bucket_1d", gather=True),
     "live_daily_rollup": by_date("bucket_1d", gather=True),
-    "alarm_context": by_date("time", gather=True),
+    "alarm_buffer": by_hour("time"),
+    "alarm_context": by_hour("time", gather=True),
+    "meter_intervals": by_date("interval_start", gather=True),
     "archive_days": by_year("bucket_1d"),
-    "daily_credit": by_year("time"),
+    "daily_credit": by_date("time", gather=True),
 }
 
 # Jobs start these tables empty. The other inputs are copied whole before a job changes them.
@@ -73,7 +77,7 @@ class Warehouse:
         schema = INPUT_SCHEMAS[name]
         if not self.is_stored(name):
             return self.spark.read.schema(schema).parquet(self.plain_path(name))
-        partition = [PARTITIONING[name].column] if name in PARTITIONING else []
+        partition = PARTITIONING[name].levels if name in PARTITIONING else []
         return self.table(name).read().select(*schema.names, *partition)
 
 
