@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import defaults
-from sunledger.functions.timestamps import DAY, FIVE_MINUTES, as_utc, ceil_to, floor_to, instant
+from sunledger.functions.timestamps import (
+    DAY,
+    FIVE_MINUTES,
+    HOUR,
+    as_utc,
+    ceil_to,
+    floor_to,
+    instant,
+)
 from sunledger.operators.ranges import time_range
 from sunledger.operators.rollups import daily_rollup, power_rollup
 from sunledger.sources.scratch import materialized, run_together
@@ -19,15 +27,16 @@ from sunledger.sources.warehouse import Warehouse, load
 
 @dataclass(frozen=True)
 class Rollup:
-    """How a stored rollup is computed from readings, and the column and width of its buckets."""
+    """How a rollup is computed, the column and width of its buckets, and a partition's span."""
 
     compute: Callable[[DataFrame], DataFrame]
     bucket: str
     width: timedelta
+    span: timedelta
 
 
-DAILY = Rollup(daily_rollup, "bucket_1d", DAY)
-POWER = Rollup(power_rollup, "bucket_5m", FIVE_MINUTES)
+DAILY = Rollup(daily_rollup, "bucket_1d", DAY, DAY)
+POWER = Rollup(power_rollup, "bucket_5m", FIVE_MINUTES, HOUR)
 
 # By default a refresh replays the last four scheduled runs, which are one bucket apart.
 _DAILY_RUNS = tuple(defaults.NOW - back * DAY for back in (3, 2, 1, 0))
@@ -64,8 +73,9 @@ def refresh_power_rollup(
     readings = load(spark, data_dir, "readings")
     for run_time in run_times:
         refresh_rollup(table, POWER, readings, run_time, start_offset, end_offset)
-    expire_dates(table, max(run_times), retention)
-    return table.read().drop("utc_date")
+    table.expire(max(run_times), retention)
+    table.delete_retired()
+    return table.read().drop("utc_date", "utc_hour")
 
 
 def apply_retention(
@@ -77,10 +87,14 @@ def apply_retention(
     power_retention: timedelta = defaults.POWER_RETENTION,
     refresh_horizon: timedelta = defaults.DAILY_HORIZON,
 ) -> DataFrame:
-    """Expire old dates of `readings` and `power_rollup`. `daily_rollup` keeps all of its own.
+    """Expire old dates of `readings` and of five-minute power. `daily_rollup` keeps all its own.
 
-    Any of the three that the output folder lacks is first built from the input's readings.
-    Returns the number of rows per table and date before and after.
+    Any of `readings`, `power_rollup` and `daily_rollup` that the output folder lacks is first built
+    from the input's readings. A `live_power_rollup` expires along with them.
+
+    Returns the rows that the three have in storage, per date, before and after. Expired dates leave
+    their table at once, but a run deletes only files that it wrote itself. Those of earlier runs go
+    on being counted until their owner deletes the paths that `consolidate_tables` lists.
     """
     if readings_retention <= refresh_horizon:
         raise ValueError(
@@ -100,19 +114,25 @@ def apply_retention(
         "daily": target.table("daily_rollup"),
     }
     missing = [name for name, table in tables.items() if not table.exists]
-    run_together(spark, *(partial(tables[name].append, contents[name]) for name in missing))
+    notes = {"daily": {"refreshed_at": as_utc(now).isoformat()}}
+    builds = (partial(tables[name].append, contents[name], notes.get(name)) for name in missing)
+    run_together(spark, *builds)
+    settle_days(tables["daily"], tables["readings"], now - readings_retention, refresh_horizon)
 
     def row_counts(column: str) -> DataFrame:
         dates = (
-            table.read().select(F.lit(name).alias("table_name"), "utc_date")
+            rows.select(F.lit(name).alias("table_name"), "utc_date")
             for name, table in tables.items()
+            for rows in (table.read(), table.read_expired())
         )
         everything = reduce(DataFrame.union, dates)
         return everything.groupBy("table_name", "utc_date").agg(F.count("*").alias(column))
 
     before = materialized(row_counts("rows_before"))
-    expire_dates(tables["readings"], now, readings_retention)
-    expire_dates(tables["power"], now, power_retention)
+    tables["readings"].expire(now, readings_retention)
+    for power in (tables["power"], target.table("live_power_rollup")):
+        if power.exists:
+            power.expire(now, power_retention)
     return before.join(row_counts("rows_after"), ["table_name", "utc_date"], "left").fillna(0)
 
 
@@ -159,18 +179,28 @@ def refresh_rollup(
     if start is None:
         table.replace(rows, notes=notes)
     elif start < end:
-        first_day, end_day = floor_to(start, DAY), ceil_to(end, DAY)
-        dates = [(first_day + days * DAY).date() for days in range((end_day - first_day).days)]
-        if (start, end) != (first_day, end_day):
+        first, last = floor_to(start, rollup.span), ceil_to(end, rollup.span)
+        touched = {*table.partitions_before(last)} - {*table.partitions_before(first)}
+        if (start, end) != (first, last):
             bucket = F.col(rollup.bucket)
             outside = (bucket < instant(start)) | (bucket >= instant(end))
-            rows = rows.unionByName(table.read(dates).where(outside).drop("utc_date"))
-        table.replace(rows, dates, notes)
+            rows = rows.unionByName(table.read(touched).where(outside).select(*rows.columns))
+        table.replace(rows, touched, notes)
 
 
-def expire_dates(table: Table, now: datetime, retention: timedelta) -> None:
-    """Remove the UTC dates that ended at least `retention` before `now`."""
-    first_kept = as_utc(now - retention).date().isoformat()
-    # ISO dates sort as text, except that years beyond 9999 begin with a plus sign.
-    table.drop([date for date in table.partitions if date < first_kept and date[0] != "+"])
-    table.delete_retired()
+def settle_days(
+    daily: Table, readings: Table, before: datetime, horizon: timedelta = defaults.DAILY_HORIZON
+) -> None:
+    """Make `daily` final for the dates that ended by `before`, so that their readings can expire.
+
+    Refreshes on schedule leave nothing to do. Missed ones leave dates that are absent, or that were
+    still within the `horizon` when they were last computed.
+    """
+    expiring = {*readings.partitions_before(as_utc(before))}
+    if readings.kept_from is not None:
+        # What has arrived for these since is only a part of its day.
+        expiring -= {*readings.partitions_before(readings.kept_from)}
+    if refreshed_at := daily.noted_time("refreshed_at"):
+        expiring -= {*daily.partitions_before(ceil_to(refreshed_at - horizon, DAY))}
+    if expiring or not daily.exists:
+        daily.replace(daily_rollup(readings.read(expiring)), expiring)

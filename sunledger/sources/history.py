@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger import defaults
-from sunledger.functions.timestamps import DAY, as_utc, floor_to
+from sunledger.functions.timestamps import DAY, as_utc, ceil_to, floor_to
 from sunledger.operators.ledger import Ledger, daily_ledger
 from sunledger.operators.ranges import time_range
 from sunledger.operators.rollups import daily_rollup
@@ -40,23 +40,40 @@ def computed_days(
 ) -> DataFrame:
     """The daily rollup of the days after `after`, up to and including `through`.
 
-    A stored rollup is preferred, because it outlives the readings. Without one it is computed.
+    Days are computed from their readings for as long as those are kept, so the result never depends
+    on when the stored rollup was last refreshed. That serves only the days whose readings have
+    expired, and `settle_days` sees to it that it has them.
     """
     start = floor_to(after, DAY) + DAY
     end = None if through is None else floor_to(through, DAY) + DAY
-    stored = warehouse.table("daily_rollup")
-    if stored.exists:
-        days = time_range(stored.read(), start, end, "bucket_1d", include_end=False)
-        return days.select(*DAY_COLUMNS)
-    return daily_rollup(time_range(warehouse.read("readings"), start, end, include_end=False))
+    kept_from = max(start, warehouse.table("readings").kept_from or start)
+    days = daily_rollup(time_range(warehouse.read("readings"), kept_from, end, include_end=False))
+    if kept_from == start:
+        return days
+    stored = warehouse.table("daily_rollup").read()
+    older = time_range(stored, start, min(kept_from, end or kept_from), "bucket_1d", False)
+    return days.unionByName(older.select(*DAY_COLUMNS))
 
 
-def load_ledger(spark: SparkSession, data_dir: str, cutover: datetime | None = None) -> Ledger:
+def load_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    cutover: datetime | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    computed_through: datetime | None = None,
+) -> Ledger:
+    """The ledger's days that begin from `start` to `end`. No other days' inputs are read.
+
+    `computed_through` leaves out later days of readings, such as the one that is still open.
+    """
     warehouse = Warehouse(spark, data_dir)
     bounds = archive_bounds(warehouse, cutover)
+    after = bounds.cutover if start is None else max(bounds.cutover, ceil_to(start, DAY) - DAY)
+    through = min((as_utc(limit) for limit in (end, computed_through) if limit), default=None)
     return daily_ledger(
-        warehouse.read("archive_days"),
-        computed_days(warehouse, after=bounds.cutover),
+        time_range(warehouse.read("archive_days"), start, end, "bucket_1d"),
+        computed_days(warehouse, after, through),
         warehouse.read("tariff_plans"),
         *bounds,
     )
