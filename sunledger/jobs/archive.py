@@ -35,13 +35,14 @@ def import_archive_csv(
     classified = materialized(
         classify_csv_lines(lines, archive.days, source.read("sensors"), source.read("tariff_plans"))
     )
-    traced = classified.selectExpr("*", "concat(file_id, ':', line_no) AS source_line")
+    # A file may be uploaded again under its old name with other lines.
+    traced = classified.selectExpr("*", "concat_ws(':', file_id, line_no, md5(line)) source_line")
     loaded = traced.where("outcome = 'loaded'").withColumn("origin", F.lit("archive"))
     # A line that an earlier import loaded is already archived now, but was never rejected.
     rejected = archive.table.without_stored(traced.where("outcome <> 'loaded'"), ["source_line"])
     # The reasons depend on the archive as it was, so they are stored before it changes.
     target.table("rejected_csv_lines").append_new(
-        rejected.selectExpr("source_line", "line", "outcome AS reason"), ["source_line", "line"]
+        rejected.selectExpr("source_line", "line", "outcome AS reason"), ["source_line"]
     )
     archive.add(loaded, archive.bounds())
     return classified.drop("line")

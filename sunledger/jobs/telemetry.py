@@ -9,11 +9,12 @@ from sunledger import defaults
 from sunledger.jobs.dimensions import merge_tariff_edits, sync_sensor_identity
 from sunledger.operators import ingest
 from sunledger.operators.ledger import join_tariff, with_credit
-from sunledger.operators.messages import decode_live
+from sunledger.operators.messages import MESSAGE_KEY, decode_live, scan_messages, with_digest
 from sunledger.operators.polls import poll_messages
 from sunledger.operators.quality import orphans
 from sunledger.operators.rollups import day_partials, finish_days
-from sunledger.sources.scratch import cached, materialized, run_together
+from sunledger.sources.scratch import materialized, run_together
+from sunledger.sources.tables import Notes, Table
 from sunledger.sources.warehouse import Warehouse
 
 
@@ -26,10 +27,9 @@ def publish_polls(
     """Turn the poll log into live, state and status messages and add them to `messages`."""
     log = Warehouse.for_output(spark, output_dir).table("messages")
     polls = Warehouse(spark, data_dir).read("polls")
-    log.append_new(poll_messages(polls, prefix), key=["message_id", "topic"])
-    return log.read().selectExpr(
-        "message_id AS poll_id", "topic", "sensor_id", "received_at AS time", "payload"
-    )
+    messages = with_digest(poll_messages(polls, prefix))
+    log.append(log.without_stored(messages, MESSAGE_KEY, _dates_of(polls, log)))
+    return log.read().selectExpr("poll_id", "topic", "sensor_id", "received_at AS time", "payload")
 
 
 def backfill_live_messages(
@@ -37,7 +37,8 @@ def backfill_live_messages(
 ) -> DataFrame:
     """Load a landed message log into `readings` and `rejected_messages`.
 
-    Returns what became of every live message, as the two tables show it.
+    Logs of several sites may be loaded, even if their ids overlap. Returns what became of every
+    live message so far, as the two tables show it.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     _load_live(source.read("messages"), source, target)
@@ -72,9 +73,10 @@ def recover_rejected_messages(
     held = quarantine.read()
     retried = materialized(ingest.classify_live(decode_live(held), sensors, plans))
     # A message leaves the quarantine only once its reading is stored.
-    target.table("readings").append_new(ingest.accepted_readings(retried), ["message_id"])
+    target.table("readings").append_new(ingest.accepted_readings(retried), MESSAGE_KEY)
     quarantine.replace(ingest.rejected_messages(retried))
-    return retried.join(held.selectExpr("message_id", "reason AS old_reason"), "message_id").select(
+    old_reasons = held.selectExpr(*MESSAGE_KEY, "reason AS old_reason")
+    return retried.join(old_reasons, list(MESSAGE_KEY)).select(
         "message_id", "sensor_id", "old_reason", "outcome", "time", "plan_id"
     )
 
@@ -88,17 +90,20 @@ def polls_to_daily_credit(
     """Publish the polls, ingest those messages, and roll up and price them into `daily_credit`.
 
     Each stage reads what the one before has stored and adds only what is missing, so a run that
-    stopped anywhere is finished by running it again.
+    stopped anywhere is finished by running it again. Only the dates of the polls are read again
+    and replaced.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     publish_polls(spark, data_dir, target.folder, prefix)
-    _load_live(target.read("messages"), source, target)
-    days = finish_days(day_partials(target.read("readings")), extra=["n_readings"])
+    log = target.table("messages")
+    dates = _dates_of(source.read("polls"), log)
+    _load_live(log.read(dates), source, target)
+    days = finish_days(day_partials(target.table("readings").read(dates)), extra=["n_readings"])
     priced = with_credit(join_tariff(days, source.read("tariff_plans")))
     figures = ("n_readings", "energy", "credit", "total", "power_avg", "power_max")
     credit = target.table("daily_credit")
-    credit.replace(priced.select("sensor_id", "plan_id", "time", *figures))
-    return credit.read().drop("utc_year")
+    credit.replace(priced.select("sensor_id", "plan_id", "time", *figures), dates)
+    return credit.read().drop("utc_date")
 
 
 def export_live_payloads(
@@ -114,7 +119,7 @@ def export_live_payloads(
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     inputs = source.read("readings"), source.read("sensors"), source.read("tariff_plans")
     messages = ingest.live_payloads(*inputs).select(
-        F.monotonically_increasing_id().alias("message_id"),
+        "message_id",
         "sensor_id",
         F.col("time").alias("received_at"),
         F.lit(f"{prefix}/live").alias("topic"),
@@ -129,14 +134,23 @@ def export_live_payloads(
     return log.read().selectExpr("sensor_id", "received_at AS time", "payload")
 
 
+def store_live(
+    classified: DataFrame, readings: Table, quarantine: Table, notes: Notes | None = None
+) -> None:
+    """Append each classified message to the readings or to the quarantine."""
+    rejected = ingest.is_rejected(), quarantine, ingest.QUARANTINE_COLUMNS
+    readings.append_or_divert(classified, ingest.READING_COLUMNS, *rejected, notes)
+
+
 def _load_live(messages: DataFrame, dimensions: Warehouse, target: Warehouse) -> None:
-    """Store each live message that neither the readings nor the quarantine holds yet."""
-    readings, quarantine = target.table("readings"), target.table("rejected_messages")
-    for table in (readings, quarantine):
-        messages = table.without_stored(messages, ["message_id"])
-    classified = ingest.classify_live(
-        decode_live(messages), dimensions.read("sensors"), dimensions.read("tariff_plans")
-    )
-    with cached(classified):
-        readings.append(ingest.accepted_readings(classified))
-        quarantine.append(ingest.rejected_messages(classified))
+    """Store each live message that is not yet under its date in the readings or the quarantine."""
+    tables = target.table("readings"), target.table("rejected_messages")
+    new = live = with_digest(scan_messages(messages, "live"))
+    for table, dated in zip(tables, (decode_live(live), live), strict=True):
+        new = table.without_stored(new, MESSAGE_KEY, table.partitions_of(dated))
+    sensors, plans = dimensions.read("sensors"), dimensions.read("tariff_plans")
+    store_live(ingest.classify_live(decode_live(new), sensors, plans), *tables)
+
+
+def _dates_of(polls: DataFrame, log: Table) -> list[str]:
+    return log.partitions_of(polls.selectExpr("time AS received_at"))

@@ -1,14 +1,22 @@
 """From live messages to readings, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.json_text import string_object
 from sunledger.functions.numbers import plain_decimal
-from sunledger.operators.messages import encode_live
-from sunledger.operators.quality import with_known
+from sunledger.operators.messages import MESSAGE_KEY, encode_live
+from sunledger.operators.quality import numbered_copies, with_known
 from sunledger.schemas import IDENTITY, MEASURES
 
+READING_COLUMNS = (*MESSAGE_KEY, "time", "sensor_id", "plan_id", *MEASURES, "stored_at")
+# The quarantine keeps the whole message, so that it can be replayed.
+QUARANTINE_COLUMNS = (
+    *MESSAGE_KEY,
+    *("sensor_id", "received_at", "topic", "payload"),
+    *("reason", "time", "total_energy", "grid_power"),
+)
+
 
 def resolve_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Look up the plan by the `payment` that a logger is set to, without multiplying rows.
@@ -25,6 +33,7 @@ def classify_live(decoded: DataFrame, sensors: DataFrame, plans: DataFrame) -> D
     """Give each row of `decode_live` an `outcome`.
 
     An 'accepted' row gets its `plan_id` and sheds its `payload`, which only the quarantine needs.
+    Any other outcome is also the row's `reason`.
     """
     outcome = """CASE WHEN time IS NULL THEN 'bad_payload'
                       WHEN sensor_id IS NULL THEN 'missing_sensor'
@@ -37,41 +46,38 @@ def classify_live(decoded: DataFrame, sensors: DataFrame, plans: DataFrame) -> D
         .withColumn("outcome", F.expr(outcome))
         .withColumn("plan_id", F.expr("if(outcome = 'accepted', plan_id, NULL)"))
         .withColumn("payload", F.expr("if(outcome = 'accepted', NULL, payload)"))
+        .withColumn("reason", F.expr("nullif(outcome, 'accepted')"))
+        .withColumn("stored_at", F.col("received_at"))
         .drop("known_sensor", "n_plans")
     )
 
 
 def accepted_readings(classified: DataFrame) -> DataFrame:
-    """Rows for the readings table, each with the id of its message."""
-    return classified.where("outcome = 'accepted'").selectExpr(
-        "message_id", "time", "sensor_id", "plan_id", *MEASURES, "received_at AS stored_at"
-    )
+    return classified.where(~is_rejected()).select(*READING_COLUMNS)
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
-    """Rows for the quarantine: the whole message, so that it can be replayed, and the reason."""
-    return classified.where("outcome <> 'accepted'").selectExpr(
-        "message_id",
-        "sensor_id",
-        "received_at",
-        "topic",
-        "payload",
-        "outcome AS reason",
-        "time",
-        "total_energy",
-        "grid_power",
-    )
+    return classified.where(is_rejected()).select(*QUARANTINE_COLUMNS)
+
+
+def is_rejected() -> Column:
+    return F.col("reason").isNotNull()
 
 
 def live_payloads(readings: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
-    """The live payload of every reading whose sensor and plan exist."""
+    """The live payload of every reading whose sensor and plan exist.
+
+    `message_id` is a hash of what sets the reading apart, and so the same in every export.
+    """
     identities = sensors.select(
         F.col("id").alias("sensor_id"), string_object(IDENTITY).alias("identity")
     )
     payments = plans.select(F.col("id").alias("plan_id"), plain_decimal("payment").alias("payment"))
     payload = encode_live(F.col("payment"), F.col("identity"))
+    message_id = F.xxhash64("sensor_id", "time", "stored_at", "copy_no").alias("message_id")
     return (
-        readings.join(payments, "plan_id")
+        numbered_copies(readings)
+        .join(payments, "plan_id")
         .join(identities, "sensor_id")
-        .select("sensor_id", "time", payload.alias("payload"))
+        .select(message_id, "sensor_id", "time", payload.alias("payload"))
     )

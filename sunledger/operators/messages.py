@@ -31,6 +31,9 @@ STATE_LAYOUT = (dict.fromkeys(STATE, "STRING"),)
 # The order of decoded messages, whose `time` is when they were received.
 MESSAGE_ORDER = Timeline(ties=("message_id",), slice_width=DAY)
 
+# An id is unique only within its log. With the digest of all else it tells any two messages apart.
+MESSAGE_KEY = ("message_id", "digest")
+
 _END_OF_YEAR_9999_MS = 253_402_300_799_999
 _ENVELOPE = ("message_id", "sensor_id", "received_at AS time")
 
@@ -46,6 +49,10 @@ def scan_messages(messages: DataFrame, kind: str) -> DataFrame:
     return messages.where(is_kind(kind))
 
 
+def with_digest(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("digest", F.xxhash64("sensor_id", "received_at", "topic", "payload"))
+
+
 def wire_precision() -> dict[str, Column]:
     """Each measure as the text that a live message carries."""
     return {name: fixed_decimals(name, places) for name, places in WIRE_DECIMALS.items()}
@@ -67,12 +74,13 @@ def encode_state() -> Column:
 
 def decode_live(messages: DataFrame) -> DataFrame:
     """Live messages with their `time`, measures and `payment`, all null for a bad payload."""
-    parsed = _with_parsed(scan_messages(messages, "live"), read_element("payload", LIVE_LAYOUT, 0))
+    live = with_digest(scan_messages(messages, "live"))
+    parsed = _with_parsed(live, read_element("payload", LIVE_LAYOUT, 0))
     return (
         parsed.withColumn(
             "parsed", F.expr(f"if(parsed.time BETWEEN 0 AND {_END_OF_YEAR_9999_MS}, parsed, NULL)")
         )
-        .select("message_id", "sensor_id", "received_at", "topic", "payload", "parsed.*")
+        .select(*MESSAGE_KEY, "sensor_id", "received_at", "topic", "payload", "parsed.*")
         .withColumn("time", F.timestamp_millis("time"))
     )
 
@@ -120,13 +128,16 @@ def identity_reports(messages: DataFrame) -> DataFrame:
 
 
 def message_traffic(messages: DataFrame) -> DataFrame:
-    """Messages, distinct payloads and bytes per sender, UTC date and kind of topic."""
+    """Messages, distinct payloads and bytes per sender, UTC date and kind of topic.
+
+    Payloads are compared by their SHA-256 digests, so that none of them is shuffled.
+    """
     kind = F.coalesce(*(F.when(is_kind(name), name) for name in KINDS), F.lit("other"))
     return messages.groupBy(
         "sensor_id", utc_date("received_at").alias("utc_date"), kind.alias("kind")
     ).agg(
         F.count("*").alias("n_messages"),
-        F.count_distinct("payload").alias("n_payloads"),
+        F.count_distinct(F.unhex(F.sha2("payload", 256))).alias("n_payloads"),
         F.expr("coalesce(sum(octet_length(payload)), 0) AS payload_bytes"),
         F.max("received_at").alias("last_received"),
     )

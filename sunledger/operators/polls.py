@@ -9,7 +9,7 @@ from sunledger import defaults
 from sunledger.functions.electrical import dc_power, efficiency
 from sunledger.functions.timestamps import DAY
 from sunledger.operators.joins import join_summary
-from sunledger.operators.messages import encode_live, encode_state
+from sunledger.operators.messages import KINDS, encode_live, encode_state
 from sunledger.operators.timelines import Timeline, changes, with_neighbours
 from sunledger.schemas import POLLED_MEASURES, POLLED_TEXTS, STATE
 
@@ -107,12 +107,14 @@ def poll_messages(polls: DataFrame, prefix: str = defaults.TOPIC_PREFIX) -> Data
     """The rows that the loggers add to the message log.
 
     Every publishing poll sends a live message, a state change also a state message, and a connect
-    also the status 'online'. `message_id` is the poll's id and so is unique within each topic.
+    also the status 'online'. `message_id` is the `poll_id` followed by two bits for the kind.
     """
+    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
 
     def as_messages(rows: DataFrame, *content: Column) -> DataFrame:
         return rows.select(*_POLL, *content).select(
-            F.col("poll_id").alias("message_id"),
+            F.shiftleft("poll_id", 2).bitwiseOR(kind_no).alias("message_id"),
+            "poll_id",
             "sensor_id",
             F.col("time").alias("received_at"),
             F.concat(F.lit(f"{prefix}/"), "kind").alias("topic"),

@@ -10,6 +10,7 @@ from sunledger.functions.aggregates import first_row
 from sunledger.functions.timestamps import MILLISECOND, millis_between, utc_date
 from sunledger.operators.joins import join_summary, key_set
 from sunledger.operators.medians import middle_values
+from sunledger.operators.timelines import Timeline, with_position
 from sunledger.schemas import MEASURES
 from sunledger.sources.scratch import materialized
 
@@ -61,6 +62,20 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
+def numbered_copies(readings: DataFrame) -> DataFrame:
+    """Add `copy_no`, which makes `sensor_id`, `time` and `stored_at` a key of the readings.
+
+    It counts from 1 in the order of the values. Only readings that share all three are shuffled.
+    """
+    arrival = ["sensor_id", "time", "stored_at"]
+    repeated = key_set(duplicate_keys(readings, arrival).drop("n_rows"))
+    repeats = readings.join(repeated, arrival, "left_semi")
+    repeats = materialized(repeats.withColumn("_row", F.monotonically_increasing_id()))
+    order = Timeline(by=arrival, ties=("plan_id", *MEASURES, "_row")).fitted(repeats)
+    singles = readings.join(repeated, arrival, "left_anti").selectExpr("*", "1L AS copy_no")
+    return singles.unionByName(with_position(repeats, order, "copy_no").drop("_row"))
+
+
 def compact_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split readings into one kept row per sensor and instant, and the dropped ones.
 
