@@ -26,6 +26,9 @@ POWER_CHART_RANGE = timedelta(hours=12)
 DAILY_CHART_RANGE = timedelta(days=12)
 MONTHLY_CHART_RANGE = timedelta(days=366)
 
+# Where "today" and "this month" begin for whoever looks at the served dashboard.
+VIEWER_ZONE = "Europe/Berlin"
+
 # A logger that stays silent for longer than this has lost its connection.
 KEEPALIVE = timedelta(seconds=60)
 

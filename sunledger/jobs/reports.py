@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger import defaults
+from sunledger.functions.timestamps import DAY, floor_to
 from sunledger.operators.ledger import Ledger, ledger_conflicts, monthly_rollup, yearly_rollup
-from sunledger.operators.panels import dashboard_values
-from sunledger.sources.history import load_ledger
+from sunledger.operators.panels import dashboard_values, stored_panels
+from sunledger.operators.ranges import time_range
+from sunledger.operators.rollups import power_rollup
+from sunledger.sources.history import archive_bounds, load_ledger
 from sunledger.sources.scratch import materialized, run_together
 from sunledger.sources.warehouse import Warehouse, load
 
@@ -18,33 +21,37 @@ def refresh_reports(
     data_dir: str,
     output_dir: str | None = None,
     cutover: datetime | None = None,
+    through: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the daily, monthly and yearly reports and publish them together in `reports`.
 
     Readers see the previous snapshot until all three are written. A sensor with a day that would
     be paid twice is withheld from all of them, and that day is listed in the snapshot's
-    `conflicts`. Returns the energy and credit of all three reports.
+    `conflicts`. Days of readings after `through` are left out. Returns the energy and credit of all
+    three reports.
     """
-    ledger = load_ledger(spark, data_dir, cutover)
+    ledger = load_ledger(spark, data_dir, cutover, computed_through=through)
     recent = materialized(ledger.recent)
     conflicts = materialized(ledger_conflicts(recent).where("kind = 'conflict'"))
-    sound = Ledger(
-        ledger.settled.join(conflicts, "sensor_id", "left_anti"),
-        recent.join(conflicts, "sensor_id", "left_anti"),
-    )
-    reports = {
-        "daily": sound.rows,
-        "monthly": monthly_rollup(sound.days),
-        "yearly": yearly_rollup(sound.days),
-        "conflicts": conflicts,
-    }
+    reports: dict[str, DataFrame] = {}
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{folder}/{name}")
+        reports[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     with Warehouse.for_output(spark, output_dir).snapshots("reports").publish() as folder:
-        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in reports.items())
-        run_together(spark, *writes)
+        write("daily", ledger.settled.unionByName(recent).join(conflicts, "sensor_id", "left_anti"))
+        bounds = archive_bounds(Warehouse(spark, data_dir), cutover)
+        days = Ledger.split(reports["daily"], bounds.settled_through).days
+        run_together(
+            spark,
+            partial(write, "monthly", monthly_rollup(days)),
+            partial(write, "yearly", yearly_rollup(days)),
+            partial(write, "conflicts", conflicts),
+        )
 
     def published(name: str, payment: str, energy: str) -> DataFrame:
-        rows = spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
-        return rows.selectExpr(
+        return reports[name].selectExpr(
             f"'{name}' AS report",
             "sensor_id",
             "time",
@@ -66,11 +73,41 @@ def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{snapshot}/{name}")
 
 
+def serve_stored_panels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = defaults.NOW,
+    tz: str = defaults.VIEWER_ZONE,
+) -> DataFrame:
+    """Serve the dashboard from the `reports` and the `power_rollup` in the output folder.
+
+    All figures of days and months come from one snapshot, and only today's energy from readings.
+    The refresh jobs keep both tables current. This builds one only if it has never been stored:
+    the reports from the days that have ended, and power for the dates that retention keeps.
+    """
+    store, readings = Warehouse.for_output(spark, output_dir), load(spark, data_dir, "readings")
+    snapshots, power = store.snapshots("reports"), store.table("power_rollup")
+    if not snapshots.exists:
+        last_day = floor_to(now - defaults.DAILY_LAG, DAY) - DAY
+        refresh_reports(spark, data_dir, store.folder, through=last_day)
+    if not power.exists:
+        first_day = floor_to(now - defaults.POWER_RETENTION, DAY)
+        power.replace(power_rollup(time_range(readings, first_day, now)))
+    snapshot = snapshots.current()
+    daily, monthly = (spark.read.parquet(f"{snapshot}/{name}") for name in ("daily", "monthly"))
+    return stored_panels(daily, monthly, power.read(), readings, now, tz)
+
+
 def dashboard_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = defaults.NOW
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = defaults.NOW,
+    tz: str = "UTC",
 ) -> DataFrame:
     """Replace `dashboard` with the single-value panels of every registered inverter."""
     table = Warehouse.for_output(spark, output_dir).table("dashboard")
     sensors, readings = load(spark, data_dir, "sensors"), load(spark, data_dir, "readings")
-    table.replace(dashboard_values(sensors, readings, load_ledger(spark, data_dir).rows, now))
+    table.replace(dashboard_values(sensors, readings, load_ledger(spark, data_dir).rows, now, tz))
     return table.read()

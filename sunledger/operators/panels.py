@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from sunledger.functions.timestamps import (
     MILLISECOND,
     as_utc,
     calendar_bucket,
+    ceil_to,
     fixed_bucket,
+    floor_to,
     instant,
     millis_between,
     period_start,
     utc_date,
 )
 from sunledger.operators.ranges import period_to_date, time_range
+from sunledger.operators.rollups import counter_pieces
 from sunledger.operators.timelines import Timeline, with_neighbours
 from sunledger.schemas import PER_SENSOR
 
@@ -51,14 +55,13 @@ def energy_today(
     `energy_inclusive` takes it in.
     """
     midnight = instant(period_start(now, "day", tz))
-    return (
-        period_to_date(readings, "day", now, tz, include_start=True)
-        .groupBy(*by)
-        .agg(
-            midnight.alias("time"),
-            counter_growth(where=F.col("time") > midnight).alias("energy_today"),
-            counter_growth().alias("energy_inclusive"),
-        )
+    today = period_to_date(readings, "day", now, tz, include_start=True)
+    pieces = counter_pieces(today, [*by, (F.col("time") > midnight).alias("counts")])
+    growth = "max(closing).total_energy - min({}).total_energy"
+    return pieces.groupBy(*by).agg(
+        midnight.alias("time"),
+        F.expr(growth.format("if(counts, opening, NULL)")).alias("energy_today"),
+        F.expr(growth.format("opening")).alias("energy_inclusive"),
     )
 
 
@@ -94,11 +97,14 @@ def average_monthly_credit(
 
 
 def dashboard_values(
-    sensors: DataFrame, readings: DataFrame, ledger: DataFrame, now: datetime
+    sensors: DataFrame, readings: DataFrame, ledger: DataFrame, now: datetime, tz: str = "UTC"
 ) -> DataFrame:
-    """All single-value panels for every registered sensor, from one pass over each input."""
+    """All single-value panels for every registered sensor, from one pass over each input.
+
+    "Today" and "this month" are those of `tz`.
+    """
     time = F.col("time")
-    midnight = period_start(now, "day")
+    midnight = period_start(now, "day", tz)
     fresh_from = as_utc(now) - defaults.LATEST_RANGE
     live = (
         time_range(readings, min(midnight, fresh_from), now)
@@ -108,7 +114,7 @@ def dashboard_values(
             counter_growth(where=time > instant(midnight)).alias("energy_today"),
         )
     )
-    this_month = (time > instant(period_start(now, "month"))) & (time <= instant(now))
+    this_month = (time > instant(period_start(now, "month", tz))) & (time <= instant(now))
     credit = (
         ledger.groupBy("sensor_id", F.trunc(utc_date(time), "month"))
         .agg(
@@ -133,6 +139,48 @@ def dashboard_values(
     )
 
 
+def stored_panels(
+    daily: DataFrame,
+    monthly: DataFrame,
+    power: DataFrame,
+    readings: DataFrame,
+    now: datetime,
+    tz: str = "UTC",
+) -> DataFrame:
+    """The charts and credit panels from ready-made reports and five-minute power, as one table.
+
+    There is a row per sensor, `panel` and period, dated at its start: 'daily', 'monthly' and
+    'power' for the charts, 'current' for this month in `tz`, 'average' for the mean monthly credit,
+    and 'today', the only one to read `readings`. Figures that a panel does not show are null.
+    """
+    sums = [F.sum(name).alias(name) for name in ("energy", "credit")]
+    months = monthly.selectExpr("sensor_id", "time", "energy_sum AS energy", "credit")
+    month_start = instant(period_start(now, "month", tz)).alias("time")
+    days = time_range(daily, now - defaults.DAILY_CHART_RANGE, now)
+    this_month = period_to_date(daily, "month", now, tz)
+    buckets = time_range(power, *power_chart_range(now), "bucket_5m", include_end=False)
+    today = energy_today(period_to_date(readings, "day", now, tz), now, tz)
+    average = average_monthly_credit(months, now)
+    panels = {
+        "daily": days.groupBy("sensor_id", "time").agg(*sums),
+        "monthly": time_range(months, now - defaults.MONTHLY_CHART_RANGE, now),
+        "current": this_month.groupBy("sensor_id", month_start).agg(*sums),
+        "average": average.selectExpr("sensor_id", "time", "average_credit AS credit"),
+        "today": today.selectExpr("sensor_id", "time", "energy_today AS energy"),
+        "power": buckets.selectExpr("sensor_id", "bucket_5m AS time", "power_5m AS power"),
+    }
+    labelled = (rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return together.select("sensor_id", "panel", "time", "energy", "credit", "power")
+
+
+def power_chart_range(
+    now: datetime, span: timedelta = defaults.POWER_CHART_RANGE
+) -> tuple[datetime, datetime]:
+    """The start of the power chart's first bucket and the end of the last settled one."""
+    return ceil_to(now - span, FIVE_MINUTES), floor_to(now - defaults.POWER_LAG, FIVE_MINUTES)
+
+
 def chart_series(
     rollup: DataFrame,
     start: datetime,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger import defaults
 from sunledger.defaults import NOW
-from sunledger.functions.timestamps import FIVE_MINUTES, ceil_to, floor_to
+from sunledger.functions.timestamps import DAY, period_start
 from sunledger.operators import panels
 from sunledger.operators.ledger import monthly_totals
 from sunledger.operators.ranges import time_range
@@ -35,7 +35,8 @@ def month_to_date_credit(
     spark: SparkSession, data_dir: str, now: datetime = NOW, tz: str = "UTC"
 ) -> DataFrame:
     """The credit that each inverter has earned this month."""
-    return panels.month_to_date_credit(load_ledger(spark, data_dir).rows, now, tz)
+    ledger = load_ledger(spark, data_dir, start=period_start(now, "month", tz), end=now)
+    return panels.month_to_date_credit(ledger.rows, now, tz)
 
 
 def average_monthly_credit(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -50,7 +51,8 @@ def daily_series(
     span: timedelta = defaults.DAILY_CHART_RANGE,
 ) -> DataFrame:
     """The points of each inverter's chart of daily energy and credit."""
-    points = panels.chart_series(load_ledger(spark, data_dir).rows, now - span, now, _CHARTED)
+    ledger = load_ledger(spark, data_dir, start=now - span, end=now)
+    points = panels.chart_series(ledger.rows, now - span, now, _CHARTED)
     return points.select("sensor_id", "point_no", "time", *_CHARTED)
 
 
@@ -61,8 +63,8 @@ def monthly_series(
     span: timedelta = defaults.MONTHLY_CHART_RANGE,
 ) -> DataFrame:
     """The points of each inverter's monthly chart. A month that began too early is left out."""
-    months = monthly_totals(time_range(load_ledger(spark, data_dir).rows, now - span, None))
-    return panels.chart_series(months, now - span, now, _CHARTED)
+    ledger = load_ledger(spark, data_dir, start=now - span, end=_last_day_of_month(now))
+    return panels.chart_series(monthly_totals(ledger.rows), now - span, now, _CHARTED)
 
 
 def power_series(
@@ -72,8 +74,7 @@ def power_series(
     span: timedelta = defaults.POWER_CHART_RANGE,
 ) -> DataFrame:
     """The points of each inverter's five-minute power chart, up to the last settled bucket."""
-    start = ceil_to(now - span, FIVE_MINUTES)
-    end = floor_to(now - defaults.POWER_LAG, FIVE_MINUTES)
+    start, end = panels.power_chart_range(now, span)
     readings = time_range(load(spark, data_dir, "readings"), start, end, include_end=False)
     power = power_rollup(readings).selectExpr("sensor_id", "bucket_5m AS time", "power_5m AS power")
     return panels.chart_series(power, start, end, ["power"])
@@ -92,7 +93,8 @@ def moving_power(
 def series_summary(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Mean, extremes and sum of the series in each inverter's daily and monthly chart."""
     days_from, months_from = now - defaults.DAILY_CHART_RANGE, now - defaults.MONTHLY_CHART_RANGE
-    return panels.series_summary(load_ledger(spark, data_dir).rows, days_from, months_from, now)
+    ledger = load_ledger(spark, data_dir, start=months_from, end=_last_day_of_month(now))
+    return panels.series_summary(ledger.rows, days_from, months_from, now)
 
 
 def power_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,7 @@ def downsample_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_power_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's five-minute power with gaps of up to half an hour bridged."""
     return panels.fill_power_gaps(power_rollup(load(spark, data_dir, "readings")))
+
+
+def _last_day_of_month(now: datetime) -> datetime:
+    return period_start(period_start(now, "month") + 31 * DAY, "month") - DAY

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query survives a large input."""
 
 import re
+import sys
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.catalog import entry_points
+from sunledger.operators.diagnostics import grid_excursions
 from sunledger.operators.joins import join_summary, key_set
-from sunledger.operators.messages import state_log
+from sunledger.operators.messages import state_log, status_log
 from sunledger.operators.panels import moving_power
+from sunledger.operators.presence import outage_intervals
+from sunledger.operators.rollups import counter_pieces
 from sunledger.operators.states import alarms
 from sunledger.operators.timelines import Timeline, with_position
-from sunledger.plans import dashboard, earnings, rollups
+from sunledger.plans import dashboard, devices, earnings, health, rollups
 from sunledger.sources.warehouse import Warehouse, load
-from tests.helpers import assert_matches_sql, at, rows, setting, statement_of
+from tests.helpers import assert_matches_sql, at, frame, rows, setting, statement_of
 
 EXACT_QUERIES = {
     name: query
@@ -65,6 +70,40 @@ def test_readings_are_aggregated_before_any_sort_or_shuffle(spark, awkward_dir,
     assert "HashAggregate" in first_stage and "Sort" not in first_stage
 
 
+def test_counters_of_any_precision_reduce_to_one_exact_row_a_day(spark):
+    close = [1000.001, 1000.0010000000001, 1024 - 2**-43, 1024 + 2**-42, 1024.0, 1024.005]
+    values = sorted([-sys.float_info.max, -3.0, -5e-324, 0.0, 5e-324, *close, sys.float_info.max])
+    pairs = [(low, high) for low in [None, *values] for high in values if low is None or low < high]
+    records = [
+        (id, at("2023-01-20", milliseconds=millis), value)
+        for id, pair in enumerate(pairs)
+        for millis in (0, 86_399_999)
+        for value in pair[:: 1 if id % 2 else -1]
+    ]
+    records += [(id, at("2023-01-20T12:00"), x) for id in range(len(pairs)) for x in values]
+    readings = frame(spark, "sensor_id INT, time TIMESTAMP, total_energy DOUBLE", records)
+    pieces = counter_pieces(readings, ["sensor_id"])
+    ends = pieces.selectExpr("sensor_id", "opening.total_energy low", "closing.total_energy high")
+    assert [row[1:] for row in rows(ends)] == pairs
+
+
+def test_a_short_chart_reads_only_its_days_of_the_ledger(spark, awkward_dir, out):
+    for name in ("readings", "archive_days", "tariff_plans"):
+        Warehouse(spark, out).table(name).append(load(spark, awkward_dir, name))
+    plan = plan_of(dashboard.daily_series(spark, out, span=timedelta(days=2)))
+    filters = re.findall(r"PartitionFilters: \[(.+?)\]", plan.replace("PartitionFilters: []", ""))
+    days, years = ([one for one in filters if name in one] for name in ("utc_date", "utc_year"))
+    assert len(days) == 1 and ">= 2023-01-19" in days[0] and "<= 2023-01-21" in days[0]
+    assert len(years) == 2 and all(">= 2023" in one for one in years)
+
+
+def test_no_payload_and_no_repeated_reading_is_shuffled_to_be_counted(spark, awkward_dir):
+    traffic = plan_of(devices.message_traffic(spark, awkward_dir))
+    assert not re.search(r"hashpartitioning\(.*, payload#", traffic)
+    stuck = plan_of(health.stuck_readings(spark, awkward_dir))
+    assert not re.search(r"hashpartitioning\(.*, time#", stuck)
+
+
 def test_settled_history_is_priced_without_a_shuffle(spark, awkward_dir):
     union = plan_of(earnings.daily_ledger(spark, awkward_dir))
     settled = union.partition("archive_days.parquet")[0]
@@ -107,6 +146,25 @@ def test_a_storm_of_copies_is_smoothed_by_many_tasks(spark):
     assert found.task.value_counts().max() < 400_000 / 3
 
 
+def test_excursions_and_outages_in_crowded_hours_are_cut_up_and_stay_the_same(
+    spark, awkward_dir, monkeypatch
+):
+    cut, sliced = [], Timeline.sliced
+
+    def watched(timeline, data):
+        cut.append(timeline.cuts is not None)
+        return sliced(timeline, data)
+
+    monkeypatch.setattr(Timeline, "sliced", watched)
+    readings, messages = load(spark, awkward_dir, "readings"), load(spark, awkward_dir, "messages")
+    found = grid_excursions(readings, crowded_rows=8)
+    assert_matches_sql(found, awkward_dir, statement_of(health.grid_excursions))
+    assert cut[-2:] == [True, True]
+    found = outage_intervals(status_log(messages), readings, crowded_rows=8)
+    assert_matches_sql(found, awkward_dir, statement_of(devices.outage_intervals))
+    assert cut[-2:] == [True, True]
+
+
 def test_a_busy_sensor_is_split_when_it_is_joined_with_its_summary(spark, lopsided):
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
