@@ -4,7 +4,7 @@ Each takes `(spark, data_dir, output_dir, restart_dir, pace)`. It follows its in
 keeps its tables in `output_dir` and its progress in `restart_dir`, and returns its main table once
 it stops. By default it stops when it has caught up; started again, it goes on where it left off.
 
-What a stream must remember is mostly kept in tables and merged in by the batch operators. Keyed
+What a stream must remember is kept in tables and merged in by the batch operators. Keyed
 Python state would send a busy sensor's whole batch through one task, and a watermark on the
 loggers' own time would let one clock that runs ahead make everyone else's readings late.
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import HOUR, instant, shifted
-from sunledger.operators.messages import scan_messages, state_log
+from sunledger.operators.messages import state_log
 from sunledger.operators.states import (
-    ALARM_COLUMNS,
     CONTEXT_MEASURES,
     CONTEXT_RANGE,
     CONTEXT_WAIT,
@@ -16,7 +15,7 @@ from sunledger.operators.states import (
     alarms,
     extend_context,
 )
-from sunledger.sources.scratch import cached
+from sunledger.sources.scratch import materialized
 from sunledger.streaming.progress import BEGINNING, newest_time
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
@@ -33,41 +32,44 @@ def alarm_context_stream(
 
     An alarm is written at once, and readings that come after it are added to its row; Spark's own
     stream join would hold it back until later data moved both watermarks. Readings are buffered
-    for coming alarms until the state messages have passed them by `grace`, to allow for disorder.
+    for coming alarms until the message log has passed them by `grace`, to allow for disorder.
+
+    Both tables are kept by the hour. A batch appends to the buffer, reads only the hours before its
+    new alarms, and rewrites only the hours of alarms that its readings can still count for.
     """
     stream = Stream("alarm_context", spark, data_dir, output_dir, restart_dir, pace)
-    table, buffer = stream.target.table("alarm_context"), stream.restart.table("buffer")
+    table, buffer = stream.target.table("alarm_context"), stream.restart.table("alarm_buffer")
 
     def advance(batch: Batch, messages: DataFrame, arrived: DataFrame) -> None:
         # The buffer is written last, so a repeated batch still finds it as it was before.
-        if batch.is_in(buffer):
-            return
-        old_clock = buffer.noted_time("clock", BEGINNING)
-        readings = arrived.unionByName(buffer.read()) if buffer.exists else arrived
-        with cached(state_log(messages).select(*ALARM_COLUMNS)) as states:
-            clock = max(old_clock, newest_time(states, "time", minus=grace))
-            if not batch.is_in(table):
-                upsert(batch, alarm_context(alarms(states), readings), arrived)
-        needed = readings.where(F.col("time") >= instant(clock - CONTEXT_RANGE))
-        batch.replace(buffer, needed, notes={"clock": clock.isoformat()})
+        if not batch.is_in(table):
+            upsert(batch, materialized(alarms(state_log(messages))), arrived)
+        newest = newest_time(messages, "received_at", minus=grace)
+        clock = max(buffer.noted_time("clock", BEGINNING), newest)
+        needed = arrived.where(F.col("time") >= instant(clock - CONTEXT_RANGE))
+        batch.append(buffer, needed, {"clock": clock.isoformat()})
+        buffer.drop(buffer.partitions_before(clock - CONTEXT_RANGE))
+        buffer.delete_retired()
 
-    def upsert(batch: Batch, new: DataFrame, arrived: DataFrame) -> None:
-        dates = table.partitions_of(_alarm_times(arrived)) if table.exists else []
-        if dates:
-            new = new.unionByName(extend_context(table.read(dates), arrived))
-        batch.replace(table, new, dates)
+    def upsert(batch: Batch, raised: DataFrame, arrived: DataFrame) -> None:
+        readings = arrived
+        if hours := buffer.partitions_of(_both_ends(raised, -CONTEXT_RANGE)):
+            readings = arrived.union(buffer.read(hours).select(*columns))
+        enriched = alarm_context(raised, readings)
+        if hours := table.partitions_of(_both_ends(arrived, CONTEXT_RANGE)):
+            enriched = enriched.unionByName(extend_context(table.read(hours), arrived))
+        batch.replace(table, enriched, hours)
 
     columns = ("sensor_id", "time", "stored_at", *CONTEXT_MEASURES)
+    in_time = F.col("stored_at") <= shifted("time", CONTEXT_RANGE + CONTEXT_WAIT)
     inputs = {
-        "messages": lambda messages: scan_messages(messages, "state"),
-        "readings": lambda readings: readings.select(*columns),
+        "messages": lambda messages: messages,
+        "readings": lambda readings: readings.where(in_time).select(*columns),
     }
     stream.run(inputs, advance)
-    return table.read().drop("utc_date")
+    return table.read().drop("utc_date", "utc_hour")
 
 
-def _alarm_times(readings: DataFrame) -> DataFrame:
-    """Bounds on the `time` of the alarms that each reading can count for."""
-    in_time = F.col("stored_at") <= shifted("time", CONTEXT_RANGE + CONTEXT_WAIT)
-    bounds = F.array("time", shifted("time", CONTEXT_RANGE))
-    return readings.where(in_time).select(F.explode(bounds).alias("time"))
+def _both_ends(rows: DataFrame, reach: timedelta) -> DataFrame:
+    """As `time`, the ends of the span that each row reaches over, which is shorter than an hour."""
+    return rows.select(F.explode(F.array("time", shifted("time", reach))).alias("time"))

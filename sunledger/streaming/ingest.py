@@ -1,10 +1,26 @@
 """Streams that decode the message log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunledger.operators.ingest import accepted_readings, classify_live, rejected_messages
+from sunledger import defaults
+from sunledger.functions.timestamps import DAY, as_utc, floor_to, instant
+from sunledger.jobs.telemetry import store_live
+from sunledger.jobs.upkeep import settle_days
+from sunledger.operators.ingest import (
+    accepted_readings,
+    classify_live,
+    is_rejected,
+    rejected_messages,
+)
 from sunledger.operators.messages import decode_live, decode_state, valid_states
-from sunledger.sources.scratch import cached
+from sunledger.operators.ranges import time_range
+from sunledger.sources.scratch import cached, materialized
+from sunledger.sources.tables import Table
+from sunledger.streaming.live_rollups import LIVE_POWER, is_late
+from sunledger.streaming.progress import BEGINNING, newest_time
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
 
@@ -23,13 +39,50 @@ def ingest_live_stream(
     readings, quarantine = stream.target.table("readings"), stream.target.table("rejected_messages")
 
     def store(batch: Batch, decoded: DataFrame) -> None:
-        sensors, plans = stream.source.read("sensors"), stream.source.read("tariff_plans")
-        with cached(classify_live(decoded, sensors, plans)) as classified:
-            batch.append(readings, accepted_readings(classified))
-            batch.append(quarantine, rejected_messages(classified))
+        _store_once(batch, _classified(stream, decoded), readings, quarantine)
 
     stream.run({"messages": decode_live}, store)
-    return readings.read().drop("stored_at", "utc_date")
+    return readings.read().drop("digest", "stored_at", "utc_date")
+
+
+def messages_to_power_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    restart_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    through: datetime | None = defaults.NOW,
+) -> DataFrame:
+    """Run the whole live chain: ingest, five-minute power and the expiry of both.
+
+    This keeps `readings`, `rejected_messages` and `live_power_rollup`, and returns the last. Time
+    passes as messages are received, so no logger's clock can expire anything. With `through`, later
+    messages are ignored and the clock ends there. A day is added to `daily_rollup` before its
+    readings expire, and a reading for a date that has expired is not kept.
+    """
+    stream = Stream("messages_to_power", spark, data_dir, output_dir, restart_dir, pace)
+    names = ("readings", "rejected_messages", LIVE_POWER.name, "daily_rollup")
+    readings, quarantine, power, daily = map(stream.target.table, names)
+
+    def expire(now: datetime) -> None:
+        settle_days(daily, readings, now - defaults.READINGS_RETENTION)
+        readings.expire(now, defaults.READINGS_RETENTION)
+        power.expire(now, defaults.POWER_RETENTION)
+
+    def advance(batch: Batch, messages: DataFrame) -> None:
+        now = newest_time(messages, "received_at")
+        classified = materialized(_classified(stream, decode_live(messages)))
+        is_kept = F.col("time") >= instant(readings.kept_from or BEGINNING)
+        _store_once(batch, classified.where(is_rejected() | is_kept), readings, quarantine)
+        start = max(floor_to(now - defaults.POWER_RETENTION, DAY), power.kept_from or BEGINNING)
+        timely = accepted_readings(classified).where(~is_late(defaults.POWER_HORIZON))
+        LIVE_POWER.take_in(batch, power, time_range(timely, start, None))
+        expire(now)
+
+    stream.run({"messages": lambda log: time_range(log, None, through, "received_at")}, advance)
+    if through is not None:
+        expire(as_utc(through))
+    return LIVE_POWER.figures(power)
 
 
 def ingest_state_stream(
@@ -53,3 +106,14 @@ def ingest_state_stream(
 
     stream.run({"messages": decode_state}, store)
     return states.read()
+
+
+def _classified(stream: Stream, decoded: DataFrame) -> DataFrame:
+    return classify_live(decoded, stream.source.read("sensors"), stream.source.read("tariff_plans"))
+
+
+def _store_once(batch: Batch, classified: DataFrame, readings: Table, quarantine: Table) -> None:
+    if not batch.is_in(readings):
+        store_live(classified, readings, quarantine, batch.note)
+    # A crash between the two commits leaves the quarantine behind.
+    batch.append(quarantine, rejected_messages(classified))

@@ -1,11 +1,20 @@
 """The final tables of the streams in `ingest` as SQL."""
 
 from sunledger.jobs.telemetry_sql import CLASSIFIED_MESSAGE
-from sunledger.plans.shared_sql import MEASURE_LIST, STATE_MESSAGE
+from sunledger.plans.shared_sql import MEASURE_LIST, NOW, STATE_MESSAGE, five_minutes_of
 
 INGEST_LIVE_STREAM = f"""
 WITH {CLASSIFIED_MESSAGE}
 SELECT message_id, time, sensor_id, plan_id, {MEASURE_LIST}
 FROM classified WHERE outcome = 'accepted'"""
 
+MESSAGES_TO_POWER_STREAM = f"""
+WITH {CLASSIFIED_MESSAGE},
+counted AS (
+    FROM classified
+    WHERE outcome = 'accepted' AND time >= '2023-01-17' AND message_id IN (
+        SELECT message_id FROM message
+        WHERE received_at <= least({NOW}, classified.time + INTERVAL 3 HOUR)))
+{five_minutes_of("counted")}"""
+
 INGEST_STATE_STREAM = f"WITH {STATE_MESSAGE} FROM state"

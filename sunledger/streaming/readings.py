@@ -4,24 +4,22 @@ A reading is late by its own delay, `stored_at` minus `time`, and not by what el
 results do not depend on how the stream falls into batches.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import defaults
 from sunledger.functions.aggregates import first_row, last_row
 from sunledger.functions.electrical import power_band
-from sunledger.functions.timestamps import DAY, fixed_bucket, instant, period_start, shifted
-from sunledger.operators import rollups
+from sunledger.functions.timestamps import calendar_bucket, instant, period_start
+from sunledger.operators.joins import key_set
 from sunledger.operators.panels import GAUGE_ORDER
 from sunledger.operators.quality import READING_VALUES
-from sunledger.sources.scratch import materialized, run_together
+from sunledger.sources.scratch import run_together
+from sunledger.streaming.live_rollups import LIVE_DAYS, LIVE_POWER, LiveRollup, is_late
 from sunledger.streaming.runner import CATCH_UP, Batch, Pace, Stream
 
-_Step = Callable[[DataFrame], DataFrame]
-
 
 def daily_rollup_stream(
     spark: SparkSession,
@@ -36,10 +34,7 @@ def daily_rollup_stream(
     Readings delayed by more than `horizon` go to `late_for_live_daily_rollup`.
     """
     stream = Stream("daily_rollup", spark, data_dir, output_dir, restart_dir, pace)
-    measures = ("total_energy", "grid_power")
-    steps = rollups.day_partials, rollups.merge_day_partials
-    partials = _keep_rollup(stream, "live_daily_rollup", measures, *steps, horizon)
-    return rollups.finish_days(partials)
+    return _keep_rollup(stream, LIVE_DAYS, horizon)
 
 
 def power_rollup_stream(
@@ -55,10 +50,7 @@ def power_rollup_stream(
     Readings delayed by more than `horizon` go to `late_for_live_power_rollup`.
     """
     stream = Stream("power_rollup", spark, data_dir, output_dir, restart_dir, pace)
-    measures = tuple(rollups.POWER_MEANS.values())
-    steps = rollups.power_partials, rollups.merge_power_partials
-    partials = _keep_rollup(stream, "live_power_rollup", measures, *steps, horizon)
-    return rollups.finish_power(partials)
+    return _keep_rollup(stream, LIVE_POWER, horizon)
 
 
 def dedupe_readings_stream(
@@ -72,27 +64,29 @@ def dedupe_readings_stream(
     """Append the first arrival of every distinct reading to `distinct_readings`.
 
     Readings delayed by more than `horizon` go to `late_for_distinct_readings`. Copies share their
-    `time`, so a batch is compared only with the stored dates that it touches.
+    `time`, so a batch reads only the stored hours that it touches, and of those it shuffles only
+    the readings of its own sensors and instants.
     """
     stream = Stream("dedupe_readings", spark, data_dir, output_dir, restart_dir, pace)
     table = stream.target.table("distinct_readings")
     late = stream.target.table("late_for_distinct_readings")
 
     def store(batch: Batch, readings: DataFrame) -> None:
-        timely = readings.where(~_is_late(horizon))
+        timely = readings.where(~is_late(horizon))
         firsts = timely.groupBy(*READING_VALUES).agg(F.min("stored_at").alias("stored_at"))
-        if table.exists and not batch.is_in(table):
-            seen = table.read(table.partitions_of(timely)).alias("seen")
+        if not batch.is_in(table) and (hours := table.partitions_of(timely)):
+            instants = key_set(timely.select("sensor_id", "time").distinct())
+            seen = table.read(hours).join(instants, instants.columns, "left_semi").alias("seen")
             same = " AND ".join(f"new.{name} <=> seen.{name}" for name in READING_VALUES)
             firsts = firsts.alias("new").join(seen, F.expr(same), "left_anti")
         run_together(
             spark,
             lambda: batch.append(table, firsts),
-            lambda: batch.append(late, readings.where(_is_late(horizon))),
+            lambda: batch.append(late, readings.where(is_late(horizon))),
         )
 
     stream.run({"readings": lambda readings: readings}, store)
-    return table.read().drop("utc_date")
+    return table.read().drop("utc_date", "utc_hour")
 
 
 def live_panels_stream(
@@ -102,77 +96,59 @@ def live_panels_stream(
     restart_dir: str | None = None,
     pace: Pace = CATCH_UP,
     now: datetime | None = defaults.NOW,
+    tz: str = "UTC",
 ) -> DataFrame:
     """Keep each inverter's newest values and energy of the day current in `live_panels`.
 
     Readings dated after `now` are ignored. With `now` None, for a stream that keeps running, those
-    dated after their own arrival are, and the energy is that of the sensor's newest day.
+    dated after their own arrival are, and the energy is that of the sensor's newest day. Days begin
+    at midnight in `tz`. The stored table also has each sensor's `opening` reading of that day.
     """
     stream = Stream("live_panels", spark, data_dir, output_dir, restart_dir, pace)
     table = stream.target.table("live_panels")
     time = F.col("time")
-    midnight = fixed_bucket(time, DAY)
-    # The state is one row per sensor and unaffected by repeats. Ordering by the newest day first
-    # makes the opening reading move on by itself when a new day begins.
+    midnight = calendar_bucket(time, "day", tz)
+    today = midnight if now is None else instant(period_start(now, "day", tz))
+    # Ordering by the newest day first makes the opening reading move on when a new day begins.
     newest_day_first = (-F.unix_seconds(midnight)).alias("age")
     opening = first_row(newest_day_first, time, "total_energy", where=time > midnight)
-    panels = (
-        stream.files("readings")
-        .where(time <= (F.col("stored_at") if now is None else instant(now)))
-        .groupBy("sensor_id")
-        .agg(last_row(*GAUGE_ORDER).alias("newest"), opening.alias("opening"))
-    )
-
-    def upsert(_: Batch, changed: DataFrame) -> None:
-        # A repeated batch is not skipped: it does no harm, and Spark's state needs it computed.
-        if table.exists:
-            stored = table.read().toDF("sensor_id", "old_newest", "old_opening")
-            changed = stored.join(changed, "sensor_id", "full").selectExpr(
-                "sensor_id",
-                "coalesce(newest, old_newest) AS newest",
-                "coalesce(opening, old_opening) AS opening",
-            )
-        table.delete_retired()
-        table.replace(changed)
-
-    stream.consume(panels, upsert, mode="update")
-    today = fixed_bucket("newest.time", DAY) if now is None else instant(period_start(now, "day"))
-    growth = F.expr("newest.total_energy - opening.total_energy")
-    return table.read().select(
-        "sensor_id",
-        "newest.*",
-        power_band(F.col("newest.grid_power")).alias("band"),
-        F.when(F.col("opening.time") > today, growth).alias("energy_today"),
-    )
-
-
-def _keep_rollup(
-    stream: Stream,
-    name: str,
-    measures: tuple[str, ...],
-    summarise: _Step,
-    merge: _Step,
-    horizon: timedelta,
-) -> DataFrame:
-    """Merge each batch's partial aggregates into the stored ones of the dates that it touches."""
-    table, late = stream.target.table(name), stream.target.table(f"late_for_{name}")
+    growth = F.when(F.col("opening.time") > today, F.expr("total_energy - opening.total_energy"))
+
+    def shown(readings: DataFrame) -> DataFrame:
+        limit = F.col("stored_at") if now is None else instant(now)
+        return readings.where(time <= limit).select("sensor_id", *GAUGE_ORDER)
+
+    def upsert(batch: Batch, readings: DataFrame) -> None:
+        ends = readings.groupBy("sensor_id").agg(
+            last_row(*GAUGE_ORDER).alias("newest"), opening.alias("opening")
+        )
+        if not batch.is_in(table) and table.exists:
+            stored = table.read().select("sensor_id", F.struct(*GAUGE_ORDER), "opening")
+            merged = F.max("newest").alias("newest"), F.min("opening").alias("opening")
+            ends = ends.union(stored).groupBy("sensor_id").agg(*merged)
+        panels = ends.select("sensor_id", "newest.*", "opening").select(
+            "sensor_id",
+            *GAUGE_ORDER,
+            power_band(F.col("grid_power")).alias("band"),
+            growth.alias("energy_today"),
+            "opening",
+        )
+        batch.replace(table, panels)
+
+    stream.run({"readings": shown}, upsert)
+    return table.read().drop("opening")
+
+
+def _keep_rollup(stream: Stream, rollup: LiveRollup, horizon: timedelta) -> DataFrame:
+    table, late = stream.target.table(rollup.name), stream.target.table(f"late_for_{rollup.name}")
 
     def upsert(batch: Batch, readings: DataFrame) -> None:
-        partials, dates = summarise(readings.where(~_is_late(horizon))), None
-        if table.exists and not batch.is_in(table):
-            partials = materialized(partials)
-            dates = table.partitions_of(partials)
-            partials = merge(table.read(dates).drop("utc_date").unionByName(partials))
         run_together(
             stream.spark,
-            lambda: batch.replace(table, partials, dates),
-            lambda: batch.append(late, readings.where(_is_late(horizon))),
+            lambda: rollup.take_in(batch, table, readings.where(~is_late(horizon))),
+            lambda: batch.append(late, readings.where(is_late(horizon))),
         )
 
-    columns = ("time", "sensor_id", "plan_id", *measures, "stored_at")
+    columns = ("time", "sensor_id", "plan_id", *rollup.measures, "stored_at")
     stream.run({"readings": lambda readings: readings.select(*columns)}, upsert)
-    return table.read()
-
-
-def _is_late(horizon: timedelta) -> Column:
-    return F.col("stored_at") > shifted("time", horizon)
+    return rollup.figures(table)

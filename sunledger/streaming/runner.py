@@ -45,9 +45,13 @@ class Batch:
         table.reload()
         return table.notes.get(self.stream_id, self.number - 1) >= self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    @property
+    def note(self) -> Notes:
+        return {self.stream_id: self.number}
+
+    def append(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> None:
         if not self.is_in(table):
-            table.append(rows, {self.stream_id: self.number})
+            table.append(rows, {**(notes or {}), **self.note})
 
     def replace(
         self,
@@ -59,7 +63,7 @@ class Batch:
         if not self.is_in(table):
             # What the batch before retired has been left to its readers until now.
             table.delete_retired()
-            table.replace(rows, partitions, {**(notes or {}), self.stream_id: self.number})
+            table.replace(rows, partitions, {**(notes or {}), **self.note})
 
 
 class Stream:
@@ -95,11 +99,9 @@ class Stream:
             )
 
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        self.consume(merged, untag)
+        self._consume(merged, untag)
 
-    def consume(
-        self, rows: DataFrame, handle: Callable[[Batch, DataFrame], None], mode: str = "append"
-    ) -> None:
+    def _consume(self, rows: DataFrame, handle: Callable[[Batch, DataFrame], None]) -> None:
         """Call `handle(batch, rows)` for every micro-batch of a streaming DataFrame."""
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
@@ -107,7 +109,7 @@ class Stream:
             with scratch_scope(self.spark):
                 handle(Batch(stream_id, number), batch_rows)
 
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+        writer = rows.writeStream.foreachBatch(on_batch)
         if self._pace.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -122,14 +124,9 @@ class Stream:
             # Nothing has ever arrived. An empty batch gives the tables their columns.
             handle(Batch(query.id, -1), self.spark.createDataFrame([], rows.schema))
 
-    def files(self, name: str) -> DataFrame:
-        """All Parquet files of an input as a stream.
-
-        For a stored table that includes files that no commit names, so rows may come twice.
-        """
+    def _files(self, name: str) -> DataFrame:
+        """The plain Parquet files of an input as a stream."""
         reader = self._reader().schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
-        if self.source.is_stored(name):
-            return reader.parquet(self.source.table(name).root.path)
         path = self.source.plain_path(name)
         if Location(self.spark, path).is_file():
             # A stream takes a folder or a pattern, but not the path of a single file.
@@ -140,7 +137,7 @@ class Stream:
     def _feed(self, name: str, prepare: Prepare) -> tuple[DataFrame, Prepare]:
         """A stream for an input, and how to get the prepared rows from one of its batches."""
         if not self.source.is_stored(name):
-            return prepare(self.files(name)), lambda rows: rows
+            return prepare(self._files(name)), lambda rows: rows
 
         # A stored table is followed by its commits. The one that was current when the stream first
         # ran gives all rows so far, and each later one names the folders that it appended.

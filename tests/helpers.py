@@ -79,7 +79,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if path.is_file() or any(path.glob("*.parquet")):
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql).arrow())
@@ -121,6 +121,24 @@ def crash_on_commit(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def untouched(folder: str, but: str) -> Iterator[None]:
+    """Expect the block to read and write only those partitions whose path holds `but`."""
+
+    def others() -> set[Path]:
+        files = Path(folder).glob("**/utc_date=*/**/*.parquet")
+        return {path for path in files if f"{but}/" not in str(path)}
+
+    contents = {path: path.read_bytes() for path in others()}
+    for path in contents:
+        # Made unreadable for the test, so that opening it would fail the block.
+        path.write_bytes(b"?" * len(contents[path]))
+    yield
+    assert contents and others() == set(contents)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def _columns(data: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in data.schema]
 

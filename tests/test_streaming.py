@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut into batches and whenever they die."""
 
+import json
 import os
 import shutil
 import time
@@ -13,6 +14,7 @@ import pytest
 from sunledger.catalog import entry_points
 from sunledger.jobs import upkeep
 from sunledger.operators.rollups import daily_rollup
+from sunledger.schemas import MEASURES, STATE
 from sunledger.sources.warehouse import Warehouse, load
 from sunledger.streaming import events, ingest, readings
 from sunledger.streaming.runner import Pace
@@ -23,7 +25,10 @@ from tests.helpers import (
     at,
     crash_on_commit,
     rows,
+    run_sql,
     statement_of,
+    table,
+    untouched,
 )
 
 ARRIVAL_ORDER = {
@@ -45,7 +50,8 @@ STREAMS = {
     "power_rollup_stream": (["readings"], "late_for_live_power_rollup"),
     "dedupe_readings_stream": (["readings"], "late_for_distinct_readings"),
     "live_panels_stream": (["readings"], "live_panels"),
-    "alarm_context_stream": (["messages", "readings"], "buffer"),
+    "alarm_context_stream": (["messages", "readings"], "alarm_buffer"),
+    "messages_to_power_stream": (["messages"], "live_power_rollup"),
 }
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -87,8 +93,8 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, awkward_dir, landing
     stream, (inputs, last_table) = entry_points()[name], STREAMS[name]
 
     def run(*parts):
-        for table in inputs:
-            landing.add_parts(table, *parts)
+        for source in inputs:
+            landing.add_parts(source, *parts)
         return stream(spark, landing.path, out, f"{out}-restart", FILE_BY_FILE)
 
     assert run().isEmpty()
@@ -109,6 +115,82 @@ def test_alarm_context_waits_for_the_slower_stream(spark, awkward_dir, landing,
     assert_matches_sql(result, awkward_dir, statement_of(stream))
 
 
+def reading(time, sensor_id=1):
+    values = {"time": at(time), "stored_at": at(time), "grid_power": 5.0, "total_energy": 1.0}
+    return {"sensor_id": sensor_id, "plan_id": 1, **values}
+
+
+def message(id, received_at, kind, content):
+    envelope = {"message_id": id, "sensor_id": 1, "received_at": at(received_at)}
+    return {**envelope, "topic": f"pv/{kind}", "payload": json.dumps([content])}
+
+
+@pytest.mark.parametrize(
+    ("stream", "name"),
+    [
+        (readings.daily_rollup_stream, "live_daily_rollup"),
+        (readings.power_rollup_stream, "live_power_rollup"),
+        (readings.live_panels_stream, "live_panels"),
+    ],
+)
+def test_the_stored_table_is_finished_after_every_batch(spark, landing, out, stream, name):
+    for part in (2, 3):
+        landing.add_parts("readings", part)
+        stream(spark, landing.path, out)
+        expected = run_sql(landing.path, statement_of(stream))
+        stored = Warehouse(spark, out).table(name).read().select(*expected.column_names)
+        assert_same_rows(rows(stored), rows(expected))
+
+
+def test_a_crashed_append_never_reaches_the_panels(spark, out):
+    stored = Warehouse(spark, out).table("readings")
+    stored.append(table(spark, "readings", [reading("2023-01-20T08:00")]))
+    with crash_on_commit("readings"):
+        stored.append(table(spark, "readings", [reading("2023-01-20T09:00", sensor_id=2)]))
+    assert rows(readings.live_panels_stream(spark, out, out), "sensor_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("power_rollup_stream", "power_5m", [5.0] * 3),
+        ("dedupe_readings_stream", "grid_power", [5.0] * 3),
+        ("alarm_context_stream", "n_readings", [1, 1, 2, 2]),
+    ],
+)
+def test_a_tiny_batch_touches_only_its_own_hour(spark, landing, out, name, column, expected):
+    times = ["2023-01-20T08:59", "2023-01-20T09:29:59.999", "2023-01-20T10:00"]
+    state = dict.fromkeys(STATE, "hot")
+    alarms = [message(id, time, "state", state) for id, time in enumerate(times)]
+    landing.add("messages", arrow_table("messages", alarms))
+    landing.add("readings", arrow_table("readings", map(reading, times)))
+    entry_points()[name](spark, landing.path, out)
+
+    later = alarms[1] | {"message_id": 9, "received_at": at("2023-01-20T09:45")}
+    landing.add("messages", arrow_table("messages", [later]))
+    landing.add("readings", arrow_table("readings", [reading(times[1])]))
+    with untouched(out, but="utc_hour=9"):
+        result = entry_points()[name](spark, landing.path, out)
+    assert [value for (value,) in rows(result, column)] == expected
+
+
+def test_the_live_chain_expires_by_arrival_and_for_good(spark, landing, out):
+    received_and_taken = [(1, 1), (1, 30), (8, 8), (8, 7), (12, 12), (12, 1), (8, 8)]
+    for id, (received, taken) in enumerate(received_and_taken):
+        time = int(at(f"2023-01-{taken:02}T08:00").timestamp()) * 1000
+        content = {"time": time, **dict.fromkeys(MEASURES, 1.5), "payment": 0.25}
+        live = message(id, f"2023-01-{received:02}T08:00", "live", content)
+        landing.add("messages", arrow_table("messages", [live]))
+    ingest.messages_to_power_stream(spark, landing.path, out, pace=FILE_BY_FILE, through=None)
+
+    def days_on_disk(name):
+        return {int(path.name[-2:]) for path in Path(out, name).glob("*/utc_date=*")}
+
+    assert days_on_disk("readings") == {7, 8, 12, 30}
+    assert days_on_disk("live_power_rollup") == {12, 30}
+    assert days_on_disk("daily_rollup") == {1}
+
+
 def test_late_readings_are_set_aside(spark, awkward_dir, out):
     readings.power_rollup_stream(spark, awkward_dir, out)
     late = Warehouse(spark, out).table("late_for_live_power_rollup").read()
