@@ -1 +1,8 @@
-"""Estimates and learned models. Training and scoring both run on Spark."""
+"""Estimates and trained models, DataFrame in and DataFrame out."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

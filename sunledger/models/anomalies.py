@@ -1,13 +1,18 @@
 """Readings whose measures do not fit together the way they usually do for that inverter."""
 
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import HOUR, fixed_bucket
 from sunledger.operators.joins import key_set
+from sunledger.operators.quality import numbered_copies
 
-# Relations between the measures that hardly depend on the sun, each with the least spread that is
-# assumed for it. The watts added below a fraction bar keep dawn and dusk from looking erratic.
+# Measures and relations between them, each with the least spread that is assumed for it. The watts
+# added below a fraction bar keep dawn and dusk from looking erratic.
 SIGNALS = {
     "string_1_meter": ("(power_p1 - voltage_p1 * current_p1) / (abs(power_p1) + 100)", 0.01),
     "string_2_meter": ("(power_p2 - voltage_p2 * current_p2) / (abs(power_p2) + 100)", 0.01),
@@ -15,7 +20,7 @@ SIGNALS = {
     "conversion": ("(power_p1 + power_p2 - grid_power) / (abs(power_p1 + power_p2) + 500)", 0.01),
     "string_power": ("(power_p1 - power_p2) / (abs(power_p1) + abs(power_p2) + 1)", 0.04),
     "string_voltage": ("(voltage_p1 - voltage_p2) / (abs(voltage_p1) + abs(voltage_p2) + 1)", 0.02),
-    "heat": ("inverter_temp", 2.0),
+    "heat": ("inverter_temp", 1.0),
     "booster_heat": ("inverter_temp - booster_temp", 1.0),
     "grid_voltage": ("grid_voltage", 2.0),
     "frequency": ("frequency", 0.03),
@@ -25,42 +30,118 @@ SIGNALS = {
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-# A sensor's levels and spreads take about 200 bytes.
-_MAX_BROADCAST_SENSORS = 250_000
+# The signals are set against the DC load in kW, which comes first in every vector.
+_LOAD = {"load": ("coalesce(power_p1 + power_p2, grid_power) / 1000", 0.05)}
+_VECTOR = _LOAD | SIGNALS
+# Readings this many spreads from a usual level are left out of the covariance.
+_GROSS = 6
+# Under a normal distribution, nine scores in ten lie below the first, and all but one in ten
+# thousand below the second.
+_NORMAL_DECILE, THRESHOLD = 4.16, 6.1
+
+_MODEL = """usual_load DOUBLE, level ARRAY<DOUBLE>, slope ARRAY<DOUBLE>, spread ARRAY<DOUBLE>,
+            whitening ARRAY<DOUBLE>"""
+# A sensor's model takes about 2 kB.
+_MAX_BROADCAST_SENSORS = 25_000
+
 
+def reading_anomaly_scores(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every reading by how unusual its signals are together, for its inverter and its load.
 
-def reading_anomaly_scores(readings: DataFrame, threshold: float = 8.0) -> DataFrame:
-    """Score every reading by its distance from its own inverter's normal behaviour.
+    Each signal is regressed on load. `score` is the Mahalanobis length of the residuals under the
+    inverter's own covariance, so heat at low load stands out though neither is odd alone. Scores of
+    an inverter with heavier tails than a normal distribution's are scaled down to match, so that
+    one `threshold` fits all. `signal` has the largest residual, `deviation` spreads in size.
 
-    Each signal is measured from the inverter's usual level in units of its spread. `score` is the
-    length of that vector, about 3 at most for a healthy reading; `signal` and `deviation` give its
-    largest part. Signals with a null measure are skipped, and a reading without any has no score.
+    The readings keep their columns, and `sensor_id`, `time`, `stored_at` and `copy_no` are the key.
+    Signals with a null measure count as expected, and a reading without any has no score.
     """
-    signals = readings.selectExpr(
-        "sensor_id", "time", *(f"{formula} AS {name}" for name, (formula, _) in SIGNALS.items())
-    )
-    usual = key_set(_usual_behaviour(signals), _MAX_BROADCAST_SENSORS)
-    deviations = signals.join(usual, "sensor_id").selectExpr(
-        "sensor_id",
-        "time",
-        *(f"({name} - {name}_level) / {name}_spread AS {name}" for name in SIGNALS),
+
+    def with_signals(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"{sql} AS _{name}" for name, (sql, _) in _VECTOR.items()))
+
+    models = key_set(_models(with_signals(readings)), _MAX_BROADCAST_SENSORS)
+    deciles = (
+        _scored(with_signals(readings), models)
+        .groupBy("sensor_id")
+        .agg(F.approx_percentile("score", 0.9, 1000).alias("_decile"))
     )
-    squares = " + ".join(f"coalesce({name} * {name}, 0)" for name in SIGNALS)
-    largest = F.col("largest")
+    numbered = numbered_copies(readings)
+    score = F.col("score") / F.greatest(F.col("_decile") / _NORMAL_DECILE, F.lit(1.0))
+    sizes = F.array(*(F.abs(f"_{name}") for name in SIGNALS))
+    largest = F.array_position(sizes, F.array_max(sizes)).cast("int")
     return (
-        deviations.withColumn("sizes", F.array(*map(F.abs, SIGNALS)))
-        .withColumn("largest", F.expr("int(array_position(sizes, array_max(sizes)))"))
+        _scored(with_signals(numbered), models)
+        .join(key_set(deciles), "sensor_id")
         .select(
-            "sensor_id",
-            "time",
-            F.when(largest.isNotNull(), F.sqrt(F.expr(squares))).alias("score"),
+            *numbered.columns,
+            score.alias("score"),
             F.element_at(F.lit(list(SIGNALS)), largest).alias("signal"),
-            F.element_at(F.array(*SIGNALS), largest).alias("deviation"),
+            F.element_at(F.array(*(f"_{name}" for name in SIGNALS)), largest).alias("deviation"),
+            (score > threshold).alias("anomalous"),
         )
-        .withColumn("anomalous", F.col("score") > threshold)
     )
 
 
+def _scored(signals: DataFrame, models: DataFrame) -> DataFrame:
+    """Turn each signal into its standardised residual, and add their joint `score`."""
+    residuals = {
+        f"_{name}": F.expr(
+            f"(_{name} - level[{i}] - slope[{i}] * coalesce(_load - usual_load, 0)) / spread[{i}]"
+        )
+        for i, name in enumerate(SIGNALS)
+    }
+    values = [f"coalesce(_{name}, 0)" for name in SIGNALS]
+    whitened = (
+        " + ".join(f"whitening[{i * len(values) + j}] * {values[j]}" for j in range(i + 1))
+        for i in range(len(values))
+    )
+    length = " + ".join(f"pow({component}, 2)" for component in whitened)
+    score = f"if(coalesce({', '.join(residuals)}) IS NULL, NULL, sqrt({length}))"
+    modelled = signals.join(models, "sensor_id")
+    return modelled.withColumns(residuals).withColumn("score", F.expr(score))
+
+
+def _models(signals: DataFrame) -> DataFrame:
+    """Each sensor's regression and covariance, from sums that are merged before the shuffle."""
+    usual = key_set(_usual_behaviour(signals), _MAX_BROADCAST_SENSORS)
+    centred = {f"_{name}": F.expr(f"coalesce(_{name} - {name}_level, 0)") for name in _VECTOR}
+    is_gross = " OR ".join(f"abs(_{name}) > {_GROSS} * {name}_spread" for name in _VECTOR)
+    products = combinations_with_replacement(["1d", *centred], 2)
+    levels = F.array(*(F.expr(f"coalesce(max({name}_level), 0)") for name in _VECTOR))
+    moments = (
+        signals.join(usual, "sensor_id")
+        .withColumns(centred)
+        .withColumn("_counts", F.expr(f"double(NOT ({is_gross}))"))
+        .groupBy("sensor_id")
+        .agg(
+            F.array(*(F.expr(f"sum(_counts * {a} * {b})") for a, b in products)).alias("sums"),
+            levels.alias("levels"),
+        )
+    )
+    model = F.arrow_udf(_solve, _MODEL)("sums", "levels")
+    return moments.withColumn("model", model).select("sensor_id", "model.*")
+
+
+def _solve(sums: pa.Array, levels: pa.Array) -> pa.Array:
+    moments = np.zeros((len(sums), len(_VECTOR) + 1, len(_VECTOR) + 1))
+    row, column = np.triu_indices(len(_VECTOR) + 1)
+    upper = sums.flatten().to_numpy().reshape(len(sums), -1)
+    moments[:, row, column] = moments[:, column, row] = upper / np.maximum(upper[:, :1], 1)
+    means = moments[:, 0, 1:]
+    floor = np.diag([least**2 for _, least in _VECTOR.values()])
+    covariance = moments[:, 1:, 1:] - means[:, :, None] * means[:, None] + floor
+
+    slope = covariance[:, 0, 1:] / covariance[:, 0, :1]
+    residual = covariance[:, 1:, 1:] - slope[:, :, None] * covariance[:, :1, 1:]
+    spread = np.sqrt(residual.diagonal(axis1=1, axis2=2))
+    whitening = np.linalg.inv(np.linalg.cholesky(residual)) * spread[:, None]
+    level = levels.flatten().to_numpy().reshape(means.shape) + means
+    parts = {"level": level[:, 1:], "slope": slope, "spread": spread, "whitening": whitening}
+    arrays = (pa.array(list(part.reshape(len(sums), -1))) for part in parts.values())
+    return pa.StructArray.from_arrays([level[:, 0], *arrays], ["usual_load", *parts])
+
+
 def _usual_behaviour(signals: DataFrame) -> DataFrame:
     """Each sensor's `<signal>_level` and `<signal>_spread`.
 
@@ -68,8 +149,8 @@ def _usual_behaviour(signals: DataFrame) -> DataFrame:
     them, and the calendar bounds what one task holds. The spread adds up the variance between
     hours and that within a typical one.
     """
-    figures = {name: f"avg({name})" for name in SIGNALS}
-    figures |= {f"{name}_var": f"avg({name} * {name}) - pow(avg({name}), 2)" for name in SIGNALS}
+    figures = {name: f"avg(_{name})" for name in _VECTOR}
+    figures |= {f"{name}_var": f"var_pop(_{name})" for name in _VECTOR}
     in_order = (
         signals.groupBy("sensor_id", fixed_bucket("time", HOUR))
         .agg(*(F.expr(formula).alias(name) for name, formula in figures.items()))
@@ -81,7 +162,7 @@ def _usual_behaviour(signals: DataFrame) -> DataFrame:
         return f"get({name}, int(size({name}) * {which} / 4))"
 
     usual = []
-    for name, (_, least) in SIGNALS.items():
+    for name, (_, least) in _VECTOR.items():
         between = f"pow(({quartile(name, 3)} - {quartile(name, 1)}) / {_NORMAL_IQR}d, 2)"
         within = quartile(f"{name}_var", 2)
         usual += [

@@ -1,82 +1,129 @@
 """How fast installations age."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.timestamps import utc_date
+from sunledger.models.soiling import YEAR, fit_ageing
 from sunledger.operators.joins import join_summary, key_set
 from sunledger.sources.scratch import materialized
 
-# A day that differs more than this from a year before, as a logarithm, saw a fault and not weather.
-_MAX_CHANGE = 2.0
-_MIN_DAYS_IN_MONTH = 20
+# The median yearly loss that field studies report (Jordan and Kurtz, 2013), and how far a whole
+# region may be expected to lie from it. This counts where years of weather hide the truth.
+USUAL_LOSS = 0.005
+USUAL_LOSS_SPREAD = 0.005
+# A sensor ages faster if it loses this much more than its peers, and by this many standard errors.
+_NOTABLE_LOSS = 0.5
+_NOTABLE_ERRORS = 3
 
-# The standard error of a median, per interquartile range, is this over the root of the count.
-_MEDIAN_ERROR = 0.93
+_PASSES = 5
+_REGION_DAY = ["region", "day"]
+_FITTED = """sensor_id BIGINT, region STRING, day INT, value DOUBLE, residual DOUBLE, weight DOUBLE,
+             trend DOUBLE, error DOUBLE, n_cleanings BIGINT"""
 
 
-def degradation_rates(archive: DataFrame, sensors: DataFrame, min_pairs: int = 90) -> DataFrame:
-    """Each archived sensor's loss of yield in percent per year, by the year-on-year method.
+def degradation_rates(archive: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each archived sensor's loss of yield in percent per year, net of season, weather and dirt.
 
-    Every day is compared with the day a year before, which cancels size, orientation and season.
-    The same change among the other sensors on its grid is the weather, and is taken off. The median
-    of what remains ignores outages, and dirt that builds up and is washed off again (after Jordan
-    and others, 2018).
+    Two steps take turns. Each sensor's days are fitted with a trend, a season and dirt between
+    cleanings (see `soiling`). What the sensors of one grid then leave over on a day is its weather,
+    which is taken off before the next fit. No day is dropped; odd ones only weigh less. A sensor
+    has one row a day, so the calendar bounds what a task holds.
 
-    That gives `loss_vs_peers`. Ageing that all sensors share would pass for weather, so it is
-    measured apart, on the best day of each month, and added to give `loss_per_year`. With fewer
-    than `min_pairs` compared days a sensor has no estimate. `std_error` is that of the comparison
-    with the peers, and `ages_faster` marks a loss of more than twice that.
+    That gives `loss_vs_peers`, against the grid's median, with its `std_error`. Ageing that all
+    share would pass for weather, so it is measured apart and added to give `loss_per_year`. A
+    sensor without an estimate has the `reason` 'no_yield' or 'under_a_year', in which ageing and
+    season look alike. One with the reason 'no_peers' has its own weather in its estimate.
     """
-    days = archive.where("energy_1d > 0").withColumn("date", utc_date("bucket_1d"))
-    shared = _shared_change(days)
-    by_day = Window.partitionBy("sensor_id").orderBy(F.unix_date("date"))
-    year_before = by_day.rangeBetween(-365, -365)
-    region_day = ["grid_standard", "date"]
-    pairs = materialized(
-        days.withColumn("change", F.ln(F.col("energy_1d") / F.max("energy_1d").over(year_before)))
-        .where(f"abs(change) <= {_MAX_CHANGE}")
+    region = "coalesce(concat('grid ', grid_standard), concat('sensor ', sensor_id)) AS region"
+    days = (
+        archive.where("energy_1d > 0")
         .join(sensors.selectExpr("id AS sensor_id", "grid_standard"), "sensor_id", "left")
-        .select("sensor_id", *region_day, "change")
+        .withColumn("day", F.unix_date(utc_date("bucket_1d")))
+        .selectExpr("sensor_id", region, "day", "ln(energy_1d) AS value", "double(NULL) AS weather")
     )
-    regions = (
-        pairs.where("grid_standard IS NOT NULL")
-        .groupBy(*region_day)
-        .agg(F.sum("change").alias("region_sum"), F.count("*").alias("region_size"))
-    )
-    peers = F.coalesce(F.expr("try_divide(region_sum - change, region_size - 1)"), F.lit(shared))
-    estimates = (
-        join_summary(pairs, key_set(regions), region_day, "left")
-        .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.percentile(F.col("change") - peers, [0.25, 0.5, 0.75]).alias("quartiles"),
+    for _ in range(_PASSES):
+        fitted = materialized(days.groupBy("sensor_id").applyInPandas(_fit_sensor, _FITTED))
+        shared = "if(count(*) > 1, sum(weight * residual) / sum(weight), NULL) AS weather"
+        weather = key_set(fitted.groupBy(*_REGION_DAY).agg(F.expr(shared)))
+        days = fitted.select("sensor_id", *_REGION_DAY, "value").join(weather, _REGION_DAY)
+
+    own = materialized(
+        fitted.groupBy("sensor_id", "region", "trend", "error", "n_cleanings").agg(
+            F.count("*").alias("n_days"), F.expr("max(day) - min(day) >= 365 AS has_year")
         )
-        .selectExpr("sensor_id", "n_pairs", f"if(n_pairs >= {min_pairs}, quartiles, NULL) AS q")
     )
+    compared = join_summary(own, _regional_trends(own, weather), ["region"], "left")
+    reason = """CASE WHEN has_year IS NULL THEN 'no_yield' WHEN NOT has_year THEN 'under_a_year'
+                     WHEN n_sensors = 1 THEN 'no_peers' END"""
+    faster = f"loss_vs_peers > greatest({_NOTABLE_LOSS}d, {_NOTABLE_ERRORS} * std_error)"
     return (
         archive.select("sensor_id")
         .distinct()
-        .join(estimates, "sensor_id", "left")
+        .join(compared, "sensor_id", "left")
         .selectExpr(
             "sensor_id",
-            "coalesce(n_pairs, 0) AS n_pairs",
-            f"-100 * expm1(q[1] + {shared!r}d) AS loss_per_year",
-            "-100 * expm1(q[1]) AS loss_vs_peers",
-            f"100 * {_MEDIAN_ERROR}d * (q[2] - q[0]) / sqrt(n_pairs) AS std_error",
+            "coalesce(n_days, 0) AS n_days",
+            "n_cleanings",
+            "if(has_year, -100 * expm1(trend - typical + regional), NULL) AS loss_per_year",
+            "if(has_year AND n_sensors > 1, -100 * expm1(trend - typical), NULL) AS loss_vs_peers",
+            "if(has_year, 100 * error, NULL) AS std_error",
+            f"{reason} AS reason",
         )
-        .selectExpr("*", "loss_vs_peers > 2 * std_error AS ages_faster")
+        .withColumn("ages_faster", F.expr(faster))
     )
 
 
-def _shared_change(days: DataFrame) -> float:
-    """The fleet's median yearly change of a month's best day, which was clear, as a logarithm."""
-    month_no = F.expr("year(date) * 12 + month(date) AS month_no")
-    year_before = Window.partitionBy("sensor_id").orderBy("month_no").rangeBetween(-12, -12)
-    changes = (
-        days.groupBy("sensor_id", month_no)
-        .agg(F.max("energy_1d").alias("best"), F.count("*").alias("n_days"))
-        .where(f"n_days >= {_MIN_DAYS_IN_MONTH}")
-        .select(F.ln(F.col("best") / F.max("best").over(year_before)).alias("change"))
+def _fit_sensor(days: pd.DataFrame) -> pd.DataFrame:
+    days = days.sort_values("day")
+    net = (days.value - days.weather.fillna(0)).to_numpy()
+    fit = fit_ageing(days.day.to_numpy(), net, days.weather.notna().to_numpy())
+    return days.drop(columns="weather").assign(
+        # Until a day's weather is known, the season is left in it, for peers to share that too.
+        residual=days.value - fit.fitted + fit.season * days.weather.isna().all(),
+        # Sensors count alike, or one that happens to fit closely would become its own weather.
+        weight=fit.weight / np.max(fit.weight) * min(1, len(days) / YEAR),
+        trend=fit.trend,
+        error=fit.error,
+        n_cleanings=fit.n_cleanings,
+    )
+
+
+def _regional_trends(own: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per region, the `typical` fitted trend, and the `regional` one that is really ageing.
+
+    Fits cannot tell a run of sunny years from a gain. The best day of a month was clear, though, so
+    any yearly drift in the weather of those days belongs to the panels.
+    """
+    date = F.date_from_unix_date("day")
+    year_before = Window.partitionBy("region").orderBy("month").rangeBetween(-12, -12)
+    drifts = (
+        weather.groupBy("region", (F.year(date) * 12 + F.month(date)).alias("month"))
+        .agg(F.max("weather").alias("best"))
+        .withColumn("change", F.col("best") - F.max("best").over(year_before))
+        .groupBy("region")
+        .agg(F.percentile("change", [0.25, 0.5, 0.75]).alias("q"), F.count("change").alias("n"))
+        # The standard error of a median is 0.93 interquartile ranges over the root of the count.
+        .selectExpr("*", "try_divide(0.93d * (q[2] - q[0]), sqrt(n - 1)) AS doubt")
+    )
+    doubt = "coalesce(doubt, error)"
+    trust = f"{USUAL_LOSS_SPREAD**2}d / ({USUAL_LOSS_SPREAD**2}d + {doubt} * {doubt})"
+    measured = "typical + coalesce(q[1], 0)"
+    return (
+        own.where("has_year")
+        .groupBy("region")
+        .agg(
+            F.expr("approx_percentile(trend, 0.5) AS typical"),
+            F.avg("error").alias("error"),
+            F.count("*").alias("n_sensors"),
+        )
+        .join(drifts, "region")
+        .selectExpr(
+            "region",
+            "n_sensors",
+            "typical",
+            f"{trust} * ({measured} + {USUAL_LOSS}d) - {USUAL_LOSS}d AS regional",
+        )
     )
-    return changes.agg(F.approx_percentile("change", 0.5)).first()[0] or 0.0

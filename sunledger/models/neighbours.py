@@ -1,170 +1,179 @@
 """Approximate nearest neighbours of unit vectors, with a recall that is measured and not guessed.
 
-This is an inverted-file search. Every vector is filed under its nearest centre and looks for
-neighbours under its few nearest centres only. How many centres it takes depends on the data, so a
-fixed-size audit sample is first searched exactly, and the number is set to find its neighbours.
+The search keeps a graph of each vector's best matches so far and improves it in rounds. A round
+compares vectors that sort close together by the signs of random projections, and vectors that have
+a neighbour in common (NN-descent: Dong, Charikar and Li, 2011). Both kinds of group have a fixed
+size, so the work of a round grows in proportion to the number of vectors.
 """
 
-import math
-import sys
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.joins import join_summary
 from sunledger.sources.scratch import materialized
 
-# Bounds on what is broadcast: the centres and the audit sample.
-MAX_CENTRES = 32_768
-AUDIT_SIZE = 256
-
-# About how many vectors of either side one call holds, however crowded their centre is.
-TILE_ROWS = 4096
+# So many vectors are searched exactly, to measure the recall by.
+AUDIT_SIZE = 512
+# So many vectors that sort together are all compared with each other.
+TILE_ROWS = 2048
+# The graph keeps so many neighbours of each vector.
+DEGREE = 20
+MAX_ROUNDS = 16
 
 _MATCHES = "id BIGINT, neighbour BIGINT, similarity DOUBLE"
-_MAX_MATRIX_CELLS = 2**22
-
-# This is the library's only Python on executors. Sending it along spares them an installation.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_TILES_PER_TASK = 4
+_HUBS_AT_ONCE = 256
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.98, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, k: int, recall: float = 0.95, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each `id` and unit `vector`, the `k` others with the highest dot product.
 
-    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. About `recall` of the
-    rows are true nearest neighbours.
+    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. Rounds go on until about
+    `recall` of the rows are true nearest neighbours, and fail if `MAX_ROUNDS` do not get there.
     """
-    vectors = materialized(vectors)
-    n_vectors = vectors.count()
-    n_centres = min(math.ceil(math.sqrt(n_vectors) / 2), MAX_CENTRES)
-    sample = _draw(vectors, n_vectors, n_centres + AUDIT_SIZE)
-    if len(sample) < 2:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCHES), k)
-    ids, matrix = np.array([row.id for row in sample]), np.array([row.vector for row in sample])
-    centres = matrix[:n_centres]
-    n_probes = _probes_for(vectors, centres, ids[-AUDIT_SIZE:], matrix[-AUDIT_SIZE:], k, recall)
-
-    # Every tile also holds k + 1 fixed vectors, so that one in a lonely place still finds k.
-    spare_ids, spare = ids[: k + 1], matrix[: k + 1]
-
-    def search(seekers: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
-        extra = ~np.isin(spare_ids, filed.id)
-        known_ids = np.concatenate([filed.id, spare_ids[extra]])
-        known = np.array([*filed.vector, *spare[extra]])
-        asked = np.array(list(seekers.vector)).reshape(-1, known.shape[1])
-        found, similarity = _top(asked, known, k + 1)
-        return _matches(seekers.id.to_numpy(), known_ids[found], similarity)
-
-    seekers, filed = _tiles(materialized(_with_cells(vectors, centres, n_probes)), k, tile_rows)
-    tile = ["cell", "row_band", "column_band"]
-    matches = seekers.groupBy(*tile).cogroup(filed.groupBy(*tile)).applyInPandas(search, _MATCHES)
-    once = matches.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return _best(once, k)
-
-
-def _draw(vectors: DataFrame, n_vectors: int, n_wanted: int) -> list[Row]:
-    """The vectors with the lowest hash. Without the filter, every task would send as many."""
-    rank = F.xxhash64("id") / 2.0**64 + 0.5
-    return vectors.where(rank * n_vectors <= 2 * n_wanted).orderBy(rank, "id").take(n_wanted)
+    for graph, reached in islice(search_rounds(vectors, k, tile_rows), MAX_ROUNDS):
+        if reached >= recall:
+            return graph.where(f"place <= {k}")
+    raise RuntimeError(f"{MAX_ROUNDS} rounds found only {reached:.0%} of the nearest neighbours")
 
 
-def _probes_for(
-    vectors: DataFrame,
-    centres: np.ndarray,
-    audit_ids: np.ndarray,
-    audit: np.ndarray,
-    k: int,
-    recall: float,
-) -> int:
-    """Under how many centres the audit sample has to look to find `recall` of its neighbours."""
+def search_rounds(
+    vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS
+) -> Iterator[tuple[DataFrame, float]]:
+    """The graph after each round, and its recall of the `k` nearest on the audit sample.
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        depth = np.argsort(np.argsort(-audit @ centres.T, axis=1, kind="stable"), axis=1) + 1
-        for batch in batches:
-            known = np.array(list(batch.vector))
-            found, similarity = _top(audit, known, k + 1)
-            homes = _top(known[found.ravel()], centres, 1)[0].reshape(found.shape)
-            probes = np.take_along_axis(depth, homes, axis=1)
-            yield _matches(audit_ids, batch.id.to_numpy()[found], similarity, probes=probes.ravel())
+    A round scores under `2 * tile_rows + (2 * DEGREE + 1) ** 2` pairs per vector.
+    """
+    vectors = materialized(vectors.select("id", "vector"))
+    n_vectors, degree = vectors.count(), max(DEGREE, k)
+
+    def tiles(seed: int) -> DataFrame:
+        return _tile_matches(vectors, n_vectors, tile_rows, degree, seed)
+
+    graph = materialized(_best(tiles(0), degree))
+    if n_vectors < 2 * tile_rows:
+        yield graph, 1.0
+        return
+    bars = F.broadcast(_audit(vectors, n_vectors, k))
+    for seed in count(1):
+        audited = graph.where(f"place <= {k}").join(bars, "id")
+        yield graph, audited.selectExpr("avg(int(similarity >= bar - 1e-9))").first()[0]
+        matches = graph.drop("place").union(tiles(seed)).union(_hub_matches(graph, vectors, degree))
+        once = matches.repartition("id").groupBy("id", "neighbour")
+        graph = materialized(_best(once.agg(F.max("similarity").alias("similarity")), degree))
+
+
+def _audit(vectors: DataFrame, n_vectors: int, k: int) -> DataFrame:
+    """For at most `AUDIT_SIZE` ids, the `bar` that their true `k` nearest neighbours reach."""
+    rank = F.xxhash64("id") / 2.0**64 + 0.5
+    drawn = vectors.where(rank * n_vectors <= 2 * AUDIT_SIZE).orderBy(rank, "id").take(AUDIT_SIZE)
+    ids, asked = np.array([row.id for row in drawn]), np.array([row.vector for row in drawn])
 
-    exact = _best(vectors.mapInPandas(scan, f"{_MATCHES}, probes BIGINT"), k)
-    needed = [row.probes for row in exact.select("probes").collect()]
-    return int(np.quantile(needed, recall, method="higher"))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _top_matches(ids, asked, batch["id"].to_numpy(), _matrix(batch["vector"]), k)
 
+    exact = _best(vectors.mapInArrow(scan, _MATCHES), k)
+    return materialized(exact.groupBy("id").agg(F.min("similarity").alias("bar")))
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, n_probes: int) -> DataFrame:
-    @F.pandas_udf("array<bigint>")
-    def nearest_centres(vector: pd.Series) -> pd.Series:
-        return pd.Series(list(_top(np.array(list(vector)), centres, n_probes)[0]))
 
-    return vectors.withColumn("cells", nearest_centres("vector"))
+def _tile_matches(
+    vectors: DataFrame, n_vectors: int, tile_rows: int, degree: int, seed: int
+) -> DataFrame:
+    """The best matches within runs of `tile_rows` vectors, however densely they crowd."""
+
+    @F.arrow_udf("bigint")
+    def signs(column: pa.Array) -> pa.Array:
+        matrix = _matrix(column)
+        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], 62))
+        return pa.array((matrix @ planes > 0) @ (1 << np.arange(62)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.concat_batches(held)
+            ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"])
+            for tile in np.array_split(np.arange(len(ids)), max(1, len(ids) // tile_rows)):
+                yield _top_matches(ids[tile], matrix[tile], ids[tile], matrix[tile], degree)
+
+    order = ["signs", F.xxhash64("id", F.lit(seed))]
+    return (
+        vectors.withColumn("signs", signs("vector"))
+        .repartitionByRange(max(1, n_vectors // (_TILES_PER_TASK * tile_rows)), *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare, _MATCHES)
+    )
 
 
-def _tiles(located: DataFrame, k: int, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The seeking and the filed vectors of each centre, cut into tiles of bounded size."""
-    # Of identical vectors only the k + 1 with the smallest ids can be among anyone's best.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    filed = (
-        located.withColumn("copy_no", copy_no)
-        .where(f"copy_no <= {k + 1}")
-        .selectExpr("id", "vector", "cells[0] AS cell")
+def _hub_matches(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
+    """New matches among each vector's neighbours and the closest of those it is a neighbour of."""
+    admirers = _best(graph.selectExpr("neighbour AS id", "id AS neighbour", "similarity"), degree)
+    circles = graph.unionByName(admirers).selectExpr("id AS hub", "neighbour AS id")
+    known = graph.groupBy("id").agg(
+        F.min("similarity").alias("bar"), F.collect_list("neighbour").alias("known")
     )
-    seekers = located.selectExpr("id", "vector", "explode(cells) AS cell")
-    bands = (
-        seekers.selectExpr("cell", "1 AS seeks")
-        .union(filed.selectExpr("cell", "0"))
-        .groupBy("cell")
-        .agg(
-            F.expr(f"sum(seeks) div {tile_rows} + 1 AS row_bands"),
-            F.expr(f"sum(1 - seeks) div {tile_rows} + 1 AS column_bands"),
-        )
+    member = F.struct("id", "vector", "bar", "known")
+    hubs = (
+        circles.union(vectors.select("id", "id"))
+        .distinct()
+        .join(vectors.join(known, "id"), "id")
+        .repartition("hub")
+        .groupBy("hub")
+        .agg(F.collect_list(member).alias("members"))
     )
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return join_summary(side, bands, ["cell"]).selectExpr(
-            "id AS id",
-            "vector AS vector",
-            "cell AS cell",
-            f"pmod(xxhash64(id), {own}_bands) AS {own}_band",
-            f"explode(sequence(0, {other}_bands - 1)) AS {other}_band",
-        )
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _HUBS_AT_ONCE):
+                yield _introductions(batch["members"][start : start + _HUBS_AT_ONCE])
+
+    return hubs.mapInArrow(introduce, _MATCHES)
+
 
-    return tiled(seekers, "row", "column"), tiled(filed, "column", "row")
+def _introductions(circles: pa.ListArray) -> pa.RecordBatch:
+    """The pairs within each circle that would be new among the first one's neighbours."""
+    ids, vectors, bars, known = circles.flatten().flatten()
+    ids, seats = ids.to_numpy(), _padded(circles)
+    matrix, taken = _matrix(vectors)[seats], np.diff(seats, prepend=-1) > 0
+    products = matrix @ matrix.swapaxes(1, 2)
+    better = (products > bars.to_numpy()[seats, None] + 1e-12) & taken[:, None] & taken[:, :, None]
+    circle, row, column = better.nonzero()
+    first, second = seats[circle, row], seats[circle, column]
+    acquainted = np.column_stack([ids, known.flatten().to_numpy()[_padded(known)]])
+    new = (acquainted[first] != ids[second, None]).all(axis=1)
+    return _matches(ids[first[new]], ids[second[new]], products[better][new])
+
+
+def _padded(lists: pa.ListArray) -> np.ndarray:
+    """The positions of each list's values as a row, filled up by repeating the last."""
+    sizes = lists.value_lengths().to_numpy()[:, None]
+    return sizes.cumsum(axis=0) - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _top_matches(
+    ids: np.ndarray, asked: np.ndarray, known_ids: np.ndarray, known: np.ndarray, n: int
+) -> pa.RecordBatch:
+    products, n = asked @ known.T, min(n + 1, len(known))
+    best = np.argpartition(-products, n - 1, axis=1)[:, :n]
+    rows, columns = np.repeat(np.arange(len(ids)), n), best.ravel()
+    other = ids[rows] != known_ids[columns]
+    return _matches(ids[rows][other], known_ids[columns][other], products[rows, columns][other])
+
+
+def _matches(ids: np.ndarray, neighbours: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
+    columns = [ids, neighbours, similarity.clip(-1, 1).round(12)]
+    return pa.record_batch(columns, names=["id", "neighbour", "similarity"])
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
     return matches.withColumn("place", F.row_number().over(ranking)).where(f"place <= {k}")
-
-
-def _top(asked: np.ndarray, known: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per asked vector, the positions of the `n` most similar known ones and the similarities."""
-    n = min(n, len(known))
-    positions, similarities = [], []
-    for part in np.array_split(asked, len(asked) * len(known) // _MAX_MATRIX_CELLS + 1):
-        products = part @ known.T
-        best = np.sort(np.argpartition(-products, n - 1, axis=1)[:, :n], axis=1)
-        order = np.argsort(-np.take_along_axis(products, best, axis=1), axis=1, kind="stable")
-        positions.append(np.take_along_axis(best, order, axis=1))
-        similarities.append(np.take_along_axis(products, positions[-1], axis=1))
-    return np.concatenate(positions), np.concatenate(similarities)
-
-
-def _matches(
-    ids: np.ndarray, neighbours: np.ndarray, similarity: np.ndarray, **more: np.ndarray
-) -> pd.DataFrame:
-    rows = pd.DataFrame(
-        {
-            "id": np.repeat(ids, neighbours.shape[1]),
-            "neighbour": neighbours.ravel(),
-            "similarity": similarity.ravel().clip(-1, 1).round(12),
-            **more,
-        }
-    )
-    return rows[rows.id != rows.neighbour]

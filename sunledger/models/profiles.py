@@ -27,13 +27,13 @@ def production_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, k: int = 4, max_unexplained: float = 0.45, attempts: int = 12
+    profiles: DataFrame, k: int = 4, max_unexplained: float = 0.5, attempts: int = 12
 ) -> DataFrame:
     """Each sensor's `cluster_no` by k-means, and its profile's `distance` from the cluster's mean.
 
     k-means can settle on a poor division or leave a cluster empty. It is started again with the
     next seed until all clusters are in use and leave at most `max_unexplained` of the profiles'
-    variance, and otherwise the best attempt counts. The same profiles give the same clusters.
+    variance, and fails if `attempts` do not get there. The same profiles give the same clusters.
     """
     profiles = materialized(profiles)
     n_profiles, variance = profiles.selectExpr(
@@ -47,7 +47,7 @@ def cluster_profiles(
             .sortWithinPartitions("sensor_id")
             .select(array_to_vector("profile").alias("features"))
         )
-        centres = _best_centres(vectors, k, max_unexplained * variance * n_profiles, attempts)
+        centres = _good_centres(vectors, k, max_unexplained * variance * n_profiles, attempts)
     distances = F.array(*map(_distance_to, sorted(centres))).cast("array<double>")
     return profiles.withColumn("distances", distances).selectExpr(
         "sensor_id",
@@ -56,16 +56,13 @@ def cluster_profiles(
     )
 
 
-def _best_centres(vectors: DataFrame, k: int, good_cost: float, attempts: int) -> list[list[float]]:
-    results = []
+def _good_centres(vectors: DataFrame, k: int, good_cost: float, attempts: int) -> list[list[float]]:
     for seed in range(attempts):
         model = KMeans(k=k, seed=seed, tol=1e-9, maxIter=500).fit(vectors)
-        unused = k - sum(size > 0 for size in model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        results.append((unused, cost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not unused and cost <= good_cost:
-            break
-    return min(results)[-1]
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == k and model.summary.trainingCost <= good_cost:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise ValueError(f"{attempts} attempts found no {k} clusters that are tight enough; raise k")
 
 
 def _distance_to(centre: list[float]) -> Column:

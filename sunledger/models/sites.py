@@ -4,42 +4,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.solar import with_sun_altitude, with_sun_position, wrapped
-from sunledger.functions.timestamps import FIVE_MINUTES, shifted
+from sunledger.functions.timestamps import FIVE_MINUTES, calendar_bucket, shifted
 
 # Around an equinox days are equally long everywhere and say nothing about the latitude. This term,
 # the squared tangent of one degree, draws the estimate toward the equator instead of to a pole.
 _EQUINOX_DAMPING = 0.0003
 
 
-def locate_sites(power: DataFrame, min_buckets: int = 6) -> DataFrame:
-    """Estimate `latitude` and `longitude` from a week or two of each sensor's five-minute power.
+def locate_sites(power: DataFrame) -> DataFrame:
+    """Estimate `latitude` and `longitude` of every sensor that has produced, from all its power.
 
     An inverter produces while the sun is overhead somewhere within half a day's turn of its site.
     The middle of that arc is the site's longitude. Its width is the length of the day, from which
     the sunrise equation gives the latitude. Unlike the time of peak power, neither depends on which
     way the panels face. Sparse samples seldom reach both ends, so the arc is widened by the spacing
     that is expected between them.
+
+    Days grow and shrink, so each month has an arc of its own, which counts by how well it is known.
     """
     sensor = Window.partitionBy("sensor_id")
     east, north = (F.sum(part(F.radians("sun_longitude"))).over(sensor) for part in (F.sin, F.cos))
-    arcs = (
+    sunset = "cos(radians(least(half_width * (n + 1) / greatest(n - 1, 1), 180)))"
+    slope = f"""sum(-{sunset} * tilt * n * (n - 1))
+                / sum((tilt * tilt + {_EQUINOX_DAMPING}d) * n * n)"""
+    return (
         with_sun_position(_at_midpoint(power.where("power_5m > 0")), "midpoint")
         .withColumn("centre", F.degrees(F.atan2(east, north)))
         .selectExpr("*", f"{wrapped('sun_longitude - centre')} AS offset")
-        .groupBy("sensor_id")
+        .groupBy("sensor_id", calendar_bucket("midpoint", "month"))
         .agg(
             F.count("*").alias("n"),
             F.expr("max(centre) + (min(offset) + max(offset)) / 2 AS middle"),
             F.expr("(max(offset) - min(offset)) / 2 AS half_width"),
             F.expr("tan(radians(avg(sun_latitude))) AS tilt"),
         )
-        .where(f"n >= {max(min_buckets, 2)}")
-    )
-    sunset = "cos(radians(least(half_width * (n + 1) / (n - 1), 180)))"
-    return arcs.selectExpr(
-        "sensor_id",
-        f"degrees(atan(-{sunset} * tilt / (tilt * tilt + {_EQUINOX_DAMPING}d))) AS latitude",
-        f"{wrapped('middle')} AS longitude",
+        .groupBy("sensor_id")
+        .agg(
+            F.expr(f"degrees(atan({slope})) AS latitude"),
+            F.expr(f"{wrapped('sum(middle * n * n) / sum(n * n)')} AS longitude"),
+        )
     )
 
 
