@@ -1,5 +1,6 @@
 """The states and alarms that inverters report, and what they measured meanwhile."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -59,13 +60,34 @@ def state_transitions(states: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def alarm_periods(states: DataFrame, now: datetime) -> DataFrame:
+    """The messages up to `now` that change a sensor's alarm, and when that one `ended_at`."""
+    order = MESSAGE_ORDER.fitted(states)
+    starts = changes(time_range(states.select(*ALARM_COLUMNS), None, now), order, ["alarm_state"])
+    periods = with_neighbours(starts, order, ["time"], {"following": 1})
+    return periods.selectExpr(*ALARM_COLUMNS, "following.time AS ended_at")
+
+
 def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
-    """Output and temperature per sensor and the state in force when the readings were taken.
+    """Output and temperature per sensor and the state in force when the readings were taken."""
+    return (
+        readings_by_state(readings, states, _CONDITION)
+        .groupBy("sensor_id", *(f"state.{name}" for name in _CONDITION))
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.expr("sum(power_sum) / sum(power_count) AS power_avg"),
+            F.max("temp_max").alias("temp_max"),
+        )
+    )
+
+
+def readings_by_state(readings: DataFrame, states: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums over readings within one hour and `state`, the `columns` of the message in force.
 
     Readings between two state messages are summed up first, so the as-of join sees few singly.
     """
     per_instant = replace(MESSAGE_ORDER, by=("sensor_id", "time"))
-    states = states.select("sensor_id", *MESSAGE_ORDER.order, *_CONDITION)
+    states = states.select("sensor_id", *MESSAGE_ORDER.order, *columns)
     states = materialized(last_rows(states, per_instant))
     stretches = materialized(
         Stretches(states)
@@ -80,15 +102,7 @@ def power_by_state(readings: DataFrame, states: DataFrame) -> DataFrame:
         )
     )
     by_hour = replace(MESSAGE_ORDER, slice_width=HOUR)
-    return (
-        asof_join(stretches, states, by_hour, _CONDITION, before="state")
-        .groupBy("sensor_id", *(f"state.{name}" for name in _CONDITION))
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.expr("sum(power_sum) / sum(power_count) AS power_avg"),
-            F.max("temp_max").alias("temp_max"),
-        )
-    )
+    return asof_join(stretches, states, by_hour, columns, before="state")
 
 
 def alarms(states: DataFrame) -> DataFrame:

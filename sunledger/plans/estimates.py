@@ -1,31 +1,39 @@
 """What can be estimated about the fleet beyond what it reports."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger import defaults
-from sunledger.models import anomalies, degradation, expected_yield, losses, profiles, sites
+from sunledger.functions.timestamps import FIVE_MINUTES, shifted
+from sunledger.models import (
+    alarm_losses,
+    anomalies,
+    degradation,
+    expected_yield,
+    losses,
+    profiles,
+    sites,
+)
 from sunledger.models.weather_peers import weather_peers
-from sunledger.operators.ranges import time_range
+from sunledger.operators.messages import state_log
 from sunledger.operators.rollups import power_rollup
 from sunledger.sources.history import archive_bounds
 from sunledger.sources.warehouse import Warehouse, load
 
 
-def sun_altitude_overlay(
-    spark: SparkSession,
-    data_dir: str,
-    now: datetime = defaults.NOW,
-    span: timedelta = timedelta(days=14),
-) -> DataFrame:
+def sun_altitude_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's five-minute power beside the sun's altitude at its site.
 
-    The register has no coordinates, so sites are estimated from the production of the last `span`.
+    The register has no coordinates, so sites are estimated from all production that is plausibly
+    dated: not after its own arrival, and not longer before it than readings are kept.
     """
-    power = power_rollup(load(spark, data_dir, "readings"))
-    located = sites.locate_sites(time_range(power, now - span, now, "bucket_5m"))
-    return sites.sun_altitude_overlay(power, located)
+    readings = load(spark, data_dir, "readings")
+    earliest = shifted("stored_at", -defaults.READINGS_RETENTION)
+    plausible = readings.where(F.col("time").between(earliest, shifted("stored_at", FIVE_MINUTES)))
+    located = sites.locate_sites(power_rollup(plausible))
+    return sites.sun_altitude_overlay(power_rollup(readings), located)
 
 
 def degradation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +74,12 @@ def inverter_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading is for its inverter, which shows faults that raise no alarm."""
     return anomalies.reading_anomaly_scores(load(spark, data_dir, "readings"))
+
+
+def alarm_energy_losses(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.NOW
+) -> DataFrame:
+    """The energy and credit that each device alarm cost, by which to rank repairs."""
+    states = state_log(load(spark, data_dir, "messages"))
+    others = (load(spark, data_dir, name) for name in ("readings", "sensors", "tariff_plans"))
+    return alarm_losses.alarm_energy_losses(states, *others, now)

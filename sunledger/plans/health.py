@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.defaults import DAILY_HORIZON, NOW
 from sunledger.functions.timestamps import DAY, as_utc, floor_to
-from sunledger.operators import counters, diagnostics, quality, sketches
+from sunledger.operators import clocks, counters, diagnostics, quality, sketches
 from sunledger.sources.warehouse import load
 
 
@@ -54,6 +54,15 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_delays(load(spark, data_dir, "readings"))
 
 
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each logger's clock was off on each day, and how many rows came in backlogs."""
+    readings, samples = (
+        load(spark, data_dir, name).select("sensor_id", "time", "stored_at")
+        for name in ("readings", "plant_samples")
+    )
+    return clocks.clock_offsets(readings.union(samples))
+
+
 def efficiency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter type's conversion efficiency over its range of DC load."""
     return diagnostics.efficiency_curve(

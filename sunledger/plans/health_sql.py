@@ -79,6 +79,33 @@ SELECT stored_at::DATE AS stored_date,
        list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_ms, max(delay) AS max_ms
 FROM delayed GROUP BY 1, 2"""
 
+CLOCK_OFFSETS = """
+WITH arrival AS (
+    SELECT sensor_id, make_timestamp(epoch_us(min(stored_at))) AS arrived,
+           epoch_ms(time) - epoch_ms(arrived) AS ahead, date_trunc('minute', arrived) AS slot
+    FROM (SELECT sensor_id, time, stored_at FROM readings
+          UNION ALL SELECT sensor_id, time, stored_at FROM plant_samples)
+    GROUP BY sensor_id, time),
+by_minute AS (
+    SELECT sensor_id, slot::DATE AS stored_date, max(ahead) AS best, list(ahead) AS leads
+    FROM arrival GROUP BY sensor_id, slot),
+by_day AS (
+    SELECT sensor_id, stored_date,
+           CASE WHEN len([x FOR x IN bests IF abs(x - middle) <= 1000]) >= 3 THEN middle
+                END AS offset_ms
+    FROM (SELECT sensor_id, stored_date, list(best ORDER BY best) AS bests,
+                 bests[count(*) // 2 + 1] AS middle
+          FROM by_minute GROUP BY 1, 2)),
+held AS (
+    SELECT *, len([x FOR x IN leads
+                   IF best - x > 60000 AND (offset_ms - x > 60000) IS NOT FALSE]) AS n_held
+    FROM by_minute JOIN by_day USING (sensor_id, stored_date))
+SELECT sensor_id, stored_date, sum(len(leads))::BIGINT AS n_arrivals, offset_ms,
+       CASE WHEN offset_ms IS NULL THEN 'unknown' WHEN offset_ms > 5000 THEN 'ahead'
+            WHEN offset_ms < -5000 THEN 'behind' ELSE 'ok' END AS clock,
+       sum(if(n_held >= 5, n_held, 0))::BIGINT AS n_backlog
+FROM held GROUP BY 1, 2, 4"""
+
 EFFICIENCY_CURVE = """
 SELECT inverter_type, floor((power_p1 + power_p2) / 250)::BIGINT * 250 AS dc_from,
        count(*) AS n_readings,

@@ -102,6 +102,14 @@ INPUT_SCHEMAS = {
         sensor_id=LongType(),
         **dict.fromkeys(IDENTITY, StringType()),
     ),
+    "sensor_ratings": _schema(sensor_id=LongType(), dc_rated=DoubleType(), ac_rated=DoubleType()),
+    "plant_samples": _schema(
+        sensor_id=LongType(),
+        time=TimestampType(),
+        grid_power=DoubleType(),
+        irradiance=DoubleType(),
+        stored_at=TimestampType(),
+    ),
     "tariff_plans": _schema(id=LongType(), payment=DoubleType()),
     "tariff_edits": _schema(
         edit_id=LongType(),

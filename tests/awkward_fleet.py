@@ -13,6 +13,7 @@ from tests.helpers import at
 _SENSORS = [1, 1, 1, 2, 3, 4, 99]
 _PLANS = [1, 1, 1, 1, 2, 3, 4, 5, 77]
 _SUBMITTED_SERIALS = [None, "", "ü" * 50, "ü" * 51, *"ABCDEFGHIJKLMNOPQR"]
+_RATINGS = [(1, 4e3, 1e3), (2, 5, 0), (3, 2e3, 1e3), (4, 0, 500), (6, 1e3, None), (99, 1e3, 1e3)]
 _COUNTERS = [None, -0.5, 0.0, 100.0, 100.0, 100.000001, 101.0, 102.0, 102.25, 110.07, 1e9]
 
 # Instants at which some rule changes, and distances from them at which others do.
@@ -73,6 +74,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"sensor_id": random.choice(_SENSORS), "time": _moment(random, _ANCHORS[6:10])}
             for _ in range(200)
         ],
+        "sensor_ratings": [
+            {"sensor_id": id, "dc_rated": dc, "ac_rated": ac} for id, dc, ac in _RATINGS
+        ],
+        "plant_samples": [_plant_sample(random) for _ in range(1500)],
     }
 
 
@@ -122,6 +127,18 @@ def _readings(random: Random) -> list[dict]:
     return readings
 
 
+def _plant_sample(random: Random) -> dict:
+    stored_at = _moment(random, _ANCHORS[4:9])
+    lead = random.choice([0, 1000, 5000, 5001, -5001, *range(-70_000, -54_000, 1000)])
+    return {
+        "sensor_id": random.choice(_SENSORS),
+        "time": stored_at + timedelta(milliseconds=lead),
+        "grid_power": random.choice([None, 0.0, 500.0, 700.0, 900.0, 989.0, 990.0, 1100.0, 1101.0]),
+        "irradiance": random.choice([None, 0.0, 400.0, 500.0, 1000.0]),
+        "stored_at": stored_at,
+    }
+
+
 def _archive(random: Random) -> list[dict]:
     starts = ["2021-01-01", "2021-12-28", "2022-01-17", "2022-01-29", "2022-12-29", "2023-01-07"]
     return [

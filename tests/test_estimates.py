@@ -1,5 +1,6 @@
 """Sketches and models against exact computations, held-out data and planted truths."""
 
+import json
 import math
 
 import numpy as np
@@ -14,12 +15,12 @@ from sunledger.models.anomalies import reading_anomaly_scores
 from sunledger.models.degradation import degradation_rates
 from sunledger.models.expected_yield import expected_daily_yield
 from sunledger.models.losses import inverter_loss_model
-from sunledger.models.neighbours import nearest_neighbours
+from sunledger.models.neighbours import nearest_neighbours, search_rounds
 from sunledger.plans import estimates, health
 from sunledger.plans.shared_sql import POLL
-from sunledger.schemas import MEASURES
+from sunledger.schemas import MEASURES, STATE
 from sunledger.sources.warehouse import Warehouse, load
-from tests.helpers import assert_same_rows, at, frame, rows, run_sql, table
+from tests.helpers import assert_same_rows, at, frame, rows, run_sql, table, write_inputs
 
 
 def local(data_dir, sql):
@@ -121,6 +122,17 @@ def test_neighbours_among_noise_of_which_a_third_are_copies(spark, count):
     assert_good_neighbours(found, range(count), vectors @ vectors.T)
 
 
+def test_four_times_the_vectors_take_hardly_more_rounds_of_linear_work(spark):
+    def rounds(count):
+        vectors = np.random.default_rng(count).normal(size=(count, 28))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        data = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", enumerate(vectors.tolist()))
+        recalls = (recall for _, recall in search_rounds(data, 3, tile_rows=128))
+        return next(number for number, recall in enumerate(recalls, 1) if recall >= 0.95)
+
+    assert rounds(8000) <= rounds(2000) + 2
+
+
 def assert_balanced(result):
     days = collected(result)
     assert (days[["sensor_factor", "day_factor"]] > 0).all(axis=None)
@@ -179,6 +191,13 @@ def test_few_distinct_profiles_get_a_cluster_each(spark):
     assert rows(found, "cluster_no", "distance") == [(0, 0)] * 3 + [(1, 0)] * 3
 
 
+def test_profiles_without_tight_clusters_are_refused(spark):
+    hours = ({"sensor_id": id, "time": at("2023-01-20", hours=id)} for id in range(24))
+    readings = table(spark, "readings", (record | {"grid_power": 1.0} for record in hours))
+    with pytest.raises(ValueError, match="tight"):
+        profiles.cluster_profiles(profiles.production_profiles(readings), attempts=2)
+
+
 def fitted_parabola(kind, dc, ac):
     x, loss = dc / 1000, dc - ac
     fit = np.polynomial.Polynomial.fit(x, loss, 2)
@@ -321,6 +340,31 @@ def test_planted_degradation_is_found_under_season_weather_and_dirt(spark):
     assert too_young == (len(losses), None, None)
 
 
+@pytest.mark.parametrize("cloudiness", ["with clear days", "always changing"])
+def test_long_cycles_of_dirt_are_not_taken_for_ageing(spark, cloudiness):
+    random, day = np.random.default_rng(3), np.arange(3 * 365)
+    season = 1.2 - np.cos(2 * np.pi * day / 365.25)
+    weather = random.uniform(0.2, 1.6, len(day)).clip(0, 1 if "clear" in cloudiness else None)
+    days = [(12, 0, 5.0), (12, 300, 5.0), (13, 0, 0.0)]
+    for id, cycle in enumerate(np.linspace(60, 260, 12).round()):
+        dirt = 1 - 0.0005 * ((day + 37 * id) % cycle)
+        energy = (id + 3) * season * weather * dirt * 0.995 ** (day / 365)
+        days += zip([id] * len(day), day.tolist(), energy * random.normal(1, 0.02, len(day)))
+
+    result = degradation_rates(archive_of(spark, days), one_region(spark, 12))
+    *estimated, young, idle = rows(result, "sensor_id", "loss_per_year", "ages_faster", "reason")
+    assert [row[1:] for row in estimated] == [(pytest.approx(0.5, abs=0.5), False, None)] * 12
+    assert (young, idle) == ((12, None, None, "under_a_year"), (13, None, None, "no_yield"))
+
+
+def test_a_sensor_that_fell_silent_long_ago_still_has_a_site(spark, tmp_path):
+    times = [at("2022-06-01", hours=hour) for hour in (6, 12, 18)]
+    records = [dict(sensor_id=1, time=time, stored_at=time, grid_power=9.0) for time in times]
+    records.append(dict(sensor_id=1, time=at("1970-01-01"), stored_at=times[0], grid_power=9.0))
+    overlay = estimates.sun_altitude_overlay(spark, write_inputs(tmp_path, readings=records))
+    assert rows(overlay, "longitude") == [(pytest.approx(0, abs=2),)] * 4
+
+
 def test_sites_are_located_whichever_way_their_panels_face(spark):
     places = [(1, 52.5, 13.4), (2, -34.9, 138.6), (3, 37.8, -122.4), (4, -17.8, 179.0)]
     buckets = frame(spark, "sensor_id INT, latitude DOUBLE, longitude DOUBLE", places).selectExpr(
@@ -356,3 +400,50 @@ def test_faults_stand_out_and_what_is_normal_depends_on_the_inverter(spark):
     assert [row[1:] for row in flagged] == [(1, "string_power"), (2, "conversion"), (2, "heat")]
     assert scores.count() == len(records)
     assert rows(scores.where("score IS NULL"), "sensor_id") == [(3,)]
+
+
+def test_heat_at_low_load_outranks_a_healthy_fleet(spark):
+    random, records = np.random.default_rng(4), []
+    for id, step in np.ndindex(5, 2000):
+        dc = 150 if (id, step) == (3, 77) else random.uniform(50, 4000)
+        warmth = 45 if (id, step) == (3, 77) else 20 + id + dc / 125 + random.normal(0, 1.5)
+        measures = {
+            "power_p1": dc * random.normal(0.5, 0.01),
+            "power_p2": dc * 0.5,
+            "grid_power": dc * 0.96,
+            "grid_voltage": 228 + dc / 500 + random.standard_t(6) * 2,
+            "inverter_temp": warmth,
+        }
+        time = at("2023-01-10", minutes=5 * step)
+        records.append({"sensor_id": id, "time": time, "stored_at": time, **measures})
+
+    scores = collected(reading_anomaly_scores(table(spark, "readings", records + records[:3])))
+    top = scores.loc[scores.score.idxmax()]
+    assert (top.sensor_id, top.inverter_temp, top.signal, top.anomalous) == (3, 45, "heat", True)
+    assert scores.anomalous.mean() < 0.01 and len(scores) == len(records) + 3
+    assert not scores.duplicated(["sensor_id", "time", "stored_at", "copy_no"]).any()
+
+
+def test_alarms_cost_what_the_inverter_would_have_produced(spark, tmp_path):
+    def time(day, hour):
+        return at("2023-01-10", days=day, hours=hour)
+
+    readings = []
+    for id, day, hour in np.ndindex(30, 9, 8):
+        share = 0.25 if (id, day) == (0, 3) and hour in (2, 3) else 1
+        when = {"time": time(day, hour + 8.5), "stored_at": time(day, hour + 8.5)}
+        power = share * (500 if day == 3 else 1000)
+        readings.append({"sensor_id": id, "plan_id": 1, "grid_power": power, **when})
+    sent = [(3, 10, "hot"), (3, 11, "hot"), (3, 12, "none"), (4, 20, "hot"), (4, 23, "none")]
+    sent += [(5, 9, "hot"), (5, 9.2, "leak"), (5, 9.4, "none")]
+    messages = [
+        dict(message_id=id, sensor_id=0, received_at=time(day, hour), topic="pv/state")
+        | {"payload": json.dumps([dict.fromkeys(STATE, alarm)])}
+        for id, (day, hour, alarm) in enumerate(sent)
+    ]
+    tables = dict(readings=readings, messages=messages, tariff_plans=[{"id": 1, "payment": 0.5}])
+    sensors = [{"id": id, "grid_standard": "g"} for id in range(30)]
+    losses = estimates.alarm_energy_losses(spark, write_inputs(tmp_path, sensors=sensors, **tables))
+    expected = [(0, "readings", 0.75), (3, "kind", 0), (5, "kind", 0.15), (6, "assumed", 0.2)]
+    found = rows(losses, "message_id", "basis", "energy_lost", "credit_lost")
+    assert found == [pytest.approx((*row, row[-1] / 2), abs=0.01) for row in expected]

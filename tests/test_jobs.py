@@ -1,15 +1,17 @@
 """What the batch jobs store, and that they can be repeated and interrupted."""
 
 import os
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunledger.catalog import entry_points
 from sunledger.defaults import CUTOVER, NOW
 from sunledger.jobs import archive, cleanup, dimensions, reports, telemetry, telemetry_sql, upkeep
-from sunledger.plans import earnings, earnings_sql
+from sunledger.plans import dashboard, earnings, earnings_sql
 from sunledger.schemas import DAY_COLUMNS, INPUT_SCHEMAS, MEASURES
 from sunledger.sources.history import archive_bounds
 from sunledger.sources.warehouse import Warehouse, load
@@ -20,6 +22,8 @@ from tests.helpers import (
     at,
     crash_on_commit,
     rows,
+    statement_of,
+    untouched,
     write_inputs,
 )
 
@@ -36,6 +40,7 @@ STORED_TABLES = {
     "refresh_daily_rollup": ["daily_rollup"],
     "refresh_power_rollup": ["power_rollup"],
     "dashboard_snapshot": ["dashboard"],
+    "meter_interval_energy": ["meter_intervals", "unmetered_counters"],
     "check_references": ["orphaned_readings", "orphaned_archive_days"],
     "compact_readings": ["compacted_readings", "dropped_readings"],
 }
@@ -121,6 +126,62 @@ def test_exported_readings_can_be_ingested_elsewhere(spark, sample_dir, tmp_path
     assert replayed and replayed <= set(rows(original, *columns))
 
 
+def test_a_site_with_data_accounts_for_every_message_of_further_logs(spark, awkward_dir, tmp_path):
+    site, exports = str(tmp_path / "site"), [str(tmp_path / name) for name in "ab"]
+    for folder in exports:
+        telemetry.export_live_payloads(spark, awkward_dir, folder)
+    exported, again = (stored(spark, folder, "exported_messages") for folder in exports)
+    assert rows(exported) == rows(again)
+    assert exported.select("message_id").distinct().count() == exported.count()
+
+    own = load(spark, awkward_dir, "messages").where("topic LIKE '%/live'")
+    same_ids = own.withColumn("sensor_id", own.sensor_id + 1).where("sensor_id IS NOT NULL")
+    expected = 0
+    for number, log in enumerate([own, same_ids, exported]):
+        folder = str(tmp_path / f"log{number}")
+        link_inputs(awkward_dir, folder, "sensors", "tariff_plans")
+        log.write.parquet(f"{folder}/messages.parquet")
+        expected += log.count()
+        assert telemetry.backfill_live_messages(spark, folder, site).count() == expected
+    assert telemetry.backfill_live_messages(spark, folder, site).count() == expected
+
+
+def test_a_day_of_polls_leaves_the_stored_days_before_it_alone(spark, awkward_dir, tmp_path, out):
+    tables = awkward_tables(seed=1)
+    earlier, today = (
+        [poll for poll in tables["polls"] if (poll["time"] >= at("2023-01-20")) == is_today]
+        for is_today in (False, True)
+    )
+    job = telemetry.polls_to_daily_credit
+    job(spark, write_inputs(tmp_path / "earlier", **tables | {"polls": earlier}), out)
+    with untouched(out, but="utc_date=2023-01-20"):
+        result = job(spark, write_inputs(tmp_path / "today", **tables | {"polls": today}), out)
+    assert_matches_sql(result, awkward_dir, statement_of(job))
+    assert max(Counter(rows(stored(spark, out, "messages"), "message_id")).values()) == 1
+
+
+def test_a_changed_file_under_an_old_name_is_quarantined(spark, tmp_path, out):
+    data_dir = write_inputs(tmp_path, sensors=[{"id": 1}], tariff_plans=[{"id": 1}])
+    upload = tmp_path / "upload.csv"
+    for line in ("2021-06-03T00:00:00Z,1,1,2.5,100", "broken", "broken"):
+        upload.write_text(f"header\n{line}\n")
+        archive.import_archive_csv(spark, data_dir, out, csv_path=str(upload))
+    quarantined = rows(stored(spark, out, "rejected_csv_lines"), "line", "reason")
+    assert quarantined == [("broken", "malformed")]
+
+
+@pytest.mark.parametrize("refreshed", ["2023-01-14T12:00", "2023-01-20T12:00"])
+def test_a_stored_rollup_changes_neither_ledger_nor_cutover(spark, sample_dir, out, refreshed):
+    link_inputs(sample_dir, out, "readings", "archive_days", "tariff_plans")
+    days = set(rows(earnings.daily_ledger(spark, out), "sensor_id", "time"))
+    upkeep.refresh_daily_rollup(spark, out, out, [at(refreshed)])
+    for query in (earnings.daily_ledger, dashboard.daily_series, dashboard.month_to_date_credit):
+        assert_matches_sql(query(spark, out), sample_dir, statement_of(query))
+    job = archive.advance_archive_cutover
+    assert_matches_sql(job(spark, out, out), sample_dir, statement_of(job))
+    assert set(rows(earnings.daily_ledger(spark, out), "sensor_id", "time")) == days
+
+
 def test_every_submission_is_registered_or_rejected(spark, awkward_dir, out):
     register = dimensions.load_sensor_registry(spark, awkward_dir, out)
     accepted = rows(register.where("submission_id IS NOT NULL"), "submission_id")
@@ -222,6 +283,59 @@ def test_retention_deletes_expired_dates_and_touches_no_others(spark, awkward_di
     assert files() == remaining
 
 
+def test_later_retention_runs_report_what_is_on_disk(spark, sample_dir, out):
+    upkeep.apply_retention(spark, sample_dir, out)
+    for days in (3, 4):
+        report = upkeep.apply_retention(spark, sample_dir, out, now=NOW + timedelta(days=days))
+        on_disk = Counter()
+        for path in Path(out).rglob("*.parquet"):
+            name, _, date, *_ = path.relative_to(out).parts
+            on_disk[name.removesuffix("_rollup"), date] += pq.read_metadata(path).num_rows
+        reported = rows(report.where("rows_after > 0"), "table_name", "utc_date", "rows_after")
+        assert {(name, f"utc_date={date}"): count for name, date, count in reported} == on_disk
+    assert min(Warehouse(spark, out).table("readings").partitions) == "2023-01-14"
+
+
+def test_days_that_refreshes_missed_are_rolled_up_before_they_expire(spark, tmp_path, out):
+    times = [f"2023-01-{day}T{hour}:00" for day in range(11, 21) for hour in (10, 14)]
+    records = [reading(time, time, value) for value, time in enumerate(times)]
+    records.append(reading("2023-01-13T16:00", "2023-01-15", 99))
+    data_dir = write_inputs(tmp_path, readings=records, tariff_plans=[{"id": 1, "payment": 0.5}])
+    link_inputs(data_dir, out, "archive_days", "tariff_plans")
+    Warehouse(spark, out).table("readings").append(load(spark, data_dir, "readings"))
+    upkeep.refresh_daily_rollup(spark, out, out, [at("2023-01-14T12:00"), NOW])
+    upkeep.apply_retention(spark, out, out, now=NOW + timedelta(days=9))
+    assert Warehouse(spark, out).table("readings").partitions == {"2023-01-19", "2023-01-20"}
+    assert_matches_sql(earnings.daily_ledger(spark, out), data_dir, earnings_sql.DAILY_LEDGER)
+
+
+def test_a_power_refresh_leaves_the_hours_before_its_horizon_alone(spark, tmp_path, out):
+    times = ["2023-01-20T08:59", "2023-01-20T09:30"]
+    data_dir = write_inputs(tmp_path, readings=[reading(time, time) for time in times])
+    upkeep.refresh_power_rollup(spark, data_dir, out, [at("2023-01-20T11:55")])
+    with untouched(out, but="utc_hour=9"):
+        upkeep.refresh_power_rollup(spark, data_dir, out, [NOW])
+
+
+def test_serving_again_needs_nothing_but_the_stored_tables_and_today(spark, awkward_dir, tmp_path):
+    job, out = reports.serve_stored_panels, str(tmp_path / "out")
+    job(spark, awkward_dir, out)
+    files = sorted(Path(out).rglob("*"))
+    today = [row for row in awkward_tables(1)["readings"] if row["time"] > at("2023-01-19T23:00")]
+    served = job(spark, write_inputs(tmp_path / "today", readings=today), out)
+    assert_matches_sql(served, awkward_dir, statement_of(job))
+    assert sorted(Path(out).rglob("*")) == files
+
+
+def test_the_dashboard_follows_the_day_of_its_time_zone(spark, tmp_path):
+    counters = {"2023-01-19T23:00": 1, "2023-01-19T23:30": 2, "2023-01-20T08:00": 7}
+    records = [reading(time, time, value) for time, value in counters.items()]
+    data_dir = write_inputs(tmp_path, readings=records, sensors=[{"id": 1}])
+    for zone, energy in (("UTC", 0), ("Europe/Berlin", 5)):
+        for job in (reports.dashboard_snapshot, entry_points()["live_panels_stream"]):
+            assert rows(job(spark, data_dir, tz=zone), "energy_today") == [(energy,)]
+
+
 def test_the_ledger_outlives_its_readings(spark, awkward_dir, out):
     link_inputs(awkward_dir, out, "archive_days", "tariff_plans")
     upkeep.apply_retention(spark, awkward_dir, out, now=NOW + timedelta(days=30))
