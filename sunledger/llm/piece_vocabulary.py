@@ -17,6 +17,8 @@ SPACE_MARK = "▁"
 BYTE_PENALTY = 2.0**14
 # In a reported score it counts this much less than the rarest piece, as unknown characters do.
 _UNKNOWN_PENALTY = 10
+# The earliest merges are about equally common, which this shift of all ranks allows for.
+_RANK_OFFSET = 100
 # Scores are multiples of this, so that their sums are exact in any order.
 _RESOLUTION = 2.0**-16
 
@@ -64,7 +66,8 @@ class Vocabulary:
         """Read a model with byte fallback, by default the one in the folder `$TOKENIZER_DIR`.
 
         A unigram model brings its log-probabilities. A BPE model only ranks its pieces, so they get
-        the probabilities that Zipf's law gives to those ranks.
+        the probabilities that the Zipf-Mandelbrot law gives to those ranks. The likeliest
+        segmentation is then mostly, but not always, the one that its merges would give.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -75,7 +78,7 @@ class Vocabulary:
         ids = [i for i in range(len(model)) if not any(is_special(i) for is_special in special)]
         scores = np.array(model.get_score(ids))
         if (scores == scores.round()).all():
-            weights = 1 / np.arange(1, len(ids) + 1)
+            weights = 1 / (_RANK_OFFSET + np.arange(len(ids)))
             scores = np.log(weights / weights.sum())
         texts = (piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids))
         pieces = dict(zip(texts, zip(ids, scores.tolist(), strict=True), strict=True))
