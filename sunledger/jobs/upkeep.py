@@ -114,10 +114,9 @@ def apply_retention(
         "daily": target.table("daily_rollup"),
     }
     missing = [name for name, table in tables.items() if not table.exists]
-    notes = {"daily": {"refreshed_at": as_utc(now).isoformat()}}
-    builds = (partial(tables[name].append, contents[name], notes.get(name)) for name in missing)
-    run_together(spark, *builds)
-    settle_days(tables["daily"], tables["readings"], now - readings_retention, refresh_horizon)
+    run_together(spark, *(partial(tables[name].append, contents[name]) for name in missing))
+    if not {"daily", "readings"} <= {*missing}:
+        settle_days(tables["daily"], tables["readings"], now - readings_retention)
 
     def row_counts(column: str) -> DataFrame:
         dates = (
@@ -188,19 +187,20 @@ def refresh_rollup(
         table.replace(rows, touched, notes)
 
 
-def settle_days(
-    daily: Table, readings: Table, before: datetime, horizon: timedelta = defaults.DAILY_HORIZON
-) -> None:
-    """Make `daily` final for the dates that ended by `before`, so that their readings can expire.
+def settle_days(daily: Table, readings: Table, before: datetime) -> None:
+    """Make `daily` agree with the readings of the dates that ended by `before`.
 
-    Refreshes on schedule leave nothing to do. Missed ones leave dates that are absent, or that were
-    still within the `horizon` when they were last computed.
+    Those readings can then expire without changing the ledger, whatever refreshes were missed.
     """
     expiring = {*readings.partitions_before(as_utc(before))}
     if readings.kept_from is not None:
-        # What has arrived for these since is only a part of its day.
+        # What has arrived for these since they expired is only a part of its day.
         expiring -= {*readings.partitions_before(readings.kept_from)}
-    if refreshed_at := daily.noted_time("refreshed_at"):
-        expiring -= {*daily.partitions_before(ceil_to(refreshed_at - horizon, DAY))}
-    if expiring or not daily.exists:
-        daily.replace(daily_rollup(readings.read(expiring)), expiring)
+    days = daily_rollup(readings.read(expiring))
+    if not daily.exists:
+        daily.append(days)
+    elif expiring:
+        days = materialized(days)
+        figures = [*days.drop("power_avg").columns, F.round("power_avg", 6)]
+        if not days.select(*figures).subtract(daily.read(expiring).select(*figures)).isEmpty():
+            daily.replace(days, expiring)
