@@ -4,9 +4,9 @@ The lattice of a text falls apart wherever no piece can span two bytes, as befor
 called *units*, repeat a great deal, so the forward pass runs once over the distinct ones.
 """
 
+from bisect import insort
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
-from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from sunledger.llm.piece_vocabulary import BYTE_PENALTY, Vocabulary
 
 # A path that loses this much against the best has spelled a known character in bytes.
 MAX_LOSS = BYTE_PENALTY / 2
-
-Edge = tuple[int, int, float, float]
+# Units longer than this are too rare to be worth handling side by side.
+_LONG_UNIT = 128
 
 
 class Lattice:
@@ -30,48 +30,68 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, units: pa.Array):
         self._vocabulary = vocabulary
         self._data, self._offsets = unpack(units)
-        self._edges: dict[int, list[list[Edge]]] = {}
         # By the last byte of a prefix of a unit: its best two scores and its best last piece.
         self._forward, self._runner_up = np.empty((2, len(self._data)))
         self._last_piece = np.empty(len(self._data), np.int32)
-        self._run_forward()
+        is_long = np.diff(self._offsets) > _LONG_UNIT
+        self._forward_together(np.flatnonzero(~is_long))
+        for unit in np.flatnonzero(is_long):
+            self._forward_alone(unit)
         ends = self._offsets[1:] - 1
         self._totals = self._forward[ends]
         self.regret = self._totals - self._runner_up[ends]
         self.ids, self.bounds = self._trace_back()
 
-    def best_paths(self, units: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """Paths through these units in a row, best first, as their loss and their ids per unit.
+    def best_paths(self, units: Sequence[int], n: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The `n` best paths through these units in a row, as their loss and their ids per unit.
 
         A partial path runs from the end back to some node. The node's forward score is exactly the
-        best that the rest can add, so complete paths leave the queue in order, without detours.
+        best that the rest can add. So complete paths leave the queue in order, without detours, and
+        the queue need hold no more partial paths than are still wanted.
         """
-        edges = [self._edges_of(unit) for unit in units]
+        spans = [slice(*self._offsets[unit : unit + 2]) for unit in units]
+        texts = [self._data[span].tobytes() for span in spans]
+        forward = [[0.0, *self._forward[span].tolist()] for span in spans]
         before = [0.0, *np.cumsum(self._totals[units]).tolist()]
-        # Of equally good partial paths the newest goes on, or ties would be explored in breadth.
-        age = count(0, -1)
-        queue = [(-before[-1], next(age), len(units), 0, 0.0, None)]
-        while queue and (loss := queue[0][0] + before[-1]) < MAX_LOSS:
-            _, _, place, node, gained, path = heappop(queue)
+        queue = [(before[-1], len(units), 0, 0.0, None)]
+        while n and queue and (loss := before[-1] - queue[-1][0]) < MAX_LOSS:
+            _, place, node, gained, path = queue.pop()
             if node == 0 and place == 0:
                 ids: list[list[int]] = [[] for _ in units]
                 while path is not None:
                     place, piece, path = path
                     ids[place].append(piece)
+                n -= 1
                 yield loss, ids
                 continue
             if node == 0:
-                place, node = place - 1, len(edges[place - 1])
-            for start, piece, score, forward in edges[place][node - 1]:
-                promise = before[place] + forward + score + gained
-                step = (place, piece, path)
-                heappush(queue, (-promise, next(age), place, start, gained + score, step))
-
-    def _run_forward(self) -> None:
-        """Read all units byte by byte at once, following every piece that may yet be completed."""
-        vocabulary, sizes = self._vocabulary, np.diff(self._offsets)
+                place, node = place - 1, len(texts[place - 1])
+            for start, piece, score in self._vocabulary.pieces_ending(texts[place], node):
+                promise = before[place] + forward[place][start] + score + gained
+                longer = (promise, place, start, gained + score, (place, piece, path))
+                # Of equally good ones the newest goes on, or ties would be explored in breadth.
+                insort(queue, longer, key=itemgetter(0))
+            del queue[:-n]
+
+    def _forward_alone(self, unit: int) -> None:
+        span = slice(*self._offsets[unit : unit + 2])
+        text, best, second, chosen = self._data[span].tobytes(), [0.0], [-np.inf], []
+        for end in range(1, len(text) + 1):
+            *others, (total, piece, via_second) = sorted(
+                (best[start] + score, piece, second[start] + score)
+                for start, piece, score in self._vocabulary.pieces_ending(text, end)
+            )
+            best.append(total)
+            second.append(max(via_second, others[-1][0]) if others else via_second)
+            chosen.append(piece)
+        self._forward[span], self._runner_up[span] = best[1:], second[1:]
+        self._last_piece[span] = chosen
+
+    def _forward_together(self, units: np.ndarray) -> None:
+        """Read the units byte by byte at once, following every piece that may yet be completed."""
+        vocabulary, sizes = self._vocabulary, np.diff(self._offsets)[units]
         longest_first = np.argsort(-sizes, kind="stable")
-        starts = self._offsets[longest_first]
+        starts = self._offsets[units[longest_first]]
         unfinished = (-sizes[longest_first]).searchsorted(-np.arange(sizes.max(initial=0)))
         best, second = np.zeros(len(sizes)), np.full(len(sizes), -np.inf)
         unit = node = np.zeros(0, np.int64)
@@ -106,21 +126,6 @@ class Lattice:
         places = np.flatnonzero(on_path)
         return self._last_piece[places], places.searchsorted(self._offsets)
 
-    def _edges_of(self, unit: int) -> list[list[Edge]]:
-        """By last byte, each piece's start, id and score, and the forward score at its start."""
-        if unit not in self._edges:
-            vocabulary, span = self._vocabulary, slice(*self._offsets[unit : unit + 2])
-            text, forward = self._data[span].tobytes(), [0.0, *self._forward[span].tolist()]
-            self._edges[unit] = [
-                [
-                    (start, piece, vocabulary.search_scores.item(piece), forward[start])
-                    for start in range(max(0, end - vocabulary.longest), end)
-                    if (piece := vocabulary.id_of.get(text[start:end])) is not None
-                ]
-                for end in range(1, len(text) + 1)
-            ]
-        return self._edges[unit]
-
 
 def _greatest(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     greatest = np.full(size, -np.inf)

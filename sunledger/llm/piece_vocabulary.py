@@ -44,7 +44,7 @@ class Vocabulary:
         self._spellings = pa.array(listed, pa.large_binary())
         self.id_of = {spelling: piece_id for piece_id, spelling in spellings.items()}
         self.lengths = np.array([len(spelling) for spelling in listed])
-        self.longest = int(self.lengths.max())
+        self._longest = int(self.lengths.max())
 
         self.scores = np.zeros(len(listed))
         self.scores[ids] = [score for _, score in pieces.values()]
@@ -88,6 +88,14 @@ class Vocabulary:
         """The trie's nodes one byte further on. 0 is the root, and the answer at a dead end."""
         return self._edges.get_indexer(nodes << 8 | data) + 1
 
+    def pieces_ending(self, text: bytes, end: int) -> list[tuple[int, int, float]]:
+        """The start, id and search score of each piece that `text[:end]` ends with."""
+        return [
+            (start, piece, self.search_scores.item(piece))
+            for start in range(max(0, end - self._longest), end)
+            if (piece := self.id_of.get(text[start:end])) is not None
+        ]
+
     def may_join(self, data: np.ndarray) -> np.ndarray:
         """For each two neighbouring bytes, whether any piece holds them side by side."""
         return self._pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])

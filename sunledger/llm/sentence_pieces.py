@@ -1,6 +1,6 @@
 """Encoding texts as their n best sequences of SentencePiece ids, and decoding such sequences."""
 
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def _alternatives(
     starts, varied = (places[chosen] - places[0]).tolist(), units[chosen].tolist()
     best = [lattice.ids[slice(*lattice.bounds[unit : unit + 2])].tolist() for unit in varied]
     found = []
-    for loss, path in islice(lattice.best_paths(varied), wanted + 1):
+    for loss, path in lattice.best_paths(varied, wanted + 1):
         changes = zip(starts, best, path, strict=True)
         if edits := [(start, start + len(old), new) for start, old, new in changes if new != old]:
             found.append((loss, edits))

@@ -62,6 +62,6 @@ ODD_ROWS = [
     (4, REPEATED, "en", "web"),
     (5, prose("one text"), "en", "web"),
     (5, prose("another under the same id"), "en", "web"),
-    (2**62, "\0😀﻿日本語", "", ""),
+    (2**62, "\0😀\ufeff日本語", "", ""),
     (None, REPEATED, "en", "web"),
 ]

@@ -46,6 +46,14 @@ def test_the_n_best_equal_those_of_all_segmentations_ties_included(spark, n_best
         assert all(one in possible and best.count(one) == 1 for one in best)
 
 
+def test_a_long_unbroken_word_has_the_alternatives_of_its_weakest_places(spark):
+    scores = {"a": -3, "b": -3, "c": -3, "ab": -1, "ba": -9, "ac": -5, "ca": -9}
+    pieces = {text: (256 + n, score) for n, (text, score) in enumerate(scores.items())}
+    vocabulary = Vocabulary(pieces, list(range(256)), leading_space=False)
+    (found,) = ranked(spark, ["ab" * 400 + "ac" + "ab" * 100], vocabulary, 4)
+    assert [score for score, _ in found] == [-505, -506, -510, -510]
+
+
 def test_a_unigram_model_gives_the_same_n_best_as_the_library(spark, tmp_path):
     model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
     with open(MODEL_PATH, "rb") as file:
@@ -75,7 +83,7 @@ def test_odd_ids_decode_to_nothing_or_the_replacement_character(spark, vocabular
     arrays = f"array(NULL, array(), array(1, {the}, NULL, -5, 99999, {the}, 2), array({broken}))"
     rows = spark.range(1).selectExpr(f"posexplode({arrays}) AS (doc_id, ids)")
     texts = column(rows.withColumn("text", decode(F.col("ids"), vocabulary)), "text")
-    assert texts == ["", "", "the the", "�"]
+    assert texts == ["", "", "the the", "\ufffd"]
 
 
 def test_the_query_is_lossless_and_as_short_as_the_library_on_the_sample(spark, sample_dir):
