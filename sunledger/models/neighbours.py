@@ -1,9 +1,9 @@
 """Approximate nearest neighbours of unit vectors, with a recall that is measured and not guessed.
 
-The search keeps a graph of each vector's best matches so far and improves it in rounds. A round
+The search keeps a graph of each vector's best matches so far and improves it in passes. A pass
 compares vectors that sort close together by the signs of random projections, and vectors that have
 a neighbour in common (NN-descent: Dong, Charikar and Li, 2011). Both kinds of group have a fixed
-size, so the work of a round grows in proportion to the number of vectors.
+size, so the work of a pass grows in proportion to the number of vectors.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ AUDIT_SIZE = 512
 TILE_ROWS = 2048
 # The graph keeps so many neighbours of each vector.
 DEGREE = 20
-MAX_ROUNDS = 16
+MAX_PASSES = 16
 
 _MATCHES = "id BIGINT, neighbour BIGINT, similarity DOUBLE"
 _TILES_PER_TASK = 4
@@ -34,21 +34,21 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each `id` and unit `vector`, the `k` others with the highest dot product.
 
-    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. Rounds go on until about
-    `recall` of the rows are true nearest neighbours, and fail if `MAX_ROUNDS` do not get there.
+    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. Passes go on until about
+    `recall` of the rows are true nearest neighbours, and fail if `MAX_PASSES` do not get there.
     """
-    for graph, reached in islice(search_rounds(vectors, k, tile_rows), MAX_ROUNDS):
+    for graph, reached in islice(search_passes(vectors, k, tile_rows), MAX_PASSES):
         if reached >= recall:
             return graph.where(f"place <= {k}")
-    raise RuntimeError(f"{MAX_ROUNDS} rounds found only {reached:.0%} of the nearest neighbours")
+    raise RuntimeError(f"{MAX_PASSES} passes found only {reached:.0%} of the nearest neighbours")
 
 
-def search_rounds(
+def search_passes(
     vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS
 ) -> Iterator[tuple[DataFrame, float]]:
-    """The graph after each round, and its recall of the `k` nearest on the audit sample.
+    """The graph after each pass, and its recall of the `k` nearest on the audit sample.
 
-    A round scores under `2 * tile_rows + (2 * DEGREE + 1) ** 2` pairs per vector.
+    A pass scores under `2 * tile_rows + (2 * DEGREE + 1) ** 2` pairs per vector.
     """
     vectors = materialized(vectors.select("id", "vector"))
     n_vectors, degree = vectors.count(), max(DEGREE, k)

@@ -12,8 +12,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 YEAR = 365.25
-# How far trend per year, the yearly wave and dirt per year are taken to stray from 0 beforehand.
-_PRIOR_SPREADS = np.array([100, 0.05, 0.5, 0.5, 0.1, 0.1, 1, 0.2])
+# How far level, trend per year, the waves, dirt per year and the dirt at the start are taken to lie
+# from 0 beforehand. That keeps the estimates of short or noisy histories plausible.
+_PRIOR_SPREADS = np.array([100, 0.02, 0.5, 0.5, 0.1, 0.1, 1, 0.2])
 _TREND, _WAVES, _DIRT, _FIRST_DIRT = 1, slice(2, 6), 6, 7
 # First guesses at the loss to dirt per year.
 _DIRT_RATES = (-0.08, -0.2, -0.6)
@@ -64,7 +65,9 @@ def _find_cleanings(
         design = _with_dirt(clean, days, cleanings)
         solution = _solve(design, values, weight)
         misfit = weight @ (values - design @ solution) ** 2 + price * len(cleanings)
-        return misfit if solution[_DIRT] <= 0 else np.inf, cleanings, solution
+        # With a single cleaning, dirt and ageing would be the same slope.
+        is_dirt = solution[_DIRT] <= 0 and len(cleanings) != 1
+        return misfit if is_dirt else np.inf, cleanings, solution
 
     def place(dirt: np.ndarray, rate: float, restores: bool) -> np.ndarray:
         return _best_cleanings(days, dirt, weight, rate, candidates, price, restores)

@@ -15,7 +15,7 @@ from sunledger.models.anomalies import reading_anomaly_scores
 from sunledger.models.degradation import degradation_rates
 from sunledger.models.expected_yield import expected_daily_yield
 from sunledger.models.losses import inverter_loss_model
-from sunledger.models.neighbours import nearest_neighbours, search_rounds
+from sunledger.models.neighbours import nearest_neighbours, search_passes
 from sunledger.plans import estimates, health
 from sunledger.plans.shared_sql import POLL
 from sunledger.schemas import MEASURES, STATE
@@ -122,15 +122,15 @@ def test_neighbours_among_noise_of_which_a_third_are_copies(spark, count):
     assert_good_neighbours(found, range(count), vectors @ vectors.T)
 
 
-def test_four_times_the_vectors_take_hardly_more_rounds_of_linear_work(spark):
-    def rounds(count):
+def test_four_times_the_vectors_take_hardly_more_passes_of_linear_work(spark):
+    def passes(count):
         vectors = np.random.default_rng(count).normal(size=(count, 28))
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         data = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", enumerate(vectors.tolist()))
-        recalls = (recall for _, recall in search_rounds(data, 3, tile_rows=128))
+        recalls = (recall for _, recall in search_passes(data, 3, tile_rows=128))
         return next(number for number, recall in enumerate(recalls, 1) if recall >= 0.95)
 
-    assert rounds(8000) <= rounds(2000) + 2
+    assert passes(8000) <= passes(2000) + 2
 
 
 def assert_balanced(result):
