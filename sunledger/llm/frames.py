@@ -28,6 +28,11 @@ def same_row(docs: DataFrame, findings: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """For rows with lists of positions, which compress so well that file sizes bound nothing."""
+    return findings.hint("merge")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` with all its columns, but for the rows whose `KEY` is in `rejected`."""
     keys = key_set(rejected.select(*KEY))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.binding import let
-from sunledger.llm.frames import KEY, keyed_texts, same_row
+from sunledger.llm.frames import KEY, keyed_texts, never_broadcast, same_row
 from sunledger.operators.joins import join_summary
 from sunledger.sources.scratch import materialized
 
@@ -88,7 +88,7 @@ def _with_repeated_lines(
     docs: DataFrame, min_lines: int, gram_lines: int
 ) -> tuple[DataFrame, Column, Column]:
     """`docs` joined with the lines to delete, the remaining text and the numbers of those lines."""
-    found = materialized(repeated_lines(docs, min_lines, gram_lines))
+    found = never_broadcast(materialized(repeated_lines(docs, min_lines, gram_lines)))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["lines"])
