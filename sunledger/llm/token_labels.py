@@ -59,8 +59,8 @@ def infer_token_labels(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame
     return map_portions(sample, label_passages, "tokens ARRAY<STRING>, tags ARRAY<INT>")
 
 
-def _candidates(sample: DataFrame, max_cues: int) -> pd.Series:
-    """The evidence, by cue, of those that are far commoner in marked documents than by chance."""
+def _candidates(sample: DataFrame, max_cues: int) -> pd.DataFrame:
+    """The cues that stand in far more `marked` documents than by chance, with their `evidence`."""
 
     def count_cues(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["data"])
@@ -83,22 +83,22 @@ def _candidates(sample: DataFrame, max_cues: int) -> pd.Series:
         .groupBy("cue")
         .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
         .where(f"cue <> 0 AND marked / n >= {max(_MIN_PRECISION, chance)}D")
-        .selectExpr("cue", f"{evidence} AS evidence")
+        .selectExpr("cue", "marked", f"{evidence} AS evidence")
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
         .toArrow()
     )
-    return pd.Series(found["evidence"].to_numpy(), found["cue"].to_numpy())
+    return found.to_pandas().set_index("cue")
 
 
-def _credited(marked: DataFrame, evidence: pd.Series) -> np.ndarray:
+def _credited(marked: DataFrame, candidates: pd.DataFrame) -> np.ndarray:
     """The candidates that explain their documents, rather than just stand in them.
 
     Every rare word of a much-copied marked document looks telling. But each document has only one
     unit of credit, which its tokens' best cues share by their evidence, so bystanders get little.
     """
-    cues, strengths = evidence.index, np.append(evidence.to_numpy(), 0)
+    cues, strengths = candidates.index, np.append(candidates.evidence.to_numpy(), 0)
 
     def share_credit(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["data"])
@@ -111,5 +111,6 @@ def _credited(marked: DataFrame, evidence: pd.Series) -> np.ndarray:
         return {"cue": cues.to_numpy()[slot], "credit": credit}
 
     credits = map_portions(marked, share_credit, "cue LONG, credit DOUBLE")
-    earned = credits.groupBy("cue").agg(F.avg("credit").alias("credit"))
-    return earned.where(F.col("credit") >= _MIN_CREDIT).toArrow()["cue"].to_numpy()
+    totals = credits.groupBy("cue").agg(F.sum("credit").alias("credit")).toArrow()
+    earners, earned = totals["cue"].to_numpy(), totals["credit"].to_numpy()
+    return earners[earned >= _MIN_CREDIT * candidates.marked.loc[earners].to_numpy()]
