@@ -100,11 +100,11 @@ def test_a_payment_must_name_exactly_one_plan(spark):
     decoded = messages.decode_live(polls.poll_messages(log))
     found = ingest.classify_live(decoded, table(spark, "sensors", [{"id": 1}]), plans)
     assert rows(found, "message_id", "outcome", "plan_id") == [
-        (1, "accepted", 1),
-        (2, "ambiguous_plan", None),
-        (3, "unknown_plan", None),
-        (4, "bad_payload", None),
-        (5, "unknown_sensor", None),
+        (5, "accepted", 1),
+        (9, "ambiguous_plan", None),
+        (13, "unknown_plan", None),
+        (17, "bad_payload", None),
+        (21, "unknown_sensor", None),
     ]
 
 
