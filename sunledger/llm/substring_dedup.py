@@ -14,16 +14,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.arrays import RollingHash, bounds_of, count_each, owners, ranges, runs, unpack
+from sunledger.llm.arrays import RollingHash, bounds_of, owners, runs, unpack
 from sunledger.llm.batches import Columns, map_groups, map_portions
-from sunledger.llm.frames import KEY, keyed_texts, short_lived_shuffles
+from sunledger.llm.frames import KEY, keyed_texts, never_broadcast, short_lived_shuffles
 from sunledger.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from sunledger.operators.joins import join_summary, key_set
 from sunledger.sources.scratch import materialized
 
 MIN_BYTES = 400
 BLOCK_BYTES = 1 << 20
-_WINDOWS_PER_SEGMENT = 1024
 # Arrays of this many hashes or suffixes stay in the processor's cache.
 _PORTION_BYTES = 1 << 17
 
@@ -49,7 +48,7 @@ def remove_repeated_substrings(
         once = texts.withColumn("copies", F.lit(1).cast("long"))
         spans = _repeated_spans(once, KEY, min_bytes, anchor_sizes, block_bytes)
         cuts = spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-        cuts = materialized(cuts)
+        cuts = never_broadcast(materialized(cuts))
     return map_portions(
         join_summary(texts, cuts, KEY, "left"),
         _cut_out,
@@ -68,7 +67,7 @@ def _repeated_spans(
     """
     anchor_size, *longer = anchor_sizes
     segments = materialized(_segments(texts, key, width, anchor_size))
-    places = segments.groupBy("anchor").agg(F.expr("sum(copies + int(recurs))").alias("n"))
+    places = segments.groupBy("anchor").agg(F.sum("copies").alias("n"))
     shared = materialized(join_summary(segments, places.where("n > 1").drop("n"), ["anchor"]))
     distinct = materialized(_distinct_segments(shared, texts, key))
 
@@ -80,39 +79,47 @@ def _repeated_spans(
         spans = spans.unionByName(_repeated_spans(rest, ["digest"], width, longer, block_bytes))
     found = materialized(spans).toDF("segment", "first", "last")
     return shared.join(found, "segment").selectExpr(
-        *key, "start + first AS start", "start + last AS end"
+        *key, "start + first AS start", "start + stretch + last AS end"
     )
 
 
 def _segments(texts: DataFrame, key: Sequence[str], width: int, anchor_size: int) -> DataFrame:
-    """Each segment's place, `anchor` and digest, and whether the anchor `recurs` inside it."""
+    """Each segment's place, `anchor` and digest.
+
+    A segment ends with the window that begins with its anchor, so no window repeats inside one.
+    Periodic text is then one segment over and over. Such a run is one row, which counts the
+    `copies` and gives the `stretch` from the first one's start to the last one's.
+    """
 
     def find_segments(batch: pa.RecordBatch) -> Columns:
         data, bounds = unpack(batch["data"])
         hashes = RollingHash(np.pad(data, (0, width))).sliding(anchor_size)
         anchors = _sliding_minimum(hashes, width - anchor_size + 1)
-        last_windows = np.maximum(bounds[:-1], bounds[1:] - width + 1)
-        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-        cuts = _no_further_apart(np.unique(np.concatenate([changes, bounds, last_windows])))
+        windows_end = np.maximum(bounds[:-1], bounds[1:] - width + 1)
+        is_cut = np.roll((anchors != np.roll(anchors, -1)) | (anchors == hashes[: len(anchors)]), 1)
+        is_cut[bounds] = is_cut[windows_end] = True
+        cuts = np.flatnonzero(is_cut)
         text = bounds.searchsorted(cuts[:-1], "right") - 1
-        # A window that begins with its anchor can hand it on only if it holds it once more.
-        hands_on = hashes[: len(anchors)] == anchors
-        hands_on[cuts[1:] - 1] = False
-        inside = cuts[:-1] < last_windows[text]
-        starts, ends, text = cuts[:-1][inside], cuts[1:][inside] + width - 1, text[inside]
-        view = memoryview(data)
-        places = zip(starts.tolist(), ends.tolist(), strict=True)
+        inside = cuts[:-1] < windows_end[text]
+        starts, sizes, text = cuts[:-1][inside], np.diff(cuts)[inside] + width - 1, text[inside]
+
+        view, places = memoryview(data), zip(starts.tolist(), sizes.tolist(), strict=True)
+        digests = np.array([xxhash.xxh3_128_digest(view[at : at + n]) for at, n in places], object)
+        is_new = np.ones(len(starts) + 1, bool)
+        is_new[1:-1] = (digests[1:] != digests[:-1]) | (text[1:] != text[:-1])
+        first, last = np.flatnonzero(is_new[:-1]), np.flatnonzero(is_new[1:])
         return {
-            **{name: batch[name].take(text) for name in (*key, "copies")},
-            "start": starts - bounds[text],
-            "size": ends - starts,
-            "anchor": anchors[starts].view(np.int64),
-            "segment": [xxhash.xxh3_128_digest(view[start:end]) for start, end in places],
-            "recurs": count_each(hands_on, cuts)[inside] > 0,
+            **{name: batch[name].take(text[first]) for name in key},
+            "copies": batch["copies"].to_numpy()[text[first]] * (last - first + 1),
+            "start": starts[first] - bounds[text[first]],
+            "stretch": starts[last] - starts[first],
+            "size": sizes[first],
+            "anchor": anchors[starts[first]].view(np.int64),
+            "segment": digests[first],
         }
 
-    schema = f"""{texts.select(*key).schema.toNullable().toDDL()}, copies LONG, start INT, size INT,
-                 anchor LONG, segment BINARY, recurs BOOLEAN"""
+    schema = f"""{texts.select(*key).schema.toNullable().toDDL()}, copies LONG, start INT,
+                 stretch INT, size INT, anchor LONG, segment BINARY"""
     long_enough = texts.where(F.length("data") >= width)
     return map_portions(long_enough, find_segments, schema, _PORTION_BYTES)
 
@@ -125,13 +132,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _no_further_apart(cuts: np.ndarray) -> np.ndarray:
-    """Add cuts to periodic text, which keeps one anchor for as long as it lasts."""
-    parts = -(-np.diff(cuts) // _WINDOWS_PER_SEGMENT)
-    steps = ranges(np.zeros_like(parts), parts) * _WINDOWS_PER_SEGMENT
-    return np.append(np.repeat(cuts[:-1], parts) + steps, cuts[-1])
-
-
 def _distinct_segments(segments: DataFrame, texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The bytes of each different segment, read from one place, and its number of `copies`."""
     fields = ["segment", "anchor", "size"]
@@ -151,7 +151,7 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame, key: Sequence[str]
         content = [data[start : start + size].tobytes() for start, size in places]
         return dict(digest=digests, anchor=anchors, size=sizes, copies=copies, data=content)
 
-    sources = join_summary(texts, wanted, key).select("data", "wanted")
+    sources = join_summary(texts, never_broadcast(wanted), key).select("data", "wanted")
     schema = "digest BINARY, anchor LONG, size INT, copies LONG, data BINARY"
     # Every repetition of a row supplies the same segments again.
     return map_portions(sources, read_segments, schema).distinct()

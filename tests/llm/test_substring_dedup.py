@@ -76,6 +76,7 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
     parts = (common[: draw.randint(60, 110)] for _ in range(150))
     texts = ["".join([*draw.choices("ab", k=30), part, *draw.choices("ab", k=9)]) for part in parts]
     texts += [texts[0], "c" * 3000, "c" * 150]
+    texts += [prose(n, 9) + "one two " * n + prose(-n, 2) for n in range(9, 60)]
     found = removed(spark, texts, min_bytes=100, block_bytes=300)
     assert found == removed_by_brute_force(texts, 100)
 
