@@ -30,17 +30,19 @@ _HUBS_AT_ONCE = 256
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.95, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, k: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each `id` and unit `vector`, the `k` others with the highest dot product.
 
-    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. Passes go on until about
-    `recall` of the rows are true nearest neighbours, and fail if `MAX_PASSES` do not get there.
+    Returns `id`, `place` from 1, `neighbour` and their exact `similarity`. Passes go on until the
+    share of true nearest neighbours is well above `recall`, and fail if `MAX_PASSES` end below it.
     """
     for graph, reached in islice(search_passes(vectors, k, tile_rows), MAX_PASSES):
-        if reached >= recall:
-            return graph.where(f"place <= {k}")
-    raise RuntimeError(f"{MAX_PASSES} passes found only {reached:.0%} of the nearest neighbours")
+        if reached >= (1 + recall) / 2:
+            break
+    if reached < recall:
+        raise RuntimeError(f"{MAX_PASSES} passes found only {reached:.0%} of the nearest")
+    return graph.where(f"place <= {k}")
 
 
 def search_passes(
