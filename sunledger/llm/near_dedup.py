@@ -8,8 +8,9 @@ links needed to connect them:
 2. Each document follows the smallest id in any of its buckets. A leader's followers are split into
    *blocks*, and each block is compared within itself and with the leader. That connects an ordinary
    group of near copies, however large, in work proportional to its size.
-3. Where a bucket still holds several components, those outside its largest meet the bucket's other
-   blocks.
+3. Where a bucket still holds several components, the *strays* outside its largest meet the bucket's
+   other blocks. Many strays would make that quadratic, so the members of such buckets are first
+   dealt into narrower ones by their rarest shingles, which loses no link.
 """
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Columns, lists, map_groups, map_portions
 from sunledger.llm.frames import KEY, keyed_texts, short_lived_shuffles, without
+from sunledger.llm.rare_shingles import rare_shingle_buckets
 from sunledger.llm.shingle_links import Likeness, ShingleSets, link_within_tiles
 from sunledger.operators.components import connected_components
 from sunledger.operators.joins import join_summary, key_set
@@ -28,6 +30,8 @@ from sunledger.sources.scratch import materialized
 BLOCK_BYTES = 1 << 20
 # A text counts for at least this much, which bounds the number of texts in a block.
 _LEAST_BYTES = 1024
+# With more strays than this, narrowing a bucket is cheaper than meeting. The links are the same.
+_FEW_STRAYS = 8
 
 
 def near_duplicate_groups(
@@ -105,10 +109,22 @@ def _components(
     alone = homes.selectExpr("doc_id", "block", "doc_id AS component")
     placed = key_set(_relabelled(alone, _links(tiles, likeness)))
 
-    seats = materialized(_further_meetings(members.join(placed, "doc_id")))
     components = placed.select("doc_id", "component").distinct()
-    if seats.isEmpty():
+    members = members.select("doc_id", "bucket")
+    unsettled = _unsettled(members.join(placed, "doc_id"))
+    crowded = unsettled.where(f"n_strays > {_FEW_STRAYS}").select("bucket")
+    if not crowded.isEmpty():
+        crowd = members.join(crowded, "bucket").select("doc_id").distinct()
+        crowd = key_set(crowd.join(components, "doc_id"))
+        narrower = rare_shingle_buckets(candidates.join(crowd, "doc_id"), likeness)
+        # That covers all pairs within the crowd, so a band's bucket stays only for an outsider.
+        outsiders = members.join(unsettled, "bucket").join(crowd, "doc_id", "left_anti")
+        staying = key_set(outsiders.select("bucket").distinct())
+        members = members.join(staying, "bucket").unionByName(narrower)
+        unsettled = _unsettled(members.join(placed, "doc_id"))
+    if unsettled.isEmpty():
         return components
+    seats = _further_meetings(members.join(unsettled, "bucket").join(placed, "doc_id"))
     tiles = candidates.join(key_set(seats.join(components, "doc_id")), "doc_id")
     return _relabelled(components, _links(tiles.select("tile", "component", "data"), likeness))
 
@@ -121,28 +137,31 @@ def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     return join_summary(followers, parts, ["leader"]).select(*KEY, "leader", block.alias("block"))
 
 
-def _further_meetings(members: DataFrame) -> DataFrame:
-    """`tile` and `doc_id` such that the unsettled pairs of every bucket meet.
-
-    Such a pair lies in two blocks and two components, so at least one of the two is a *stray*,
-    outside the bucket's largest component. A tile joins two blocks, whichever buckets call for it.
-    """
-    unsettled = (
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Each `bucket` of several blocks and components, with the `largest` and its `n_strays`."""
+    return key_set(
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
         .groupBy("bucket")
         .agg(
             F.max_by("component", "n").alias("largest"),
+            F.expr("sum(n) - max(n)").alias("n_strays"),
             F.expr("count(*) > 1 AND min(low) < max(high)").alias("open"),
         )
+        .where("open")
+        .drop("open")
     )
-    parties = (
-        members.join(key_set(unsettled.where("open").drop("open")), "bucket")
-        .groupBy("bucket", "block")
-        .agg(
-            F.collect_list("doc_id").alias("everyone"),
-            F.expr("collect_list(doc_id) FILTER (WHERE component <> largest)").alias("strays"),
-        )
+
+
+def _further_meetings(members: DataFrame) -> DataFrame:
+    """`tile` and `doc_id` such that the unsettled pairs of every bucket meet.
+
+    Such a pair lies in two blocks and two components, so at least one of the two is a stray. A tile
+    joins two blocks, whichever buckets call for it.
+    """
+    parties = members.groupBy("bucket", "block").agg(
+        F.collect_list("doc_id").alias("everyone"),
+        F.expr("collect_list(doc_id) FILTER (WHERE component <> largest)").alias("strays"),
     )
     visitors = parties.where("size(strays) > 0").selectExpr("bucket", "block AS origin", "strays")
     return (

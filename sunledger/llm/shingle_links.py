@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,18 @@ class Likeness:
     miss_rate: float = 1e-5
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.similarity <= 1:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word, and similarity must lie in (0, 1]")
 
     def bands(self, registers: np.ndarray) -> np.ndarray:
         return set_sketch.bands(registers, set_sketch.band_width(self.similarity, self.miss_rate))
 
+    @cached_property
+    def threshold(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator(10_000)
+
     def is_reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
-        threshold = Fraction(self.similarity).limit_denominator(10_000)
-        return threshold.denominator * common >= threshold.numerator * union
+        return self.threshold.denominator * common >= self.threshold.numerator * union
 
 
 class ShingleSets:
@@ -52,13 +56,21 @@ class ShingleSets:
         ids = words.phrase_ids(starts, lengths, scopes[text])
         members = sorted_distinct(text << 32 | ids)
         self._ids = members & 0xFFFFFFFF
-        self._bounds = members.searchsorted(np.arange(len(bounds)) << 32)
+        self.bounds = members.searchsorted(np.arange(len(bounds)) << 32)
         self._marked = np.zeros(len(ids), bool)
-        self.sizes = np.diff(self._bounds)
+        self.sizes = np.diff(self.bounds)
 
         hashes = np.zeros(len(ids), np.uint64)
         hashes[ids] = RollingHash(words.hashes()).between(starts, starts + lengths)
-        self.registers = set_sketch.sketch(hashes[self._ids], self._bounds)
+        self.hashes = hashes[self._ids]
+
+    @cached_property
+    def registers(self) -> np.ndarray:
+        return set_sketch.sketch(self.hashes, self.bounds)
+
+    def shared(self) -> np.ndarray:
+        """How many of each text's shingles another text has too."""
+        return count_each(np.bincount(self._ids)[self._ids] > 1, self.bounds)
 
     def common(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The sizes of the pairs' intersections. Pairs of one scope must share their `first`."""
@@ -69,7 +81,7 @@ class ShingleSets:
         return sizes
 
     def _members(self, texts: np.ndarray) -> np.ndarray:
-        return self._ids[ranges(self._bounds[texts], self._bounds[texts + 1])]
+        return self._ids[ranges(self.bounds[texts], self.bounds[texts + 1])]
 
 
 def link_within_tiles(
@@ -78,13 +90,19 @@ def link_within_tiles(
     """For each text, the smallest of the `components` that links within its tile connect it with.
 
     The texts of a tile lie side by side. Each in turn is set against the later ones that are not
-    yet connected with it, so a tile of near copies is done after one turn. A pair must share a
-    band, then pass the sketches' estimate, and is then confirmed on the full sets.
+    yet connected with it, so a tile of near copies is done after one turn. A pair must not have
+    too many shingles that are in no other text, must share a band and pass the sketches' estimate,
+    and is then confirmed on the full sets.
     """
     tile = pd.factorize(tiles)[0]
     sets = ShingleSets(texts, likeness.shingle_words, tile)
     registers, sizes, bands = sets.registers, sets.sizes, likeness.bands(sets.registers)
     plausible = likeness.similarity - set_sketch.estimate_tolerance(likeness.similarity)
+    shared = sets.shared()
+
+    def share_enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        at_most = np.minimum(shared[a], shared[b])
+        return likeness.is_reached(at_most, sizes[a] + sizes[b] - at_most)
 
     def share_a_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (bands[a] == bands[b]).any(axis=1)
@@ -105,8 +123,9 @@ def link_within_tiles(
         pairs = np.stack([np.repeat(turn, ends - turn - 1), ranges(turn + 1, ends)])
         pairs = pairs[:, group[pairs[0]] != group[pairs[1]]]
         turn = sorted_distinct(pairs[0]) + 1
-        for passes in (share_a_band, seem_alike, are_alike):
-            pairs = pairs[:, passes(*pairs)]
+        for passes in (share_enough, share_a_band, seem_alike, are_alike):
+            if pairs.size:
+                pairs = pairs[:, passes(*pairs)]
         merged = np.arange(len(group))
         merged[group[pairs[1]]] = group[pairs[0]]
         group = merged[group]

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,9 @@ import pytest
 
 from sunledger.llm import queries, set_sketch
 from sunledger.llm.arrays import bounds_of, mix
+from sunledger.llm.frames import keyed_texts
 from sunledger.llm.near_dedup import near_duplicate_groups, without_near_duplicates
+from sunledger.llm.rare_shingles import rare_shingle_buckets
 from sunledger.llm.shingle_links import Likeness
 from tests.llm.corpora import by_id, column, documents, prose, words
 
@@ -86,6 +89,45 @@ def test_a_crowd_around_the_threshold_matches_brute_force(spark, block_bytes):
     assert groups(result) == expected
 
 
+def templated(number: int, own_words: int) -> str:
+    return " ".join([*words("template", 80), *(f"own{number}.{at}" for at in range(own_words))])
+
+
+def narrower_buckets(spark, texts: list[str], likeness: Likeness) -> dict[int, set[int]]:
+    crowd = keyed_texts(documents(spark, texts)).selectExpr("*", "doc_id AS component")
+    buckets = defaultdict(set)
+    for row in by_id(rare_shingle_buckets(crowd, likeness)):
+        buckets[row["doc_id"]].add(row["bucket"])
+    return buckets
+
+
+def test_a_template_alone_brings_no_texts_together(spark):
+    texts = [templated(number, 10 + number % 30) for number in range(200)]
+    texts.append(f"{texts[25]} more")
+    buckets = narrower_buckets(spark, texts, Likeness())
+    assert buckets.keys() == {25, 200} and buckets[25] & buckets[200]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_narrower_buckets_lose_no_alike_pair(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample("abcdefghijkl", draw.randint(1, 11))) for _ in range(300)]
+    buckets = narrower_buckets(spark, [" ".join(one) for one in sets], Likeness(1, percent / 100))
+    alike = [
+        (i, j)
+        for i, j in combinations(range(len(sets)), 2)
+        if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+    ]
+    assert alike and all(buckets[i] & buckets[j] for i, j in alike)
+
+
+def test_near_copies_are_found_among_the_pages_of_a_template(spark):
+    texts = [templated(number, 9 + number % 30) for number in range(300)]
+    texts += [f"{text} more" for text in texts[::15]]
+    expected = groups_by_brute_force(texts, 5)
+    assert groups(near_duplicate_groups(documents(spark, texts), block_bytes=8 * 1024)) == expected
+
+
 def test_the_smallest_id_of_a_group_stays(spark):
     text = prose(1, 300)
     docs = documents(spark, [(7, text), (-3, f"{text} more"), (5, text), (9, prose(2))])
