@@ -22,6 +22,8 @@ _MIN_EVIDENCE = 6.0
 # It must also account for this share of the evidence in the documents that hold it.
 _MIN_CREDIT = 0.08
 _CONTEXT_TOKENS = 8
+# Documents are weighed in whole parts of this, so that sums are exact in any order.
+_UNIT = 64
 
 
 def token_sequences(tokens: Tokens) -> Sequences:
@@ -60,30 +62,37 @@ def infer_token_labels(sample: DataFrame, max_cues: int = MAX_CUES) -> DataFrame
 
 
 def _candidates(sample: DataFrame, max_cues: int) -> pd.DataFrame:
-    """The cues that stand in far more `marked` documents than by chance, with their `evidence`."""
+    """The cues that stand in far more `marked` documents than by chance, with their `evidence`.
+
+    A document weighs more the more different words bear a stem in it, though far from in
+    proportion. However many they are, one document alone never makes a cue.
+    """
 
     def count_cues(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["data"])
         sequences = token_sequences(tokens)
         numbers, cues = pd.factorize(sequences.features.ravel())
-        numbers = numbers.reshape(sequences.features.shape)[sequences.kinds]
-        present = sorted_distinct((numbers << 32 | tokens.text[:, None]).ravel())
+        words = sorted_distinct(sequences.kinds << 32 | tokens.text)
+        numbers = numbers.reshape(sequences.features.shape)[words >> 32]
+        present, forms = np.unique(numbers << 32 | words[:, None] & 0xFFFFFFFF, return_counts=True)
         number, marked = present >> 32, batch["label"].to_numpy()[present & 0xFFFFFFFF] == 1
+        weights = np.rint(_UNIT * (1 + np.log(forms)))
         return {
             "cue": cues,
-            "n": np.bincount(number, minlength=len(cues)),
+            "weight": np.bincount(number, weights, len(cues)),
+            "hits": np.bincount(number, weights * marked, len(cues)),
             "marked": np.bincount(number[marked], minlength=len(cues)),
         }
 
     chance = sample.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
-    evidence = f"""marked * ln(marked / n / {chance}D)
-                   + (n - marked) * coalesce(ln((1 - marked / n) / {1 - chance}D), 0)"""
+    evidence = f"""hits * ln(hits / weight / {chance}D)
+                   + (weight - hits) * coalesce(ln((1 - hits / weight) / {1 - chance}D), 0)"""
     found = (
-        map_portions(sample, count_cues, "cue LONG, n LONG, marked LONG")
+        map_portions(sample, count_cues, "cue LONG, weight DOUBLE, hits DOUBLE, marked LONG")
         .groupBy("cue")
-        .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
-        .where(f"cue <> 0 AND marked / n >= {max(_MIN_PRECISION, chance)}D")
-        .selectExpr("cue", "marked", f"{evidence} AS evidence")
+        .agg(*(F.sum(name).alias(name) for name in ("weight", "hits", "marked")))
+        .where(f"cue <> 0 AND marked > 1 AND hits / weight >= {max(_MIN_PRECISION, chance)}D")
+        .selectExpr("cue", "marked", f"({evidence}) / {_UNIT} AS evidence")
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)

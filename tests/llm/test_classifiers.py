@@ -77,6 +77,19 @@ def test_toxic_stems_are_learned_from_document_labels_and_located(spark):
     assert [probes[0][x["start"] : x["end"]] for x in found[0]["spans"]] == ["Zorgix", "zorgoz"]
 
 
+def test_two_documents_teach_a_stem_that_they_inflect_but_one_does_not(spark):
+    texts = [prose(number, 50) for number in range(100)]
+    for number in range(10):
+        texts[number] += " zorg"
+    texts[10] += " blarga ba blargen de blargix fi blargo"
+    texts[11] += " blargu go blargyl hu blargst ka blargh"
+    texts[12] += "".join(f" quux{ending} le" for ending in "abcdefghijklmnop")
+    model = ToxicityModel.fit(documents(spark, texts), labels(spark, [1] * 13 + [0] * 87))
+    probes = [f"{prose('a')} {stem}zz mi {stem}ww no {stem}vv" for stem in ("blarg", "quux")]
+    found = column(documents(spark, probes).withColumn("found", model.assess()), "found")
+    assert [one["score"] >= 0.3 for one in found] == [True, False]
+
+
 def test_given_token_labels_teach_spans_that_depend_on_their_neighbours(spark):
     tagged = [(["you", "wet", "blarg", ",", "go"], [0, 1, 1, 0, 0]), (["a", "wet", "day"], [0] * 3)]
     odd = [(None, None), (["a"], []), (["a", None], [0, 0])]
