@@ -23,7 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     """The distinct pairs of `data` and `label` of at most `max_documents` documents.
 
     `labels` has `doc_id` and `label`; rows without an id or with a label other than 0 or 1 are
-    ignored. Documents are picked by a hash of their id, so partitioning does not matter.
+    ignored. Documents are picked by a hash of their id, so partitioning does not matter. Where
+    many texts share an id, a hash of the text keeps the sample within its bound.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -32,7 +33,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
         .limit(max_documents)
     )
     texts = docs.select("doc_id", utf8().alias("data"))
-    return materialized(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())
+    sample = materialized(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())
+    if sample.count() <= max_documents:
+        return sample
+    draw = F.xxhash64("data", "label")
+    lowest = sample.select(draw.alias("draw")).orderBy("draw").limit(max_documents)
+    return sample.where(draw <= lowest.agg(F.max("draw")).first()[0])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

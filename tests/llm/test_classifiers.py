@@ -58,6 +58,11 @@ def test_the_sample_is_bounded_and_ignores_partitioning_and_odd_labels(spark):
     assert sample == sorted(labelled_sample(docs, marks.repartition(5), 20).collect())
 
 
+def test_the_sample_stays_bounded_when_many_texts_share_an_id(spark):
+    docs = documents(spark, [(0, prose(number)) for number in range(90)])
+    assert labelled_sample(docs, labels(spark, [1]), 20).count() == 20
+
+
 def test_toxic_stems_are_learned_from_document_labels_and_located(spark):
     draw, texts = random.Random(4), []
     for number in range(400):
