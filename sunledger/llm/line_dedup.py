@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.binding import let
 from sunledger.llm.frames import KEY, keyed_texts, never_broadcast, same_row
-from sunledger.operators.joins import join_summary
+from sunledger.operators.joins import join_summary, key_set
 from sunledger.sources.scratch import materialized
 
 MIN_LINES = 3
@@ -38,7 +38,7 @@ def repeated_lines(
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     prints = materialized(texts.select(*KEY, F.inline(_fingerprints(min_lines, gram_lines))))
     shared = prints.groupBy("fingerprint").count().where("count > 1").drop("count")
-    matches = join_summary(prints, shared, ["fingerprint"])
+    matches = prints.join(key_set(shared), "fingerprint")
     runs = materialized(matches.select(*KEY, F.inline(_extensions(min_lines))))
 
     place = F.struct(*KEY, "first")
