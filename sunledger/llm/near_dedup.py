@@ -9,8 +9,8 @@ links needed to connect them:
    *blocks*, and each block is compared within itself and with the leader. That connects an ordinary
    group of near copies, however large, in work proportional to its size.
 3. Where a bucket still holds several components, the *strays* outside its largest meet the bucket's
-   other blocks. Many strays would make that quadratic, so the members of such buckets are first
-   dealt into narrower ones by their rarest shingles, which loses no link.
+   other blocks. Many strays would make that quadratic, so they meet each other only in narrower
+   buckets, dealt by their rarest shingles, which loses no link.
 """
 
 import numpy as np
@@ -110,17 +110,22 @@ def _components(
     placed = key_set(_relabelled(alone, _links(tiles, likeness)))
 
     components = placed.select("doc_id", "component").distinct()
-    members = members.select("doc_id", "bucket")
+    members = members.selectExpr("doc_id", "bucket", "false AS narrowed")
     unsettled = _unsettled(members.join(placed, "doc_id"))
-    crowded = unsettled.where(f"n_strays > {_FEW_STRAYS}").select("bucket")
+    crowded = unsettled.where(f"n_strays > {_FEW_STRAYS}")
     if not crowded.isEmpty():
-        crowd = members.join(crowded, "bucket").select("doc_id").distinct()
-        crowd = key_set(crowd.join(components, "doc_id"))
+        crowd = members.join(crowded, "bucket").join(placed, "doc_id").where("component <> largest")
+        crowd = key_set(crowd.select("doc_id", "component").distinct())
         narrower = rare_shingle_buckets(candidates.join(crowd, "doc_id"), likeness)
         # That covers all pairs within the crowd, so a band's bucket stays only for an outsider.
         outsiders = members.join(unsettled, "bucket").join(crowd, "doc_id", "left_anti")
         staying = key_set(outsiders.select("bucket").distinct())
-        members = members.join(staying, "bucket").unionByName(narrower)
+        members = (
+            members.drop("narrowed")
+            .join(staying, "bucket")
+            .join(crowd.selectExpr("doc_id", "true AS narrowed"), "doc_id", "left")
+            .unionByName(narrower.withColumn("narrowed", F.lit(False)))
+        )
         unsettled = _unsettled(members.join(placed, "doc_id"))
     if unsettled.isEmpty():
         return components
@@ -157,16 +162,19 @@ def _further_meetings(members: DataFrame) -> DataFrame:
     """`tile` and `doc_id` such that the unsettled pairs of every bucket meet.
 
     Such a pair lies in two blocks and two components, so at least one of the two is a stray. A tile
-    joins two blocks, whichever buckets call for it.
+    joins two blocks, whichever buckets call for it, unless both parties were `narrowed`.
     """
     parties = members.groupBy("bucket", "block").agg(
         F.collect_list("doc_id").alias("everyone"),
         F.expr("collect_list(doc_id) FILTER (WHERE component <> largest)").alias("strays"),
+        F.expr("bool_and(narrowed <=> true)").alias("covered"),
+    )
+    visitors = parties.where("size(strays) > 0").selectExpr(
+        "bucket", "block AS origin", "strays", "covered AS origin_covered"
     )
-    visitors = parties.where("size(strays) > 0").selectExpr("bucket", "block AS origin", "strays")
     return (
         visitors.join(parties.drop("strays"), "bucket")
-        .where("origin <> block")
+        .where("origin <> block AND NOT (covered AND origin_covered)")
         .groupBy(F.expr("xxhash64(least(origin, block), greatest(origin, block))").alias("tile"))
         .agg(F.collect_list(F.concat("strays", "everyone")).alias("seats"))
         .select("tile", F.explode(F.array_distinct(F.flatten("seats"))).alias("doc_id"))
