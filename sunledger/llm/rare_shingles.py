@@ -3,15 +3,19 @@
 With all shingles in one order, the first that two alike texts share comes early in both, because
 enough must be left to reach the similarity (prefix and position filters: Xiao et al., 2008). Rare
 shingles come first here, so a template's come too late, and no alike pair is lost.
+
+Shingles are counted over all the texts, but travel once per block and not once per text. So those
+of a template make no hot keys, however many pages it has.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import Columns, lists, map_portions
-from sunledger.llm.frames import KEY
+from sunledger.llm.arrays import owners
+from sunledger.llm.batches import Columns, map_groups
 from sunledger.llm.shingle_links import Likeness, ShingleSets
 from sunledger.operators.joins import key_set
 from sunledger.sources.scratch import materialized
@@ -20,28 +24,18 @@ from sunledger.sources.scratch import materialized
 def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `bucket`, such that any two alike texts of different components share one.
 
-    `texts` has `doc_id`, `component` and `data`. A text that can have no such partner may get none.
+    `texts` has `doc_id`, `component`, `data` and a `block` of bounded size. How the texts are split
+    into blocks has no effect on the result. A text that can have no such partner may get no bucket.
     """
-    shingles = _shingles(texts, likeness.shingle_words)
+    shingles = materialized(shingles_by_block(texts, likeness.shingle_words))
     bridging = (
         shingles.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.expr("min(component) < max(component) AS bridges"))
+        .agg(F.sum("n").alias("n"), F.expr("min(low) < max(high) AS bridges"))
         .where("bridges")
         .drop("bridges")
     )
-    above, below = likeness.threshold.as_integer_ratio()
-    needed = f"({above} * n_shingles + {below - 1}) div {below}"
-    early = f"slice(ordered.bucket, 1, int(greatest(0, size(ordered) - {needed} + 1)))"
-    # The size of the largest set that is still alike if it shares all shingles from this one on.
-    reach = f"{above + below}L * (n_shared - at) div {above} - n_shingles"
-    prefixes = materialized(
-        shingles.join(key_set(bridging), "bucket")
-        .groupBy(*KEY, "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("ordered"))
-        .selectExpr("*", "size(ordered) AS n_shared")
-        .selectExpr("doc_id", "n_shingles", "n_shared", f"posexplode({early}) AS (at, bucket)")
-        .selectExpr("doc_id", "bucket", "n_shingles", f"{reach} AS reach")
-    )
+    totals = shingles.select("block", "bucket").join(key_set(bridging), "bucket")
+    prefixes = materialized(_prefixes(texts, totals, likeness))
     limits = prefixes.groupBy("bucket").agg(
         F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
     )
@@ -52,19 +46,52 @@ def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for each distinct shingle of each text, with its hash as `bucket`."""
-    carried = [*KEY, "component"]
+def shingles_by_block(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each distinct shingle of each `block`, with its hash as `bucket`.
 
-    def hash_shingles(batch: pa.RecordBatch) -> Columns:
+    `n` texts of the block hold it, and their components run from `low` to `high`.
+    """
+
+    def count_shingles(batch: pa.RecordBatch) -> Columns:
         sets = ShingleSets(batch["data"], shingle_words, np.zeros(len(batch), np.int64))
+        held = batch.select(["block", "component"]).take(owners(sets.bounds)).to_pandas()
+        held["bucket"] = sets.hashes.view(np.int64)
+        holders = held.groupby(["block", "bucket"], sort=False)["component"]
+        return dict(holders.agg(n="size", low="min", high="max").reset_index())
+
+    schema = "block LONG, bucket LONG, n LONG, low LONG, high LONG"
+    return map_groups(texts.select("block", "component", "data"), "block", count_shingles, schema)
+
+
+def _prefixes(texts: DataFrame, totals: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shingles of each text that can be the first it shares with an alike one.
+
+    `totals` tells each block which of its shingles several components hold, and in `n` texts.
+    `reach` is the size of the largest set that is alike if it shares all shingles from this one on.
+    """
+    above, below = likeness.threshold.as_integer_ratio()
+
+    def pick_prefixes(batch: pa.RecordBatch) -> Columns:
+        counted = batch.filter(batch["bucket"].is_valid())
+        buckets, counts = counted["bucket"].to_numpy(), counted["n"].to_numpy()
+        rarest_first = pd.unique(buckets[np.lexsort([buckets, counts])])
+
+        own = batch.filter(batch["bucket"].is_null())
+        sets = ShingleSets(own["data"], likeness.shingle_words, np.zeros(len(own), np.int64))
+        ranks = pd.Index(rarest_first).get_indexer(sets.hashes.view(np.int64))
+        ordered = np.sort((owners(sets.bounds) << 32 | ranks)[ranks >= 0])
+        text, rank = ordered >> 32, ordered & 0xFFFFFFFF
+        left, size = text.searchsorted(text, "right") - np.arange(len(text)), sets.sizes[text]
+        early = likeness.is_reached(left, size)
         return {
-            **{name: batch[name] for name in carried},
-            "n_shingles": sets.sizes,
-            "hashes": lists(sets.bounds, sets.hashes.view(np.int64)),
+            "doc_id": own["doc_id"].take(text[early]),
+            "bucket": rarest_first[rank[early]],
+            "n_shingles": size[early],
+            "reach": ((above + below) * left // above - size)[early],
         }
 
-    keyed = texts.select("doc_id", F.hash("data").alias("version"), "component", "data")
-    schema = "doc_id LONG, version INT, component LONG, n_shingles LONG, hashes ARRAY<LONG>"
-    hashed = map_portions(keyed, hash_shingles, schema)
-    return hashed.select(*carried, "n_shingles", F.explode("hashes").alias("bucket"))
+    rows = texts.select("block", "doc_id", "data").unionByName(
+        totals.withColumn("data", F.lit(b"")), allowMissingColumns=True
+    )
+    schema = "doc_id LONG, bucket LONG, n_shingles LONG, reach LONG"
+    return map_groups(rows, "block", pick_prefixes, schema)

@@ -9,7 +9,7 @@ from sunledger.llm import queries, set_sketch
 from sunledger.llm.arrays import bounds_of, mix
 from sunledger.llm.frames import keyed_texts
 from sunledger.llm.near_dedup import near_duplicate_groups, without_near_duplicates
-from sunledger.llm.rare_shingles import rare_shingle_buckets
+from sunledger.llm.rare_shingles import rare_shingle_buckets, shingles_by_block
 from sunledger.llm.shingle_links import Likeness
 from tests.llm.corpora import by_id, column, documents, prose, words
 
@@ -93,14 +93,39 @@ def templated(number: int, own_words: int) -> str:
     return " ".join([*words("template", 80), *(f"own{number}.{at}" for at in range(own_words))])
 
 
-def narrower_buckets(spark, texts: list[str], likeness: Likeness) -> dict[int, set[int]]:
-    crowd = keyed_texts(documents(spark, texts)).selectExpr("*", "doc_id AS component")
+def crowd_of(spark, texts: list[str], blocks: int):
+    keyed = keyed_texts(documents(spark, texts))
+    return keyed.selectExpr("*", "doc_id AS component", f"doc_id % {blocks} AS block")
+
+
+def narrower_buckets(
+    spark, texts: list[str], likeness: Likeness, blocks: int = 4
+) -> dict[int, set[int]]:
     buckets = defaultdict(set)
-    for row in by_id(rare_shingle_buckets(crowd, likeness)):
+    for row in by_id(rare_shingle_buckets(crowd_of(spark, texts, blocks), likeness)):
         buckets[row["doc_id"]].add(row["bucket"])
     return buckets
 
 
+def test_a_shared_shingle_makes_one_row_per_block(spark):
+    crowd = crowd_of(spark, [f"shared own{number}" for number in range(100)], blocks=2)
+    rows = shingles_by_block(crowd, shingle_words=1).collect()
+    shared = sorted((row.block, row.n, row.low, row.high) for row in rows if row.n > 1)
+    assert shared == [(0, 50, 0, 98), (1, 50, 1, 99)] and len(rows) == 102
+
+
+def test_narrower_buckets_do_not_depend_on_the_blocks(spark):
+    draw = random.Random(3)
+    texts = [" ".join(draw.sample("abcdefghijkl", draw.randint(1, 11))) for _ in range(60)]
+    texts.append("nothing shared")
+    together, apart = (narrower_buckets(spark, texts, Likeness(1), n) for n in (1, len(texts)))
+    assert together == apart != {}
+
+
+def test_texts_that_share_nothing_get_no_bucket(spark):
+    assert narrower_buckets(spark, ["one", "two", "three"], Likeness()) == {}
+
+
 def test_a_template_alone_brings_no_texts_together(spark):
     texts = [templated(number, 10 + number % 30) for number in range(200)]
     texts.append(f"{texts[25]} more")
