@@ -110,26 +110,19 @@ def _components(
     placed = key_set(_relabelled(alone, _links(tiles, likeness)))
 
     components = placed.select("doc_id", "component").distinct()
-    members = members.selectExpr("doc_id", "bucket", "false AS narrowed")
-    unsettled = _unsettled(members.join(placed, "doc_id"))
-    crowded = unsettled.where(f"n_strays > {_FEW_STRAYS}")
+    members = members.select("doc_id", "bucket")
+    parties = _parties(members.join(placed, "doc_id"))
+    crowded = parties.where(f"n_strays > {_FEW_STRAYS}")
     if not crowded.isEmpty():
-        crowd = members.join(crowded, "bucket").join(placed, "doc_id").where("component <> largest")
-        crowd = key_set(crowd.select("doc_id", "component").distinct())
+        strays = crowded.select(F.explode("strays").alias("doc_id")).distinct()
+        crowd = key_set(strays.join(components, "doc_id"))
         narrower = rare_shingle_buckets(candidates.join(crowd, "doc_id"), likeness)
-        # That covers all pairs within the crowd, so a band's bucket stays only for an outsider.
-        outsiders = members.join(unsettled, "bucket").join(crowd, "doc_id", "left_anti")
-        staying = key_set(outsiders.select("bucket").distinct())
-        members = (
-            members.drop("narrowed")
-            .join(staying, "bucket")
-            .join(crowd.selectExpr("doc_id", "true AS narrowed"), "doc_id", "left")
-            .unionByName(narrower.withColumn("narrowed", F.lit(False)))
-        )
-        unsettled = _unsettled(members.join(placed, "doc_id"))
-    if unsettled.isEmpty():
+        narrowed = members.join(crowd, "doc_id", "left_semi").join(placed, "doc_id")
+        parties = _beyond_the_crowd(parties, narrowed)
+        parties = parties.unionByName(_parties(narrower.join(placed, "doc_id")))
+    if parties.isEmpty():
         return components
-    seats = _further_meetings(members.join(unsettled, "bucket").join(placed, "doc_id"))
+    seats = _further_meetings(parties)
     tiles = candidates.join(key_set(seats.join(components, "doc_id")), "doc_id")
     return _relabelled(components, _links(tiles.select("tile", "component", "data"), likeness))
 
@@ -158,17 +151,42 @@ def _unsettled(members: DataFrame) -> DataFrame:
     )
 
 
-def _further_meetings(members: DataFrame) -> DataFrame:
+def _parties(members: DataFrame) -> DataFrame:
+    """A row for each `block` in each unsettled `bucket`, listing `everyone` and the `strays`.
+
+    The lists are no longer than a block, and a huge group takes few rows from here on.
+    """
+    return materialized(
+        members.join(_unsettled(members), "bucket")
+        .groupBy("bucket", "block", "n_strays")
+        .agg(
+            F.collect_set("doc_id").alias("everyone"),
+            F.expr("collect_set(doc_id) FILTER (WHERE component <> largest)").alias("strays"),
+        )
+        .withColumn("covered", F.lit(False))
+    )
+
+
+def _beyond_the_crowd(parties: DataFrame, narrowed: DataFrame) -> DataFrame:
+    """Mark as `covered` the parties whose members were all `narrowed`.
+
+    The narrower buckets settle every pair among those, so a bucket stays only for an outsider.
+    """
+    counts = narrowed.groupBy("bucket", "block").agg(F.count_distinct("doc_id").alias("n"))
+    parties = materialized(
+        parties.join(counts, ["bucket", "block"], "left")
+        .withColumn("covered", F.expr("n <=> size(everyone)"))
+        .drop("n")
+    )
+    return parties.join(key_set(parties.where("NOT covered").select("bucket").distinct()), "bucket")
+
+
+def _further_meetings(parties: DataFrame) -> DataFrame:
     """`tile` and `doc_id` such that the unsettled pairs of every bucket meet.
 
     Such a pair lies in two blocks and two components, so at least one of the two is a stray. A tile
-    joins two blocks, whichever buckets call for it, unless both parties were `narrowed`.
+    joins two blocks, whichever buckets call for it, unless both parties are `covered`.
     """
-    parties = members.groupBy("bucket", "block").agg(
-        F.collect_list("doc_id").alias("everyone"),
-        F.expr("collect_list(doc_id) FILTER (WHERE component <> largest)").alias("strays"),
-        F.expr("bool_and(narrowed <=> true)").alias("covered"),
-    )
     visitors = parties.where("size(strays) > 0").selectExpr(
         "bucket", "block AS origin", "strays", "covered AS origin_covered"
     )
