@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, and documents of which that leaves nothing.
+    """Delete all lines that came before, and documents of which that leaves nothing.
 
     `n_chars` is counted anew. Texts that were null or empty already stay as they are.
     """

@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps only the smallest hash of each window. The
 choice depends on nothing but the window's content, so two equal runs are sure to share a
-fingerprint, while a good part of the lines never enters a shuffle.
+fingerprint. A line may be a whole paragraph, so by default the window is one line and every repeat
+is found. Where only longer runs are to go, a good part of the lines never enters a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from sunledger.llm.frames import KEY, keyed_texts, never_broadcast, same_row
 from sunledger.operators.joins import join_summary, key_set
 from sunledger.sources.scratch import materialized
 
-MIN_LINES = 3
-GRAM_LINES = 2
+MIN_LINES = 1
+GRAM_LINES = 1
 
 
 def repeated_lines(
@@ -102,12 +103,12 @@ def _with_repeated_lines(
 
 def _fingerprints(min_lines: int, gram_lines: int) -> Column:
     """The smallest gram of every run of `min_lines`, with the lines that such a run can reach."""
-    window = min_lines - gram_lines + 1
+    window, reach = min_lines - gram_lines + 1, max(min_lines, 2)
     winnowed = let(
         f"""transform(picks, pick -> named_struct(
                 'fingerprint', pick.hash,
                 'around', slice(lines, greatest(1, pick.at - {window} + 1),
-                                {min_lines} + least(pick.at, {window}) - 1)))""",
+                                {reach} + least(pick.at, {window}) - 1)))""",
         grams=f"""transform(sequence(1, size(lines) - {gram_lines} + 1), at -> named_struct(
                       'hash', xxhash64(slice(lines, at, {gram_lines}).hash), 'at', at))""",
         picks=f"""transform(array_distinct(transform(sequence(1, size(lines) - {min_lines} + 1),
@@ -127,6 +128,14 @@ def _extensions(min_lines: int) -> Column:
     Comparing these runs extends a match against all its partners at once, where pairs of positions
     would grow with the square of a passage's copies. Longer matches are chains of such runs.
     """
+    if min_lines == 1:
+        # Single lines do not overlap, so it takes a pair to cover the blank lines between two.
+        return F.expr(
+            """transform(around, (line, at) -> named_struct(
+                    'content', slice(around, 1, at + 1).hash,
+                    'first', around[0].number,
+                    'last', line.number))"""
+        )
     return F.expr(
         f"""transform(sequence(1, size(around) - {min_lines} + 1), at -> named_struct(
                 'content', slice(around, at, {min_lines}).hash,

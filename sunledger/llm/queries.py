@@ -120,7 +120,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before."""
+    """Each document without the lines that came before, be they single or in runs."""
     return remove_repeated_lines(read_table(spark, data_dir))
 
 

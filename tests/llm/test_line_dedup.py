@@ -1,10 +1,12 @@
 import random
+from itertools import product
 
 import pytest
 
+import corpus_pipeline
 from sunledger.llm import queries
 from sunledger.llm.line_dedup import remove_repeated_lines, without_repeated_lines
-from tests.llm.corpora import by_id, column, documents
+from tests.llm.corpora import by_id, column, documents, prose
 
 
 def remaining_by_brute_force(texts: list[str], min_lines: int) -> list[str]:
@@ -12,8 +14,9 @@ def remaining_by_brute_force(texts: list[str], min_lines: int) -> list[str]:
     for text in texts:
         lines, gone = text.encode().split(b"\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
+        for at, length in product(range(len(filled)), (min_lines, min_lines + 1)):
+            if len(numbers := filled[at : at + length]) < length:
+                continue
             run = tuple(lines[number].strip() for number in numbers)
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
@@ -22,14 +25,39 @@ def remaining_by_brute_force(texts: list[str], min_lines: int) -> list[str]:
     return remaining
 
 
-def test_later_runs_go_in_their_full_length_and_shorter_ones_stay(spark):
+def test_later_runs_go_in_their_full_length_and_shorter_ones_stay_only_on_request(spark):
     texts = ["a\nb\nc\nd\ne", "x\n b\r\n\nc\nd\ne\ny\na\nb", "k\nk\nk\nk\nk", "a\nb\nc\nz\nc\nd\ne"]
-    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    docs = documents(spark, texts)
+    assert column(remove_repeated_lines(docs), "text") == [texts[0], "x\ny", "k", "z"]
+    rows = by_id(remove_repeated_lines(docs, min_lines=3, gram_lines=2))
     assert [row["text"] for row in rows] == [texts[0], "x\ny\na\nb", "k", "z"]
     assert [(row["n_lines"], row["n_removed"]) for row in rows] == [(5, 0), (9, 5), (5, 4), (7, 6)]
     assert rows[3]["removed"] == [{"first": 0, "last": 2}, {"first": 4, "last": 6}]
 
 
+def test_the_query_and_the_stage_delete_passages_of_one_and_two_lines(spark, tmp_path):
+    one, two = prose("one", 432), f"{prose('upper', 30)}\n{prose('lower', 30)}"
+    texts = [one, f"{two}\nMenu", one, two, f"a\n{one}\nb", f"c\n{two}\nd", "Menu\ne\nf\ne"]
+    remaining = [*texts[:2], "", "", "a\nb", "c\nd", "e\nf"]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    reported = queries.deduplicated_lines(spark, str(tmp_path))
+    kept = by_id(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    assert column(reported, "text") == remaining
+    assert column(reported, "n_removed") == [0, 0, 1, 2, 1, 2, 2]
+    assert [(row["doc_id"], row["text"], row["n_chars"]) for row in kept] == [
+        (number, text, len(text)) for number, text in enumerate(remaining) if text
+    ]
+
+
+def test_blank_lines_go_only_inside_a_repeated_passage(spark):
+    texts = ["a\nb\n\nc", "x\n\na\n\nb\n\ny", "a\n \nb\n\nc\nz", "v\nc\n\na\nw"]
+    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [row["text"] for row in rows] == [texts[0], "x\n\n\ny", "z", "v\n\nw"]
+    assert rows[2]["removed"] == [{"first": 0, "last": 4}]
+
+
 def test_only_documents_that_lose_everything_are_dropped(spark):
     docs = documents(spark, ["a\nb\nc", "a\nb\nc\n", "a\nb\nc\nd", "", None])
     assert column(without_repeated_lines(docs), "text") == ["a\nb\nc", "d", "", None]
@@ -47,4 +75,4 @@ def test_winnowing_misses_no_run(spark, min_lines, gram_lines):
 def test_the_query_matches_brute_force_on_the_sample(spark, sample_dir):
     texts = column(queries.read_table(spark, sample_dir), "text")
     result = queries.deduplicated_lines(spark, sample_dir)
-    assert column(result, "text") == remaining_by_brute_force(texts, 3)
+    assert column(result, "text") == remaining_by_brute_force(texts, 1)
