@@ -90,3 +90,16 @@ def test_the_query_matches_brute_force_on_the_sample(spark, small_corpus_dir):
     rows = by_id(queries.repeated_substrings(spark, small_corpus_dir))
     assert [(row["n_removed"], row["n_spans"], row["kept_sha256"]) for row in rows] == expected
     assert any(row["n_removed"] for row in rows)
+
+
+def test_the_query_reports_input_size_and_judges_a_passage_by_bytes_not_words(spark, tmp_path):
+    # Made-up passages of 60 words each, of 479 and 299 bytes.
+    long = " ".join(f"word{n:03}" for n in range(60))
+    short = " ".join(f"w{n:03}" for n in range(60))
+    texts = [f"a{long}b", f"é{long}d", f"e{short}f", f"g{short}h", prose("alone", 200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.repeated_substrings(spark, str(tmp_path)))
+    assert [row["n_bytes"] for row in rows] == [len(text.encode()) for text in texts]
+    assert [(row["n_removed"], row["n_spans"]) for row in rows] == [(479, 1)] * 2 + [(0, 0)] * 3
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in ["ab", "éd", *texts[2:]]]
+    assert [row["kept_sha256"] for row in rows] == digests
