@@ -103,3 +103,15 @@ def test_the_query_reports_input_size_and_judges_a_passage_by_bytes_not_words(sp
     assert [(row["n_removed"], row["n_spans"]) for row in rows] == [(479, 1)] * 2 + [(0, 0)] * 3
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in ["ab", "éd", *texts[2:]]]
     assert [row["kept_sha256"] for row in rows] == digests
+
+
+def test_the_query_flags_the_documents_that_lose_bytes_whatever_their_size(spark, tmp_path):
+    # Made-up passages of exactly 400 bytes.
+    shared, doubled = ("".join(random.Random(n).choices("abcdefgh", k=400)) for n in (1, 2))
+    cut = [shared, f"{prose('host', 500)} {shared}", f"{doubled} {doubled}"]
+    whole = [shared[:399], prose("alone", 1000), "", None]
+    documents(spark, cut + whole).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_substrings(spark, str(tmp_path))
+    assert result.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert result.dtypes[5:] == [("has_repeats", "boolean")]
+    assert column(result, "has_repeats") == [True] * len(cut) + [False] * len(whole)
