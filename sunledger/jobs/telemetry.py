@@ -11,7 +11,7 @@ from sunledger.operators import ingest
 from sunledger.operators.ledger import join_tariff, with_credit
 from sunledger.operators.messages import MESSAGE_KEY, decode_live, scan_messages, with_digest
 from sunledger.operators.polls import poll_messages
-from sunledger.operators.quality import orphans
+from sunledger.operators.quality import repeats_and_orphans
 from sunledger.operators.rollups import day_partials, finish_days
 from sunledger.sources.scratch import materialized, run_together
 from sunledger.sources.tables import Notes, Table
@@ -118,7 +118,8 @@ def export_live_payloads(
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     inputs = source.read("readings"), source.read("sensors"), source.read("tariff_plans")
-    messages = ingest.live_payloads(*inputs).select(
+    repeats, unexported = repeats_and_orphans(*inputs)
+    messages = ingest.live_payloads(*inputs, repeats).select(
         "message_id",
         "sensor_id",
         F.col("time").alias("received_at"),
@@ -129,7 +130,7 @@ def export_live_payloads(
     run_together(
         spark,
         lambda: log.replace(messages),
-        lambda: target.table("unexported_readings").replace(orphans(*inputs)),
+        lambda: target.table("unexported_readings").replace(unexported),
     )
     return log.read().selectExpr("sensor_id", "received_at AS time", "payload")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.json_text import string_object
 from sunledger.functions.numbers import plain_decimal
 from sunledger.operators.messages import MESSAGE_KEY, encode_live
-from sunledger.operators.quality import numbered_copies, with_known
+from sunledger.operators.quality import Repeats, numbered_copies, with_known
 from sunledger.schemas import IDENTITY, MEASURES
 
 READING_COLUMNS = (*MESSAGE_KEY, "time", "sensor_id", "plan_id", *MEASURES, "stored_at")
@@ -64,10 +64,13 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
-def live_payloads(readings: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
+def live_payloads(
+    readings: DataFrame, sensors: DataFrame, plans: DataFrame, repeats: Repeats | None = None
+) -> DataFrame:
     """The live payload of every reading whose sensor and plan exist.
 
-    `message_id` is a hash of what sets the reading apart, and so the same in every export.
+    `message_id` is a hash of what sets the reading apart, and so the same in every export. The
+    readings' `repeats` are searched for unless they are given.
     """
     identities = sensors.select(
         F.col("id").alias("sensor_id"), string_object(IDENTITY).alias("identity")
@@ -76,7 +79,7 @@ def live_payloads(readings: DataFrame, sensors: DataFrame, plans: DataFrame) ->
     payload = encode_live(F.col("payment"), F.col("identity"))
     message_id = F.xxhash64("sensor_id", "time", "stored_at", "copy_no").alias("message_id")
     return (
-        numbered_copies(readings)
+        numbered_copies(readings, repeats)
         .join(payments, "plan_id")
         .join(identities, "sensor_id")
         .select(message_id, "sensor_id", "time", payload.alias("payload"))

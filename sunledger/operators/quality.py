@@ -1,6 +1,7 @@
 """Checks of the rules that a database would enforce as constraints, and removal of repeats."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger import defaults
 from sunledger.functions.aggregates import first_row
 from sunledger.functions.timestamps import MILLISECOND, millis_between, utc_date
-from sunledger.operators.joins import join_summary, key_set
+from sunledger.operators.joins import MAX_BROADCAST_KEYS, join_summary, key_set
 from sunledger.operators.medians import middle_values
 from sunledger.operators.timelines import Timeline, with_position
 from sunledger.schemas import MEASURES
@@ -17,6 +18,16 @@ from sunledger.sources.scratch import materialized
 # Two readings are the same if they agree in all of these.
 READING_VALUES = ("sensor_id", "time", "plan_id", *MEASURES)
 
+_ARRIVAL = ["sensor_id", "time", "stored_at"]
+_REFERENCES = ["sensor_id", "plan_id"]
+
+
+class Repeats(NamedTuple):
+    """The arrivals that several readings share, and those readings, stored with a unique `_row`."""
+
+    arrivals: DataFrame
+    readings: DataFrame
+
 
 def check_columns(
     rows: DataFrame, required: Sequence[str] = (), max_length: Mapping[str, int] | None = None
@@ -52,9 +63,7 @@ def orphans(rows: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
 
     Only the distinct keys meet the register, so its size does not force the rows to be shuffled.
     """
-    key = ["sensor_id", "plan_id"]
-    checked = check_references(rows.select(*key).distinct(), sensors, plans)
-    return join_summary(rows, key_set(checked.where("reason IS NOT NULL")), key)
+    return join_summary(rows, _orphan_keys(rows, sensors, plans), _REFERENCES)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,17 +71,43 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
 
 
-def numbered_copies(readings: DataFrame) -> DataFrame:
+def repeats_and_orphans(
+    readings: DataFrame, sensors: DataFrame, plans: DataFrame, max_ids: int = MAX_BROADCAST_KEYS
+) -> tuple[Repeats, DataFrame]:
+    """The repeats for `numbered_copies` and the `orphans`, fetched in one pass over all columns.
+
+    Up to `max_ids` sensors and plans are looked up in that same pass. More would force the rows to
+    be shuffled, so then only the distinct keys meet them, in a pass of their own.
+    """
+    repeated = _repeated_arrivals(readings)
+    if repeated.isEmpty():
+        # There is no pass to share, and `orphans` reads all columns only if it finds any.
+        return _fetch_repeats(readings, repeated), orphans(readings, sensors, plans)
+
+    # An id that is listed twice must not double the repeats.
+    ids = [dimension.select("id").distinct() for dimension in (sensors, plans)]
+    if sensors.select("id").union(plans.select("id")).count() <= max_ids:
+        checked = check_references(readings, *map(F.broadcast, ids))
+    else:
+        checked = join_summary(readings, _orphan_keys(readings, *ids), _REFERENCES, "left")
+    fetched = _stored_with_row(
+        checked.join(repeated.withColumn("_repeat", F.lit(True)), _ARRIVAL, "left")
+        .select(*readings.columns, "_repeat", F.col("reason").isNotNull().alias("_orphan"))
+        .where("_repeat OR _orphan")
+    )
+    repeats = Repeats(repeated, fetched.where("_repeat").select(*readings.columns, "_row"))
+    return repeats, orphans(fetched.where("_orphan").select(*readings.columns), sensors, plans)
+
+
+def numbered_copies(readings: DataFrame, found: Repeats | None = None) -> DataFrame:
     """Add `copy_no`, which makes `sensor_id`, `time` and `stored_at` a key of the readings.
 
     It counts from 1 in the order of the values. Only readings that share all three are shuffled.
+    A caller that has already `found` them spares two passes over the readings.
     """
-    arrival = ["sensor_id", "time", "stored_at"]
-    repeated = key_set(duplicate_keys(readings, arrival).drop("n_rows"))
-    repeats = readings.join(repeated, arrival, "left_semi")
-    repeats = materialized(repeats.withColumn("_row", F.monotonically_increasing_id()))
-    order = Timeline(by=arrival, ties=("plan_id", *MEASURES, "_row")).fitted(repeats)
-    singles = readings.join(repeated, arrival, "left_anti").selectExpr("*", "1L AS copy_no")
+    repeated, repeats = found or _fetch_repeats(readings, _repeated_arrivals(readings))
+    order = Timeline(by=_ARRIVAL, ties=("plan_id", *MEASURES, "_row")).fitted(repeats)
+    singles = readings.join(repeated, _ARRIVAL, "left_anti").selectExpr("*", "1L AS copy_no")
     return singles.unionByName(with_position(repeats, order, "copy_no").drop("_row"))
 
 
@@ -142,3 +177,20 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
         .join(middle_values(delays, group, "delay"), group)
         .selectExpr(*group, "n_readings", "n_sensors", "middle_low AS median_ms", "max_ms")
     )
+
+
+def _orphan_keys(rows: DataFrame, sensors: DataFrame, plans: DataFrame) -> DataFrame:
+    checked = check_references(rows.select(*_REFERENCES).distinct(), sensors, plans)
+    return key_set(checked.where("reason IS NOT NULL"))
+
+
+def _repeated_arrivals(readings: DataFrame) -> DataFrame:
+    return key_set(duplicate_keys(readings, _ARRIVAL).drop("n_rows"))
+
+
+def _fetch_repeats(readings: DataFrame, repeated: DataFrame) -> Repeats:
+    return Repeats(repeated, _stored_with_row(readings.join(repeated, _ARRIVAL, "left_semi")))
+
+
+def _stored_with_row(rows: DataFrame) -> DataFrame:
+    return materialized(rows.withColumn("_row", F.monotonically_increasing_id()))
