Shuffle the readings once in energy_from_power

Symptom: energy_from_power wrote and read 144 MB of shuffle for 0.06 GB of readings.
Evidence: The readings were shuffled by instant, which reduced 1,818,900 rows only to 1,795,484, and those were shuffled again by hour as 68 MB of wider rows.
Fix: Four columns are shuffled once by sensor and hour, and that hour's sort also averages the copies of an instant; only crowded hours are still merged first, so a stuck clock cannot fill one task.
Effect: at 1 GB of input CPU 285 -> 254 s, shuffle 1.50 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 843 -> 726 s, shuffle 9.16 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 3.72 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 289 -> 265 s, shuffle 1.49 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.aggregates import first_row
+from sunledger.functions.aggregates import first_row, last_row
 from sunledger.functions.timestamps import (
     DAY,
     FIVE_MINUTES,
@@ -18,9 +18,13 @@ from sunledger.functions.timestamps import (
 from sunledger.operators.joins import key_set
 from sunledger.operators.ledger import join_tariff
 from sunledger.operators.rollups import counter_pieces
-from sunledger.operators.timelines import Timeline, with_neighbours
+from sunledger.operators.timelines import CROWDED_ROWS, Timeline, with_neighbours
 from sunledger.schemas import DAY_KEY
 
+# Sensor hours are counted in this many cells, which bounds the memory and the broadcast of the
+# count. An hour that shares a crowded cell is merged too, which affects no result.
+_HOUR_CELLS = 2**18
+
 
 def uncredited_energy(readings: DataFrame, plans: DataFrame) -> DataFrame:
     """Counter growth within each UTC date and since the date before, which no day is paid for."""
@@ -124,28 +128,33 @@ def counter_drops(readings: DataFrame, tolerance_kwh: float = 1.0) -> DataFrame:
     )
 
 
-def energy_from_power(readings: DataFrame, max_gap: timedelta = HOUR) -> DataFrame:
+def energy_from_power(
+    readings: DataFrame, max_gap: timedelta = HOUR, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """Each sensor day's energy twice: by the trapezoid rule over grid power, and by the counter.
 
     Points more than `max_gap` apart are not joined. Every hour is integrated on its own, and the
     day then adds the segments between its hours, so no task sorts a busy sensor's whole day.
     """
-    points = readings.groupBy("sensor_id", "time").agg(
-        F.avg("grid_power").alias("power"),
-        F.min("total_energy").alias("low"),
-        F.max("total_energy").alias("high"),
-    )
+    hour = fixed_bucket("time", HOUR)
+    in_hour = Window.partitionBy("sensor_id", "hour").orderBy("time")
+    # The first row of an instant takes its mean power, which spares a shuffle to group by instant.
+    is_copy = F.lag("time").over(in_hour).eqNullSafe(F.col("time"))
+    power = F.when(~is_copy, F.avg("grid_power").over(in_hour.rangeBetween(0, 0)))
     point = F.expr("if(power IS NULL, NULL, named_struct('ms', unix_millis(time), 'power', power))")
-    counted_at = F.expr("if(low IS NULL, NULL, time)")
+    counted = F.col("total_energy").isNotNull()
 
     def segment(start: Column, end: Column) -> dict[str, Column]:
         length = end["ms"] - start["ms"]
         length = F.when(length <= max_gap // MILLISECOND, length)
         return {"length": length, "area": length * (start["power"] + end["power"]) / 2}
 
-    in_hour = Window.partitionBy("sensor_id", "hour").orderBy("time")
     hours = (
-        points.withColumns({"hour": fixed_bucket("time", HOUR), "point": point})
+        _merge_crowded_copies(readings, crowded_rows)
+        .repartition("sensor_id", hour)
+        .withColumn("hour", hour)
+        .withColumn("power", power)
+        .withColumn("point", point)
         .withColumn("before", F.expr("lag(point) IGNORE NULLS").over(in_hour))
         .withColumns(segment(F.col("before"), F.col("point")))
         .groupBy("sensor_id", "hour")
@@ -154,9 +163,8 @@ def energy_from_power(readings: DataFrame, max_gap: timedelta = HOUR) -> DataFra
             F.sum("area").alias("inner_area"),
             F.min("point").alias("first_point"),
             F.max("point").alias("last_point"),
-            F.min(counted_at).alias("counted_at"),
-            F.min_by("low", counted_at).alias("opening"),
-            F.max_by("high", counted_at).alias("closing"),
+            first_row("time", "total_energy", where=counted)["total_energy"].alias("opening"),
+            last_row("time", "total_energy", where=counted)["total_energy"].alias("closing"),
         )
     )
     in_day = Window.partitionBy("sensor_id", "utc_date").orderBy("hour")
@@ -164,6 +172,7 @@ def energy_from_power(readings: DataFrame, max_gap: timedelta = HOUR) -> DataFra
         hours.withColumn("utc_date", utc_date("hour"))
         .withColumn("before", F.expr("lag(last_point) IGNORE NULLS").over(in_day))
         .withColumns(segment(F.col("before"), F.col("first_point")))
+        .withColumn("counted_at", F.expr("if(opening IS NULL, NULL, hour)"))
         .groupBy("sensor_id", "utc_date")
         .agg(
             F.expr("sum(coalesce(inner_length, 0) + coalesce(length, 0)) AS covered_ms"),
@@ -179,3 +188,31 @@ def energy_from_power(readings: DataFrame, max_gap: timedelta = HOUR) -> DataFra
             "energy_counter",
         )
     )
+
+
+def _merge_crowded_copies(readings: DataFrame, crowded_rows: int) -> DataFrame:
+    """Grid power and counter of the readings, in at most two rows per instant of a crowded hour.
+
+    Those hold the instant's mean power with its lowest and its highest counter. Otherwise a stuck
+    clock or a storm of redeliveries would send all its rows to the task that sorts their hour.
+    Finding the crowded hours costs one pass over the sensor and time columns.
+    """
+    columns = ["sensor_id", "time", "grid_power", "total_energy"]
+    cell = F.pmod(F.xxhash64("sensor_id", fixed_bucket("time", HOUR)), F.lit(_HOUR_CELLS))
+    placed = readings.withColumn("_cell", cell)
+    sizes = placed.groupBy("_cell").count()
+    crowded = key_set(sizes.where(F.col("count") > crowded_rows).drop("count"))
+    if crowded.isEmpty():
+        return readings.select(*columns)
+    merged = (
+        placed.join(crowded, "_cell", "left_semi")
+        .groupBy("sensor_id", "time")
+        .agg(
+            F.avg("grid_power").alias("grid_power"),
+            F.min("total_energy").alias("low"),
+            F.max("total_energy").alias("high"),
+        )
+        .withColumn("total_energy", F.explode(F.array_distinct(F.array("low", "high"))))
+    )
+    others = placed.join(crowded, "_cell", "left_anti")
+    return others.select(*columns).unionByName(merged.select(*columns))

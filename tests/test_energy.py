@@ -175,3 +175,31 @@ def test_power_is_integrated_across_hours_but_not_across_long_gaps(spark):
     data = readings(spark, "grid_power", *((f"2023-01-11T{time}", x) for time, x in points))
     found = rows(counters.energy_from_power(data), "covered_ms", "energy_power")
     assert_same_rows(found, [(66 * 60_000, 2.1)])
+
+
+@pytest.mark.parametrize("options", [{}, {"crowded_rows": 0}, {"crowded_rows": 2}])
+def test_power_is_integrated_despite_copies_and_nulls(spark, options):
+    start, end, next_day = at("2023-01-11T10:30"), at("2023-01-11T11:30"), at("2023-01-12")
+    records = [
+        # Every copy counts towards the mean power of its instant.
+        *[(1, start, 500.0, 7.0)] * 2,
+        (1, start, 2000.0, 5.0),
+        (1, start, None, None),
+        (1, end, 3000.0, 8.0),
+        (1, end, None, 9.0),
+        (1, at("2023-01-11T09:00"), None, None),
+        (1, at("2023-01-11T13:00"), None, None),
+        (1, next_day, None, None),
+        *[(1, None, 100.0, counter) for counter in (1.0, 2.0, 3.0)],
+        *[(2, start, math.inf, 1.0)] * 2,
+        (None, start, 1000.0, 1.0),
+        (None, end, 1000.0, 4.0),
+    ]
+    schema = "sensor_id BIGINT, time TIMESTAMP, grid_power DOUBLE, total_energy DOUBLE"
+    assert rows(counters.energy_from_power(frame(spark, schema, records), **options)) == [
+        (None, start.date(), 3_600_000, 1, 1000, 3),
+        (1, None, 0, 0, None, None),
+        (1, start.date(), 3_600_000, 2, 2000, 4),
+        (1, next_day.date(), 0, 0, None, None),
+        (2, start.date(), 0, 0, None, 0),
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.catalog import entry_points
+from sunledger.operators.counters import energy_from_power
 from sunledger.operators.diagnostics import grid_excursions
 from sunledger.operators.joins import join_summary, key_set
 from sunledger.operators.messages import state_log, status_log
@@ -104,6 +105,36 @@ def test_no_payload_and_no_repeated_reading_is_shuffled_to_be_counted(spark, awk
     assert not re.search(r"hashpartitioning\(.*, time#", stuck)
 
 
+def test_readings_are_shuffled_and_sorted_once_to_be_integrated(spark, awkward_dir):
+    _days, hours, *scans = plan_of(health.energy_from_power(spark, awkward_dir)).split("Exchange")
+    assert len(scans) == 1
+    assert hours.count("Sort [") == 1 and "HashAggregate" not in hours
+
+
+def test_a_storm_of_copies_is_merged_before_its_hour_is_gathered(spark, monkeypatch):
+    storm = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "1 AS sensor_id",
+        "timestamp_seconds(if(id = 0, 3600, 0)) AS time",
+        "1000d AS grid_power",
+        "double(200000 - id) AS total_energy",
+    )
+    gathered, repartition = [], type(storm).repartition
+
+    def watched(data, *keys):
+        gathered.append(data.count())
+        return repartition(data, *keys)
+
+    monkeypatch.setattr(type(storm), "repartition", watched)
+    assert rows(energy_from_power(storm), "energy_power", "energy_counter") == [(1, 199_999)]
+    assert gathered == [3]
+
+
+def test_merging_the_copies_in_crowded_hours_changes_no_energy(spark, awkward_dir):
+    found = energy_from_power(load(spark, awkward_dir, "readings"), crowded_rows=8)
+    assert "Union" in plan_of(found)
+    assert_matches_sql(found, awkward_dir, statement_of(health.energy_from_power))
+
+
 def test_settled_history_is_priced_without_a_shuffle(spark, awkward_dir):
     union = plan_of(earnings.daily_ledger(spark, awkward_dir))
     settled = union.partition("archive_days.parquet")[0]
